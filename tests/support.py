@@ -1,14 +1,88 @@
-"""Helpers shared by the tests: running plain SQL on a capture, and comparing results."""
+"""Helpers shared by the tests: building rows, running plain SQL, and comparing results."""
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickloom.schemas import TICKER
+from tickloom.session import build_session
 from tickloom.sources.capture import SCHEMAS, table_path
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A local session whose zone is far from UTC, as no result may depend on the zone."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def at(moment: str) -> datetime:
+    """A UTC time. Without a date it is on the first of March 2024."""
+    return datetime.fromisoformat(moment if "-" in moment else f"2024-03-01 {moment}")
+
+
+def tick(time: str | None, price: float | None = 10.0, size: float | None = 1.0, **fields) -> dict:
+    """A row of the raw table that is received at its own time unless ``fields`` say otherwise."""
+    return {
+        "sequence": 1,
+        "trade_id": 1,
+        "price": price,
+        "last_size": size,
+        "time": time and at(time),
+        "product_id": "AAA-ZUD",
+        "side": "buy",
+        "received_at": at(time or "00:00"),
+        **fields,
+    }
+
+
+def arrow_rows(rows: Sequence[dict], schema: StructType) -> pa.Table:
+    """``rows`` as an Arrow table; the columns that a row leaves out are null."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Sequence[dict], schema: StructType = TICKER) -> DataFrame:
+    """``rows`` as a DataFrame; the columns that a row leaves out are null."""
+    return spark.createDataFrame(arrow_rows(rows, schema), schema)
+
+
+def write_capture(folder: Path, **tables: Sequence[dict]) -> str:
+    """A capture with the given rows; its other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_rows(tables.get(name, []), schema), table_path(folder, name))
+    return str(folder)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the shared session for the length of a block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
 def run_sql(folder: str, sql: str, **results: pa.Table) -> pa.Table:
     """Run ``sql`` in DuckDB on the capture in ``folder`` and on further named tables."""
     with duckdb.connect() as database:
@@ -45,3 +119,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order with nulls first."""
+    found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
