@@ -5,14 +5,18 @@ and casts accept padding, ``NaN`` and times without a zone. The expressions here
 The converters take and return SQL text, so that a wide projection is built in one call.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
+    "columnNameOfCorruptRecord": "_corrupt",
 }
+_EMPTY_OBJECT = r"^\s*+\{\s*+\}"
+_FINAL_BRACE = r"\}[ \t\r\n]*+\z"
 
 _DIGITS = r"^\d+\z"
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
@@ -21,31 +25,22 @@ _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
-def _parse_framed(text: str, item_type: str, mark: Column) -> Column:
-    """Parse ``text`` as the middle item of an array, between two copies of ``mark``.
+def _parse_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """An array of one item: the ``fields`` of ``text``, or null unless it is one JSON object.
 
-    Exactly one JSON value leaves an array of three items with both marks in place. The mark
-    holds a hash of the text, so the text cannot imitate it.
+    A mark is slipped in before the final brace, so the parser meets it only if the first object
+    ends where the text does. The mark is a hash of the text, so the text cannot imitate it.
     """
-    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    return F.array(F.from_json(framed, f"items array<{item_type}>, corrupt string", _STRICT_JSON))
-
-
-def _has_three_items(frame: Column) -> Column:
-    return frame["corrupt"].isNull() & (F.size(frame["items"]) == 3)
-
-
-def _parse_object(text: str, object_type: str) -> Column:
-    digest = F.xxhash64(text).cast("string")
-
-    def middle_item(frame: Column) -> Column:
-        items = frame["items"]
-        marked = (items[0]["_mark"] == digest) & (items[2]["_mark"] == digest)
-        return F.when(_has_three_items(frame) & marked, items[1])
-
-    mark = F.concat(F.lit('{"_mark":"'), digest, F.lit('"}'))
-    # A generator of one row: Catalyst would copy a plain expression into every filter above it.
-    return F.explode(F.transform(_parse_framed(text, object_type, mark), middle_item))
+    mark = F.xxhash64(text).cast("string")
+    comma = F.when(text.rlike(_EMPTY_OBJECT), "").otherwise(",")
+    ending = F.concat(comma, F.lit('"_mark":"'), mark, F.lit('"}'))
+    declared = {**fields, "_mark": "string", "_corrupt": "string"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
+    parsed = F.from_json(F.regexp_replace(text, F.lit(_FINAL_BRACE), ending), schema, _STRICT_JSON)
+    return F.transform(
+        F.array(parsed),
+        lambda body: F.when(body["_corrupt"].isNull() & (body["_mark"] == mark), body),
+    )
 
 
 def json_fields(text: str, **fields: str) -> Column:
@@ -54,27 +49,18 @@ def json_fields(text: str, **fields: str) -> Column:
     Give each field the type ``string``, which holds any value as text, or ``variant``, which
     remembers the JSON type. If a key repeats, its last value counts.
     """
-    declared = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    return _parse_object(text, f"struct<_mark: string, {declared}>")
-
-
-def json_entries(text: str) -> Column:
-    """All top-level entries as a map; null unless column ``text`` is one JSON object.
-
-    A repeated key keeps all its entries, in their order.
-    """
-    return _parse_object(text, "map<string, string>")
+    # A generator of one row: Catalyst would copy a plain expression into every filter above it.
+    return F.explode(_parse_object(F.col(text), fields))
 
 
 def is_json(text: str) -> Column:
     """Whether column ``text`` holds exactly one JSON value of any kind; never null."""
-    digest = F.xxhash64(text).cast("string")
 
-    def is_whole(frame: Column) -> Column:
-        items = frame["items"]
-        return _has_three_items(frame) & (items[0] == digest) & (items[2] == digest)
+    def fits(before: str, after: str) -> Column:
+        return _parse_object(F.concat(F.lit(before), text, F.lit(after)), {})[0].isNotNull()
 
-    return F.exists(_parse_framed(text, "string", digest), is_whole).eqNullSafe(True)
+    # Nothing but a single value is valid both as an object's member and as a list's content.
+    return fits('{"value":', "}") & fits('{"values":[', "]}")
 
 
 def as_text(variant: str) -> str:
@@ -90,7 +76,9 @@ def as_id(text: str) -> str:
 def as_number(text: str) -> str:
     """SQL: a finite decimal, with optional sign and exponent, as a double; else null."""
     number = f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
-    return f"if(abs({number}) < double('Infinity'), {number}, NULL)"
+    # The lambda also keeps a projection out of whole-stage code generation, where a dozen
+    # conversions make one method too long for the JVM to compile and run at half the speed.
+    return f"get(filter(array({number}), number -> abs(number) < double('Infinity')), 0)"
 
 
 def as_time(text: str) -> str:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions import wire
 from tickloom.ingest.decode import with_body
 from tickloom.storage.scratch import materialize
 
@@ -17,7 +16,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     layouts = (
         with_body(messages)
         .where("message_type IS NOT NULL")
-        .select("message_type", "received_at", wire.json_entries("payload").alias("entries"))
+        # In this map a repeated key keeps all its entries, in their order.
+        .withColumn("entries", F.from_json("payload", "map<string, string>"))
         .groupBy(
             "message_type",
             F.expr("map_keys(entries) AS names"),

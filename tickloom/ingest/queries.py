@@ -9,7 +9,7 @@ from tickloom.ingest.message_log import listener_traffic, message_log
 from tickloom.ingest.sinks import read_json_lines
 from tickloom.ingest.tables import LISTENED_TICKS, daily_extent, quarantine_table, raw_table
 from tickloom.schemas import TICK
-from tickloom.sources.capture import read_table, table_path
+from tickloom.sources.capture import read_messages, read_table, table_path
 from tickloom.storage.scratch import scratch_folder
 from tickloom.storage.table import Load
 
@@ -43,7 +43,7 @@ def listen_to_custom_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def listen_until_error(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each connection's ticks up to its first bad message; returns how each one ended."""
     raw = raw_table(spark, scratch_folder(spark, "raw"), LISTENED_TICKS)
-    return strict.ingest_until_error(read_table(spark, sf_dir, "feed_messages"), raw, Load("feed"))
+    return strict.ingest_until_error(read_messages(spark, sf_dir), raw, Load("feed"))
 
 
 def raw_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def raw_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the messages that cannot be typed; returns them with reason and bad fields."""
-    rejected = decode_ticks(read_table(spark, sf_dir, "feed_messages")).where(IS_REJECTED)
+    rejected = decode_ticks(read_messages(spark, sf_dir)).where(IS_REJECTED)
     stored = quarantine_table(spark, scratch_folder(spark, "quarantine")).append(rejected)
     return stored.select("message_id", "reason", "bad_fields", "payload")
 
@@ -67,10 +67,10 @@ def subscription_rules_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def subscription_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data messages that their listener had subscribed to."""
     return subscriptions.subscribed_messages(
-        read_table(spark, sf_dir, "feed_messages"), read_table(spark, sf_dir, "listeners")
+        read_messages(spark, sf_dir), read_table(spark, sf_dir, "listeners")
     )
 
 
 def message_field_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys that each message type carries, to notice when the feed's schema drifts."""
-    return census.field_census(read_table(spark, sf_dir, "feed_messages"))
+    return census.field_census(read_messages(spark, sf_dir))

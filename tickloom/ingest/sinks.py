@@ -17,8 +17,10 @@ from tickloom.ingest.tables import (
     raw_table,
     store_ticks,
 )
+from tickloom.operators.layout import spread
 from tickloom.settings import Settings, check_settings, choose_type
 from tickloom.storage.filesystem import FileSystem
+from tickloom.storage.scratch import cached
 from tickloom.storage.table import Load
 
 
@@ -98,13 +100,10 @@ class ConnectorSink(Sink):
         self.quarantine = quarantine_table(spark, self.settings["quarantine"])
 
     def write(self, messages: DataFrame, load: Load) -> None:
-        decoded = decode_for_storage(messages).persist()
-        try:
+        with cached(decode_for_storage(spread(messages))) as decoded:
             self.quarantine.append(decoded.where(IS_REJECTED), load)
             writer = decoded.where(IS_TICK).select(*LISTENED_TICKS.names).write.mode("append")
             writer.format(self.settings["format"]).options(**self.settings["options"]).save()
-        finally:
-            decoded.unpersist()
 
 
 @register_sink("file")
@@ -120,17 +119,14 @@ class JsonLinesSink(Sink):
     def write(self, messages: DataFrame, load: Load) -> None:
         undecodable = F.col("body").isNull() & ~wire.is_json("payload")
         checked = (
-            with_body(messages)
+            with_body(spread(messages))
             .where(f"message_type IS DISTINCT FROM '{ACKNOWLEDGEMENT_TYPE}'")
             .select(*messages.columns, F.when(undecodable, "not_json").alias("reason"))
-            .persist()
         )
-        try:
+        with cached(checked):
             self._archive(checked.where("reason IS NULL"), load)
             rejected = checked.where(IS_REJECTED).withColumn("bad_fields", F.lit(None))
             self.quarantine.append(rejected, load)
-        finally:
-            checked.unpersist()
 
     def _archive(self, messages: DataFrame, load: Load) -> None:
         folder = self.settings["path"]

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import FIVE_MINUTES, MINUTE, SECOND, bucket, day_of
 from tickloom.functions.trades import IS_TRADE, SIDES, TRADE_ORDER
 from tickloom.operators.joins import join_summary
-from tickloom.operators.running import Running, running_totals
+from tickloom.operators.running import Axis, Running, running_totals
 from tickloom.storage.scratch import materialize
 
 # Volume bars count sizes in whole units of 1e-8, so that their boundaries are exact.
 _UNITS_PER_SIZE = 10**8
-_UNITS = f"cast(cast(last_size AS decimal(30, 8)) * {_UNITS_PER_SIZE} AS decimal(30, 0))"
+_SCALED = f"last_size * {_UNITS_PER_SIZE}"
+# Rounding by way of a decimal is slow, so it is kept for the sizes that doubles could misjudge.
+_UNITS = f"""if(
+    {_SCALED} < 1e14 AND abs({_SCALED} - rint({_SCALED})) < 0.4,
+    cast(bigint(rint({_SCALED})) AS decimal(30, 0)),
+    cast(cast(last_size AS decimal(30, 8)) * {_UNITS_PER_SIZE} AS decimal(30, 0))
+)"""
 
 
 def _opening_price() -> Column:
@@ -113,8 +119,7 @@ def _assign_trades(trades: DataFrame, bars: int) -> DataFrame:
     ordered = running_totals(
         trades.selectExpr("*", f"{_UNITS} AS units"),
         keys=["product_id", "minute"],
-        position="time",
-        block=bucket("time", SECOND),
+        axis=Axis("time", bucket("time", SECOND)),
         totals={"earlier": Running("sum", "units", "before")},
         at_point=[F.count("*").alias("copies")],
         split_by=["sequence", "price", "units", "opening", "total"],

@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MINUTE, bucket, day_of
+from tickloom.functions.clock import HOUR, day_of
 from tickloom.functions.trades import HOME_CURRENCY, IS_TRADE, TRADE_ORDER, trade_sums, vwap
 from tickloom.market.vwap import interval_vwap
 from tickloom.operators.joins import join_summary
-from tickloom.operators.running import Running, running_totals
+from tickloom.operators.running import Running, along_time, running_totals
 from tickloom.storage.scratch import materialize
 
 
@@ -36,8 +36,7 @@ def home_turnover(ticker: DataFrame, products: DataFrame, home: str = HOME_CURRE
     timeline = running_totals(
         trades.where("needed"),
         keys=["currency"],
-        position="time",
-        block=bucket("time", MINUTE),
+        axis=along_time("time"),
         totals={"rate": Running("max", F.when(F.col("at_home"), F.struct(*TRADE_ORDER)))},
         at_point=[F.count("*").alias("trades"), F.sum("turnover").alias("turnover")],
         split_by=["product_id", "at_home"],

@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MICROSECOND, MINUTE, bucket, micros_between
+from tickloom.functions.clock import HOUR, MICROSECOND, bucket, micros_between
 from tickloom.functions.trades import IS_QUOTE, IS_TRADE, SIDES, mid_price
-from tickloom.operators.running import Running, running_totals
+from tickloom.operators.running import Running, along_time, running_totals
 
 # Of a product's quotes at one time, the greatest in this order counts.
 _QUOTE_ORDER = ("sequence", "best_bid", "best_ask")
@@ -22,8 +22,7 @@ def time_weighted(ticker: DataFrame, width: timedelta = HOUR) -> DataFrame:
     quotes = running_totals(
         ticker.where(IS_QUOTE),
         keys=["product_id"],
-        position="time",
-        block=bucket("time", MINUTE),
+        axis=along_time("time"),
         totals={"until": Running("min", "time", "after")},
         at_point=[F.max(F.struct(*_QUOTE_ORDER)).alias("quote")],
     ).where("until IS NOT NULL")
@@ -67,8 +66,7 @@ def markouts(ticker: DataFrame, horizon_minutes: Sequence[int] = (1, 5)) -> Data
     timeline = running_totals(
         quotes.unionByName(trades, allowMissingColumns=True),
         keys=["product_id"],
-        position="at",
-        block=bucket("at", MINUTE),
+        axis=along_time("at"),
         totals={"mark": Running("max", "quote")},
         at_point=[
             F.expr("count(*) AS trades"),

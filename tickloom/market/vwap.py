@@ -9,11 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FIVE_MINUTES, HOUR, MINUTE, bucket, day_of
+from tickloom.functions.clock import FIVE_MINUTES, HOUR, bucket, day_of
 from tickloom.functions.trades import IS_TRADE, SIDES, trade_sums, vwap
 from tickloom.operators.clipping import sigma_clip
 from tickloom.operators.rollup import product_sums, roll_up
-from tickloom.operators.running import Running, running_totals
+from tickloom.operators.running import Running, along_time, running_totals
 from tickloom.operators.smoothing import ewma
 from tickloom.operators.spine import extent, spine
 
@@ -55,7 +55,7 @@ def running_daily(ticker: DataFrame) -> DataFrame:
         "turnover": Running("sum", F.expr("price * last_size")),
     }
     trades = ticker.where(IS_TRADE).withColumn("day", day_of("time"))
-    series = running_totals(trades, ["product_id", "day"], "time", bucket("time", MINUTE), totals)
+    series = running_totals(trades, ["product_id", "day"], along_time("time"), totals)
     return series.select(
         "product_id",
         "time",

@@ -4,30 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
-from tickloom.functions.clock import MINUTE, bucket
 from tickloom.functions.trades import HAS_TRADE_KEY
 from tickloom.ingest.decode import product_messages
-from tickloom.operators.running import Running, id_block, running_totals
+from tickloom.operators.joins import join_summary
+from tickloom.operators.running import Running, along_ids, along_time, running_totals
+from tickloom.operators.runs import id_runs
+from tickloom.schemas import TRADE_KEY
 from tickloom.storage.scratch import materialize
 
 
-def missing_trade_ids(ticker: DataFrame) -> DataFrame:
-    """The ranges of trade ids that each product skips, with the trade times around each."""
-    ids = running_totals(
-        ticker.where(HAS_TRADE_KEY),
-        keys=["product_id"],
-        position="trade_id",
-        block=id_block("trade_id"),
-        totals={"below": Running("max", F.struct("trade_id", "time"), "before")},
-        at_point=[F.min("time").alias("time_after")],
+def id_gaps(ticker: DataFrame) -> DataFrame:
+    """The ranges ``first_missing`` to ``last_missing`` between each product's trade ids."""
+    runs = materialize(id_runs(ticker.where(HAS_TRADE_KEY), ["product_id"], "trade_id"))
+    below = {"below": Running("max", "last_id", "before")}
+    return (
+        running_totals(runs, ["product_id"], along_ids("first_id"), below)
+        .where("below + 1 < first_id")
+        .selectExpr("product_id", "below + 1 AS first_missing", "first_id - 1 AS last_missing")
     )
-    return ids.where("below.trade_id + 1 < trade_id").selectExpr(
-        "product_id",
-        "below.trade_id + 1 AS first_missing",
-        "trade_id - 1 AS last_missing",
-        "try_subtract(trade_id - 1, below.trade_id) AS num_missing",
-        "below.time AS time_before",
-        "time_after",
+
+
+def missing_trade_ids(ticker: DataFrame) -> DataFrame:
+    """The :func:`id_gaps` with their length and the times of the trades on either side."""
+    gaps = id_gaps(ticker)
+    edges = gaps.selectExpr("*", "explode(array(first_missing - 1, last_missing + 1)) AS trade_id")
+    return (
+        join_summary(ticker.where(HAS_TRADE_KEY).select(*TRADE_KEY, "time"), edges, TRADE_KEY)
+        .groupBy(*gaps.columns)
+        .agg(
+            F.expr("try_subtract(last_missing + 1, first_missing) AS num_missing"),
+            F.expr("max(time) FILTER (WHERE trade_id < first_missing) AS time_before"),
+            F.expr("min(time) FILTER (WHERE trade_id > last_missing) AS time_after"),
+        )
     )
 
 
@@ -40,7 +48,7 @@ def sequence_audit(ticker: DataFrame) -> DataFrame:
     highest = {"highest": Running("max", "sequence", "before")}
     copies = [F.count("*").alias("copies")]
 
-    by_value = running_totals(rows, keys, "sequence", id_block("sequence"), highest, copies)
+    by_value = running_totals(rows, keys, along_ids("sequence"), highest, copies)
     steps = by_value.groupBy(*keys).agg(
         F.expr("sum(copies) AS num_rows"),
         F.expr("sum(copies - 1) AS num_repeats"),
@@ -48,7 +56,7 @@ def sequence_audit(ticker: DataFrame) -> DataFrame:
     )
     # Rows of one instant are taken in rising order, so they never put each other out of order.
     by_arrival = running_totals(
-        rows, keys, "received_at", bucket("received_at", MINUTE), highest, copies, ["sequence"]
+        rows, keys, along_time("received_at"), highest, copies, ["sequence"]
     )
     disorder = by_arrival.groupBy(*keys).agg(
         F.expr("sum(if(sequence < highest, copies, 0)) AS num_out_of_order")
@@ -73,8 +81,7 @@ def heartbeat_lag(messages: DataFrame) -> DataFrame:
     progress = running_totals(
         ids.where("id IS NOT NULL"),
         keys,
-        position="message_id",
-        block=id_block("message_id"),
+        along_ids("message_id"),
         totals={"seen_trade_id": Running("max", F.expr("if(is_heartbeat, NULL, id)"), "before")},
         at_point=[F.expr("max(id) FILTER (WHERE is_heartbeat) AS last_trade_id")],
     )

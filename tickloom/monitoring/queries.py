@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.monitoring import completeness, freshness, rate, redelivery
-from tickloom.sources.capture import read_table
+from tickloom.sources.capture import read_messages, read_table
 from tickloom.storage.scratch import scratch_folder
 
 
@@ -59,7 +59,7 @@ def sequence_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def heartbeat_missed_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each connection's ticks lag behind the trade ids that its heartbeats announce."""
-    return completeness.heartbeat_lag(read_table(spark, sf_dir, "feed_messages"))
+    return completeness.heartbeat_lag(read_messages(spark, sf_dir))
 
 
 def approx_distinct_trades(spark: SparkSession, sf_dir: str) -> DataFrame:

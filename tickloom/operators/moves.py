@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tickloom.operators.ordering import sort_by_range
+from tickloom.operators.layout import partition_by_range
 from tickloom.schemas import DOUBLE, LONG, schema_of
 from tickloom.storage.scratch import materialize
 
@@ -170,8 +170,10 @@ def threshold_moves(
     if not 0 < down < 1 < up:
         raise ValueError("the factors must satisfy 0 < down < 1 < up")
     alert = _Alert(key, value, up, down, chunk_rows)
-    numbered = sort_by_range(rows, [key, *order]).withColumn(
-        "_position", F.monotonically_increasing_id()
+    numbered = (
+        partition_by_range(rows, [key, *order])
+        .sortWithinPartitions(key, *order)
+        .withColumn("_position", F.monotonically_increasing_id())
     )
     candidate = schema_of(
         numbered.schema,

@@ -1,9 +1,9 @@
 """Running sums, minima and maxima along a series that is too long for one task.
 
 ``Window.partitionBy(product)`` sends a product's whole history to one task. Here the series is cut
-into blocks instead. Rows are first reduced to one point per position, so a block holds no more
-points than it has positions, however many rows share them. A window runs inside each block, and
-a second one, over one total per block, supplies what the other blocks carry in.
+into blocks instead. A window runs inside each block, and a second one, over one total per block,
+supplies what the other blocks carry in. Rows that share a position become one point, so any number
+of copies of a row cannot swell a block.
 
 The same operator finds neighbours (the ``max`` position before, the ``min`` after) and does as-of
 lookups (the running ``max`` of a struct that starts with the time).
@@ -16,7 +16,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_ID_BLOCK_BITS = 20
+from tickloom.functions.clock import MINUTE, SECOND, bucket
+from tickloom.operators.joins import join_summary
+from tickloom.storage.scratch import materialize
+
+# A block with more rows than this setting allows is crowded.
+BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
+_BLOCK_ROWS = 100_000
+_ID_BLOCK_BITS = 16
 
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {
@@ -38,9 +45,26 @@ class Running:
     scope: Literal["through", "before", "after"] = "through"
 
 
-def id_block(column: str) -> Column:
-    """Blocks of about a million consecutive ids."""
-    return F.shiftright(column, _ID_BLOCK_BITS)
+@dataclass(frozen=True)
+class Axis:
+    """The non-null ``position`` that orders a series, and the start of the ``block`` it lies in.
+
+    With a ``fine_block``, blocks are measured first and the crowded ones are cut up by it.
+    """
+
+    position: str
+    block: Column
+    fine_block: Column | None = None
+
+
+def along_time(column: str) -> Axis:
+    """Blocks of a minute, or of a second where a minute is crowded."""
+    return Axis(column, bucket(column, MINUTE), bucket(column, SECOND))
+
+
+def along_ids(column: str) -> Axis:
+    """Blocks of 65,536 consecutive ids."""
+    return Axis(column, F.col(column).bitwiseAND(-1 << _ID_BLOCK_BITS))
 
 
 def _frame(partition: Sequence[str], order: Sequence[str], scope: str) -> WindowSpec:
@@ -51,30 +75,45 @@ def _frame(partition: Sequence[str], order: Sequence[str], scope: str) -> Window
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _cut_into_blocks(
+    rows: DataFrame, in_block: Sequence[str], axis: Axis, totals: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_block``, and the ``totals`` of each block."""
+    rows = rows.withColumn("_block", axis.block)
+    if axis.fine_block is not None:
+        limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+        blocks = materialize(rows.groupBy(*in_block).agg(*totals, F.count("*").alias("_rows")))
+        crowded = blocks.where(F.col("_rows") > limit).select(*in_block, "_rows")
+        if crowded.isEmpty():
+            # Every block fits a task, so one shuffle serves both the points and their window.
+            return rows.repartition(*in_block), blocks
+        block = F.when(F.col("_rows").isNull(), F.col("_block")).otherwise(axis.fine_block)
+        rows = join_summary(rows, crowded, in_block, "left").withColumn("_block", block)
+    return rows, rows.groupBy(*in_block).agg(*totals)
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    position: str,
-    block: Column,
+    axis: Axis,
     totals: Mapping[str, Running],
     at_point: Sequence[Column] = (),
     split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per ``keys``, ``position`` and ``split_by``, with the running ``totals``.
+    """One row per ``keys``, position and ``split_by``, with the running ``totals``.
 
     Args:
-        rows: The series. It is read twice, so materialize it first if it is costly.
+        rows: The series. It is read more than once, so materialize it first if it is costly.
         keys: Columns that separate independent series; they must not be null.
-        position: The column that orders a series; it must not be null.
-        block: A coarse form of the position that never decreases as the position grows.
+        axis: What orders a series and how it is cut into blocks.
         totals: The running aggregates, by output name.
         at_point: Named aggregates over the rows of the point itself.
         split_by: Columns that split a position into several points. ``through`` covers the
             whole position; ``before`` and ``after`` order its points by these columns.
     """
-    rows = rows.withColumn("_block", block)
-    in_block, order = [*keys, "_block"], [position, *split_by]
+    in_block, order = ["_block", *keys], [axis.position, *split_by]
     own = [_AGGREGATE[total.kind](total.value).alias(name) for name, total in totals.items()]
+    rows, blocks = _cut_into_blocks(rows, in_block, axis, own)
 
     inside, outside = {}, []
     for name, total in totals.items():
@@ -83,11 +122,10 @@ def running_totals(
         inside[name] = aggregate.over(_frame(in_block, order, total.scope))
         outside.append(aggregate.over(other_blocks).alias(f"_carried_{name}"))
 
-    points = rows.groupBy(*order, *in_block).agg(*own, *at_point).withColumns(inside)
-    carried = rows.groupBy("_block", *keys).agg(*own).select(*in_block, *outside)
+    points = rows.groupBy(*in_block, *order).agg(*own, *at_point).withColumns(inside)
     combined = [
         _COMBINE[total.kind].format(f"_carried_{name}", name) + f" AS {name}"
         for name, total in totals.items()
     ]
     passed = [name for name in points.columns if name not in (*totals, "_block")]
-    return points.join(carried, in_block).selectExpr(*passed, *combined)
+    return points.join(blocks.select(*in_block, *outside), in_block).selectExpr(*passed, *combined)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import bucket
+from tickloom.storage.scratch import materialize
 
 # Within a block, weights differ by at most this many powers of ten, far from a double's limits.
 _MAX_DECADES = 100
@@ -36,7 +37,8 @@ def ewma(
     so_far = Window.partitionBy(*in_block).orderBy(time)
     decay = F.col("_decay")
     solved = (
-        series.withColumn("_block", bucket(time, width * block_rows))
+        materialize(series)
+        .withColumn("_block", bucket(time, width * block_rows))
         .withColumn("_decay", F.pow(F.lit(1 - alpha), F.row_number().over(so_far)))
         .withColumn("_gain", decay * F.sum(alpha * F.col(value) / decay).over(so_far))
     )

@@ -58,7 +58,17 @@ def spine(
 
 
 def fill_gaps(buckets: DataFrame, sums: DataFrame) -> DataFrame:
-    """Every row of the spine ``buckets`` with the other columns of ``sums``, 0 where it has none."""
+    """Every row of the spine ``buckets`` with the totals of its ``sums``; 0 where it has none.
+
+    ``sums`` has the spine's columns and additive measures, in any number of rows per bucket.
+    """
     keys = buckets.columns
-    zeroed = [f"coalesce({name}, 0) AS {name}" for name in sums.columns if name not in keys]
-    return buckets.join(sums, keys, "left").selectExpr(*keys, *zeroed)
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in sums.columns if name not in keys]
+    return (
+        buckets.selectExpr("*", "true AS _wanted")
+        .unionByName(sums, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.expr("bool_or(_wanted) AS _wanted"), *map(F.expr, totals))
+        .where("_wanted")
+        .drop("_wanted")
+    )

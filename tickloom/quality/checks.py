@@ -1,16 +1,19 @@
-"""Generic data tests. Each reads its table once, however many columns it tests."""
+"""Generic data tests. Each tests any number of columns in the same scan."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_summary
 from tickloom.schemas import TICK
 
 # The tests declared on the raw table.
 REQUIRED_COLUMNS = tuple(name for name in TICK.names if name not in ("product_id", "side"))
 UNIQUE_COLUMNS = ("sequence", "trade_id")
 
+_ID_KEY = ("column_name", "id_value")
+
 
 def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The not-null test: ``num_rows``, ``num_nulls`` and ``passed`` per column and group."""
@@ -29,18 +32,25 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     )
 
 
+def _id_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return rows.unpivot(list(keep), list(columns), *_ID_KEY).where("id_value IS NOT NULL")
+
+
 def repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The uniqueness test: each non-null value that a column holds more than once.
+    """The uniqueness test: each non-null value that a column holds more than once."""
+    counts = _id_values(rows, columns).groupBy(*_ID_KEY).agg(F.count("*").alias("num_rows"))
+    return counts.where("num_rows > 1")
+
 
-    ``num_products`` tells a redelivered trade from two products that use the same id.
+def repeated_ids(ticker: DataFrame, columns: Sequence[str] = UNIQUE_COLUMNS) -> DataFrame:
+    """The :func:`repeated_values` with ``num_products``, the number of products that use each.
+
+    That tells a redelivered trade from two products that share an id. Products are looked up
+    only for the values that failed, so the large shuffle carries nothing but ids.
     """
-    return (
-        rows.unpivot("product_id", list(columns), "column_name", "id_value")
-        .where("id_value IS NOT NULL")
-        .groupBy("column_name", "id_value")
-        .agg(F.count("*").alias("num_rows"), F.count_distinct("product_id").alias("num_products"))
-        .where("num_rows > 1")
-    )
+    repeated = repeated_values(ticker, columns)
+    uses = join_summary(_id_values(ticker, columns, ["product_id"]), repeated, _ID_KEY)
+    return uses.groupBy(*repeated.columns).agg(F.count_distinct("product_id").alias("num_products"))
 
 
 def unaccepted_values(

@@ -6,11 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, HOUR, MINUTE, bucket
+from tickloom.functions.clock import DAY, HOUR, bucket
 from tickloom.functions.trades import IS_TRADE, PRODUCT_ID_PATTERN
 from tickloom.operators.joins import join_summary
 from tickloom.operators.quantiles import exact_quantiles
-from tickloom.operators.running import Running, running_totals
+from tickloom.operators.running import Running, along_time, running_totals
 
 # Rule names, each with the SQL condition under which a tick breaks it.
 MARKET_RULES = {
@@ -90,7 +90,7 @@ def trailing_audit(ticker: DataFrame, span: timedelta = DAY) -> DataFrame:
         F.expr("max(volume_24h) FILTER (WHERE own) AS reported_volume"),
     ]
     return (
-        running_totals(both, ["product_id", "lap"], "at", bucket("at", MINUTE), totals, at_point)
+        running_totals(both, ["product_id", "lap"], along_time("at"), totals, at_point)
         .where(F.when(F.col("traded"), F.col("at") >= covered_from))
         .selectExpr(
             "product_id",

@@ -17,7 +17,7 @@ def dq_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dq_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sequence numbers and trade ids that occur more than once."""
-    return checks.repeated_values(read_table(spark, sf_dir, "ticker"), checks.UNIQUE_COLUMNS)
+    return checks.repeated_ids(read_table(spark, sf_dir, "ticker"))
 
 
 def dq_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.operators.layout import spread
 from tickloom.sources.files import stream_files
 
 SCHEMAS = {
@@ -25,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The capture's feed messages, spread over enough tasks to be decoded."""
+    return spread(read_table(spark, folder, "feed_messages"))
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, **limits: int | None) -> DataFrame:
     """One table of a capture as a stream; ``limits`` are those of :func:`stream_files`."""
     return stream_files(spark, table_path(folder, table), SCHEMAS[table], **limits)

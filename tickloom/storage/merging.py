@@ -62,7 +62,7 @@ class MergingTable(Table):
 
     def compact(self, days: Days | None = None) -> None:
         """Replace the increments of ``days``, or all of them, by their merged form."""
-        self.rewrite(self.merge, days)
+        self.rewrite(lambda increments: self.clustered(self.merge(increments)), days)
 
 
 def rollup_table(

@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +43,13 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Their lineage stays, so lost parts are redone."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

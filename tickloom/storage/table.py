@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import day_of
-from tickloom.operators.ordering import sort_by_range
+from tickloom.operators.layout import partition_by_range
 from tickloom.sources.files import stream_files
 from tickloom.storage.filesystem import FileSystem
 
@@ -134,7 +134,7 @@ class Table:
         target = f"{self.path}/inserts/{load.folder_name if load else uuid4().hex}"
         if not self._files.exists(target):
             draft = f"{self.path}/drafts/{uuid4().hex}"
-            self._write(rows, draft, DataFrame.sortWithinPartitions)
+            self._write(rows, draft)
             self._files.publish(draft, target)
         written = self._data_folders(target)
         self._commit(written, load=load)
@@ -146,8 +146,16 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table read back."""
-        self.rewrite(lambda _: rows)
-        return self.read()
+        self.rewrite(lambda _: self.clustered(rows))
+        return self._scan(self.folders())
+
+    def compact(self, days: Days | None = None) -> None:
+        """Gather the many small files of ``days``, or of all days, into few ordered ones."""
+        self.rewrite(self.clustered, days)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` laid out so that each file written from them covers its own range of the order."""
+        return partition_by_range(rows, self.order_by) if self.order_by else rows.hint("rebalance")
 
     def rewrite(
         self,
@@ -157,7 +165,8 @@ class Table:
     ) -> None:
         """Swap the rows of ``days``, or all rows, for ``change`` of them, once per ``load``.
 
-        Rows that another job appends in the meantime stay.
+        Rows are written where they are, without a shuffle. Those that another job appends in the
+        meantime stay.
         """
         if load and self.has(load):
             return
@@ -168,7 +177,7 @@ class Table:
         else:
             rows = change(stored.where(self._on(days))).unionByName(stored.where(~self._on(days)))
         target = f"{self.path}/rewrites/{uuid4().hex}"
-        self._write(rows, target, sort_by_range)
+        self._write(rows, target)
         self._commit(self._data_folders(target), replaced, load)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
@@ -189,7 +198,7 @@ class Table:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, target: str, sort: Callable[..., DataFrame]) -> None:
+    def _write(self, rows: DataFrame, target: str) -> None:
         rows = rows.selectExpr(
             *(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         )
@@ -197,7 +206,7 @@ class Table:
         if partitions:
             rows = rows.withColumn(DAY_COLUMN, day_of(self.time_column))
         if self.order_by:
-            rows = sort(rows, [*partitions, *self.order_by])
+            rows = rows.sortWithinPartitions(*partitions, *self.order_by)
         rows.write.partitionBy(partitions).parquet(target)
 
     def _data_folders(self, target: str) -> list[str]:

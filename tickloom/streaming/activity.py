@@ -15,6 +15,7 @@ from tickloom.functions.trades import IS_PLACED, IS_TRADE, trade_sums, vwap
 from tickloom.monitoring.freshness import FIRING, NORMAL
 from tickloom.operators.spans import merge_spans
 from tickloom.schemas import SUMS, TEXT, TIME, schema_of
+from tickloom.storage.scratch import cached
 from tickloom.storage.table import Load, Table
 from tickloom.streaming.runner import LiveView
 
@@ -25,8 +26,7 @@ def _absorb(
     table: Table, spans: DataFrame, max_gap: timedelta, measures: Sequence[Column], load: Load
 ) -> datetime | None:
     """Merge a batch's ``spans`` into the stored ones; returns the time from which they changed."""
-    spans.persist()
-    try:
+    with cached(spans):
         reach = spans.agg(F.min("first_time") - max_gap).first()[0]
         if reach is not None:
             table.rewrite(
@@ -34,9 +34,7 @@ def _absorb(
                 table.days(since=reach.date()),
                 load,
             )
-        return reach
-    finally:
-        spans.unpersist()
+    return reach
 
 
 class TradingBurstsView(LiveView):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import wire
 from tickloom.functions.trades import SIDES
 from tickloom.ingest.decode import product_messages
+from tickloom.operators.layout import spread
 from tickloom.operators.ordering import greatest_rows
 from tickloom.schemas import DOUBLE, LONG, TEXT, schema_of
 from tickloom.storage.merging import MergingTable
@@ -85,11 +86,8 @@ class OrderBookView(LiveView):
         super().__init__(spark, root)
         self.levels = MergingTable(spark, f"{root}/levels", _CHANGE, _in_force)
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return book_changes(stream)
-
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.levels.add(_last_changes(batch), load)
+        self.levels.add(_last_changes(book_changes(spread(batch))), load)
 
     def read(self) -> DataFrame:
         return self.levels.read().where("size > 0").drop("place")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.trades import HAS_TRADE_KEY
 from tickloom.operators.rollup import add_up
-from tickloom.operators.running import Running, id_block, running_totals
+from tickloom.operators.running import Running, along_ids, running_totals
+from tickloom.operators.runs import id_runs
 from tickloom.schemas import LONG, TEXT, TRADE_KEY, schema_of
 from tickloom.storage.merging import MergingTable
+from tickloom.storage.scratch import cached
 from tickloom.storage.table import Load
 from tickloom.streaming.runner import LiveView
 
@@ -20,19 +22,19 @@ def _net(changes: DataFrame) -> DataFrame:
     return add_up(changes, _RANGE.names, ["change"]).where("change <> 0")
 
 
-def _without_ids(ranges: DataFrame, ids: DataFrame) -> DataFrame:
-    """What is left of the disjoint ``ranges`` once ``ids`` are taken out.
+def _without(ranges: DataFrame, runs: DataFrame) -> DataFrame:
+    """What is left of the disjoint ``ranges`` once the ``runs`` of seen ids are taken out.
 
-    Range starts and ids are laid on one line. A piece begins at a start or just after an id, and
-    runs to the next id or to the end of its range.
+    The starts of ranges and the ends of runs are laid on one line. A piece begins at such a start
+    or just after such an end, and lasts until the next run or the end of its range.
     """
     line = ranges.withColumnRenamed("first_missing", "at").unionByName(
-        ids.withColumn("at", F.col("trade_id")), allowMissingColumns=True
+        runs.withColumnRenamed("last_id", "at"), allowMissingColumns=True
     )
-    totals = {"end": Running("max", "last_missing"), "next": Running("min", "trade_id", "after")}
-    seen = [F.expr("count(trade_id) > 0 AS seen")]
+    totals = {"end": Running("max", "last_missing"), "next": Running("min", "first_id", "after")}
+    seen = [F.expr("count(first_id) > 0 AS seen")]
     return (
-        running_totals(line, ["product_id"], "at", id_block("at"), totals, seen)
+        running_totals(line, ["product_id"], along_ids("at"), totals, seen)
         .where("end >= at")
         .selectExpr(
             "product_id",
@@ -59,20 +61,26 @@ class OpenGapsView(LiveView):
         return stream.where(HAS_TRADE_KEY).select(*TRADE_KEY)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        reach = batch.groupBy("product_id").agg(
-            F.min("trade_id").alias("low"), F.max("trade_id").alias("high")
+        with (
+            cached(id_runs(batch, ["product_id"], "trade_id")) as runs,
+            cached(self._ranges_near(runs)) as touched,
+        ):
+            opened = _without(touched, runs).withColumn("change", F.lit(1))
+            self.unseen.add(_net(opened.union(touched.withColumn("change", F.lit(-1)))), load)
+
+    def _ranges_near(self, runs: DataFrame) -> DataFrame:
+        reach = runs.groupBy("product_id").agg(
+            F.min("first_id").alias("low"), F.max("last_id").alias("high")
         )
-        in_reach = self.unseen.increments().join(reach, "product_id").where(
-            "first_missing <= high AND last_missing >= low"
+        logged = (
+            self.unseen.increments()
+            .join(reach, "product_id")
+            .where("first_missing <= high AND last_missing >= low")
+            .drop("low", "high")
         )
         # The initial range is implied, not stored; a product's first batch logs its -1.
         initial = reach.selectExpr("product_id", f"{_LEAST_ID}L", f"{_GREATEST_ID}L", "1L")
-        touched = _net(in_reach.drop("low", "high").union(initial)).drop("change").persist()
-        try:
-            opened = _without_ids(touched, batch).withColumn("change", F.lit(1))
-            self.unseen.add(_net(opened.union(touched.withColumn("change", F.lit(-1)))), load)
-        finally:
-            touched.unpersist()
+        return _net(logged.union(initial)).drop("change")
 
     def read(self) -> DataFrame:
         return (

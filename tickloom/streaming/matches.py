@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import wire
 from tickloom.functions.clock import MINUTE, bucket, micros_between
 from tickloom.ingest.decode import product_messages
+from tickloom.operators.layout import spread
 from tickloom.schemas import LONG, TEXT, TIME, schema_of
 from tickloom.storage.merging import MergingTable
 from tickloom.storage.table import Load, Table
@@ -21,6 +22,16 @@ _SIGHTING = schema_of(_MESSAGE, listener_id=LONG, message_type=TEXT)
 _PAIR = schema_of(_MESSAGE, tick_message_id=LONG, lag_us=LONG)
 
 
+def trade_sightings(messages: DataFrame) -> DataFrame:
+    """The match and ticker messages that name a product and a trade."""
+    return (
+        product_messages(messages, ["match", "ticker"], trade_id="string")
+        .withColumn("trade_id", F.expr(wire.as_id("body.trade_id")))
+        .where("trade_id IS NOT NULL")
+        .select(*_SIGHTING.names)
+    )
+
+
 def _best_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_MESSAGE.names).agg(
         F.min("tick_message_id").alias("tick_message_id"),
@@ -79,16 +90,8 @@ class MatchPairsView(LiveView):
         self.sightings = Table(spark, f"{root}/sightings", _SIGHTING, "received_at", ["received_at"])
         self.pairs = MergingTable(spark, f"{root}/pairs", _PAIR, _best_pairs, "received_at")
 
-    def select(self, stream: DataFrame) -> DataFrame:
-        return (
-            product_messages(stream, ["match", "ticker"], trade_id="string")
-            .withColumn("trade_id", F.expr(wire.as_id("body.trade_id")))
-            .where("trade_id IS NOT NULL")
-            .select(*_SIGHTING.names)
-        )
-
     def apply(self, batch: DataFrame, load: Load) -> None:
-        arrived = self.sightings.append(batch, load)
+        arrived = self.sightings.append(trade_sightings(spread(batch)), load)
         context = rows_near(self.sightings, arrived, _TRADE, self.tolerance)
         self.pairs.add(pair_matches(context, self.tolerance), load)
 
