@@ -24,6 +24,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
 
 
+def interval_sql(length: timedelta) -> str:
+    """``length`` as a SQL literal."""
+    return f"INTERVAL {length // MICROSECOND} MICROSECONDS"
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``; negative if ``end`` is the earlier."""
     return F.call_function("div", _column(end) - _column(start), F.lit(MICROSECOND))

@@ -2,19 +2,14 @@
 
 Spark's JSON parser and casts are forgiving: the parser ignores whatever follows the first value,
 and casts accept padding, ``NaN`` and times without a zone. The expressions here refuse all that.
-The converters take and return SQL text, so that a wide projection is built in one call.
+They take and return SQL text, so that a wide projection is built in one call.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '_corrupt'
+)"""
 _EMPTY_OBJECT = r"^\s*+\{\s*+\}"
 _FINAL_BRACE = r"\}[ \t\r\n]*+\z"
 
@@ -25,68 +20,67 @@ _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
-def _parse_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """An array of one item: the ``fields`` of ``text``, or null unless it is one JSON object.
+def let(name: str, value: str, result: str) -> str:
+    """``result`` with ``value`` bound to ``name``, so that the value is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def json_fields(text: str, **fields: str) -> str:
+    """The named top-level fields as a struct; null unless ``text`` is one JSON object.
+
+    Give each field the type ``string``, which holds any value as text, or ``variant``, which
+    remembers the JSON type. If a key repeats, its last value counts.
 
     A mark is slipped in before the final brace, so the parser meets it only if the first object
     ends where the text does. The mark is a hash of the text, so the text cannot imitate it.
     """
-    mark = F.xxhash64(text).cast("string")
-    comma = F.when(text.rlike(_EMPTY_OBJECT), "").otherwise(",")
-    ending = F.concat(comma, F.lit('"_mark":"'), mark, F.lit('"}'))
+    mark = f"string(xxhash64({text}))"
+    comma = f"if({text} RLIKE r'{_EMPTY_OBJECT}', '', ',')"
+    ending = f"""concat({comma}, '"_mark":"', {mark}, '"}}')"""
+    marked = f"regexp_replace({text}, r'{_FINAL_BRACE}', {ending})"
     declared = {**fields, "_mark": "string", "_corrupt": "string"}
     schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
-    parsed = F.from_json(F.regexp_replace(text, F.lit(_FINAL_BRACE), ending), schema, _STRICT_JSON)
-    return F.transform(
-        F.array(parsed),
-        lambda body: F.when(body["_corrupt"].isNull() & (body["_mark"] == mark), body),
+    return let(
+        "parsed",
+        f"from_json({marked}, '{schema}', {_STRICT_JSON})",
+        f"if(parsed._corrupt IS NULL AND parsed._mark = {mark}, parsed, NULL)",
     )
 
 
-def json_fields(text: str, **fields: str) -> Column:
-    """The named top-level fields as a struct; null unless column ``text`` is one JSON object.
-
-    Give each field the type ``string``, which holds any value as text, or ``variant``, which
-    remembers the JSON type. If a key repeats, its last value counts.
-    """
-    # A generator of one row: Catalyst would copy a plain expression into every filter above it.
-    return F.explode(_parse_object(F.col(text), fields))
-
-
-def is_json(text: str) -> Column:
-    """Whether column ``text`` holds exactly one JSON value of any kind; never null."""
-
-    def fits(before: str, after: str) -> Column:
-        return _parse_object(F.concat(F.lit(before), text, F.lit(after)), {})[0].isNotNull()
-
+def is_json(text: str) -> str:
+    """Whether ``text`` is exactly one JSON value of any kind; never null."""
     # Nothing but a single value is valid both as an object's member and as a list's content.
-    return fits('{"value":', "}") & fits('{"values":[', "]}")
+    member = json_fields(f"""concat('{{"value":', {text}, '}}')""")
+    content = json_fields(f"""concat('{{"values":[', {text}, ']}}')""")
+    return f"({member} IS NOT NULL AND {content} IS NOT NULL)"
 
 
 def as_text(variant: str) -> str:
-    """SQL: the value of a variant if it is a JSON string, else null."""
+    """The value of a variant if it is a JSON string, else null."""
     return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)"
 
 
 def as_id(text: str) -> str:
-    """SQL: text of digits only as a bigint; null if it is anything else or too large."""
+    """Text of digits only as a bigint; null if it is anything else or too large."""
     return f"if({text} RLIKE r'{_DIGITS}', try_cast({text} AS bigint), NULL)"
 
 
 def as_number(text: str) -> str:
-    """SQL: a finite decimal, with optional sign and exponent, as a double; else null."""
+    """A finite decimal, with optional sign and exponent, as a double; else null."""
     number = f"if({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
-    # The lambda also keeps a projection out of whole-stage code generation, where a dozen
-    # conversions make one method too long for the JVM to compile and run at half the speed.
-    return f"get(filter(array({number}), number -> abs(number) < double('Infinity')), 0)"
+    return let("number", number, "if(abs(number) < double('Infinity'), number, NULL)")
 
 
 def as_time(text: str) -> str:
-    """SQL: an ISO-8601 date-time with ``Z`` or an offset as UTC ``timestamp_ntz``; else null."""
+    """An ISO-8601 date-time with ``Z`` or an offset as UTC ``timestamp_ntz``; else null."""
     with_seconds = f"""CASE
         WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_SECONDS}{_ZONE}' THEN {text}
         WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_ZONE}'
             THEN regexp_replace({text}, r'{_TO_THE_MINUTE}', '$0:00')
     END"""
-    micros = f"unix_micros(try_cast({with_seconds} AS timestamp_ltz))"
-    return f"timestamp_ntz'1970-01-01' + {micros} * INTERVAL '0.000001' SECOND"
+    return in_utc(f"try_cast({with_seconds} AS timestamp_ltz)")
+
+
+def in_utc(instant: str) -> str:
+    """An instant as UTC ``timestamp_ntz``, whatever the session's time zone."""
+    return f"timestamp_ntz'1970-01-01' + unix_micros({instant}) * INTERVAL '0.000001' SECOND"

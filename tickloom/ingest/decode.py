@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions import wire
-from tickloom.schemas import DOUBLE, LONG, TICK, TIME
+from tickloom.schemas import DOUBLE, LONG, TEXT, TICK, TIME
 
 TICKER_TYPE = "ticker"
 ACKNOWLEDGEMENT_TYPE = "subscriptions"
@@ -13,8 +13,34 @@ ACKNOWLEDGEMENT_TYPE = "subscriptions"
 IS_TICK = f"message_type = '{TICKER_TYPE}' AND reason IS NULL"
 IS_REJECTED = "reason IS NOT NULL"
 
-_CONVERTERS = {LONG: wire.as_id, DOUBLE: wire.as_number, TIME: wire.as_time}
-_CONVERTED = {f.name: _CONVERTERS[f.dataType] for f in TICK if f.dataType in _CONVERTERS}
+# The ticker fields in the order in which the exchange sends them, after the type.
+WIRE_ORDER = (
+    "sequence",
+    "product_id",
+    "price",
+    "open_24h",
+    "volume_24h",
+    "low_24h",
+    "high_24h",
+    "volume_30d",
+    "best_bid",
+    "best_bid_size",
+    "best_ask",
+    "best_ask_size",
+    "side",
+    "time",
+    "trade_id",
+    "last_size",
+)
+
+# How the exchange usually writes a value of each type.
+_USUAL_FORM = {
+    LONG: r"[1-9]\d{0,17}+",
+    DOUBLE: r'"\d{1,18}+\.?+\d*+"',
+    TIME: r'"[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}Z"',
+    TEXT: r'"[\w-]*+"',
+}
+_CONVERTERS = {LONG: wire.as_id, DOUBLE: wire.as_number, TIME: wire.as_time, TEXT: str}
 
 
 def with_body(messages: DataFrame, **fields: str) -> DataFrame:
@@ -23,10 +49,10 @@ def with_body(messages: DataFrame, **fields: str) -> DataFrame:
     ``body`` is null unless the payload is one JSON object, and ``message_type`` unless that
     object's ``type`` is a JSON string.
     """
-    body = wire.json_fields("payload", type="variant", **fields)
-    return messages.select("*", body.alias("body")).selectExpr(
-        "*", f"{wire.as_text('body.type')} AS message_type"
-    )
+    # A generator of one row: Catalyst would copy a plain expression into every filter above it.
+    body = f"explode(array({wire.json_fields('payload', type='variant', **fields)})) AS body"
+    message_type = f"{wire.as_text('body.type')} AS message_type"
+    return messages.selectExpr("*", body).selectExpr("*", message_type)
 
 
 def product_messages(messages: DataFrame, types: Sequence[str], **fields: str) -> DataFrame:
@@ -40,33 +66,66 @@ def product_messages(messages: DataFrame, types: Sequence[str], **fields: str) -
     return decoded.where(decoded.message_type.isin(*types)).where("product_id IS NOT NULL")
 
 
+def _usual_tick() -> str:
+    """SQL: the decoded payload if it is a sound ticker in the exchange's usual layout, else null.
+
+    One pattern vouches for the whole text, which then only has to be cut at its quotes. That
+    takes a fraction of the time that parsing it and checking each field does.
+    """
+    members = "".join(f',"{name}":{_USUAL_FORM[TICK[name].dataType]}' for name in WIRE_ORDER)
+    pattern = rf'^\{{"type":"{TICKER_TYPE}"{members}\}}\z'
+
+    def value(name: str) -> str:
+        # The pattern has its quotes where the text has them. A bare id directly follows its key.
+        key = pattern.split('"').index(name)
+        return {
+            LONG: f"bigint(btrim(pieces[{key + 1}], ':,'))",
+            DOUBLE: f"double(pieces[{key + 2}])",
+            TIME: wire.in_utc(f"try_cast(pieces[{key + 2}] AS timestamp_ltz)"),
+            TEXT: f"pieces[{key + 2}]",
+        }[TICK[name].dataType]
+
+    fields = ", ".join(f"{value(name)} AS {name}" for name in TICK.names)
+    tick = wire.let("pieces", "split(payload, '\"')", f"struct({fields})")
+    sound = f"if(tick.time IS NOT NULL, {_decoded(repr(TICKER_TYPE), 'tick')}, NULL)"
+    return f"if(payload RLIKE r'{pattern}', {wire.let('tick', tick, sound)}, NULL)"
+
+
+def _any_message() -> str:
+    """SQL: the decoded payload, whatever it holds."""
+    fields = ", ".join(f"{_CONVERTERS[f.dataType](f'body.{f.name}')} AS {f.name}" for f in TICK)
+    failures = ", ".join(
+        f"if(body.{name} IS NOT NULL AND tick.{name} IS NULL, '{name}', NULL)"
+        for name in sorted(TICK.names)
+    )
+    faulty = _decoded("kind", "tick", "'bad_field'", "failures")
+    verdict = f"if(failures = '', {_decoded('kind', 'tick')}, {faulty})"
+    checked = wire.let("failures", f"concat_ws(',', {failures})", verdict)
+    by_kind = f"""CASE
+        WHEN body IS NULL THEN {_decoded(reason="'not_object'")}
+        WHEN kind IS NULL THEN {_decoded(reason="'no_type'")}
+        WHEN kind = '{TICKER_TYPE}' THEN {wire.let("tick", f"struct({fields})", checked)}
+        ELSE {_decoded("kind")}
+    END"""
+    body = wire.json_fields("payload", type="variant", **dict.fromkeys(TICK.names, "string"))
+    return wire.let("body", body, wire.let("kind", wire.as_text("body.type"), by_kind))
+
+
+def _decoded(
+    message_type: str = "NULL", tick: str = "NULL", reason: str = "NULL", bad_fields: str = "NULL"
+) -> str:
+    return f"struct({message_type} message_type, {tick} tick, {reason} reason, {bad_fields} bad_fields)"
+
+
 def decode_ticks(messages: DataFrame) -> DataFrame:
-    """Every message with its type, the sixteen typed ticker fields, and any fault.
+    """Every message with its type, the sixteen typed fields if it is a ticker, and any fault.
 
     ``reason`` is ``not_object`` if the payload is not one JSON object, ``no_type`` if it has no
     text type, and ``bad_field`` if it is a ticker with a field that does not convert; then
     ``bad_fields`` lists those fields. Missing fields, unknown keys and other types are no fault.
     Select with :data:`IS_TICK` and :data:`IS_REJECTED`.
     """
-    typed = [
-        f"{_CONVERTED[name](f'body.{name}')} AS {name}" if name in _CONVERTED else f"body.{name}"
-        for name in TICK.names
-    ]
-    failures = ", ".join(
-        f"if(body.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)"
-        for name in sorted(_CONVERTED)
-    )
-    reason = """CASE
-        WHEN body IS NULL THEN 'not_object'
-        WHEN message_type IS NULL THEN 'no_type'
-        WHEN failures <> '' THEN 'bad_field'
-    END"""
-    kept = [*messages.columns, "message_type"]
-    return (
-        with_body(messages, **dict.fromkeys(TICK.names, "string"))
-        .selectExpr(*kept, "body", *typed)
-        .selectExpr(
-            "*", f"if(message_type = '{TICKER_TYPE}', concat_ws(',', {failures}), '') AS failures"
-        )
-        .selectExpr(*kept, *TICK.names, f"{reason} AS reason", "nullif(failures, '') AS bad_fields")
+    decoded = f"inline(array(coalesce({_usual_tick()}, {_any_message()})))"
+    return messages.selectExpr("*", decoded).select(
+        *messages.columns, "message_type", "tick.*", "reason", "bad_fields"
     )

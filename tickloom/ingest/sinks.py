@@ -117,7 +117,7 @@ class JsonLinesSink(Sink):
         self.quarantine = quarantine_table(spark, self.settings["quarantine"])
 
     def write(self, messages: DataFrame, load: Load) -> None:
-        undecodable = F.col("body").isNull() & ~wire.is_json("payload")
+        undecodable = F.expr(f"body IS NULL AND NOT {wire.is_json('payload')}")
         checked = (
             with_body(spread(messages))
             .where(f"message_type IS DISTINCT FROM '{ACKNOWLEDGEMENT_TYPE}'")

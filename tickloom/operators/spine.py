@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROSECOND, time_literal
+from tickloom.functions.clock import MICROSECOND, interval_sql, time_literal
 
-# Long ranges are generated in pieces of this many buckets, which are spread over tasks.
+# Long ranges are generated in pieces of this many buckets, so that no array grows with them.
 _PIECE = 1440
 
 
@@ -42,33 +42,30 @@ def spine(
     """For each row of ``ranges``, a row per ``width`` from ``start`` up to but excluding ``stop``.
 
     The result has the ``keep`` columns and the bucket's start as ``name``. A range that is empty
-    or has a null bound gives no rows.
+    or has a null bound gives no rows. Series with ``keep`` columns are spread over tasks; a lone
+    series has half a million minutes a year at most and is generated where it is.
     """
-    first, last, piece = F.col("_first"), F.col("_last"), F.col("_piece")
-    pieces = (
-        ranges.select(*keep, start.alias("_first"), (stop - MICROSECOND).alias("_last"))
-        .withColumn(
-            "_piece",
-            F.explode(F.when(first <= last, F.sequence(first, last, F.lit(width * _PIECE)))),
-        )
-        .repartition(ranges.sparkSession.sparkContext.defaultParallelism, piece, *keep)
-    )
-    buckets = F.sequence(piece, F.least(piece + width * (_PIECE - 1), last), F.lit(width))
-    return pieces.select(*keep, F.explode(buckets).alias(name))
+    step, stride = interval_sql(width), interval_sql(width * _PIECE)
+    bounds = ranges.select(*keep, start.alias("_first"), stop.alias("_stop"))
 
+    def steps(first: str, stop: str, by: str) -> str:
+        last = f"{stop} - {interval_sql(MICROSECOND)}"
+        return f"explode(if({first} < {stop}, sequence({first}, {last}, {by}), NULL))"
 
-def fill_gaps(buckets: DataFrame, sums: DataFrame) -> DataFrame:
-    """Every row of the spine ``buckets`` with the totals of its ``sums``; 0 where it has none.
+    pieces = bounds.selectExpr("*", f"{steps('_first', '_stop', stride)} AS _piece")
+    if keep:
+        tasks = ranges.sparkSession.sparkContext.defaultParallelism
+        pieces = pieces.repartition(tasks, "_piece", *keep)
+    buckets = steps("_piece", f"least(_piece + {stride}, _stop)", step)
+    return pieces.selectExpr(*keep, f"{buckets} AS {name}")
 
-    ``sums`` has the spine's columns and additive measures, in any number of rows per bucket.
-    """
+
+def fill_gaps(buckets: DataFrame, sums: DataFrame) -> DataFrame:
+    """Each row of the spine ``buckets`` with the other columns of ``sums``; 0 where it has none."""
     keys = buckets.columns
-    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in sums.columns if name not in keys]
-    return (
-        buckets.selectExpr("*", "true AS _wanted")
-        .unionByName(sums, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.expr("bool_or(_wanted) AS _wanted"), *map(F.expr, totals))
-        .where("_wanted")
-        .drop("_wanted")
-    )
+    # From a plain `=` Spark would infer a filter for `sums` alone, which could then no longer
+    # share its scan with the `extent` that the spine was made from.
+    same_bucket = " AND ".join(f"spine.{key} <=> sums.{key}" for key in keys)
+    zeroed = [f"coalesce(sums.{name}, 0) AS {name}" for name in sums.columns if name not in keys]
+    joined = buckets.alias("spine").join(sums.alias("sums"), F.expr(same_bucket), "left")
+    return joined.selectExpr("spine.*", *zeroed)

@@ -49,17 +49,13 @@ def minute_series(
     return spine(bounds, start, F.col("latest"), width, "minute", keep)
 
 
-def _by_interval(per_minute: DataFrame) -> DataFrame:
-    return per_minute.withColumn("minute", floor_time("minute", FIVE_MINUTES))
-
-
 def vwap_mart(per_minute: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The gap-free 5-minute series of all products together; empty intervals show zeros.
 
     It runs up to the minute of ``as_of``, or else to the rollup's latest minute.
     """
     intervals = minute_series(extent(per_minute, "minute", as_of), FIVE_MINUTES)
-    return with_vwap(fill_gaps(intervals, _by_interval(per_minute)), ["minute"])
+    return with_vwap(fill_gaps(intervals, coarsen(per_minute, FIVE_MINUTES)), ["minute"])
 
 
 def product_vwap_mart(
@@ -69,7 +65,8 @@ def product_vwap_mart(
     keys = ["product_id"]
     bounds = extent(per_minute, "minute", as_of).select(F.struct("*")).scalar()
     ranges = products.select(*keys, bounds.alias("bounds")).select(*keys, "bounds.*")
-    filled = fill_gaps(minute_series(ranges, FIVE_MINUTES, keys), _by_interval(per_minute))
+    intervals = minute_series(ranges, FIVE_MINUTES, keys)
+    filled = fill_gaps(intervals, coarsen(per_minute, FIVE_MINUTES, keys))
     return with_vwap(filled, [*keys, "minute"])
 
 

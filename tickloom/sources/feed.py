@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions import wire
 from tickloom.schemas import FEED_MESSAGES
 from tickloom.settings import Settings, SettingsError, check_settings, choose_type
 from tickloom.sources.files import stream_files
@@ -69,7 +70,6 @@ def kafka_messages(records: DataFrame, listener_id: int) -> DataFrame:
         "shiftleft(bigint(partition), 48) + offset AS message_id",
         f"bigint({listener_id}) AS listener_id",
         "bigint(partition) AS connection_id",
-        "timestamp_ntz'1970-01-01' + unix_micros(timestamp) * INTERVAL '0.000001' SECOND"
-        " AS received_at",
+        f"{wire.in_utc('timestamp')} AS received_at",
         "string(value) AS payload",
     )
