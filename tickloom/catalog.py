@@ -1,4 +1,4 @@
-"""The jobs and queries that run on a capture, by name."""
+"""The queries that run on a capture, and the live views, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -12,7 +12,9 @@ from tickloom.monitoring import queries as monitoring
 from tickloom.plans import queries as plans
 from tickloom.quality import queries as quality
 from tickloom.repair import queries as repair
+from tickloom.streaming import activity, books, gaps, matches, models, rate, ticks, vwap
 from tickloom.streaming import queries as streaming
+from tickloom.streaming.runner import LiveView
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -22,3 +24,21 @@ QUERIES: dict[str, Query] = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
+
+LIVE_VIEWS: dict[str, type[LiveView]] = {
+    "staging": models.StagingView,
+    "minute_rollup": models.MinuteRollupView,
+    "vwap_chain": models.VwapChainView,
+    "feed_vwap": models.FeedVwapView,
+    "ingest_rate": rate.IngestRateView,
+    "distinct_ticks": ticks.DistinctTicksView,
+    "latest_ticks": ticks.LatestTickView,
+    "sliding_vwap": vwap.SlidingVwapView,
+    "vwap_dashboard": vwap.VwapDashboardView,
+    "closed_vwap": vwap.ClosedVwapView,
+    "trading_bursts": activity.TradingBurstsView,
+    "product_alerts": activity.ProductAlertsView,
+    "open_gaps": gaps.OpenGapsView,
+    "match_pairs": matches.MatchPairsView,
+    "order_books": books.OrderBookView,
+}

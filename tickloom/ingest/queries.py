@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.ingest import census, strict, subscriptions
+from tickloom.ingest import census, encode, strict, subscriptions
 from tickloom.ingest.decode import IS_REJECTED, decode_ticks
 from tickloom.ingest.listener import listen
 from tickloom.ingest.message_log import listener_traffic, message_log
@@ -52,6 +52,11 @@ def raw_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     return daily_extent(raw.replace(read_table(spark, sf_dir, "ticker")))
 
 
+def tick_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export the raw table as ticker messages in the feed's own format; returns the lines."""
+    return encode.export_ticks(read_table(spark, sf_dir, "ticker"), scratch_folder(spark, "export"))
+
+
 def message_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the messages that cannot be typed; returns them with reason and bad fields."""
     rejected = decode_ticks(read_messages(spark, sf_dir)).where(IS_REJECTED)

@@ -5,8 +5,8 @@ A trade here is a tick with a product, a time, and a positive price and size.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.market import activity, bars, currencies, distributions, quotes, vwap
-from tickloom.sources.capture import read_table
+from tickloom.market import activity, bars, books, currencies, distributions, quotes, vwap
+from tickloom.sources.capture import read_messages, read_table
 
 
 def vwap_carried_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,6 +66,16 @@ def trade_markouts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quotes.markouts(read_table(spark, sf_dir, "ticker"))
 
 
+def effective_spreads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spread that trades really paid against the quoted one, per product and day."""
+    return quotes.effective_spreads(read_table(spark, sf_dir, "ticker"))
+
+
+def order_book_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Best prices and nearby liquidity of every order book, flagging the crossed ones."""
+    return books.book_depth(read_messages(spark, sf_dir))
+
+
 def largest_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten largest trades by turnover of each product and day."""
     return activity.largest_trades(read_table(spark, sf_dir, "ticker"))

@@ -1,13 +1,13 @@
-"""What the best bid and ask say: time-weighted averages, and where the mid goes after a trade."""
+"""What the best bid and ask say: their averages, the cost of a trade, and the mid after it."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, MICROSECOND, bucket, micros_between
-from tickloom.functions.trades import IS_QUOTE, IS_TRADE, SIDES, mid_price
+from tickloom.functions.clock import HOUR, MICROSECOND, bucket, day_of, micros_between
+from tickloom.functions.trades import IS_QUOTE, IS_QUOTED, IS_TRADE, SIDES, mid_price
 from tickloom.operators.running import Running, along_time, running_totals
 
 # Of a product's quotes at one time, the greatest in this order counts.
@@ -87,3 +87,26 @@ def markouts(ticker: DataFrame, horizon_minutes: Sequence[int] = (1, 5)) -> Data
             F.expr(f"sum(mid * size_per_price) {marked} / sum(size) {marked} AS mean_ratio"),
         )
     )
+
+
+def effective_spreads(ticker: DataFrame) -> DataFrame:
+    """Per product and day, what trading cost against what the quotes promised, in basis points.
+
+    ``quoted_bps`` is the spread over the mid price and ``effective_bps`` twice the trade price's
+    distance from it, both weighted by size. ``num_outside`` counts the trades beyond the quotes.
+    """
+    return (
+        ticker.where(f"{IS_TRADE} AND {IS_QUOTED}")
+        .withColumn("mid", mid_price())
+        .groupBy("product_id", day_of("time").alias("day"))
+        .agg(
+            F.expr("count(*) AS num_trades"),
+            F.expr("count_if(price NOT BETWEEN best_bid AND best_ask) AS num_outside"),
+            _mean_bps("best_ask - best_bid").alias("quoted_bps"),
+            _mean_bps("2 * abs(price - mid)").alias("effective_bps"),
+        )
+    )
+
+
+def _mean_bps(cost: str) -> Column:
+    return F.expr(f"10000 * sum(last_size * ({cost}) / mid) / sum(last_size)")

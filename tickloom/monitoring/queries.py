@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.monitoring import completeness, freshness, rate, redelivery
+from tickloom.monitoring import completeness, freshness, listeners, rate, redelivery
 from tickloom.sources.capture import read_messages, read_table
 from tickloom.storage.scratch import scratch_folder
 
@@ -62,6 +62,16 @@ def heartbeat_missed_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     return completeness.heartbeat_lag(read_messages(spark, sf_dir))
 
 
+def listener_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's hourly traffic, rejections, exchange errors and worst delay."""
+    return listeners.hourly_metrics(read_messages(spark, sf_dir))
+
+
+def listener_downtime(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each listener had no connection open, and so which spans need a backfill."""
+    return listeners.downtime(read_table(spark, sf_dir, "feed_messages"))
+
+
 def approx_distinct_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a sketch per hour; returns estimated distinct trades per hour and day."""
     table = redelivery.sketch_table(spark, scratch_folder(spark, "sketches"))

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import bucket
+from tickloom.functions.clock import bucket, floor_time
 from tickloom.functions.trades import IS_TRADE, trade_sums
 from tickloom.schemas import SUMS
 
@@ -38,4 +38,4 @@ def coarsen(
     sums: DataFrame, width: timedelta, keys: Sequence[str] = (), time: str = "minute"
 ) -> DataFrame:
     """Sum a rollup into wider buckets, without going back to the trades."""
-    return add_up(sums, [bucket(time, width).alias(time), *keys])
+    return add_up(sums, [floor_time(time, width).alias(time), *keys])

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import day_of
 from tickloom.functions.trades import SIDES
-from tickloom.quality import checks, market_data
-from tickloom.sources.capture import read_table
+from tickloom.quality import checks, market_data, reconcile
+from tickloom.sources.capture import read_messages, read_table
 
 
 def dq_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,3 +46,10 @@ def price_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reported_24h_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The captured 24-hour volume, low and high at each trade, against the reported volume."""
     return market_data.trailing_audit(read_table(spark, sf_dir, "ticker"))
+
+
+def feed_table_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, the feed's trades that the raw table holds, holds differently, or lacks."""
+    return reconcile.reconcile_feed(
+        read_messages(spark, sf_dir), read_table(spark, sf_dir, "ticker")
+    )

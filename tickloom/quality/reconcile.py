@@ -1,4 +1,4 @@
-"""Does the 5-minute mart agree with the trades that it was built from?"""
+"""Does a table agree with what it was built from?"""
 
 import sys
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import FIVE_MINUTES, bucket
+from tickloom.functions.trades import HAS_TRADE_KEY
+from tickloom.ingest.decode import IS_TICK, decode_ticks
+from tickloom.operators.joins import join_summary
+from tickloom.schemas import TRADE_KEY
+from tickloom.storage.scratch import materialize
 
 VOLUME_TOLERANCE = 0.0001
 
@@ -31,3 +36,32 @@ def reconcile(mart: DataFrame, staged: DataFrame, tolerance: float = VOLUME_TOLE
         .where(F.expr("mart_trades <> num_trades") | volumes_differ)
         .drop("rounding")
     )
+
+
+def reconcile_feed(messages: DataFrame, ticker: DataFrame) -> DataFrame:
+    """Per product, what became of the trades that the feed delivered.
+
+    A trade is ``matched`` if the raw table has it with a price and size that the feed gave,
+    ``differing`` if the table has it only with others, and else ``missing``.
+    """
+    version = [*TRADE_KEY, "price", "last_size"]
+    delivered = materialize(
+        decode_ticks(messages).where(f"{IS_TICK} AND {HAS_TRADE_KEY}").select(*version)
+    )
+    trades = delivered.select(*TRADE_KEY).distinct()
+    stored = join_summary(ticker.select(*version), trades, TRADE_KEY, "left_semi")
+    return (
+        delivered.withColumn("stored", F.lit(False))
+        .unionByName(stored.withColumn("stored", F.lit(True)))
+        .groupBy(*version)
+        .agg(F.expr("bool_or(stored) AS stored"), F.expr("bool_or(NOT stored) AS delivered"))
+        .groupBy(*TRADE_KEY)
+        .agg(F.expr("bool_or(stored) AS stored"), F.expr("bool_or(stored AND delivered) AS matched"))
+        .groupBy("product_id")
+        .agg(
+            F.expr("count(*) AS num_trades"),
+            F.expr("count_if(matched) AS num_matched"),
+            F.expr("count_if(stored AND NOT matched) AS num_differing"),
+            F.expr("count_if(NOT stored) AS num_missing"),
+        )
+    )

@@ -49,6 +49,20 @@ def backfill_vwap_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def backfill_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, how many lost trades the backfill recovers and how many stay lost."""
+    return trades.gap_coverage(
+        read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "ticker_backfill")
+    )
+
+
+def rollup_backfill_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The signed increments that bring a minute rollup in line with the backfilled raw table."""
+    return rollups.backfill_corrections(
+        read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "ticker_backfill")
+    )
+
+
 def rollup_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the stored rollup; returns its rows as stored, now one per minute and product."""
     rollup = _stored_rollup(spark, sf_dir)

@@ -1,12 +1,15 @@
-"""Loading trades into a stored rollup."""
+"""Loading trades into a stored rollup, and correcting it after a backfill."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE
+from tickloom.functions.clock import MINUTE, bucket
+from tickloom.operators.joins import join_summary
 from tickloom.operators.rollup import roll_up
-from tickloom.schemas import SUMS
+from tickloom.repair.trades import latest_versions
+from tickloom.schemas import SUMS, TRADE_KEY
 from tickloom.storage.merging import MergingTable, rollup_table
+from tickloom.storage.scratch import materialize
 from tickloom.storage.table import Load
 
 
@@ -34,3 +37,26 @@ def merge_trades(rollup: MergingTable, ticker: DataFrame, load: Load) -> DataFra
     return marked.groupBy("minute", "product_id").agg(
         *(F.sum(name).alias(name) for name in SUMS.names), F.expr(action).alias("action")
     )
+
+
+def backfill_corrections(ticker: DataFrame, backfill: DataFrame) -> DataFrame:
+    """The increments that keep a rollup of ``ticker`` true once ``backfill`` is merged into it.
+
+    A rollup sees only inserts, so it would count a replaced trade twice. Here replaced rows are
+    taken out and their replacements put in; a trade that comes back unchanged cancels exactly.
+    Append the result to the rollup before the raw table is merged, instead of rebuilding it.
+    """
+    winners = materialize(latest_versions(backfill))
+    replaced = join_summary(ticker, winners.select(*TRADE_KEY), TRADE_KEY, "left_semi")
+    signed = winners.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    return (
+        signed.groupBy(bucket("time", MINUTE).alias("minute"), "product_id", "price", "last_size")
+        .agg(F.sum("sign").alias("copies"))
+        .where("copies <> 0")
+        .groupBy("minute", "product_id")
+        .agg(
+            F.expr("coalesce(sum(copies * last_size), 0) AS total_volume"),
+            F.expr("coalesce(sum(copies * last_size * price), 0) AS total_volume_price"),
+            F.expr("sum(if(last_size > 0, copies, 0)) AS num_trades"),
+        )
+    )

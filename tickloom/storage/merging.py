@@ -4,7 +4,6 @@ A write costs only as much as its own rows, however old the keys it touches, so
 to be dropped and no state store is needed.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import SUMS, TEXT, TIME, schema_of
-from tickloom.storage.table import Days, Load, Table, folder_day, is_daily
+from tickloom.storage.table import Days, Load, Table
 
 # A day is fragmented once it has gathered this many folders.
 COMPACT_AT = 32
@@ -50,13 +49,9 @@ class MergingTable(Table):
     def add(self, increments: DataFrame, load: Load) -> DataFrame:
         """:meth:`append` for a frequent writer: it also compacts what has become fragmented."""
         stored = self.append(increments, load)
-        folders = self.folders()
-        if self.time_column:
-            per_day = Counter(folder_day(folder) for folder in folders if is_daily(folder))
-            crowded = {day for day, count in per_day.items() if count >= self.compact_at}
-            if crowded:
-                self.compact(crowded)
-        elif len(folders) >= self.compact_at:
+        if crowded := self.fragmented_days(self.compact_at):
+            self.compact(crowded)
+        elif not self.time_column and len(self.folders()) >= self.compact_at:
             self.compact()
         return stored
 

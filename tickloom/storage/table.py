@@ -14,6 +14,7 @@ checkpoints, this relies on the file system renaming atomically.
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -52,12 +53,12 @@ class ConflictError(RuntimeError):
     """A write was refused because it would have lost or doubled rows."""
 
 
-def is_daily(folder: str) -> bool:
+def _is_daily(folder: str) -> bool:
     """Whether ``folder`` holds the rows of a single day."""
     return folder.rpartition("/")[2].startswith(f"{DAY_COLUMN}=")
 
 
-def folder_day(folder: str) -> date | None:
+def _folder_day(folder: str) -> date | None:
     """The day that a daily folder holds."""
     label = folder.rpartition("=")[2]
     return None if label == _NULL_DAY else date.fromisoformat(label)
@@ -85,13 +86,17 @@ class Table:
         self.time_column = time_column
         self.order_by = tuple(order_by)
         self._files = FileSystem(spark, path)
-        self._version = len(self._files.names(f"{path}/manifests"))
+        self._version = 0
+
+    def exists(self) -> bool:
+        """Whether anything has been committed to the table."""
+        return self._latest_version() > 0
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, or only those of ``days``."""
         folders = self.folders(days)
         rows = self._scan(folders)
-        return rows if days is None or all(map(is_daily, folders)) else rows.where(self._on(days))
+        return rows if days is None or all(map(_is_daily, folders)) else rows.where(self._on(days))
 
     def read_stream(self, **limits: int | None) -> DataFrame:
         """Every appended row, past and future, as a stream. Rewrites do not appear in it."""
@@ -103,14 +108,19 @@ class Table:
         return [
             folder
             for folder in self._manifest()["folders"]
-            if days is None or not is_daily(folder) or folder_day(folder) in days
+            if days is None or not _is_daily(folder) or _folder_day(folder) in days
         ]
 
     def days(self, since: date = date.min) -> set[date]:
         """The dates from ``since`` on that have a folder."""
-        stored = {folder_day(folder) for folder in self.folders() if is_daily(folder)}
+        stored = {_folder_day(folder) for folder in self.folders() if _is_daily(folder)}
         return {day for day in stored if day is not None and day >= since}
 
+    def fragmented_days(self, min_folders: int = 2) -> set[date | None]:
+        """The days whose rows are scattered over ``min_folders`` folders or more."""
+        per_day = Counter(_folder_day(folder) for folder in self.folders() if _is_daily(folder))
+        return {day for day, count in per_day.items() if count >= min_folders}
+
     def latest_load(self, source: str) -> int | None:
         """The number of the last load taken from ``source``, if any."""
         return self._manifest()["loads"].get(source)
@@ -172,7 +182,7 @@ class Table:
             return
         replaced = self.folders(days)
         stored = self._scan(replaced)
-        if days is None or all(map(is_daily, replaced)):
+        if days is None or all(map(_is_daily, replaced)):
             rows = change(stored)
         else:
             rows = change(stored.where(self._on(days))).unionByName(stored.where(~self._on(days)))
@@ -212,14 +222,19 @@ class Table:
     def _data_folders(self, target: str) -> list[str]:
         if not self.time_column:
             return [target]
-        return [f"{target}/{name}" for name in self._files.names(target) if is_daily(name)]
+        return [f"{target}/{name}" for name in self._files.names(target) if _is_daily(name)]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/manifests/{version:010d}.json"
 
     def _latest_version(self) -> int:
-        while self._files.exists(self._manifest_path(self._version + 1)):
-            self._version += 1
+        """Versions are consecutive, so a few probes find the last without listing them all."""
+        step = 1
+        while step:
+            if self._files.exists(self._manifest_path(self._version + step)):
+                self._version, step = self._version + step, step * 2
+            else:
+                step //= 2
         return self._version
 
     def _manifest(self, version: int | None = None) -> dict:
@@ -244,4 +259,7 @@ class Table:
         }
         draft = f"{self.path}/drafts/{uuid4().hex}.json"
         self._files.write_text(draft, json.dumps(following))
-        self._files.publish(draft, self._manifest_path(version + 1))
+        try:
+            self._files.publish(draft, self._manifest_path(version + 1))
+        except FileExistsError:
+            self._commit(added, dropped, load)

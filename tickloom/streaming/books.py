@@ -1,93 +1,29 @@
-"""Order books from the snapshots and updates of the level2 channel."""
+"""Live order books."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions import wire
-from tickloom.functions.trades import SIDES
-from tickloom.ingest.decode import product_messages
+from tickloom.market import books
 from tickloom.operators.layout import spread
-from tickloom.operators.ordering import greatest_rows
-from tickloom.schemas import DOUBLE, LONG, TEXT, schema_of
 from tickloom.storage.merging import MergingTable
 from tickloom.storage.table import Load
 from tickloom.streaming.runner import LiveView
 
-_BOOK = ["connection_id", "product_id"]
-_LEVEL = [*_BOOK, "side", "price"]
-
-_CHANGE = schema_of(
-    connection_id=LONG,
-    product_id=TEXT,
-    side=TEXT,
-    price=DOUBLE,
-    size=DOUBLE,
-    message_id=LONG,
-    place=LONG,
-)
-
-# A snapshot begins with a change on this made-up side, which voids the book's earlier changes.
-_RESET = "reset"
-
-
-def book_changes(messages: DataFrame) -> DataFrame:
-    """One row per sound entry of a snapshot or update, with its ``place`` in the message."""
-
-    def entries(field: str) -> str:
-        return f"coalesce(try_cast(body.{field} AS array<array<string>>), array())"
-
-    snapshot = f"""concat(
-        array(array('{_RESET}', '0', '0')),
-        transform({entries("bids")}, level -> array_prepend(level, 'buy')),
-        transform({entries("asks")}, level -> array_prepend(level, 'sell'))
-    )"""
-    update = f"filter({entries('changes')}, change -> get(change, 0) IN {SIDES})"
-    lists = dict.fromkeys(("bids", "asks", "changes"), "variant")
-    return (
-        product_messages(messages, ["snapshot", "l2update"], **lists)
-        .selectExpr(
-            *_BOOK,
-            "message_id",
-            f"posexplode(if(message_type = 'snapshot', {snapshot}, {update})) AS (place, entry)",
-        )
-        .withColumns(
-            {
-                "side": F.get("entry", 0),
-                # Adding 0 turns a negative zero into a plain one.
-                "price": F.expr(wire.as_number("get(entry, 1)")) + 0.0,
-                "size": F.expr(wire.as_number("get(entry, 2)")),
-            }
-        )
-        .where("price >= 0 AND size >= 0")
-        .select(*_CHANGE.names)
-    )
-
-
-def _last_changes(changes: DataFrame) -> DataFrame:
-    return greatest_rows(changes, _LEVEL, ["message_id", "place"])
-
-
-def _in_force(changes: DataFrame) -> DataFrame:
-    """Each level's last change, unless a snapshot has come since."""
-    resets = changes.where(F.col("side") == _RESET).groupBy(*_BOOK)
-    since = changes.join(resets.agg(F.max("message_id").alias("reset_id")), _BOOK, "left")
-    return _last_changes(since.where("reset_id IS NULL OR message_id >= reset_id").drop("reset_id"))
-
 
 class OrderBookView(LiveView):
     """The price levels of each connection's and product's book.
 
-    A level depends only on its own last change and the book's last snapshot, so messages need no
-    replay in order and a busy book is spread over tasks. Removals are kept until the next
-    snapshot, so that an older update which arrives late cannot bring a level back.
+    Removals are kept until the next snapshot, so that an older update which arrives late cannot
+    bring a level back.
     """
 
+    follows_feed = True
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.levels = MergingTable(spark, f"{root}/levels", _CHANGE, _in_force)
+        self.levels = MergingTable(spark, f"{root}/levels", books.CHANGE, books.changes_in_force)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        self.levels.add(_last_changes(book_changes(spread(batch))), load)
+        self.levels.add(books.last_changes(books.book_changes(spread(batch))), load)
 
     def read(self) -> DataFrame:
-        return self.levels.read().where("size > 0").drop("place")
+        return books.open_levels(self.levels.increments())

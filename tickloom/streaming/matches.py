@@ -84,6 +84,8 @@ class MatchPairsView(LiveView):
     a match is stored at once, and a tick from any later batch improves on its row.
     """
 
+    follows_feed = True
+
     def __init__(self, spark: SparkSession, root: str, tolerance: timedelta = MINUTE):
         super().__init__(spark, root)
         self.tolerance = tolerance

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -50,6 +50,9 @@ class LiveView(ABC):
     instance on the same ``root`` goes on where the last one stopped.
     """
 
+    # Whether the view's stream is of raw feed messages, and not of the raw table's ticks.
+    follows_feed: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
