@@ -1,21 +1,28 @@
 """Helpers shared by the tests: building rows, running plain SQL, and comparing results."""
 
 import math
-from collections.abc import Iterator, Sequence
+import os
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.catalog import QUERIES
+from tickloom.plain_sql import plain_sql
 from tickloom.schemas import TICKER
 from tickloom.session import build_session
 from tickloom.sources.capture import SCHEMAS, table_path
+from tickloom.storage.filesystem import FileSystem
 
 
 def start_session(folder: Path) -> SparkSession:
@@ -37,21 +44,30 @@ def at(moment: str) -> datetime:
     return datetime.fromisoformat(moment if "-" in moment else f"2024-03-01 {moment}")
 
 
-def tick(time: str | None, price: float | None = 10.0, size: float | None = 1.0, **fields) -> dict:
+def tick(when: str | None, price: float | None = 10.0, size: float | None = 1.0, **fields) -> dict:
     """A row of the raw table that is received at its own time unless ``fields`` say otherwise."""
     return {
         "sequence": 1,
         "trade_id": 1,
         "price": price,
         "last_size": size,
-        "time": time and at(time),
+        "time": when and at(when),
         "product_id": "AAA-ZUD",
         "side": "buy",
-        "received_at": at(time or "00:00"),
+        "received_at": at(when or "00:00"),
         **fields,
     }
 
 
+def messages(*payloads: str | None, first_id: int = 1, **fields) -> list[dict]:
+    """Feed messages of one connection, numbered in the order given."""
+    envelope = {"listener_id": 1, "connection_id": 1, "received_at": at("09:00"), **fields}
+    return [
+        {"message_id": number, "payload": payload, **envelope}
+        for number, payload in enumerate(payloads, first_id)
+    ]
+
+
 def arrow_rows(rows: Sequence[dict], schema: StructType) -> pa.Table:
     """``rows`` as an Arrow table; the columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
@@ -69,6 +85,47 @@ def write_capture(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, rows: Sequence[dict], schema: StructType = TICKER) -> None:
+    """Put ``rows`` into a new file that a stream of ``folder`` takes after the earlier ones."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    file = folder / f"part-{number}.parquet"
+    pq.write_table(arrow_rows(rows, schema), file)
+    os.utime(file, (time.time() + number,) * 2)
+
+
+class Crash(Exception):
+    """A failure that a test provokes."""
+
+
+def run_with_crashes(job: Callable[[], object]) -> int:
+    """Rerun ``job`` until it succeeds, while each of its commits fails once; returns the crashes."""
+    publish, crashed = FileSystem.publish, set()
+
+    def unreliable(files: FileSystem, draft: str, target: str) -> None:
+        if "/inserts/" not in target and target not in crashed:
+            crashed.add(target)
+            raise Crash(target)
+        publish(files, draft, target)
+
+    with patch.object(FileSystem, "publish", unreliable):
+        while True:
+            before = len(crashed)
+            try:
+                job()
+                return before
+            except (Crash, StreamingQueryException):
+                if len(crashed) == before:
+                    raise
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a stream's checkpoint as if it had stopped just after writing its last batch."""
+    last = max(int(file.name) for file in (checkpoint / "commits").glob("[0-9]*"))
+    for file in (checkpoint / "commits").glob(f"*{last}*"):
+        file.unlink()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one setting of the shared session for the length of a block."""
@@ -121,6 +178,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
 
 
+def assert_matches_sql(rows: DataFrame, capture: str, query: str) -> None:
+    """``rows`` are what the plain SQL of the named query returns on ``capture``."""
+    assert_same_rows(rows.toArrow(), run_sql(capture, plain_sql(QUERIES[query])))
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in ascending order with nulls first."""
     found = [tuple(row) for row in rows.select(*(columns or rows.columns)).collect()]

@@ -1,16 +1,50 @@
 """Every query whose result plain SQL can state returns just that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_sql, session_setting
 from tickloom.catalog import QUERIES
+from tickloom.operators.joins import BROADCAST_SETTING
+from tickloom.operators.running import BLOCK_ROWS_SETTING
 from tickloom.plain_sql import plain_sql
 
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
+# The queries that take another route once a summary or a block is too large for one task.
+SIZE_DEPENDENT = [
+    "arrival_lateness",
+    "backfill_merge",
+    "dedupe_trades",
+    "dq_unique",
+    "listen_until_error",
+    "reported_24h_audit",
+    "sequence_order_audit",
+    "stream_order_book",
+    "subscription_filter",
+    "time_weighted_quotes",
+    "trade_id_gaps",
+    "trade_markouts",
+    "turnover_home_currency",
+    "volume_bars",
+    "vwap_running_daily",
+]
+
 
-@pytest.mark.parametrize("capture", ["sample_capture", "odd_capture", "empty_capture"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, capture):
-    folder, query = request.getfixturevalue(capture), QUERIES[name]
-    assert_same_rows(query(spark, folder).toArrow(), run_sql(folder, plain_sql(query)))
+def test_query_matches_its_sql(spark, name, sample_capture, odd_capture, empty_capture):
+    def check(capture: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, capture), capture, name)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_capture, odd_capture, empty_capture]))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_route_for_large_data_gives_the_same_result(spark, name, odd_capture):
+    with (
+        session_setting(spark, BROADCAST_SETTING, "0"),
+        session_setting(spark, BLOCK_ROWS_SETTING, "3"),
+    ):
+        assert_matches_sql(QUERIES[name](spark, odd_capture), odd_capture, name)
