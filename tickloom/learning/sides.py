@@ -2,7 +2,7 @@
 
 The model is the observed share of buys in each of a few situations, so it is fitted in a single
 pass over any number of trades. A situation with little history leans on the usual rule that a
-price above the mid is a buy.
+price above the mid is a buy, and that rule is overturned only by more than chance can explain.
 """
 
 from datetime import datetime, timedelta
@@ -17,6 +17,10 @@ from tickloom.operators.spine import resolve_now
 # The rule counts as this many trades, of which this share agree with it.
 PRIOR_TRADES = 20
 PRIOR_CONFIDENCE = 0.75
+# It takes a majority of this many standard errors to overturn the rule. Short of that, the rule's
+# side keeps at least this lead over an even chance.
+SIGNIFICANCE = 3
+MIN_LEAD = 0.01
 # A price this far from the mid, relatively, is more likely a bad tick than a hint of the side.
 FAR_FROM_MID = 0.01
 
@@ -33,8 +37,14 @@ def _with_situation(ticker: DataFrame) -> DataFrame:
 
 
 def _buy_probability() -> Column:
-    prior = F.when(F.col("versus_mid") > 0, PRIOR_CONFIDENCE).otherwise(1 - PRIOR_CONFIDENCE)
-    return (F.zeroifnull("buys") + PRIOR_TRADES * prior) / (F.zeroifnull("trades") + PRIOR_TRADES)
+    buys, trades, above_mid = F.zeroifnull("buys"), F.zeroifnull("trades"), F.col("versus_mid") > 0
+    prior = F.when(above_mid, PRIOR_CONFIDENCE).otherwise(1 - PRIOR_CONFIDENCE)
+    share = (buys + PRIOR_TRADES * prior) / (trades + PRIOR_TRADES)
+    return (
+        F.when(F.abs(2 * buys - trades) > SIGNIFICANCE * F.sqrt(trades), share)
+        .when(above_mid, F.greatest(share, F.lit(0.5 + MIN_LEAD)))
+        .otherwise(F.least(share, F.lit(0.5 - MIN_LEAD)))
+    )
 
 
 def fit_sides(ticker: DataFrame) -> DataFrame:

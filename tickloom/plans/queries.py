@@ -9,7 +9,7 @@ from tickloom.plans.staging import priced_trades, stage_trades, staging_table
 from tickloom.quality.reconcile import reconcile
 from tickloom.sources.capture import read_table
 from tickloom.storage.merging import rollup_table
-from tickloom.storage.scratch import scratch_folder
+from tickloom.storage.scratch import materialize, scratch_folder
 
 
 def _staged(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def rollup_coarser_grains(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vwap_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mart's intervals that disagree with totals recomputed from the staged trades."""
     staged = _staged(spark, sf_dir)
-    return reconcile(marts.vwap_mart(marts.minute_sums(staged)), staged)
+    return reconcile(materialize(marts.vwap_mart(marts.minute_sums(staged))), staged)
 
 
 def model_build_and_test(spark: SparkSession, sf_dir: str) -> DataFrame:
