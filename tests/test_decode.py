@@ -109,6 +109,10 @@ def test_reasons_for_rejection(spark):
         " { } ": "no_type",
         '{"type": null}': "no_type",
         '{"type": ["ticker"]}': "no_type",
+        '{"type": 1e999}': "no_type",
+        '{"type": true}': "no_type",
+        '{"type": "true"}': None,
+        '{"type": "[7]"}': None,
         '{"Type": "ticker"}': "no_type",
         '{"inner": {"type": "ticker"}}': "no_type",
         '{"type": "ticker", "price": 1, "price": "x"}': "bad_field",

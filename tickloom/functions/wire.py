@@ -12,6 +12,7 @@ _STRICT_JSON = """map(
 )"""
 _EMPTY_OBJECT = r"^\s*+\{\s*+\}"
 _FINAL_BRACE = r"\}[ \t\r\n]*+\z"
+_OTHER_THAN_STRING = r'^(?:[-\d\[{"]|true|false)'
 
 _DIGITS = r"^\d+\z"
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
@@ -55,9 +56,13 @@ def is_json(text: str) -> str:
     return f"({member} IS NOT NULL AND {content} IS NOT NULL)"
 
 
-def as_text(variant: str) -> str:
-    """The value of a variant if it is a JSON string, else null."""
-    return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)"
+def json_string(text: str, name: str, value: str) -> str:
+    """``value``, the field ``name`` of ``text`` as read by :func:`json_fields`, if it is a string.
+
+    Reading a variant is slow, so it is done only for values that look like some other JSON type.
+    """
+    kind = f"schema_of_variant({json_fields(text, **{name: 'variant'})}.{name})"
+    return f"if({value} RLIKE r'{_OTHER_THAN_STRING}' AND {kind} <> 'STRING', NULL, {value})"
 
 
 def as_id(text: str) -> str:

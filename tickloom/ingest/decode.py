@@ -43,16 +43,22 @@ _USUAL_FORM = {
 _CONVERTERS = {LONG: wire.as_id, DOUBLE: wire.as_number, TIME: wire.as_time, TEXT: str}
 
 
-def with_body(messages: DataFrame, **fields: str) -> DataFrame:
-    """Add ``body``, a struct of the payload's ``fields``, and ``message_type``.
+def with_body(messages: DataFrame, *texts: str, **fields: str) -> DataFrame:
+    """Add ``message_type``, a column for each of ``texts``, and ``body``, a struct of ``fields``.
 
-    ``body`` is null unless the payload is one JSON object, and ``message_type`` unless that
-    object's ``type`` is a JSON string.
+    ``body`` is null unless the payload is one JSON object. The other columns are null unless that
+    object holds a JSON string under their name.
     """
+    columns = {"type": "message_type", **{name: name for name in texts}}
+    body = wire.json_fields("payload", **dict.fromkeys(columns, "string"), **fields)
+    strings = ", ".join(f"{_string(name)} AS {column}" for name, column in columns.items())
+    added = wire.let("body", body, f"struct({strings}, body AS body)")
     # A generator of one row: Catalyst would copy a plain expression into every filter above it.
-    body = f"explode(array({wire.json_fields('payload', type='variant', **fields)})) AS body"
-    message_type = f"{wire.as_text('body.type')} AS message_type"
-    return messages.selectExpr("*", body).selectExpr("*", message_type)
+    return messages.selectExpr("*", f"inline(array({added}))")
+
+
+def _string(name: str) -> str:
+    return wire.json_string("payload", name, f"body.{name}")
 
 
 def product_messages(messages: DataFrame, types: Sequence[str], **fields: str) -> DataFrame:
@@ -60,9 +66,7 @@ def product_messages(messages: DataFrame, types: Sequence[str], **fields: str) -
     # A type is either spelled out or written with an escape; other payloads need no parsing.
     spellings = [*(f'"{name}"' for name in types), r"\u"]
     candidates = messages.where(" OR ".join(f"contains(payload, r'{text}')" for text in spellings))
-    decoded = with_body(candidates, product_id="variant", **fields).selectExpr(
-        "*", f"{wire.as_text('body.product_id')} AS product_id"
-    )
+    decoded = with_body(candidates, "product_id", **fields)
     return decoded.where(decoded.message_type.isin(*types)).where("product_id IS NOT NULL")
 
 
@@ -107,14 +111,15 @@ def _any_message() -> str:
         WHEN kind = '{TICKER_TYPE}' THEN {wire.let("tick", f"struct({fields})", checked)}
         ELSE {_decoded("kind")}
     END"""
-    body = wire.json_fields("payload", type="variant", **dict.fromkeys(TICK.names, "string"))
-    return wire.let("body", body, wire.let("kind", wire.as_text("body.type"), by_kind))
+    body = wire.json_fields("payload", **dict.fromkeys(["type", *TICK.names], "string"))
+    return wire.let("body", body, wire.let("kind", _string("type"), by_kind))
 
 
 def _decoded(
     message_type: str = "NULL", tick: str = "NULL", reason: str = "NULL", bad_fields: str = "NULL"
 ) -> str:
-    return f"struct({message_type} message_type, {tick} tick, {reason} reason, {bad_fields} bad_fields)"
+    fault = f"{reason} AS reason, {bad_fields} AS bad_fields"
+    return f"struct({message_type} AS message_type, {tick} AS tick, {fault})"
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:

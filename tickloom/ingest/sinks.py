@@ -140,9 +140,6 @@ class JsonLinesSink(Sink):
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that the file sink wrote, with the type, product and time text of each."""
     lines = spark.read.text(folder, recursiveFileLookup=True).toDF("payload")
-    return with_body(lines, product_id="variant", time="variant").selectExpr(
-        "payload AS line",
-        "message_type",
-        f"{wire.as_text('body.product_id')} AS product_id",
-        f"{wire.as_text('body.time')} AS time_text",
+    return with_body(lines, "product_id", "time").selectExpr(
+        "payload AS line", "message_type", "product_id", "time AS time_text"
     )

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions import wire
 from tickloom.functions.trades import PRODUCT_ID_PATTERN
 from tickloom.ingest.decode import product_messages, with_body
 from tickloom.operators.joins import join_summary
@@ -82,9 +81,9 @@ def drop_unsubscribed(messages: DataFrame, subscription: Settings) -> DataFrame:
 
     Control messages and undecodable payloads stay, so that the sink can still set them aside.
     """
-    channel, product = F.expr(_CHANNEL), F.expr(wire.as_text("body.product_id"))
+    channel, product = F.expr(_CHANNEL), F.col("product_id")
     wanted = channel.isin(subscription["channels"]) & product.isin(subscription["product_ids"])
-    decoded = with_body(messages, product_id="variant")
+    decoded = with_body(messages, "product_id")
     return decoded.where(channel.isNull() | wanted).select(*messages.columns)
 
 

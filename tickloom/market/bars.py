@@ -129,11 +129,12 @@ def _assign_trades(trades: DataFrame, bars: int) -> DataFrame:
         room = f"least(greatest(({bar}) * total - {bars} * start, 0), copies * stride)"
         return f"({room} + stride - 1) div stride"
 
-    first_bar = f"{bars} * start div total"
-    last_bar = f"({bars} * start + (copies - 1) * stride) div total"
+    last_bar = f"if(copies = 1, first_bar, ({bars} * start + (copies - 1) * stride) div total)"
+    in_bar = f"if(copies = 1, 1, {copies_below('bar + 1')} - {copies_below('bar')})"
     return (
-        ordered.selectExpr("*", f"explode(sequence({first_bar}, {last_bar})) AS bar")
-        .selectExpr("*", f"{copies_below('bar + 1')} - {copies_below('bar')} AS num_trades")
+        ordered.selectExpr("*", f"{bars} * start div total AS first_bar")
+        .selectExpr("*", f"explode(sequence(first_bar, {last_bar})) AS bar")
+        .selectExpr("*", f"{in_bar} AS num_trades")
         .where("num_trades > 0")
         .selectExpr(
             "product_id",

@@ -9,6 +9,7 @@ from tickloom.functions.clock import HOUR, bucket, day_of
 from tickloom.functions.trades import IS_TRADE
 from tickloom.operators.joins import join_summary
 from tickloom.operators.quantiles import exact_quantiles
+from tickloom.storage.scratch import materialize
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -31,9 +32,9 @@ def busy_price_levels(ticker: DataFrame, share: Fraction = Fraction(1, 200)) ->
 
     Prices lie on a tick grid, so counting them exactly costs no more than a sketch would.
     """
-    trades = ticker.where(IS_TRADE)
-    levels = trades.groupBy("product_id", "price").agg(F.count("*").alias("level_trades"))
-    totals = trades.groupBy("product_id").agg(F.count("*").alias("product_trades"))
+    by_price = ticker.where(IS_TRADE).groupBy("product_id", "price")
+    levels = materialize(by_price.agg(F.count("*").alias("level_trades")))
+    totals = levels.groupBy("product_id").agg(F.sum("level_trades").alias("product_trades"))
     return join_summary(levels, totals, ["product_id"]).where(
         F.col("level_trades") * share.denominator >= F.col("product_trades") * share.numerator
     )

@@ -50,15 +50,14 @@ def markouts(ticker: DataFrame, horizon_minutes: Sequence[int] = (1, 5)) -> Data
     quotes = ticker.where(IS_QUOTE).select(
         "product_id", F.col("time").alias("at"), F.struct("time", *_QUOTE_ORDER).alias("quote")
     )
+    targets = ", ".join(f"{minutes}, time + INTERVAL {minutes} MINUTE" for minutes in horizon_minutes)
     trades = (
         ticker.where(IS_TRADE)
         .where(F.col("side").isin(*SIDES))
-        .withColumn("horizon_minutes", F.explode(F.lit(list(horizon_minutes))))
         .selectExpr(
             "product_id",
-            "time + horizon_minutes * INTERVAL 1 MINUTE AS at",
+            f"stack({len(horizon_minutes)}, {targets}) AS (horizon_minutes, at)",
             "side",
-            "horizon_minutes",
             "price",
             "last_size",
         )

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FIVE_MINUTES, HOUR, bucket, day_of
+from tickloom.functions.clock import DAY, FIVE_MINUTES, HOUR, bucket, day_of
 from tickloom.functions.trades import IS_TRADE, SIDES, trade_sums, vwap
 from tickloom.operators.clipping import sigma_clip
 from tickloom.operators.rollup import product_sums, roll_up
@@ -54,7 +54,7 @@ def running_daily(ticker: DataFrame) -> DataFrame:
         "running_volume": Running("sum", "last_size"),
         "turnover": Running("sum", F.expr("price * last_size")),
     }
-    trades = ticker.where(IS_TRADE).withColumn("day", day_of("time"))
+    trades = ticker.where(IS_TRADE).withColumn("day", bucket("time", DAY))
     series = running_totals(trades, ["product_id", "day"], along_time("time"), totals)
     return series.select(
         "product_id",

@@ -10,6 +10,7 @@ from tickloom.storage.scratch import materialize, scratch_folder
 
 BROADCAST_SETTING = "spark.tickloom.broadcastBytes"
 _BROADCAST_BYTES = 16 * 2**20
+_SLOTS_PER_TASK = 16
 
 
 def join_summary(
@@ -34,22 +35,23 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of ``rows`` needs.
 
-    A key is hot if it has more than one shuffle partition's share. So there are fewer hot keys
+    Keys are hashed into a fixed number of slots, so that counting them shuffles next to nothing.
+    A slot is hot if it has more than one shuffle partition's share. So there are fewer hot slots
     than partitions, which makes their list safe to broadcast, and only their summary rows are
     copied.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys).alias("_key")
-    counts = rows.groupBy(key_hash).count()
+    slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK)).alias("_slot")
+    counts = materialize(rows.groupBy(slot).count())
     salts = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
-    hot = F.broadcast(materialize(counts.select("_key", salts.alias("_salts")).where("_salts > 1")))
+    hot = F.broadcast(counts.select("_slot", salts.alias("_salts")).where("_salts > 1"))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
+        return side.select("*", slot).join(hot, "_slot", "left").fillna({"_salts": 1})
 
     # The input partition separates identical rows, and is the same when a task is retried.
     spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_salts"))
     left = with_salts(rows).withColumn("_salt", spread)
     right = with_salts(summary).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
-    helpers = ("_key", "_salts")
+    helpers = ("_slot", "_salts")
     return left.drop(*helpers).join(right.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
