@@ -7,6 +7,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
+from tickloom.functions.clock import HOUR, MINUTE
 from tickloom.schemas import TICK
 
 START = datetime(2024, 2, 27, 22)
@@ -27,6 +28,7 @@ _HOURS = [0, 1, 2, 3, 4, 5, 24, 25, 26, 27, 49, 50, 51]
 _MINUTES = [0, 1, 2, 4, 5, 6, 10, 55, 59]
 _SECONDS = [0, 0, 0.000001, 12.5, 30, 59.999999]
 _DELAYS = [0, 0.05, 0.05, 0.2, 1.5, -2, 60, 300, 900, 90_000]
+_TYPES = ["ticker"] * 5 + ["match", "l2update"] * 3 + ["heartbeat", "snapshot", "open"]
 
 _BROKEN_PAYLOADS = [
     None,
@@ -109,7 +111,7 @@ def _book_entry(rng: random.Random) -> list:
 
 
 def _payload(rng: random.Random) -> str | None:
-    kind = rng.choice(["ticker"] * 5 + ["match", "l2update"] * 3 + ["heartbeat", "snapshot", "open"])
+    kind = rng.choice(_TYPES)
     if rng.random() < 0.08:
         return rng.choice(_BROKEN_PAYLOADS)
     trade_id = 2**20 + 140 + rng.randrange(20)
@@ -152,7 +154,7 @@ def minute_increments(count: int, seed: int) -> list[dict]:
     rng = random.Random(seed)
     return [
         {
-            "minute": START + timedelta(hours=rng.choice([-30, 0, 2]), minutes=rng.choice(_MINUTES)),
+            "minute": START + rng.choice([-30, 0, 2]) * HOUR + rng.choice(_MINUTES) * MINUTE,
             "product_id": rng.choice(["AAA-ZUD", "AAA-ZUD", "BBB-ZUD", "aaa-zud", "", None]),
             "total_volume": (volume := rng.choice([0.0, 0.5, 2.0, -1.0])),
             "total_volume_price": volume * 99.5,

@@ -99,7 +99,7 @@ class Crash(Exception):
 
 
 def run_with_crashes(job: Callable[[], object]) -> int:
-    """Rerun ``job`` until it succeeds, while each of its commits fails once; returns the crashes."""
+    """Rerun ``job`` until it succeeds, with each commit failing once; returns the crash count."""
     publish, crashed = FileSystem.publish, set()
 
     def unreliable(files: FileSystem, draft: str, target: str) -> None:

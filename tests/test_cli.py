@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, at, frame, messages, values
+from tests.support import add_file, at, frame, messages, tick, values
 from tickloom import cli
 from tickloom.catalog import LIVE_VIEWS, QUERIES
 from tickloom.ingest.replay import write_archive
-from tickloom.ingest.tables import raw_table
+from tickloom.ingest.tables import raw_table, read_ticks
 from tickloom.schemas import FEED_MESSAGES, TICK
 
 
@@ -58,6 +58,16 @@ def test_a_feed_is_stored_followed_compacted_tested_and_queried(spark, run, tmp_
     assert run("sql", raw, "SELECT sum(total_volume_price) AS turnover FROM vwap_5_minute") == 0
     assert "|30.0 " in capsys.readouterr().out
 
+    add_file(tmp_path / "fetched", [tick("00:02", 9.0, trade_id=4)])
+    assert run("backfill", tmp_path / "fetched", raw, tmp_path / "unidentified") == 0
+    assert values(read_ticks(spark, str(raw)), "price") == [(1.0,), (2.0,), (3.0,), (9.0,)]
+
+
+def test_plain_files_are_not_mistaken_for_a_table_to_change(run, tmp_path):
+    add_file(tmp_path / "plain", [tick("09:00")])
+    with pytest.raises(SystemExit, match="2"):
+        run("compact", tmp_path / "plain")
+
 
 def test_failed_data_tests_set_the_exit_status(run, odd_capture, tmp_path):
     assert run("build", f"{odd_capture}/ticker.parquet", tmp_path) == 1

@@ -136,7 +136,8 @@ def test_validity_agrees_with_a_strict_json_parser(spark):
             return False
         return True
 
-    seeds = ['{"type":"a","b":[1,{"c":null}],"d":"\\u00e9}"}', "[1, 2]", '"a"', "-1.5e3", "{}", "true"]
+    nested = '{"type":"a","b":[1,{"c":null}],"d":"\\u00e9}"}'
+    seeds = [nested, "[1, 2]", '"a"', "-1.5e3", "{}", "true"]
     texts = [*seeds, '1,"a":2', '1],"a":[2', "NaN", *mutations(seeds, 3000, '{}[]",:\\ \n0e.a')]
     checked = feed(spark, *texts).selectExpr("payload", wire.is_json("payload")).collect()
     assert [text for text, valid in checked if valid != is_valid(text)] == []

@@ -1,6 +1,6 @@
 """Estimates stay within their error bounds, and fitted models hold up on data they never saw."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, run_sql, tick, values
 from tickloom.catalog import QUERIES
-from tickloom.functions.clock import DAY, time_literal
+from tickloom.functions.clock import DAY, MINUTE, time_literal
 from tickloom.functions.trades import IS_TRADE
 from tickloom.learning import forecast, regimes, sides
 from tickloom.plain_sql import plain_sql
 from tickloom.sources.capture import read_table
 
-TRADES = f"(SELECT *, time::DATE AS day, date_trunc('hour', time) AS hour FROM ticker WHERE {IS_TRADE})"
+TRADES = f"""(
+    SELECT *, time::DATE AS day, date_trunc('hour', time) AS hour FROM ticker WHERE {IS_TRADE}
+)"""
 
 
 @pytest.fixture(params=["sample_capture", "odd_capture"])
@@ -100,7 +102,8 @@ def test_forecast_is_no_worse_than_repeating_the_last_hour(spark, capture):
             AS holds
         FROM result
         LEFT JOIN counts AS own ON own.id = product_id AND own.start = hour
-        LEFT JOIN counts AS prior ON prior.id = product_id AND prior.start = hour - INTERVAL 1 HOUR"""
+        LEFT JOIN counts AS prior
+            ON prior.id = product_id AND prior.start = hour - INTERVAL 1 HOUR"""
     assert_all_hold(spark, capture, "trade_count_forecast", sql)
 
 
@@ -134,15 +137,20 @@ def test_side_model_is_about_as_accurate_as_the_quote_rule_or_better(spark, capt
     assert_all_hold(spark, capture, "trade_side_model", sql)
 
 
+def quoted_trade(time: datetime, price: float, side: str) -> dict:
+    return tick(str(time), price, side=side, best_bid=99.9, best_ask=100.1)
+
+
 def test_side_model_learns_a_feed_that_reports_the_resting_side(spark):
-    def trade(time, price: float, side: str) -> dict:
-        return tick(str(time), price, side=side, best_bid=99.9, best_ask=100.1)
-
-    now = at("09:00")
-    history = [trade(now - DAY, 99.9, "buy"), trade(now - DAY, 100.1, "sell")] * 50
-    unseen = [trade(now, 99.9, "sell"), trade(now, 100.1, "buy")] * 500
-    predicted = sides.recent_sides(frame(spark, history + unseen))
-    assert set(values(predicted, "price", "predicted_side")) == {(99.9, "buy"), (100.1, "sell")}
+    now, resting = at("09:00"), {99.9: "buy", 100.1: "sell"}
+    minutes = [number * MINUTE for number in range(500)]
+    history = [quoted_trade(now - DAY - ago, *x) for ago in minutes[:50] for x in resting.items()]
+    # Neither the scored trades' own sides nor a flood of copies may sway the model.
+    unseen = [quoted_trade(now - ago, 99.9, "sell") for ago in minutes]
+    unseen += [quoted_trade(now - ago, 100.1, "buy") for ago in minutes]
+    copies = [quoted_trade(now - DAY, 100.1, "buy")] * 1000
+    predicted = sides.recent_sides(frame(spark, history + unseen + copies))
+    assert set(values(predicted, "price", "predicted_side")) == set(resting.items())
 
 
 def test_regimes_are_a_settled_and_repeatable_k_means_solution(spark, capture):

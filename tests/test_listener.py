@@ -104,7 +104,11 @@ def test_a_missing_section_is_refused(spark, settings):
 
 @pytest.mark.parametrize(
     ("name", "text"),
-    [("a.toml", "[sink]\nport = 1"), ("a.json", '{"sink": {"port": 1}}'), ("a.yml", "sink:\n port: 1")],
+    [
+        ("a.toml", "[sink]\nport = 1"),
+        ("a.json", '{"sink": {"port": 1}}'),
+        ("a.yml", "sink:\n port: 1"),
+    ],
 )
 def test_settings_files(tmp_path, name, text):
     file = tmp_path / name
@@ -225,7 +229,8 @@ def test_replay_adds_only_new_trades_and_only_once(spark, tmp_path):
     payloads = [ticker(1), ticker(2, price="2"), ticker(2, price="3"), ticker(None), "junk"]
     write_archive(frame(spark, messages(*payloads), FEED_MESSAGES), f"{tmp_path}/archive")
     (tmp_path / "archive" / "torn.json").write_text('{"message_id": 9, "payl')
-    raw, quarantine = raw_table(spark, f"{tmp_path}/raw"), quarantine_table(spark, f"{tmp_path}/bad")
+    raw = raw_table(spark, f"{tmp_path}/raw")
+    quarantine = quarantine_table(spark, f"{tmp_path}/bad")
     raw.append(frame(spark, [tick("08:00", trade_id=1)]))
 
     archive = read_archive(spark, f"{tmp_path}/archive")

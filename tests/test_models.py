@@ -51,8 +51,8 @@ def morning(spark):
 )
 def test_known_minute_totals(spark, totals):
     times = [f"{minute}:04" for minute, *_, count in totals for _ in range(count)]
-    raw = frame(spark, [tick(time, *trade) for time, trade in zip(times, KNOWN_TRADES, strict=True)])
-    assert values(marts.minute_sums(stage_trades(raw))) == [
+    rows = [tick(time, *trade) for time, trade in zip(times, KNOWN_TRADES, strict=True)]
+    assert values(marts.minute_sums(stage_trades(frame(spark, rows)))) == [
         (at(minute), *(pytest.approx(figure, rel=1e-12) for figure in figures))
         for minute, *figures in totals
     ]

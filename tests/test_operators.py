@@ -41,8 +41,9 @@ def by_key(rows) -> dict[str, list[tuple]]:
 def random_rows(count: int, draw) -> list[tuple]:
     """Rows of which most have the same key, with many tied times."""
     rng = random.Random(count)
+    step = SECOND / 2
     return [
-        (rng.choice("aaaabc"), START + rng.randrange(600) * SECOND / 2, draw(rng), rng.randint(1, 9))
+        (rng.choice("aaaabc"), START + rng.randrange(600) * step, draw(rng), rng.randint(1, 9))
         for _ in range(count)
     ]
 
@@ -118,7 +119,8 @@ def test_running_totals_spread_one_crowded_minute_over_tasks(spark):
 def test_salted_join(spark, how):
     rows = points(spark, [*random_rows(200, lambda _: 1.0), *[(None, START)] * 90])
     summary = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, n int")
-    assert values(salted_join(rows, summary, ["key"], how)) == values(rows.join(summary, "key", how))
+    salted = salted_join(rows, summary, ["key"], how)
+    assert values(salted) == values(rows.join(summary, "key", how))
 
 
 @pytest.mark.usefixtures("fixed_shuffles")
@@ -140,7 +142,8 @@ def test_id_runs_cover_each_id_once(spark):
 @pytest.mark.parametrize("weight", [None, "weight"])
 def test_exact_quantiles(spark, weight):
     def draw(rng):
-        return rng.choice([0.0, 5.0, -rng.random(), 1 + rng.random() / 1e6, 10 ** rng.uniform(-9, 9)])
+        negative, crowded = -rng.random(), 1 + rng.random() / 1e6
+        return rng.choice([0.0, 5.0, negative, crowded, 10 ** rng.uniform(-9, 9)])
 
     rows = [*random_rows(900, draw), ("alone", START, 3.0, 1)]
     shares = {"p1": Fraction(1, 100), "p50": Fraction(1, 2), "p100": Fraction(1)}
@@ -159,7 +162,8 @@ def test_exact_quantiles(spark, weight):
 
 @pytest.mark.parametrize("task_levels", [0, 100, 100_000])
 def test_sigma_clip(spark, task_levels):
-    rows = random_rows(600, lambda rng: 1e6 + round(rng.gauss() * rng.choice([1] * 30 + [9, 99]), 2))
+    scales = [1] * 30 + [9, 99]
+    rows = random_rows(600, lambda rng: 1e6 + round(rng.gauss() * rng.choice(scales), 2))
     rows += [("flat", START, 0.1, 1)] * 30 + [("alone", START, 3.0, 1)]
 
     def clip(group):
@@ -183,7 +187,8 @@ def test_threshold_moves(spark, chunk_rows):
     rng, rows = random.Random(4), []
     for key, count, step in (("calm", 2500, 0.0003), ("wild", 400, 0.01), ("alone", 1, 0)):
         walk = accumulate(rng.gauss(0, step) for _ in range(count))
-        rows += [(key, START + n * SECOND, round(100 * 2**level, 2)) for n, level in enumerate(walk)]
+        prices = [round(100 * 2**level, 2) for level in walk]
+        rows += [(key, START + number * SECOND, price) for number, price in enumerate(prices)]
 
     def replay(key, series):
         anchor, count = series[0][1], 0
@@ -203,7 +208,8 @@ def test_ewma(spark, alpha):
     rng = random.Random(6)
     slots = sorted(rng.sample(range(250_000), 300) + list(range(250_000, 252_500)))
     rows = [("a", START + slot * MINUTE, rng.uniform(1, 100)) for slot in slots]
-    expected = accumulate((row[2] for row in rows), lambda old, new: alpha * new + (1 - alpha) * old)
+    inputs = [value for *_, value in rows]
+    expected = accumulate(inputs, lambda old, new: alpha * new + (1 - alpha) * old)
     found = ewma(points(spark, rows), ["key"], "time", MINUTE, "value", alpha)
     smoothed = [value for _, value in values(found, "time", "smoothed")]
     assert smoothed == pytest.approx(list(expected), rel=1e-10)

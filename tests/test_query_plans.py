@@ -58,7 +58,9 @@ def test_lookups_in_time_need_no_nested_loop_and_no_python(final_plan, name):
     assert not re.search(r"NestedLoop|Cartesian|Python|InArrow|InPandas", final_plan(name))
 
 
-@pytest.mark.parametrize("name", ["ingest_rate", "ingest_rate_from_rollup", "ingest_rate_view_stream"])
+@pytest.mark.parametrize(
+    "name", ["ingest_rate", "ingest_rate_from_rollup", "ingest_rate_view_stream"]
+)
 def test_rate_charts_come_newest_first(spark, sample_capture, name):
     minutes = [row.minute for row in QUERIES[name](spark, sample_capture).collect()]
     assert minutes == sorted(minutes, reverse=True) != []

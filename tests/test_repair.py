@@ -76,9 +76,9 @@ def test_a_corrected_rollup_equals_one_rebuilt_after_the_backfill(spark, tmp_pat
     rollups.merge_trades(rollup, ticker, Load("ticker"))
     rollup.append(rollups.backfill_corrections(ticker, backfill))
 
-    raw = raw_table(spark, f"{tmp_path}/raw")
+    raw, aside = raw_table(spark, f"{tmp_path}/raw"), Table(spark, f"{tmp_path}/aside", TICKER)
     raw.append(ticker)
-    trades.merge_backfill(raw, backfill, Table(spark, f"{tmp_path}/aside", TICKER), Load("backfill"))
+    trades.merge_backfill(raw, backfill, aside, Load("backfill"))
     rebuilt = roll_up(raw.read(), MINUTE, ["product_id"])
     traded = "num_trades > 0 OR abs(total_volume) > 1e-6"
     assert_same_rows(rollup.read().where(traded).toArrow(), rebuilt.where(traded).toArrow())

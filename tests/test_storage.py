@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import odd_data
 from tests.support import add_file, at, frame, run_with_crashes, session_setting, tick, values
 from tickloom.ingest.tables import RAW_ORDER, raw_table
+from tickloom.schemas import TICK
 from tickloom.storage.merging import rollup_table
 from tickloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tickloom.storage.table import ConflictError, Load, Table
@@ -105,6 +106,12 @@ def test_the_later_of_two_rewrites_of_the_same_rows_is_refused(spark, raw):
     assert prices(raw.read()) == [1.0]
 
 
+def test_a_rewrite_with_a_narrower_schema_is_refused(spark, raw):
+    raw.append(frame(spark, THREE_DAYS))
+    with pytest.raises(ConflictError, match="received_at"):
+        raw_table(spark, raw.path, TICK).compact()
+
+
 def test_replaced_folders_are_offered_for_retention(spark, raw):
     raw.append(frame(spark, THREE_DAYS))
     first = raw.folders()

@@ -24,11 +24,13 @@ from tickloom.ingest.tables import (
 from tickloom.monitoring.freshness import FIRING, check_staleness
 from tickloom.plans.build import build_models, run_data_tests
 from tickloom.plans.views import register_views
-from tickloom.schemas import FEED_MESSAGES
+from tickloom.repair.trades import merge_backfill
+from tickloom.schemas import FEED_MESSAGES, TICKER
 from tickloom.session import build_session
 from tickloom.settings import SettingsError, load_settings
 from tickloom.sources.files import stream_files
 from tickloom.storage.scratch import cached
+from tickloom.storage.table import Load, Table
 from tickloom.streaming.runner import run_to_end
 
 
@@ -64,19 +66,32 @@ def _listen(args: Namespace) -> None:
     listen(build_session(), settings)
 
 
+def _listened_table(path: str) -> Table:
+    table = raw_table(build_session(), path, LISTENED_TICKS)
+    if not table.exists():
+        raise SettingsError(f"{path} is not a table that a listener has written")
+    return table
+
+
 def _replay(args: Namespace) -> None:
     """Add the trades of an archive that the raw table lacks."""
-    spark = build_session()
-    raw = raw_table(spark, args.raw, LISTENED_TICKS)
-    quarantine = quarantine_table(spark, args.quarantine)
-    _deliver(replay(read_archive(spark, args.archive), raw, quarantine), args)
+    raw = _listened_table(args.raw)
+    quarantine = quarantine_table(raw.spark, args.quarantine)
+    _deliver(replay(read_archive(raw.spark, args.archive), raw, quarantine), args)
+
+
+def _backfill(args: Namespace) -> None:
+    """Upsert refetched trades into the raw table, once per folder of them."""
+    raw = _listened_table(args.raw)
+    unidentified = Table(raw.spark, args.unidentified, TICKER)
+    merge_backfill(raw, read_ticks(raw.spark, args.fetched), unidentified, Load(args.fetched))
 
 
 def _compact(args: Namespace) -> None:
     """Gather the small files of the raw table's finished days."""
-    raw = raw_table(build_session(), args.raw, LISTENED_TICKS)
-    still_open = set(sorted(raw.days())[-1:])
-    if days := raw.fragmented_days() - still_open:
+    raw = _listened_table(args.raw)
+    still_open = max(raw.days(), default=None)
+    if days := raw.fragmented_days() - {still_open}:
         raw.compact(days)
 
 
@@ -128,6 +143,8 @@ _ARGUMENTS = {
     "raw": {"help": "the raw trade table"},
     "archive": {"help": "a folder of archived messages as JSON lines"},
     "quarantine": {"help": "the table for unreadable messages"},
+    "fetched": {"help": "Parquet files of refetched trades"},
+    "unidentified": {"help": "the table for rows without a product or trade id"},
     "source": {"help": "the raw trade table, or Parquet feed messages if the view follows those"},
     "root": {"help": "the folder that holds the job's tables"},
     "statement": {"help": "Spark SQL"},
@@ -143,6 +160,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] =
     "run": (_run, ("query", "capture", *_RESULT)),
     "listen": (_listen, ("config",)),
     "replay": (_replay, ("archive", "raw", "quarantine", *_RESULT)),
+    "backfill": (_backfill, ("fetched", "raw", "unidentified")),
     "compact": (_compact, ("raw",)),
     "build": (_build, ("raw", "root", "--as-of", *_RESULT)),
     "alert": (_alert, ("raw", "--as-of", *_RESULT)),

@@ -20,34 +20,53 @@ def _listen(spark: SparkSession, sf_dir: str, **sink: str) -> None:
 
 
 def listen_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the feed into the typed raw table, quarantining bad messages; returns the table."""
+    """Stream the feed into the typed raw table, quarantining bad messages; returns the table.
+
+    Quoted numbers and times are converted, and messages of other types are skipped. One bad message
+    must not stop the feed, so it is kept with its reason for someone to look at.
+    """
     path, quarantine = scratch_folder(spark, "raw"), scratch_folder(spark, "quarantine")
     _listen(spark, sf_dir, type="table", path=path, quarantine=quarantine)
     return raw_table(spark, path, LISTENED_TICKS).read().select("message_id", *TICK.names)
 
 
 def listen_to_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the feed into a folder of JSON lines; returns the lines read back."""
+    """Stream the feed into a folder of JSON lines; returns the lines read back.
+
+    The files keep every valid message but the acknowledgements, unknown fields included, so that
+    nothing is lost to today's schema.
+    """
     path, quarantine = scratch_folder(spark, "lines"), scratch_folder(spark, "quarantine")
     _listen(spark, sf_dir, type="file", path=path, quarantine=quarantine)
     return read_json_lines(spark, path)
 
 
 def listen_to_custom_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the feed into a user-written sink; returns what it stored, per listener."""
+    """Stream the feed into a user-written sink; returns what it stored, per listener.
+
+    The listener knows the sink only by its registered name, which is how a team adds a destination
+    without changing the library.
+    """
     path = scratch_folder(spark, "message-log")
     _listen(spark, sf_dir, type="message_log", path=path)
     return listener_traffic(message_log(spark, path).read())
 
 
 def listen_until_error(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store each connection's ticks up to its first bad message; returns how each one ended."""
+    """Store each connection's ticks up to its first bad message; returns how each one ended.
+
+    This is the strict alternative to a quarantine: a connection that was never acknowledged, or has
+    sent one faulty message, is not trusted any further.
+    """
     raw = raw_table(spark, scratch_folder(spark, "raw"), LISTENED_TICKS)
     return strict.ingest_until_error(read_messages(spark, sf_dir), raw, Load("feed"))
 
 
 def raw_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the time-ordered raw table; returns its extent per day and product."""
+    """Load the time-ordered raw table; returns its extent per day and product.
+
+    Time order lets every later query skip the files and row groups outside its range.
+    """
     raw = raw_table(spark, scratch_folder(spark, "raw"), TICK)
     return daily_extent(raw.replace(read_table(spark, sf_dir, "ticker")))
 
@@ -65,12 +84,18 @@ def message_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def subscription_rules_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rules that each listener's subscription settings break."""
+    """The rules that each listener's subscription settings break.
+
+    Run it before a rollout: the exchange refuses such a subscription, or sends nothing for it.
+    """
     return subscriptions.broken_rules(read_table(spark, sf_dir, "listeners"))
 
 
 def subscription_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The data messages that their listener had subscribed to."""
+    """The data messages that their listener had subscribed to.
+
+    Stray messages would otherwise be stored twice, by this listener and by the one they were for.
+    """
     return subscriptions.subscribed_messages(
         read_messages(spark, sf_dir), read_table(spark, sf_dir, "listeners")
     )

@@ -133,7 +133,8 @@ class JsonLinesSink(Sink):
         target, draft = f"{folder}/{load.folder_name}", f"{folder}/_drafts/{uuid4().hex}"
         if not self.files.exists(target):
             # In valid JSON a raw line break can only be white space between tokens.
-            messages.selectExpr(r"replace(replace(payload, '\n', ' '), '\r', ' ')").write.text(draft)
+            lines = messages.selectExpr(r"replace(replace(payload, '\n', ' '), '\r', ' ')")
+            lines.write.text(draft)
             self.files.publish(draft, target)
 
 

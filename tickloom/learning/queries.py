@@ -8,24 +8,36 @@ from tickloom.sources.capture import read_table
 
 
 def ingest_rate_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last day's minutes, flagged where the ingestion rate was unusual for that hour."""
+    """The last day's minutes, flagged where the ingestion rate was unusual for that hour.
+
+    It notices partial losses and floods, which an alert on total silence cannot.
+    """
     return anomalies.rate_anomalies(minute_counts(read_table(spark, sf_dir, "ticker")))
 
 
 def trade_count_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One-hour-ahead forecasts of each product's trade count, beside the last day's true counts."""
+    """One-hour-ahead forecasts of each product's trade count, beside the last day's true counts.
+
+    They serve capacity planning and alert thresholds. The last day is held out of the fit.
+    """
     return forecast.forecast_counts(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "products")
     )
 
 
 def trade_side_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The likely side of each of the last day's trades, learned from the days before."""
+    """The likely side of each of the last day's trades, learned from the days before.
+
+    It fills in the sides that arrive missing or garbled.
+    """
     return sides.recent_sides(read_table(spark, sf_dir, "ticker"))
 
 
 def market_regime_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every product-hour in one of four market regimes."""
+    """Every product-hour in one of four market regimes.
+
+    The regimes are k-means clusters of activity, spread and share of buys.
+    """
     return regimes.regimes(read_table(spark, sf_dir, "ticker"))
 
 

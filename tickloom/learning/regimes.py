@@ -53,6 +53,7 @@ def regimes(ticker: DataFrame, clusters: int = 4) -> DataFrame:
 
     point = F.array(*(_standardized(name, *pair) for name, pair in zip(FEATURES, moments)))
     points = features.withColumn("features", array_to_vector(point))
-    laid_out = points.repartition(count // _POINTS_PER_TASK + 1, *_KEYS).sortWithinPartitions(*_KEYS)
+    tasks = count // _POINTS_PER_TASK + 1
+    laid_out = points.repartition(tasks, *_KEYS).sortWithinPartitions(*_KEYS)
     k_means = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
     return k_means.fit(laid_out).transform(points).drop("features")

@@ -10,12 +10,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY
+from tickloom.functions.clock import DAY, MINUTE, bucket
 from tickloom.functions.trades import IS_QUOTE, SIDES, mid_price
 from tickloom.operators.spine import resolve_now
 
-# The rule counts as this many trades, of which this share agree with it.
-PRIOR_TRADES = 20
+# The rule counts as this many votes, of which this share agree with it.
+PRIOR_VOTES = 20
 PRIOR_CONFIDENCE = 0.75
 # It takes a majority of this many standard errors to overturn the rule. Short of that, the rule's
 # side keeps at least this lead over an even chance.
@@ -37,21 +37,30 @@ def _with_situation(ticker: DataFrame) -> DataFrame:
 
 
 def _buy_probability() -> Column:
-    buys, trades, above_mid = F.zeroifnull("buys"), F.zeroifnull("trades"), F.col("versus_mid") > 0
+    buys, votes, above_mid = F.zeroifnull("buys"), F.zeroifnull("votes"), F.col("versus_mid") > 0
     prior = F.when(above_mid, PRIOR_CONFIDENCE).otherwise(1 - PRIOR_CONFIDENCE)
-    share = (buys + PRIOR_TRADES * prior) / (trades + PRIOR_TRADES)
+    share = (buys + PRIOR_VOTES * prior) / (votes + PRIOR_VOTES)
     return (
-        F.when(F.abs(2 * buys - trades) > SIGNIFICANCE * F.sqrt(trades), share)
+        F.when(F.abs(2 * buys - votes) > SIGNIFICANCE * F.sqrt(votes), share)
         .when(above_mid, F.greatest(share, F.lit(0.5 + MIN_LEAD)))
         .otherwise(F.least(share, F.lit(0.5 - MIN_LEAD)))
     )
 
 
 def fit_sides(ticker: DataFrame) -> DataFrame:
-    """The model: the ``trades`` with a clean side and the ``buys`` among them, per situation."""
-    labelled = _with_situation(ticker).where(F.col("side").isin(*SIDES))
-    return labelled.groupBy(*_SITUATION).agg(
-        F.expr("count(*) AS trades"), F.expr("count_if(side = 'buy') AS buys")
+    """The model: per situation, the ``votes`` of trades with a clean side and those for ``buys``.
+
+    A product's trades of one minute share a single vote. They are often one order, or one message
+    delivered many times, and must not outweigh the rest of the history.
+    """
+    return (
+        _with_situation(ticker)
+        .where(F.col("side").isin(*SIDES))
+        .groupBy(*_SITUATION, "product_id", bucket("time", MINUTE))
+        # Decimals add up to the same total in any order.
+        .agg(F.expr("cast(avg(int(side = 'buy')) AS decimal(7, 6)) AS vote"))
+        .groupBy(*_SITUATION)
+        .agg(F.expr("count(*) AS votes"), F.expr("double(sum(vote)) AS buys"))
     )
 
 

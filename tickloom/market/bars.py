@@ -71,7 +71,8 @@ def volume_bars(ticker: DataFrame, bars: int = 50) -> DataFrame:
 
     A trade's bar follows from the volume traded before it that day. Most minutes lie within one
     bar and are assigned from their sums. Only the trades of the minutes that hold a boundary,
-    fewer than ``bars`` a day, have to be put in order.
+    fewer than ``bars`` a day, have to be put in order. A size of 1e22 or more is an error, as it
+    cannot be counted exactly.
     """
     trades = (
         ticker.where(IS_TRADE)

@@ -22,14 +22,11 @@ def home_turnover(ticker: DataFrame, products: DataFrame, home: str = HOME_CURRE
     """
     at_home = F.col("quote_currency") == home
     needed = products.where(~at_home).selectExpr("quote_currency AS currency", "true AS needed")
-    roles = products.select(
-        "product_id",
-        at_home.alias("at_home"),
-        F.when(at_home, F.col("base_currency")).otherwise(F.col("quote_currency")).alias("currency"),
-    ).join(needed.distinct(), "currency", "left")
+    currency = F.when(at_home, F.col("base_currency")).otherwise(F.col("quote_currency"))
+    roles = products.select("product_id", at_home.alias("at_home"), currency.alias("currency"))
     trades = join_summary(
         ticker.where(IS_TRADE).selectExpr("product_id", *TRADE_ORDER, "price * last_size turnover"),
-        roles,
+        roles.join(needed.distinct(), "currency", "left"),
         ["product_id"],
     )
 

@@ -10,34 +10,53 @@ from tickloom.sources.capture import read_messages, read_table
 
 
 def vwap_carried_forward(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A 5-minute VWAP series per product that holds its last value through empty intervals."""
+    """A 5-minute VWAP series per product that holds its last value through empty intervals.
+
+    It suits valuations and charts, where a drop to 0 would be wrong. ``source_period`` shows how
+    old each value is.
+    """
     return vwap.carried_forward(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "products")
     )
 
 
 def vwap_running_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's VWAP since midnight, at every trade time."""
+    """Each product's VWAP since midnight, at every trade time.
+
+    It is the usual benchmark for an order that is worked through the day.
+    """
     return vwap.running_daily(read_table(spark, sf_dir, "ticker"))
 
 
 def vwap_ewma(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's 5-minute VWAP with its exponentially weighted moving average."""
+    """Each product's 5-minute VWAP with its exponentially weighted moving average.
+
+    Each interval with trades has a weight of 0.2, and the product's whole history the rest.
+    """
     return vwap.smoothed(read_table(spark, sf_dir, "ticker"))
 
 
 def vwap_outlier_clipped(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hourly VWAP per product after outlying prices are removed round by round."""
+    """Hourly VWAP per product after outlying prices are removed round by round.
+
+    A large spike hides smaller ones by widening the deviation, so one pass is not enough.
+    """
     return vwap.outlier_clipped(read_table(spark, sf_dir, "ticker"))
 
 
 def late_vwap_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How late trades changed each 5-minute VWAP after its interval had ended."""
+    """How late trades changed each 5-minute VWAP after its interval had ended.
+
+    It shows how wrong a figure read right at the end of its interval would have been.
+    """
     return vwap.late_revisions(read_table(spark, sf_dir, "ticker"))
 
 
 def vwap_slippage_by_side(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What buyers and sellers paid against the 5-minute VWAP, per product and day."""
+    """What buyers and sellers paid against the 5-minute VWAP, per product and day.
+
+    A ratio above 1 is bad for buyers, and one below 1 for sellers.
+    """
     return vwap.slippage_by_side(read_table(spark, sf_dir, "ticker"))
 
 
@@ -47,7 +66,10 @@ def ohlcv_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def volume_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's day in fifty bars of about equal volume."""
+    """Each product's day in fifty bars of about equal volume.
+
+    Unlike bars by time, they are short while the market is busy and long while it is quiet.
+    """
     return bars.volume_bars(read_table(spark, sf_dir, "ticker"))
 
 
@@ -57,12 +79,18 @@ def realized_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def time_weighted_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Time-weighted mid price and spread per product and hour."""
+    """Time-weighted mid price and spread per product and hour.
+
+    Weighting by duration keeps a flurry of short-lived quotes from dominating the hour.
+    """
     return quotes.time_weighted(read_table(spark, sf_dir, "ticker"))
 
 
 def trade_markouts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where the mid price stands one and five minutes after buys and sells."""
+    """Where the mid price stands one and five minutes after buys and sells.
+
+    A mid that keeps moving the trade's way is a sign of informed trading.
+    """
     return quotes.markouts(read_table(spark, sf_dir, "ticker"))
 
 
@@ -89,7 +117,10 @@ def market_movers_24h(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def price_move_events(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The events of a price alert that fires on each 1 percent move and then re-arms."""
+    """The events of a price alert that fires on each 1 percent move and then re-arms.
+
+    Replaying it shows how often subscribers would have been notified.
+    """
     return activity.price_moves(read_table(spark, sf_dir, "ticker"))
 
 
@@ -99,14 +130,20 @@ def return_correlation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def turnover_home_currency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily turnover per product in the home currency, at the rate in force at each trade."""
+    """Daily turnover per product in the home currency, at the rate in force at each trade.
+
+    Turnover in different quote currencies cannot otherwise be compared or added up.
+    """
     return currencies.home_turnover(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "products")
     )
 
 
 def cross_rate_check(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each cross product's hourly VWAP against the rate that its home-currency legs imply."""
+    """Each cross product's hourly VWAP against the rate that its home-currency legs imply.
+
+    A ratio far from 1 is either bad data or an arbitrage.
+    """
     return currencies.cross_rates(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "products")
     )
@@ -125,10 +162,16 @@ def approx_trade_size_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_busy_price_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The prices at which each product makes at least half a percent of its trades."""
+    """The prices at which each product makes at least half a percent of its trades.
+
+    The counts are exact.
+    """
     return distributions.busy_price_levels(read_table(spark, sf_dir, "ticker"))
 
 
 def approx_weighted_median_price(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The volume-weighted median price per product and hour."""
+    """The volume-weighted median price per product and hour.
+
+    As a benchmark it resists bad ticks better than VWAP. The median is exact.
+    """
     return distributions.weighted_median_price(read_table(spark, sf_dir, "ticker"))

@@ -50,7 +50,7 @@ def markouts(ticker: DataFrame, horizon_minutes: Sequence[int] = (1, 5)) -> Data
     quotes = ticker.where(IS_QUOTE).select(
         "product_id", F.col("time").alias("at"), F.struct("time", *_QUOTE_ORDER).alias("quote")
     )
-    targets = ", ".join(f"{minutes}, time + INTERVAL {minutes} MINUTE" for minutes in horizon_minutes)
+    targets = ", ".join(f"{ahead}, time + INTERVAL {ahead} MINUTE" for ahead in horizon_minutes)
     trades = (
         ticker.where(IS_TRADE)
         .where(F.col("side").isin(*SIDES))

@@ -9,23 +9,35 @@ from tickloom.storage.scratch import scratch_folder
 
 
 def ingest_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows ingested per minute, newest first, with 0 for the silent minutes."""
+    """Rows ingested per minute, newest first, with 0 for the silent minutes.
+
+    It is the first chart to look at: a stopped listener shows as a run of zeros.
+    """
     series = rate.rate_series(rate.minute_counts(read_table(spark, sf_dir, "ticker")))
     return series.withColumnRenamed("num_trades", "num_rows").orderBy(F.desc("minute"))
 
 
 def ingest_rate_from_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same chart from the stored, unmerged rollup, without reading any trade."""
+    """The ingestion rate from the stored, unmerged rollup, without reading any trade.
+
+    Its cost follows the rollup's size, so a dashboard can refresh it every minute.
+    """
     return rate.rate_from_increments(read_table(spark, sf_dir, "minute_increments"))
 
 
 def ingest_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The start, end and length of every run of silent minutes."""
+    """The start, end and length of every run of silent minutes.
+
+    These are the spans to backfill, and the ones in which a VWAP of 0 means no data.
+    """
     return rate.outages(rate.minute_counts(read_table(spark, sf_dir, "ticker")))
 
 
 def staleness_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ingestion alert at every minute: it fires if that minute brought no message."""
+    """The ingestion alert at every minute: it fires if that minute brought no message.
+
+    Replaying the alert over history shows how often it would have woken someone up.
+    """
     return freshness.staleness_history(read_table(spark, sf_dir, "ticker"))
 
 
@@ -36,29 +48,45 @@ def staleness_now(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which online products have gone quiet, including those that were never seen."""
+    """Which online products have gone quiet, including those that were never seen.
+
+    The overall alert misses a lost subscription as long as any other product still trades.
+    """
     return freshness.quiet_products(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "products")
     )
 
 
 def arrival_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hour by hour, how long after their own time trades are received."""
+    """Hour by hour, how long after their own time trades are received.
+
+    The exact median and 99th percentile tell how long to wait before trusting a minute's figures.
+    """
     return freshness.lateness(read_table(spark, sf_dir, "ticker"))
 
 
 def trade_id_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lost trades: the ranges of trade ids that are missing within each product."""
+    """Lost trades: the ranges of trade ids that are missing within each product.
+
+    The exchange numbers each product's trades without gaps, so this finds losses far too short to
+    show in the ingestion rate.
+    """
     return completeness.missing_trade_ids(read_table(spark, sf_dir, "ticker"))
 
 
 def sequence_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Repeats, jumps and out-of-order arrivals in each product's sequence numbers."""
+    """Repeats, jumps and out-of-order arrivals in each product's sequence numbers.
+
+    Repeats point to redelivery and disorder to overlapping connections. Small jumps are normal.
+    """
     return completeness.sequence_audit(read_table(spark, sf_dir, "ticker"))
 
 
 def heartbeat_missed_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each connection's ticks lag behind the trade ids that its heartbeats announce."""
+    """How far each connection's ticks lag behind the trade ids that its heartbeats announce.
+
+    A lag tells a stalled connection from a market that is merely quiet.
+    """
     return completeness.heartbeat_lag(read_messages(spark, sf_dir))
 
 
@@ -73,7 +101,10 @@ def listener_downtime(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_distinct_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store a sketch per hour; returns estimated distinct trades per hour and day."""
+    """Store a sketch per hour; returns estimated distinct trades per hour and day.
+
+    A row count well above the estimate means redelivery, found without shuffling any trade id.
+    """
     table = redelivery.sketch_table(spark, scratch_folder(spark, "sketches"))
     table.append(redelivery.hourly_sketches(read_table(spark, sf_dir, "ticker")))
     return redelivery.distinct_trades(table.increments())

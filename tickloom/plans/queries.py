@@ -17,17 +17,26 @@ def _staged(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def staging_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the staging table: every raw tick, under clearer column names."""
+    """Rebuild the staging table: every raw tick, under clearer column names.
+
+    Nothing is filtered or changed, so later models never need to know the feed's own names.
+    """
     return staging_table(spark, scratch_folder(spark, "staging")).replace(_staged(spark, sf_dir))
 
 
 def valid_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trades that count for VWAP, with their time buckets and turnover."""
+    """The trades that count for VWAP, with their time buckets and turnover.
+
+    A trade counts if both its price and its size are positive.
+    """
     return priced_trades(read_table(spark, sf_dir, "ticker"))
 
 
 def minute_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every finished minute since the first trade, with a trade count of 0."""
+    """Every finished minute since the first trade, with a trade count of 0.
+
+    Joining sums to it makes a silent minute show as a zero instead of going missing.
+    """
     bounds = read_table(spark, sf_dir, "ticker").agg(
         floor_time(F.min("time"), MINUTE).alias("earliest"),
         floor_time(F.max("time"), MINUTE).alias("latest"),
@@ -36,13 +45,19 @@ def minute_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trades_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the per-minute table of volume, turnover and trade count."""
+    """Rebuild the per-minute table of volume, turnover and trade count.
+
+    These sums add up to any coarser interval, so the marts never go back to the trades.
+    """
     table = rollup_table(spark, scratch_folder(spark, "per-minute"))
     return table.replace(marts.minute_sums(_staged(spark, sf_dir)))
 
 
 def vwap_5_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild the trading mart: gap-free 5-minute VWAP, volume and trade count."""
+    """Rebuild the trading mart: gap-free 5-minute VWAP, volume and trade count.
+
+    All products are taken together. An interval without a positive volume has a VWAP of 0.
+    """
     mart = marts.vwap_mart(marts.minute_sums(_staged(spark, sf_dir)))
     return marts.mart_table(spark, scratch_folder(spark, "mart")).replace(mart)
 
@@ -56,7 +71,11 @@ def vwap_5_minute_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vwap_last_24h(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The dashboard's 5-minute VWAP over the 24 hours before the latest tick."""
+    """The dashboard's 5-minute VWAP over the 24 hours before the latest tick.
+
+    It reads the raw table directly, counts only positive prices and sizes, and gives 288 intervals,
+    newest first.
+    """
     return marts.trailing_vwap(read_table(spark, sf_dir, "ticker"))
 
 
@@ -66,12 +85,18 @@ def rollup_coarser_grains(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def vwap_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mart's intervals that disagree with totals recomputed from the staged trades."""
+    """The mart's intervals that disagree with totals recomputed from the staged trades.
+
+    No rows means that the mart is sound.
+    """
     staged = _staged(spark, sf_dir)
     return reconcile(materialize(marts.vwap_mart(marts.minute_sums(staged))), staged)
 
 
 def model_build_and_test(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild all models and report the failures of every data test on them."""
+    """Rebuild all models and report the failures of every data test on them.
+
+    The tests are not-null, uniqueness, accepted values and the mart's reconciliation.
+    """
     raw = read_table(spark, sf_dir, "ticker")
     return build.run_data_tests(build.build_models(raw, scratch_folder(spark, "models")))

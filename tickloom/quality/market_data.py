@@ -78,7 +78,7 @@ def trailing_audit(ticker: DataFrame, span: timedelta = DAY) -> DataFrame:
     both = (
         trades.select("*", F.posexplode(F.array("time", F.col("time") + span)).alias("echo", "at"))
         .withColumn("lap", bucket("at", span))
-        .selectExpr("product_id", "lap", "at", "echo = 0 AS own", "price", "last_size", "volume_24h")
+        .withColumn("own", F.col("echo") == 0)
     )
     figures = {"volume": ("sum", "last_size"), "low": ("min", "price"), "high": ("max", "price")}
     totals = {}

@@ -10,24 +10,36 @@ from tickloom.sources.capture import read_messages, read_table
 
 
 def dq_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nulls in the raw table's required columns, per day of arrival."""
+    """Nulls in the raw table's required columns, per day of arrival.
+
+    Every column is reported for every day, so that it shows when a fault began.
+    """
     ticker = read_table(spark, sf_dir, "ticker").withColumn("day", day_of("received_at"))
     return checks.null_counts(ticker, checks.REQUIRED_COLUMNS, by=["day"])
 
 
 def dq_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sequence numbers and trade ids that occur more than once."""
+    """The sequence numbers and trade ids that occur more than once.
+
+    The number of products that use a value tells a redelivery from two products sharing an id.
+    """
     return checks.repeated_ids(read_table(spark, sf_dir, "ticker"))
 
 
 def dq_accepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sides other than buy and sell, with when each was first and last received."""
+    """The sides other than buy and sell, with when each was first and last received.
+
+    Text is compared exactly, so other case or padding fails; a null side passes.
+    """
     seen = [F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")]
     return checks.unaccepted_values(read_table(spark, sf_dir, "ticker"), "side", SIDES, seen)
 
 
 def dq_product_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored product ids that are malformed or not on the exchange's list."""
+    """The stored product ids that are malformed or not on the exchange's list.
+
+    Such trades silently drop out of every report that joins to the product list.
+    """
     return market_data.product_id_problems(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "products")
     )
@@ -39,12 +51,18 @@ def dq_market_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def price_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trades more than 5 percent away from their product's hourly median price."""
+    """The trades more than 5 percent away from their product's hourly median price.
+
+    One such tick can drag an interval's VWAP, whereas the median that finds it hardly moves.
+    """
     return market_data.spikes(read_table(spark, sf_dir, "ticker"))
 
 
 def reported_24h_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The captured 24-hour volume, low and high at each trade, against the reported volume."""
+    """The captured 24-hour volume, low and high at each trade, against the reported volume.
+
+    A coverage well below 1 means that the capture is missing trades.
+    """
     return market_data.trailing_audit(read_table(spark, sf_dir, "ticker"))
 
 

@@ -50,13 +50,14 @@ def reconcile_feed(messages: DataFrame, ticker: DataFrame) -> DataFrame:
     )
     trades = delivered.select(*TRADE_KEY).distinct()
     stored = join_summary(ticker.select(*version), trades, TRADE_KEY, "left_semi")
+    is_stored = F.expr("bool_or(stored) AS stored")
     return (
         delivered.withColumn("stored", F.lit(False))
         .unionByName(stored.withColumn("stored", F.lit(True)))
         .groupBy(*version)
-        .agg(F.expr("bool_or(stored) AS stored"), F.expr("bool_or(NOT stored) AS delivered"))
+        .agg(is_stored, F.expr("bool_or(NOT stored) AS delivered"))
         .groupBy(*TRADE_KEY)
-        .agg(F.expr("bool_or(stored) AS stored"), F.expr("bool_or(stored AND delivered) AS matched"))
+        .agg(is_stored, F.expr("bool_or(stored AND delivered) AS matched"))
         .groupBy("product_id")
         .agg(
             F.expr("count(*) AS num_trades"),

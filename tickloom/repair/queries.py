@@ -26,7 +26,11 @@ def _unidentified(spark: SparkSession) -> Table:
 
 
 def dedupe_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rewrite the raw table so that each trade appears once, in its latest version."""
+    """Rewrite the raw table so that each trade appears once, in its latest version.
+
+    Reconnects deliver trades again, which would inflate every volume. Rows that name no product or
+    trade are set aside.
+    """
     raw = raw_table(spark, scratch_folder(spark, "raw"))
     raw.adopt(table_path(sf_dir, "ticker"))
     trades.deduplicate(raw, _unidentified(spark), Load("deduplication"))
@@ -34,7 +38,11 @@ def dedupe_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert the refetched trades into the raw table; returns it with each row's ``action``."""
+    """Upsert the refetched trades into the raw table; returns it with each row's ``action``.
+
+    A lost trade is ``inserted``, a stored one is ``updated`` as a whole, and all others are
+    ``kept``.
+    """
     raw = raw_table(spark, scratch_folder(spark, "raw"), trades.BACKFILLED_TICKS)
     raw.adopt(table_path(sf_dir, "ticker"))
     backfill = read_table(spark, sf_dir, "ticker_backfill")
@@ -43,7 +51,10 @@ def backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def backfill_vwap_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 5-minute VWAPs that change once lost trades are recovered."""
+    """The 5-minute VWAPs that change once lost trades are recovered.
+
+    It tells the users of published figures which ones to restate, and by how much.
+    """
     return trades.restated_vwap(
         read_table(spark, sf_dir, "ticker"), read_table(spark, sf_dir, "ticker_backfill")
     )
@@ -64,13 +75,20 @@ def rollup_backfill_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rollup_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compact the stored rollup; returns its rows as stored, now one per minute and product."""
+    """Compact the stored rollup; returns its rows as stored, now one per minute and product.
+
+    Totals never change, not even for a reader who looks in the middle of it. Reads just get
+    cheaper.
+    """
     rollup = _stored_rollup(spark, sf_dir)
     rollup.compact()
     return rollup.increments()
 
 
 def rollup_merge_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fold the raw trades into the stored rollup; returns it with each row's ``action``."""
+    """Fold the raw trades into the stored rollup; returns it with each row's ``action``.
+
+    The load is named, so a retry does not add it twice.
+    """
     ticker = read_table(spark, sf_dir, "ticker")
     return rollups.merge_trades(_stored_rollup(spark, sf_dir), ticker, Load("ticker"))

@@ -48,7 +48,9 @@ def backfill_corrections(ticker: DataFrame, backfill: DataFrame) -> DataFrame:
     """
     winners = materialize(latest_versions(backfill))
     replaced = join_summary(ticker, winners.select(*TRADE_KEY), TRADE_KEY, "left_semi")
-    signed = winners.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+    signed = winners.selectExpr("*", "1 AS sign").unionByName(
+        replaced.selectExpr(*winners.columns, "-1 AS sign")
+    )
     return (
         signed.groupBy(bucket("time", MINUTE).alias("minute"), "product_id", "price", "last_size")
         .agg(F.sum("sign").alias("copies"))

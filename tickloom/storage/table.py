@@ -13,7 +13,6 @@ checkpoints, this relies on the file system renaming atomically.
 """
 
 import hashlib
-import json
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ from tickloom.functions.clock import day_of
 from tickloom.operators.layout import partition_by_range
 from tickloom.sources.files import stream_files
 from tickloom.storage.filesystem import FileSystem
+from tickloom.storage.manifest import Manifest, Manifests
 
 # UTC dates; None stands for the rows without a time.
 Days = Collection[date | None]
@@ -50,7 +50,7 @@ class Load:
 
 
 class ConflictError(RuntimeError):
-    """A write was refused because it would have lost or doubled rows."""
+    """A write was refused because it would have lost or doubled data."""
 
 
 def _is_daily(folder: str) -> bool:
@@ -86,11 +86,11 @@ class Table:
         self.time_column = time_column
         self.order_by = tuple(order_by)
         self._files = FileSystem(spark, path)
-        self._version = 0
+        self._manifests = Manifests(self._files, path)
 
     def exists(self) -> bool:
         """Whether anything has been committed to the table."""
-        return self._latest_version() > 0
+        return self._manifests.latest().version > 0
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, or only those of ``days``."""
@@ -107,7 +107,7 @@ class Table:
         """The current data folders, or only those that may hold rows of ``days``."""
         return [
             folder
-            for folder in self._manifest()["folders"]
+            for folder in self._manifests.latest().folders
             if days is None or not _is_daily(folder) or _folder_day(folder) in days
         ]
 
@@ -123,7 +123,7 @@ class Table:
 
     def latest_load(self, source: str) -> int | None:
         """The number of the last load taken from ``source``, if any."""
-        return self._manifest()["loads"].get(source)
+        return self._manifests.latest().loads.get(source)
 
     def has(self, load: Load) -> bool:
         """Whether ``load`` has been applied. Only a source's latest load may be retried."""
@@ -164,7 +164,7 @@ class Table:
         self.rewrite(self.clustered, days)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` laid out so that each file written from them covers its own range of the order."""
+        """``rows`` laid out so that each file written from them has its own range of the order."""
         return partition_by_range(rows, self.order_by) if self.order_by else rows.hint("rebalance")
 
     def rewrite(
@@ -180,6 +180,8 @@ class Table:
         """
         if load and self.has(load):
             return
+        if lost := set(self._manifests.latest().columns) - set(self.schema.names):
+            raise ConflictError(f"a rewrite of {self.path} would lose {', '.join(sorted(lost))}")
         replaced = self.folders(days)
         stored = self._scan(replaced)
         if days is None or all(map(_is_daily, replaced)):
@@ -197,8 +199,8 @@ class Table:
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        versions = range(1, self._latest_version() - keep_versions + 2)
-        dropped = [folder for version in versions for folder in self._manifest(version)["dropped"]]
+        versions = range(1, self._manifests.latest().version - keep_versions + 2)
+        dropped = [folder for old in map(self._manifests.read, versions) for folder in old.dropped]
         return [folder for folder in dropped if folder.startswith(f"{self.path}/")]
 
     def _on(self, days: Days) -> Column:
@@ -224,42 +226,21 @@ class Table:
             return [target]
         return [f"{target}/{name}" for name in self._files.names(target) if _is_daily(name)]
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/manifests/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions are consecutive, so a few probes find the last without listing them all."""
-        step = 1
-        while step:
-            if self._files.exists(self._manifest_path(self._version + step)):
-                self._version, step = self._version + step, step * 2
-            else:
-                step //= 2
-        return self._version
-
-    def _manifest(self, version: int | None = None) -> dict:
-        version = self._latest_version() if version is None else version
-        if version == 0:
-            return {"folders": [], "dropped": [], "loads": {}}
-        return json.loads(self._files.read_text(self._manifest_path(version)))
-
     def _commit(
         self, added: Sequence[str], dropped: Sequence[str] = (), load: Load | None = None
     ) -> None:
-        version = self._latest_version()
-        if load and self.has(load):
-            return
-        current = self._manifest(version)
-        if not set(dropped) <= set(current["folders"]):
-            raise ConflictError(f"another job rewrote the same rows of {self.path}")
-        following = {
-            "folders": sorted(set(current["folders"]) - set(dropped) | set(added)),
-            "dropped": list(dropped),
-            "loads": current["loads"] | ({load.source: load.number} if load else {}),
-        }
-        draft = f"{self.path}/drafts/{uuid4().hex}.json"
-        self._files.write_text(draft, json.dumps(following))
-        try:
-            self._files.publish(draft, self._manifest_path(version + 1))
-        except FileExistsError:
-            self._commit(added, dropped, load)
+        while True:
+            current = self._manifests.latest()
+            if load and self.has(load):
+                return
+            if not set(dropped) <= set(current.folders):
+                raise ConflictError(f"another job rewrote the same rows of {self.path}")
+            following = Manifest(
+                version=current.version + 1,
+                columns=sorted({*current.columns, *self.schema.names}),
+                folders=sorted(set(current.folders) - set(dropped) | set(added)),
+                dropped=list(dropped),
+                loads=current.loads | ({load.source: load.number} if load else {}),
+            )
+            if self._manifests.publish(following):
+                return

@@ -89,7 +89,9 @@ class MatchPairsView(LiveView):
     def __init__(self, spark: SparkSession, root: str, tolerance: timedelta = MINUTE):
         super().__init__(spark, root)
         self.tolerance = tolerance
-        self.sightings = Table(spark, f"{root}/sightings", _SIGHTING, "received_at", ["received_at"])
+        self.sightings = Table(
+            spark, f"{root}/sightings", _SIGHTING, "received_at", order_by=["received_at"]
+        )
         self.pairs = MergingTable(spark, f"{root}/pairs", _PAIR, _best_pairs, "received_at")
 
     def apply(self, batch: DataFrame, load: Load) -> None:

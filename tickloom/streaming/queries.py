@@ -45,12 +45,18 @@ def staging_trades_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def trades_per_minute_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep the per-minute rollup current, never discarding a late trade."""
+    """Keep the per-minute rollup current, never discarding a late trade.
+
+    Each batch appends its own sums and readers add them up, so no earlier trade is read again.
+    """
     return _caught_up(MinuteRollupView, stream_table(spark, sf_dir, "ticker"))
 
 
 def vwap_5_minute_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep staging, the per-minute rollup and the gap-free 5-minute mart current."""
+    """Keep staging, the per-minute rollup and the gap-free 5-minute mart current.
+
+    One stream drives all three tables, so each is at most one batch behind the one before it.
+    """
     return _caught_up(VwapChainView, stream_table(spark, sf_dir, "ticker"))
 
 
@@ -60,19 +66,28 @@ def feed_to_vwap_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_rate_view_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Backfill the per-minute counts, follow the last day as a stream, and serve the rate."""
+    """Backfill the per-minute counts, follow the last day as a stream, and serve the rate.
+
+    Each row is counted once, also in the minutes that history and stream share.
+    """
     view = IngestRateView(spark, scratch_folder(spark, "ingest-rate"))
     view.backfill(read_table(spark, sf_dir, "ticker"))
     return view.catch_up(stream_table(spark, sf_dir, "ticker")).read()
 
 
 def stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Drop redelivered ticks, so that reconnects do not inflate volumes."""
+    """Drop redelivered ticks, so that reconnects do not inflate volumes.
+
+    Ticks are the same if all sixteen fields are, whenever they were received.
+    """
     return _caught_up(DistinctTicksView, stream_table(spark, sf_dir, "ticker"))
 
 
 def stream_closed_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish each product's 5-minute VWAP once, after ten minutes' grace."""
+    """Publish each product's 5-minute VWAP once, after ten minutes' grace.
+
+    This is for consumers that cannot take revisions. Trades that come later go to a side table.
+    """
     view = ClosedVwapView(spark, scratch_folder(spark, "closed-vwap"))
     return view.catch_up(_ticker_in_one_batch(spark, sf_dir)).finish().read()
 
@@ -88,17 +103,26 @@ def stream_vwap_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_trading_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group each product's trades into bursts separated by more than a minute of silence."""
+    """Group each product's trades into bursts separated by more than a minute of silence.
+
+    A late trade may join two stored bursts into one.
+    """
     return _caught_up(TradingBurstsView, stream_table(spark, sf_dir, "ticker"))
 
 
 def stream_product_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Log when each product's one-minute staleness alert fires and recovers."""
+    """Log when each product's one-minute staleness alert fires and recovers.
+
+    Other products' messages move the clock, so a silent product fires without one of its own.
+    """
     return _caught_up(ProductAlertsView, stream_table(spark, sf_dir, "ticker"))
 
 
 def stream_open_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Track the trade ids that neither the live nor the refetched trades have brought."""
+    """Track the trade ids that neither the live nor the refetched trades have brought.
+
+    What remains is the work list for the next backfill.
+    """
     live = stream_table(spark, sf_dir, "ticker")
     return _caught_up(OpenGapsView, live.union(stream_table(spark, sf_dir, "ticker_backfill")))
 
@@ -109,12 +133,18 @@ def stream_latest_ticker(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_match_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pair each match message with its tick, exposing the matches whose tick never came."""
+    """Pair each match message with its tick, exposing the matches whose tick never came.
+
+    Both channels report every trade, so an unpaired match is a tick that the raw table lacks.
+    """
     return _caught_up(MatchPairsView, stream_table(spark, sf_dir, "feed_messages"))
 
 
 def stream_order_book(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Maintain the order book of each level2 subscription."""
+    """Maintain the order book of each level2 subscription.
+
+    A snapshot replaces a book, an update sets single levels, and a size of 0 removes one.
+    """
     return _caught_up(OrderBookView, stream_table(spark, sf_dir, "feed_messages"))
 
 

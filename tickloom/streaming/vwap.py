@@ -10,7 +10,7 @@ from tickloom.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE, bucket, ti
 from tickloom.functions.trades import IS_TRADE, trade_sums, vwap
 from tickloom.operators.rollup import product_sums
 from tickloom.plans.marts import is_charted, vwap_chart
-from tickloom.schemas import DOUBLE, LONG, SUMS, TEXT, TICKER, TIME, schema_of
+from tickloom.schemas import DOUBLE, LONG, TEXT, TICKER, TIME, schema_of
 from tickloom.storage.merging import rollup_table
 from tickloom.storage.table import Load, Table
 from tickloom.streaming.runner import LiveView
@@ -84,7 +84,7 @@ class VwapDashboardView(LiveView):
         days = self.sums.days(since=(as_of - span).date()) if as_of else ()
         sums = self.sums.read(days).where(is_charted("vwap_period", now, span))
         products = sums.select("product_id").distinct()
-        return vwap_chart(products, sums.select("product_id", "vwap_period", *SUMS.names), now, span)
+        return vwap_chart(products, sums.drop("last_time"), now, span)
 
 
 class ClosedVwapView(LiveView):
