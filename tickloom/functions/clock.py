@@ -44,6 +44,11 @@ def bucket(time: Column | str, width: timedelta) -> Column:
     return F.window(time, f"{width // MICROSECOND} microseconds")["start"]
 
 
+def bucket_or_null(time: str, width: timedelta) -> Column:
+    """:func:`bucket` that keeps the rows without a time; still only one per projection."""
+    return F.when(F.col(time).isNotNull(), bucket(F.coalesce(time, time_literal(EPOCH)), width))
+
+
 def floor_time(time: Column | str, width: timedelta) -> Column:
     """``time`` rounded down to a multiple of ``width``; null stays null."""
     excess = F.pmod(micros_between(time_literal(EPOCH), time), F.lit(width // MICROSECOND))

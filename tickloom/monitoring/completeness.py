@@ -44,24 +44,24 @@ def sequence_audit(ticker: DataFrame) -> DataFrame:
 
     A row is out of order if a greater sequence number was received strictly before it.
     """
-    rows, keys = ticker.where("product_id IS NOT NULL AND sequence IS NOT NULL"), ["product_id"]
+    keys = ["product_id"]
+    rows = ticker.select(*keys, "sequence", "received_at").dropna(subset=[*keys, "sequence"])
     highest = {"highest": Running("max", "sequence", "before")}
-    copies = [F.count("*").alias("copies")]
 
+    copies = [F.count("*").alias("copies")]
     by_value = running_totals(rows, keys, along_ids("sequence"), highest, copies)
     steps = by_value.groupBy(*keys).agg(
         F.expr("sum(copies) AS num_rows"),
         F.expr("sum(copies - 1) AS num_repeats"),
         F.expr("max(try_subtract(sequence, highest)) AS max_step"),
     )
-    # Rows of one instant are taken in rising order, so they never put each other out of order.
-    by_arrival = running_totals(
-        rows, keys, along_time("received_at"), highest, copies, ["sequence"]
-    )
-    disorder = by_arrival.groupBy(*keys).agg(
-        F.expr("sum(if(sequence < highest, copies, 0)) AS num_out_of_order")
-    )
-    return steps.join(disorder, keys)
+
+    # A bulk load stamps any number of rows with one instant, so only the instants are put in order.
+    lowest = [F.min("sequence").alias("lowest")]
+    instants = running_totals(rows, keys, along_time("received_at"), highest, lowest)
+    overtaken = join_summary(rows, instants.where("lowest < highest"), [*keys, "received_at"])
+    disorder = overtaken.groupBy(*keys).agg(F.expr("count_if(sequence < highest) num_out_of_order"))
+    return steps.join(disorder, keys, "left").fillna({"num_out_of_order": 0})
 
 
 def heartbeat_lag(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Staleness alerts, and how late trades arrive."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -13,6 +14,12 @@ from tickloom.operators.spine import extent, fill_gaps, resolve_now, spine
 FIRING = "firing"
 NORMAL = "normal"
 
+_DELAY_SHARES = {
+    "p50_delay_us": Fraction(50, 100),
+    "p99_delay_us": Fraction(99, 100),
+    "max_delay_us": Fraction(1),
+}
+
 
 def _state(messages: str, min_messages: int) -> Column:
     return F.when(F.col(messages) < min_messages, FIRING).otherwise(NORMAL).alias("state")
@@ -36,22 +43,29 @@ def check_staleness(
     )
 
 
+def minute_checks(ticker: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``num_messages`` and the ``newest`` time per ``checked_at``, for the checks that see a tick.
+
+    A check covers the minute that it ends, its own instant included.
+    """
+    # Shifting every tick's time would cost ten times as much as shifting these partial counts.
+    return (
+        ticker.withColumn("minute", bucket("time", MINUTE))
+        .groupBy(*keys, "minute", F.expr("time = minute AS on_the_minute"))
+        .agg(F.count("sequence").alias("num_messages"), F.max("time").alias("newest"))
+        .groupBy(*keys, ceil_time("newest", MINUTE).alias("checked_at"))
+        .agg(F.sum("num_messages").alias("num_messages"), F.max("newest").alias("newest"))
+    )
+
+
 def staleness_history(ticker: DataFrame, min_messages: int = 1) -> DataFrame:
     """The one-minute alert as it stood at every whole minute from the first tick to the last."""
-    # A check covers the minute that it ends, its own instant included.
-    check = bucket(F.col("time") - MICROSECOND, MINUTE).alias("covered")
-    counts = ticker.groupBy(check).agg(
-        F.count("sequence").alias("num_messages"), F.max("time").alias("last_time")
-    )
-    checks = spine(
-        extent(counts, "last_time"),
-        ceil_time("earliest", MINUTE),
-        F.col("latest") + MICROSECOND,
-        MINUTE,
-        "checked_at",
-    )
-    seen = counts.select(ceil_time("last_time", MINUTE).alias("checked_at"), "num_messages")
-    return fill_gaps(checks, seen).select("*", _state("num_messages", min_messages))
+    seen = minute_checks(ticker)
+    start, stop = ceil_time("earliest", MINUTE), F.col("latest") + MICROSECOND
+    checks = spine(extent(seen, "newest"), start, stop, MINUTE, "checked_at")
+    # Deriving the check from `newest` keeps that column in this branch too, so the scan is shared.
+    counts = seen.select(ceil_time("newest", MINUTE).alias("checked_at"), "num_messages")
+    return fill_gaps(checks, counts).select("*", _state("num_messages", min_messages))
 
 
 def quiet_products(
@@ -92,17 +106,11 @@ def lateness(ticker: DataFrame) -> DataFrame:
     """
     delays = (
         ticker.select("time", "received_at", bucket("time", MINUTE).alias("minute"))
+        .withColumn("late", bucket("received_at", MINUTE) > F.col("minute"))
         .withColumn("hour", bucket("received_at", HOUR))
         .withColumn("delay", micros_between("time", "received_at"))
     )
-    counts = delays.groupBy("hour").agg(
-        F.expr("count_if(delay < 0) AS num_early"),
-        F.count_if(F.col("received_at") >= F.col("minute") + MINUTE).alias("num_late"),
-        F.max("delay").alias("max_delay_us"),
-    )
-    shares = {"p50_delay_us": Fraction(50, 100), "p99_delay_us": Fraction(99, 100)}
-    return (
-        exact_quantiles(delays, ["hour"], "delay", shares)
-        .join(counts, "hour")
-        .select("hour", "num_rows", "num_early", "num_late", *shares, "max_delay_us")
+    counts = {"num_early": F.expr("received_at < time"), "num_late": F.col("late")}
+    return exact_quantiles(delays, ["hour"], "delay", _DELAY_SHARES, counts=counts).select(
+        "hour", "num_rows", *counts, *_DELAY_SHARES
     )

@@ -30,17 +30,21 @@ def exact_quantiles(
     value: str,
     shares: Mapping[str, Fraction],
     weight: str | None = None,
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group and share, the smallest value that at least this share of rows does not exceed.
 
     With ``weight``, a positive column, it is the share of the weight. Keys and values must not be
-    null. The result has the keys, ``num_rows``, ``total_weight`` and a column per share.
+    null. The result has the keys, ``num_rows``, ``total_weight``, a column per share, and for
+    each of ``counts`` the number of rows that meet its condition.
     """
+    counts = {"num_rows": F.lit(True), **(counts or {})}
     celled = rows.select(
         *keys,
         value,
         _cell(value).alias("_cell"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
+        *(condition.alias(name) for name, condition in counts.items()),
     )
     sum_weights = F.sum("_weight").alias("_weight")
 
@@ -49,13 +53,15 @@ def exact_quantiles(
 
     by_cell = Window.partitionBy(*keys).orderBy("_cell")
     group = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = celled.groupBy(*keys, "_cell").agg(sum_weights, F.count("*").alias("_rows"))
+    histogram = celled.groupBy(*keys, "_cell").agg(
+        sum_weights, *(F.count_if(name).alias(name) for name in counts)
+    )
     histogram = histogram.select(
         *keys,
         "_cell",
         F.sum("_weight").over(by_cell).alias("_through"),
         F.sum("_weight").over(group).alias("total_weight"),
-        F.sum("_rows").over(group).alias("num_rows"),
+        *(F.sum(name).over(group).alias(name) for name in counts),
     ).withColumn("_before", F.lag("_through", default=0).over(by_cell))
     holds = {
         name: reaches(F.col("_through"), share) & ~reaches(F.col("_before"), share)
@@ -65,7 +71,7 @@ def exact_quantiles(
 
     by_value = Window.partitionBy(*keys, "_cell").orderBy(value)
     levels = (
-        join_summary(celled, chosen, [*keys, "_cell"])
+        join_summary(celled.drop(*counts), chosen, [*keys, "_cell"])
         .groupBy(*chosen.columns, value)
         .agg(sum_weights)
         .withColumn(
@@ -77,4 +83,4 @@ def exact_quantiles(
         F.max(F.when(holds[name] & ~reaches(F.col("_below"), share), F.col(value))).alias(name)
         for name, share in shares.items()
     ]
-    return levels.groupBy(*keys, "num_rows", "total_weight").agg(*picks)
+    return levels.groupBy(*keys, *counts, "total_weight").agg(*picks)

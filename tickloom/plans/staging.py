@@ -1,9 +1,8 @@
 """The staging model, and the trade-level views that analysts start from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FIVE_MINUTES, MINUTE, floor_time
+from tickloom.functions.clock import FIVE_MINUTES, MINUTE, bucket_or_null
 from tickloom.functions.trades import IS_PRICED
 from tickloom.schemas import TICK, schema_of
 from tickloom.storage.table import Table
@@ -30,13 +29,18 @@ def staging_table(spark: SparkSession, path: str) -> Table:
 
 def priced_trades(raw: DataFrame) -> DataFrame:
     """The ticks with a positive price and size, with their minute, 5-minute period and turnover."""
-    return raw.where(IS_PRICED).select(
-        "product_id",
-        "trade_id",
-        F.col("time").alias("trade_time"),
-        floor_time("time", MINUTE).alias("minute"),
-        floor_time("time", FIVE_MINUTES).alias("period"),
-        "price",
-        "last_size",
-        F.expr("price * last_size AS notional"),
+    return (
+        raw.where(IS_PRICED)
+        .withColumn("minute", bucket_or_null("time", MINUTE))
+        .withColumn("period", bucket_or_null("time", FIVE_MINUTES))
+        .selectExpr(
+            "product_id",
+            "trade_id",
+            "time AS trade_time",
+            "minute",
+            "period",
+            "price",
+            "last_size",
+            "price * last_size AS notional",
+        )
     )

@@ -10,9 +10,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROSECOND, MINUTE, bucket, ceil_time, day_of
-from tickloom.functions.trades import IS_PLACED, IS_TRADE, trade_sums, vwap
-from tickloom.monitoring.freshness import FIRING, NORMAL
+from tickloom.functions.clock import MINUTE, bucket, day_of
+from tickloom.functions.trades import IS_TRADE, trade_sums, vwap
+from tickloom.monitoring.freshness import FIRING, NORMAL, minute_checks
 from tickloom.operators.spans import merge_spans
 from tickloom.schemas import SUMS, TEXT, TIME, schema_of
 from tickloom.storage.scratch import cached
@@ -80,14 +80,11 @@ class ProductAlertsView(LiveView):
         self.log = Table(spark, f"{root}/log", entry, "checked_at")
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return stream.where(f"{IS_PLACED} AND sequence IS NOT NULL").select("product_id", "time")
+        return stream.select("product_id", "time", "sequence").dropna()
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        check = ceil_time("newest", MINUTE)
-        passed = (
-            batch.groupBy("product_id", bucket(F.col("time") - MICROSECOND, MINUTE))
-            .agg(F.max("time").alias("newest"))
-            .select("product_id", check.alias("first_time"), check.alias("last_time"), "newest")
+        passed = minute_checks(batch, ["product_id"]).selectExpr(
+            "product_id", "checked_at AS first_time", "checked_at AS last_time", "newest"
         )
         changed = _absorb(self.healthy, passed, MINUTE, [F.max("newest").alias("newest")], load)
         if changed is not None:
