@@ -5,6 +5,7 @@ arguments or settings are wrong.
 """
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -180,6 +181,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.action(args) or 0
     except SettingsError as error:

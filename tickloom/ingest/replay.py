@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.trades import HAS_TRADE_KEY
 from tickloom.ingest.decode import IS_REJECTED, IS_TICK
 from tickloom.ingest.tables import decode_for_storage
+from tickloom.operators.joins import absent_from
 from tickloom.operators.ordering import greatest_rows
 from tickloom.schemas import FEED_MESSAGES, TEXT, TICKER, TRADE_KEY, schema_of
 from tickloom.sources.files import JSON_OPTIONS
@@ -39,7 +40,5 @@ def replay(messages: DataFrame, raw: Table, quarantine: Table) -> DataFrame:
     candidates = decoded.where(f"{IS_TICK} AND {HAS_TRADE_KEY}").selectExpr(
         *TICKER.names, "message_id", "~message_id AS earliness"
     )
-    # Both sides of the join have one row per trade, so repeats cannot skew it.
-    stored = raw.read().where(HAS_TRADE_KEY).select(*TRADE_KEY).distinct()
     first_versions = greatest_rows(candidates, TRADE_KEY, ["earliness"])
-    return raw.append(first_versions.join(stored, list(TRADE_KEY), "left_anti"))
+    return raw.append(absent_from(raw.read(), first_versions, TRADE_KEY))

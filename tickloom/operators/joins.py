@@ -30,6 +30,15 @@ def join_summary(
     return salted_join(rows, stored, keys, how)
 
 
+def absent_from(rows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``candidates``, one per key, whose keys the far larger ``rows`` do not have.
+
+    An anti join would shuffle all of ``rows``; here only those that match a candidate move.
+    """
+    found = join_summary(rows.select(*keys), candidates.select(*keys), keys, "left_semi")
+    return candidates.join(found.distinct(), list(keys), "left_anti")
+
+
 def salted_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

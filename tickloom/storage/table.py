@@ -156,8 +156,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table read back."""
-        self.rewrite(lambda _: self.clustered(rows))
-        return self._scan(self.folders())
+        return self._scan(self._swap(self.folders(), self.clustered(rows)))
 
     def compact(self, days: Days | None = None) -> None:
         """Gather the many small files of ``days``, or of all days, into few ordered ones."""
@@ -188,9 +187,7 @@ class Table:
             rows = change(stored)
         else:
             rows = change(stored.where(self._on(days))).unionByName(stored.where(~self._on(days)))
-        target = f"{self.path}/rewrites/{uuid4().hex}"
-        self._write(rows, target)
-        self._commit(self._data_folders(target), replaced, load)
+        self._swap(replaced, rows, load)
 
     def superseded_folders(self, keep_versions: int) -> list[str]:
         """The table's own data folders that none of its last ``keep_versions`` versions uses.
@@ -208,8 +205,18 @@ class Table:
         return F.when(F.col(self.time_column).isNull(), None in days).otherwise(dated)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _swap(self, old: Sequence[str], rows: DataFrame, load: Load | None = None) -> list[str]:
+        target = f"{self.path}/rewrites/{uuid4().hex}"
+        self._write(rows, target)
+        written = self._data_folders(target)
+        self._commit(written, old, load)
+        return written
+
     def _write(self, rows: DataFrame, target: str) -> None:
         rows = rows.selectExpr(
             *(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)

@@ -1,5 +1,7 @@
 """Running a stream batch by batch into stored tables."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar, Self
@@ -9,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.storage.table import Load
 
+log = logging.getLogger(__name__)
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that fires ``every`` so often or, without that, ends once it has caught up."""
@@ -29,7 +33,9 @@ def start_batches(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
         apply(batch, Load(checkpoint, number))
+        log.info("batch %d of %s took %.1f s", number, checkpoint, time.monotonic() - started)
 
     return stream_writer(stream, checkpoint, every).foreachBatch(apply_batch).start()
 
