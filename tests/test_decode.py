@@ -84,7 +84,14 @@ def test_shortcut_for_the_usual_layout_agrees_with_the_parser(spark):
                 '"2024-03-01T08:00:00.5+02:00"': at("06:00:00.5"),
                 '"2024-02-29T23:30:00-05:30"': at("05:00"),
             },
-            ['"2024-03-01T08:00:00"', '"2023-02-29T08:00:00Z"', '"2024-03-01T25:00:00Z"', "17"],
+            [
+                '"2024-03-01T08:00:00"',
+                '"2023-02-29T08:00:00Z"',
+                '"2024-03-01T25:00:00Z"',
+                '"0000-06-01T08:00:00Z"',
+                '"9999-12-31T23:00:00-05:00"',
+                "17",
+            ],
         ),
     ],
 )

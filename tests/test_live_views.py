@@ -1,12 +1,15 @@
 """Live views end the same however their stream is cut, ordered, stopped or interrupted."""
 
 import json
+import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests import odd_data
 from tests.support import (
+    Crash,
     add_file,
     assert_matches_sql,
     at,
@@ -18,12 +21,14 @@ from tests.support import (
     values,
 )
 from tickloom.catalog import LIVE_VIEWS
+from tickloom.functions.clock import SECOND
 from tickloom.schemas import FEED_MESSAGES, TICKER
 from tickloom.sources.files import stream_files
 from tickloom.storage.merging import MergingTable
 from tickloom.storage.table import ConflictError, Load
 from tickloom.streaming import watermarked
 from tickloom.streaming.runner import LiveView, run_to_end
+from tickloom.streaming.vwap import ClosedVwapView
 
 # Each view with the query whose SQL states what it must hold in the end.
 FINAL_CONTENT = {
@@ -127,6 +132,12 @@ def test_a_closed_interval_is_published_once_and_never_revised(view):
     assert values(closed.late.read(), "price") == [(90.0,)]
 
 
+def test_a_grace_of_seconds_publishes_nothing_twice(spark, tmp_path):
+    closed = ClosedVwapView(spark, str(tmp_path), grace=30 * SECOND)
+    contents = after_each(closed, [tick("09:01"), tick("09:05:45")], [tick("09:08")])
+    assert contents == [[("AAA-ZUD", at("09:00"), 1, 1.0, 10.0)]] * 2
+
+
 def test_a_match_is_shown_unpaired_until_its_tick_comes(view):
     def sighting(kind: str, number: int, time: str) -> list[dict]:
         payload = json.dumps({"type": kind, "product_id": "AAA-ZUD", "trade_id": 5})
@@ -170,6 +181,35 @@ def test_history_and_stream_count_each_row_once(spark, tmp_path, view):
     assert values(set_up().read()) == [(at("09:00"), 3), (at("09:01"), 1)]
 
 
+def test_an_interrupted_backfill_can_finish_after_the_stream_has_started(spark, tmp_path, view):
+    add_file(tmp_path / "source", [tick("09:00"), tick("09:01", received_at=at("2024-03-05"))])
+    rate, ticker = view("ingest_rate"), spark.read.parquet(f"{tmp_path}/source")
+    with patch.object(rate.counts, "add", side_effect=Crash), pytest.raises(Crash):
+        rate.backfill(ticker)
+    rate.catch_up(stream_files(spark, f"{tmp_path}/source", TICKER)).backfill(ticker)
+    assert values(rate.read()) == [(at("09:00"), 1)]
+
+
+def test_a_stream_that_lost_its_checkpoint_loses_no_rows(spark, tmp_path, view):
+    for minute in ("09:00", "09:01"):
+        add_file(tmp_path / "source", [tick(minute)])
+        ticks = view("distinct_ticks").catch_up(stream_files(spark, f"{tmp_path}/source", TICKER))
+        shutil.rmtree(tmp_path / "view" / "checkpoint")
+    assert ticks.read().count() == 2
+
+
+def test_a_running_view_can_be_read_between_batches(spark, tmp_path, view):
+    add_file(tmp_path / "source", [tick("09:00")])
+    stream = stream_files(spark, f"{tmp_path}/source", TICKER)
+    query = view("minute_rollup").start(stream, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert values(view("minute_rollup").read(), "num_trades") == [(1,)]
+    finally:
+        query.stop()
+
+
 def test_a_backfill_after_the_stream_is_refused(spark, tmp_path, view):
     add_file(tmp_path / "source", [tick("09:00")])
     rate = view("ingest_rate").catch_up(stream_files(spark, f"{tmp_path}/source", TICKER))

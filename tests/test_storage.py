@@ -46,7 +46,7 @@ def test_a_load_is_taken_once_and_a_retry_returns_the_first_rows(spark, raw):
     raw.append(frame(spark, [tick("09:00", 3.0)]), Load("feed", 1))
     assert prices(retried) == [1.0]
     assert prices(raw_table(spark, raw.path).read()) == [1.0, 3.0]
-    with pytest.raises(ConflictError, match="checkpoint reset"):
+    with pytest.raises(ConflictError, match="cannot go back"):
         raw.append(frame(spark, [tick("09:00", 4.0)]), Load("feed", 0))
 
 

@@ -132,8 +132,7 @@ def _show(args: Namespace) -> None:
 
 
 def _moment(text: str) -> datetime:
-    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
 _ARGUMENTS = {

@@ -1,6 +1,6 @@
 """Arithmetic on UTC ``timestamp_ntz`` columns that ignores the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,14 @@ def _column(time: Column | str) -> Column:
     return F.col(time) if isinstance(time, str) else time
 
 
+def naive_utc(moment: datetime) -> datetime:
+    """``moment`` in UTC without a zone. One that has no zone is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_literal(moment: datetime | None) -> Column:
-    """A naive UTC datetime as a literal; ``F.lit`` would read it in the machine's zone."""
-    return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
+    """``moment`` as a literal; ``F.lit`` would read a naive one in the machine's zone."""
+    return F.lit(None if moment is None else naive_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def interval_sql(length: timedelta) -> str:

@@ -16,7 +16,7 @@ _OTHER_THAN_STRING = r'^(?:[-\d\[{"]|true|false)'
 
 _DIGITS = r"^\d+\z"
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_TO_THE_MINUTE = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d"
+_TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
@@ -83,7 +83,9 @@ def as_time(text: str) -> str:
         WHEN {text} RLIKE r'{_TO_THE_MINUTE}{_ZONE}'
             THEN regexp_replace({text}, r'{_TO_THE_MINUTE}', '$0:00')
     END"""
-    return in_utc(f"try_cast({with_seconds} AS timestamp_ltz)")
+    moment = in_utc(f"try_cast({with_seconds} AS timestamp_ltz)")
+    # An offset can push a time out of the calendar, where it could not be filed under any day.
+    return let("moment", moment, "if(year(moment) BETWEEN 1 AND 9999, moment, NULL)")
 
 
 def in_utc(instant: str) -> str:

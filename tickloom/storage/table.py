@@ -129,10 +129,7 @@ class Table:
         """Whether ``load`` has been applied. Only a source's latest load may be retried."""
         latest = self.latest_load(load.source)
         if latest is not None and load.number < latest:
-            raise ConflictError(
-                f"{self.path} has taken batch {latest} of {load.source} and is now offered batch "
-                f"{load.number}; was the stream's checkpoint reset?"
-            )
+            raise ConflictError(f"{self.path} is at load {latest} and cannot go back to {load}")
         return load.number == latest
 
     def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from tickloom.storage.table import Load
 
 log = logging.getLogger(__name__)
 
+# Spark keeps a stream's id in its checkpoint, so the id lasts exactly as long as batch numbers do.
+_QUERY_ID = "sql.streaming.queryId"
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that fires ``every`` so often or, without that, ends once it has caught up."""
@@ -29,12 +32,14 @@ def start_batches(
     """Call ``apply`` on each micro-batch.
 
     After a failure Spark repeats the unfinished batch with the same rows and the same
-    :class:`Load`, so tables that are given the load take every row exactly once.
+    :class:`Load`, so tables that are given the load take every row exactly once. A new
+    checkpoint makes a new stream, which delivers its whole source again.
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         started = time.monotonic()
-        apply(batch, Load(checkpoint, number))
+        query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+        apply(batch, Load(query_id, number))
         log.info("batch %d of %s took %.1f s", number, checkpoint, time.monotonic() - started)
 
     return stream_writer(stream, checkpoint, every).foreachBatch(apply_batch).start()

@@ -6,7 +6,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE, bucket, time_literal
+from tickloom.functions.clock import (
+    DAY,
+    FIVE_MINUTES,
+    HOUR,
+    MINUTE,
+    bucket,
+    naive_utc,
+    time_literal,
+)
 from tickloom.functions.trades import IS_TRADE, trade_sums, vwap
 from tickloom.operators.rollup import product_sums
 from tickloom.plans.marts import is_charted, vwap_chart
@@ -81,7 +89,7 @@ class VwapDashboardView(LiveView):
             newest_day = sorted(self.sums.days())[-1:]
             as_of = self.sums.increments(newest_day).agg(F.max("last_time")).first()[0]
         now = time_literal(as_of)
-        days = self.sums.days(since=(as_of - span).date()) if as_of else ()
+        days = self.sums.days(since=naive_utc(as_of - span).date()) if as_of else ()
         sums = self.sums.read(days).where(is_charted("vwap_period", now, span))
         products = sums.select("product_id").distinct()
         return vwap_chart(products, sums.drop("last_time"), now, span)
@@ -96,8 +104,8 @@ class ClosedVwapView(LiveView):
     arrival clock is there too, as one trade stamped in the future must not shut others out.
     """
 
-    # Each publication is numbered by the minute up to which it covers all deadlines.
-    _PUBLICATION = "deadlines"
+    # Each publication is numbered by the last interval that it closes.
+    _PUBLICATION = "closed intervals"
 
     def __init__(self, spark: SparkSession, root: str, grace: timedelta = 10 * MINUTE):
         super().__init__(spark, root)
@@ -113,9 +121,10 @@ class ClosedVwapView(LiveView):
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         trades = batch.withColumn("period", bucket("time", FIVE_MINUTES))
+        period = F.col("period")
         # In a stream that is out of order, a published interval is closed to any trade.
-        arrival = F.greatest("received_at", time_literal(self._published_through()))
-        on_time = arrival < F.col("period") + self.wait
+        still_open = period > time_literal(_interval_start(self._last_closed()))
+        on_time = still_open & (F.col("received_at") < period + self.wait)
         self.late.append(trades.where(~on_time), load)
         clocks = [F.max(name).alias(name) for name in ("time", "received_at")]
         intervals = trades.where(on_time).groupBy("period", "product_id")
@@ -130,18 +139,19 @@ class ClosedVwapView(LiveView):
     def read(self) -> DataFrame:
         return self.published.read()
 
-    def _published_through(self) -> datetime | None:
-        minutes = self.published.latest_load(self._PUBLICATION)
-        return None if minutes is None else datetime.min + minutes * MINUTE
+    def _last_closed(self) -> int:
+        return self.published.latest_load(self._PUBLICATION) or 0
 
     def _publish(self, clock: str) -> None:
-        done, deadline = self._published_through(), F.col("period") + self.wait
-        days = self.sums.days(since=(done - self.wait).date()) if done else None
+        done = self._last_closed()
+        days = self.sums.days(since=_interval_start(done).date())
         now = self.sums.increments(days).selectExpr(clock).first()[0]
-        if now is None or (done and now < done + MINUTE):
-            return
-        due = self.sums.read(days).where(deadline <= time_literal(now))
-        if done:
-            due = due.where(deadline > time_literal(done))
-        publication = Load(self._PUBLICATION, (now - datetime.min) // MINUTE)
-        self.published.append(due.withColumn("vwap", vwap()), publication)
+        closing = (now - datetime.min - self.wait) // FIVE_MINUTES if now else done
+        if closing > done:
+            first, last = (time_literal(_interval_start(n)) for n in (done + 1, closing))
+            due = self.sums.read(days).where(F.col("period").between(first, last))
+            self.published.append(due.withColumn("vwap", vwap()), Load(self._PUBLICATION, closing))
+
+
+def _interval_start(number: int) -> datetime:
+    return datetime.min + number * FIVE_MINUTES
