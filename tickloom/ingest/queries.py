@@ -8,6 +8,7 @@ from tickloom.ingest.listener import listen
 from tickloom.ingest.message_log import listener_traffic, message_log
 from tickloom.ingest.sinks import read_json_lines
 from tickloom.ingest.tables import LISTENED_TICKS, daily_extent, quarantine_table, raw_table
+from tickloom.operators.layout import scan_tasks
 from tickloom.schemas import TICK
 from tickloom.sources.capture import read_messages, read_table, table_path
 from tickloom.storage.scratch import scratch_folder
@@ -68,7 +69,8 @@ def raw_table_write(spark: SparkSession, sf_dir: str) -> DataFrame:
     Time order lets every later query skip the files and row groups outside its range.
     """
     raw = raw_table(spark, scratch_folder(spark, "raw"), TICK)
-    return daily_extent(raw.replace(read_table(spark, sf_dir, "ticker")))
+    ticker = read_table(spark, sf_dir, "ticker")
+    return daily_extent(raw.replace(ticker, scan_tasks(ticker)))
 
 
 def tick_export(spark: SparkSession, sf_dir: str) -> DataFrame:

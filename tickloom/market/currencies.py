@@ -87,11 +87,10 @@ def home_values(ticker: DataFrame, products: DataFrame, home: str = HOME_CURRENC
             " AS (currency, neighbour, is_base)",
         )
     )
-    frontier = ticker.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(home).alias("currency"),
-        F.expr("0 AS hops"),
-        F.expr("string(NULL) AS via_product"),
-        F.expr("1D AS home_value"),
+    named = products.selectExpr("explode(array(base_currency, quote_currency)) AS currency")
+    currencies = materialize(named.distinct())
+    frontier = currencies.where(F.col("currency") == home).selectExpr(
+        "currency", "0 AS hops", "string(NULL) AS via_product", "1D AS home_value"
     )
     value = "if(is_base, home_value * rate, try_divide(home_value, rate))"
     rings = []
@@ -108,5 +107,4 @@ def home_values(ticker: DataFrame, products: DataFrame, home: str = HOME_CURRENC
                 F.expr(f"min_by({value}, product_id) AS home_value"),
             )
         )
-    currencies = products.selectExpr("explode(array(base_currency, quote_currency)) AS currency")
-    return currencies.distinct().join(reduce(DataFrame.union, rings), "currency", "left")
+    return currencies.join(reduce(DataFrame.union, rings, frontier), "currency", "left")

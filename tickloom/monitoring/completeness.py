@@ -7,7 +7,7 @@ from tickloom.functions import wire
 from tickloom.functions.trades import HAS_TRADE_KEY
 from tickloom.ingest.decode import product_messages
 from tickloom.operators.joins import join_summary
-from tickloom.operators.running import Running, along_ids, along_time, running_totals
+from tickloom.operators.running import Running, along_ids, along_time, id_block, running_totals
 from tickloom.operators.runs import id_runs
 from tickloom.schemas import TRADE_KEY
 from tickloom.storage.scratch import materialize
@@ -44,24 +44,56 @@ def sequence_audit(ticker: DataFrame) -> DataFrame:
 
     A row is out of order if a greater sequence number was received strictly before it.
     """
-    keys = ["product_id"]
-    rows = ticker.select(*keys, "sequence", "received_at").dropna(subset=[*keys, "sequence"])
-    highest = {"highest": Running("max", "sequence", "before")}
+    rows = ticker.select("product_id", "sequence", "received_at").dropna()
+    return _steps(rows).join(_disorder(rows), "product_id", "left").fillna({"num_out_of_order": 0})
 
-    copies = [F.count("*").alias("copies")]
-    by_value = running_totals(rows, keys, along_ids("sequence"), highest, copies)
-    steps = by_value.groupBy(*keys).agg(
-        F.expr("sum(copies) AS num_rows"),
-        F.expr("sum(copies - 1) AS num_repeats"),
-        F.expr("max(try_subtract(sequence, highest)) AS max_step"),
+
+def _steps(rows: DataFrame) -> DataFrame:
+    """Steps are taken inside blocks of sequence numbers, and then from block to block."""
+    ordered = "sort_array(collect_set(sequence))"
+    inner_steps = "transform(numbers, (number, place) -> number - get(numbers, place - 1))"
+    blocks = materialize(
+        rows.groupBy(id_block("sequence").alias("block"), "product_id")
+        .agg(F.count("*").alias("num_rows"), F.expr(ordered).alias("numbers"))
+        .selectExpr(
+            "product_id",
+            "block",
+            "num_rows",
+            "num_rows - size(numbers) AS num_repeats",
+            "array_min(numbers) AS low",
+            "array_max(numbers) AS high",
+            f"array_max({inner_steps}) AS step",
+        )
+    )
+    below = {"below": Running("max", "high", "before")}
+    own = [F.max(name).alias(name) for name in ("num_rows", "num_repeats", "low", "step")]
+    return (
+        running_totals(blocks, ["product_id"], along_ids("block"), below, own)
+        .groupBy("product_id")
+        .agg(
+            F.expr("sum(num_rows) AS num_rows"),
+            F.expr("sum(num_repeats) AS num_repeats"),
+            F.expr("max(greatest(step, try_subtract(low, below))) AS max_step"),
+        )
     )
 
-    # A bulk load stamps any number of rows with one instant, so only the instants are put in order.
-    lowest = [F.min("sequence").alias("lowest")]
-    instants = running_totals(rows, keys, along_time("received_at"), highest, lowest)
-    overtaken = join_summary(rows, instants.where("lowest < highest"), [*keys, "received_at"])
-    disorder = overtaken.groupBy(*keys).agg(F.expr("count_if(sequence < highest) num_out_of_order"))
-    return steps.join(disorder, keys, "left").fillna({"num_out_of_order": 0})
+
+def _disorder(rows: DataFrame) -> DataFrame:
+    """A bulk load gives any number of rows one arrival time, so only the times are put in order."""
+    instant = ["product_id", "received_at"]
+    instants = running_totals(
+        rows,
+        keys=["product_id"],
+        axis=along_time("received_at"),
+        totals={"highest": Running("max", "sequence", "before")},
+        at_point=[F.min("sequence").alias("lowest")],
+    )
+    overtaken = instants.where("lowest < highest").select(*instant, "highest")
+    return (
+        join_summary(rows, overtaken, instant)
+        .groupBy("product_id")
+        .agg(F.expr("count_if(sequence < highest) AS num_out_of_order"))
+    )
 
 
 def heartbeat_lag(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ from tickloom.storage.filesystem import FileSystem
 from tickloom.storage.scratch import materialize, scratch_folder
 
 BROADCAST_SETTING = "spark.tickloom.broadcastBytes"
-_BROADCAST_BYTES = 16 * 2**20
+_BROADCAST_BYTES = 10 * 2**20
+# Regular keys compress to almost nothing, so the rows of all but tiny summaries are counted too.
+_TINY_BYTES = 2**17
+_BROADCAST_ROWS = 1_000_000
 _SLOTS_PER_TASK = 16
 
 
@@ -18,14 +21,15 @@ def join_summary(
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` with few rows per key: inner, left, semi or anti.
 
-    The summary is written out and measured. Up to ``spark.tickloom.broadcastBytes`` it is
-    broadcast and the rows do not move; beyond that the join is a :func:`salted_join`.
+    The summary is written out and measured. Up to ``spark.tickloom.broadcastBytes`` and a million
+    rows it is broadcast and ``rows`` do not move; beyond that the join is a :func:`salted_join`.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "summary")
     stored = materialize(summary, folder)
+    size = FileSystem(spark, folder).size(folder)
     limit = int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if FileSystem(spark, folder).size(folder) <= limit:
+    if size <= limit and (size <= _TINY_BYTES or stored.count() <= _BROADCAST_ROWS):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how)
 

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def partition_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def partition_by_range(
+    rows: DataFrame, order: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """Give each task a range of ``order``, without sending all rows of one value to the same task.
 
     The input partition breaks ties between the ranges. It is the same when a task is retried.
+    Without ``tasks``, Spark merges ranges by their compressed size. That suits aggregates, but
+    would bring the copies of a raw row together again.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    count = [tasks] if tasks else []
+    return tagged.repartitionByRange(*count, *order, "_origin").drop("_origin")
+
+
+def scan_tasks(scan: DataFrame) -> int:
+    """A number of tasks for all rows of a file scan: one per split, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tickloom.operators.layout import partition_by_range
+from tickloom.operators.layout import partition_by_range, scan_tasks
 from tickloom.schemas import DOUBLE, LONG, schema_of
 from tickloom.storage.scratch import materialize
 
@@ -171,7 +171,7 @@ def threshold_moves(
         raise ValueError("the factors must satisfy 0 < down < 1 < up")
     alert = _Alert(key, value, up, down, chunk_rows)
     numbered = (
-        partition_by_range(rows, [key, *order])
+        partition_by_range(rows, [key, *order], scan_tasks(rows))
         .sortWithinPartitions(key, *order)
         .withColumn("_position", F.monotonically_increasing_id())
     )

@@ -23,7 +23,6 @@ from tickloom.storage.scratch import materialize
 # A block with more rows than this setting allows is crowded.
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 _BLOCK_ROWS = 100_000
-_ID_BLOCK_BITS = 16
 
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {
@@ -47,9 +46,10 @@ class Running:
 
 @dataclass(frozen=True)
 class Axis:
-    """The non-null ``position`` that orders a series, and the start of the ``block`` it lies in.
+    """The non-null ``position`` that orders a series, and the ``block`` that it lies in.
 
-    With a ``fine_block``, blocks are measured first and the crowded ones are cut up by it.
+    The block must never decrease as the position grows. With a ``fine_block``, blocks are measured
+    first and the crowded ones are cut up by it; both must then be named by their start.
     """
 
     position: str
@@ -64,7 +64,12 @@ def along_time(column: str) -> Axis:
 
 def along_ids(column: str) -> Axis:
     """Blocks of 65,536 consecutive ids."""
-    return Axis(column, F.col(column).bitwiseAND(-1 << _ID_BLOCK_BITS))
+    return Axis(column, id_block(column))
+
+
+def id_block(column: str) -> Column:
+    """The number of the block of 65,536 consecutive ids that ``column`` lies in."""
+    return F.shiftright(column, 16)
 
 
 def _frame(partition: Sequence[str], order: Sequence[str], scope: str) -> WindowSpec:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.trades import SIDES
 from tickloom.plans.marts import mart_table, minute_sums, vwap_mart
-from tickloom.plans.staging import RENAMED, stage_trades, staging_table
+from tickloom.plans.staging import RENAMED, rebuild_staging
 from tickloom.quality import checks
 from tickloom.quality.reconcile import reconcile
 from tickloom.storage.merging import rollup_table
@@ -28,7 +28,7 @@ class Models:
 def build_models(raw: DataFrame, root: str, as_of: datetime | None = None) -> Models:
     """Replace the tables ``staging``, ``per_minute`` and ``mart`` under ``root``, in that order."""
     spark = raw.sparkSession
-    staging = staging_table(spark, f"{root}/staging").replace(stage_trades(raw))
+    staging = rebuild_staging(raw, f"{root}/staging")
     per_minute = rollup_table(spark, f"{root}/per_minute").replace(minute_sums(staging))
     mart = mart_table(spark, f"{root}/mart").replace(vwap_mart(per_minute, as_of))
     return Models(raw, staging, per_minute, mart)

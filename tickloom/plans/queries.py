@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.plans import build, marts
-from tickloom.plans.staging import priced_trades, stage_trades, staging_table
+from tickloom.plans.staging import priced_trades, rebuild_staging, stage_trades
 from tickloom.quality.reconcile import reconcile
 from tickloom.sources.capture import read_table
 from tickloom.storage.merging import rollup_table
@@ -21,7 +21,7 @@ def staging_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Nothing is filtered or changed, so later models never need to know the feed's own names.
     """
-    return staging_table(spark, scratch_folder(spark, "staging")).replace(_staged(spark, sf_dir))
+    return rebuild_staging(read_table(spark, sf_dir, "ticker"), scratch_folder(spark, "staging"))
 
 
 def valid_trades(spark: SparkSession, sf_dir: str) -> DataFrame:

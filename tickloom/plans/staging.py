@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import FIVE_MINUTES, MINUTE, bucket_or_null
 from tickloom.functions.trades import IS_PRICED
+from tickloom.operators.layout import scan_tasks
 from tickloom.schemas import TICK, schema_of
 from tickloom.storage.table import Table
 
@@ -27,6 +28,11 @@ def staging_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, STAGING, "trade_time", ["trade_time"])
 
 
+def rebuild_staging(raw: DataFrame, path: str) -> DataFrame:
+    """Replace the staging table at ``path`` by the staged ``raw`` table, and return it."""
+    return staging_table(raw.sparkSession, path).replace(stage_trades(raw), scan_tasks(raw))
+
+
 def priced_trades(raw: DataFrame) -> DataFrame:
     """The ticks with a positive price and size, with their minute, 5-minute period and turnover."""
     return (

@@ -151,17 +151,19 @@ class Table:
         """Take in existing Parquet data, once, without copying or ever changing it."""
         self._commit([path], load=Load(f"adopted {path}"))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the table read back."""
-        return self._scan(self._swap(self.folders(), self.clustered(rows)))
+    def replace(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Make ``rows``, :meth:`clustered`, the table's whole content, and return it read back."""
+        return self._scan(self._swap(self.folders(), self.clustered(rows, tasks)))
 
     def compact(self, days: Days | None = None) -> None:
         """Gather the many small files of ``days``, or of all days, into few ordered ones."""
         self.rewrite(self.clustered, days)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` laid out so that each file written from them has its own range of the order."""
-        return partition_by_range(rows, self.order_by) if self.order_by else rows.hint("rebalance")
+    def clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """``rows`` laid out so that each of the ``tasks`` writes its own range of the order."""
+        if not self.order_by:
+            return rows.hint("rebalance")
+        return partition_by_range(rows, self.order_by, tasks)
 
     def rewrite(
         self,
