@@ -31,6 +31,8 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # Any join that turns into a cross join fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.checkpoint.dir": str(folder / "checkpoints"),
     }

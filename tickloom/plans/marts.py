@@ -21,9 +21,9 @@ GRAINS = {"5_minutes": FIVE_MINUTES, "hour": HOUR, "day": DAY}
 
 
 def mart_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> Table:
-    """A stored 5-minute mart, ordered by interval."""
+    """A stored 5-minute mart, ordered by interval. A day of it is too small for its own folder."""
     schema = schema_of(schema_of(**dict.fromkeys(keys, TEXT)), MART)
-    return Table(spark, path, schema, "minute", ["minute", *keys])
+    return Table(spark, path, schema, order_by=["minute", *keys])
 
 
 def minute_sums(staged: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

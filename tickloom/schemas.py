@@ -25,26 +25,30 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
 
 # The sixteen fields of a ticker message, in the raw table's order.
 TICK = schema_of(
-    sequence=LONG,
-    trade_id=LONG,
-    price=DOUBLE,
-    last_size=DOUBLE,
-    time=TIME,
-    product_id=TEXT,
+    sequence=LONG,  # The product's message number; other channels take the numbers in between.
+    trade_id=LONG,  # The product's trade number; a gap means lost trades.
+    price=DOUBLE,  # In the quote currency.
+    last_size=DOUBLE,  # In the base currency.
+    time=TIME,  # When the trade happened.
+    product_id=TEXT,  # BASE-QUOTE.
     side=TEXT,
+    # The exchange's own trailing figures.
     open_24h=DOUBLE,
     volume_24h=DOUBLE,
     low_24h=DOUBLE,
     high_24h=DOUBLE,
     volume_30d=DOUBLE,
+    # The best quotes at the trade.
     best_bid=DOUBLE,
     best_bid_size=DOUBLE,
     best_ask=DOUBLE,
     best_ask_size=DOUBLE,
 )
 
+# The raw trade table. `received_at` is by the listener's clock and is never null.
 TICKER = schema_of(TICK, received_at=TIME)
 
+# Messages as received. `message_id` is unique and gives their order within a connection.
 FEED_MESSAGES = schema_of(
     message_id=LONG, listener_id=LONG, connection_id=LONG, received_at=TIME, payload=TEXT
 )

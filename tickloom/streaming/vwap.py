@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import (
     DAY,
@@ -25,6 +26,11 @@ from tickloom.streaming.runner import LiveView
 
 _TRADE_COLUMNS = ("product_id", "time", "price", "last_size")
 
+# What is kept of a trade that missed its deadline: enough to find it and to restate its interval.
+_LATE_TRADE = StructType(
+    [TICKER[name] for name in (*_TRADE_COLUMNS, "sequence", "trade_id", "received_at")]
+)
+
 _FINAL_VWAP = schema_of(
     product_id=TEXT, period=TIME, num_trades=LONG, total_volume=DOUBLE, vwap=DOUBLE
 )
@@ -113,11 +119,11 @@ class ClosedVwapView(LiveView):
         self.sums = rollup_table(
             spark, f"{root}/sums", "period", ["product_id"], latest=["time", "received_at"]
         )
-        self.late = Table(spark, f"{root}/late", TICKER, "time")
+        self.late = Table(spark, f"{root}/late", _LATE_TRADE, "time")
         self.published = Table(spark, f"{root}/published", _FINAL_VWAP, "period")
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_TRADE)
+        return stream.where(IS_TRADE).select(*_LATE_TRADE.names)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
         trades = batch.withColumn("period", bucket("time", FIVE_MINUTES))
