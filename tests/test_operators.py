@@ -125,7 +125,8 @@ def test_salted_join(spark, how):
 
 @pytest.mark.usefixtures("fixed_shuffles")
 def test_salted_join_spreads_copies_of_one_row_over_tasks(spark):
-    copies = spark.range(6400, numPartitions=64).select(F.lit("a").alias("key"))
+    # Spark would fold a literal key out of the join.
+    copies = spark.range(6400, numPartitions=64).selectExpr("chr(97 + id div 6400) AS key")
     summary = spark.createDataFrame([("a", 1)], "key string, n int")
     assert largest_task_share(salted_join(copies, summary, ["key"])) < 0.5
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import FIVE_MINUTES, MINUTE, SECOND, bucket, day_of
 from tickloom.functions.trades import IS_TRADE, SIDES, TRADE_ORDER
 from tickloom.operators.joins import join_summary
-from tickloom.operators.running import Axis, Running, running_totals
+from tickloom.operators.running import Axis, Running, id_block, running_totals
 from tickloom.storage.scratch import materialize
 
 # Volume bars count sizes in whole units of 1e-8, so that their boundaries are exact.
@@ -117,10 +117,13 @@ def _assign_trades(trades: DataFrame, bars: int) -> DataFrame:
 
     Identical trades stay one row with a number of copies, which are dealt to bars by arithmetic.
     """
+    # A crowded second is cut by time and then by sequence, as all of it may share one time.
+    second = F.struct(bucket("time", SECOND).alias("time"), F.expr("0L AS ids"))
+    instant = F.struct("time", id_block("sequence").alias("ids"))
     ordered = running_totals(
         trades.selectExpr("*", f"{_UNITS} AS units"),
         keys=["product_id", "minute"],
-        axis=Axis("time", bucket("time", SECOND)),
+        axis=Axis("time", second, instant),
         totals={"earlier": Running("sum", "units", "before")},
         at_point=[F.count("*").alias("copies")],
         split_by=["sequence", "price", "units", "opening", "total"],

@@ -38,7 +38,7 @@ def _absorb(
 
 
 class TradingBurstsView(LiveView):
-    """Each product's trades in bursts, which end at a silence of more than ``max_gap``.
+    """Each product's trades in bursts, which by default end at a silence of over a minute.
 
     A late trade always counts and may join two bursts into one.
     """

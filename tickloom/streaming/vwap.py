@@ -37,7 +37,7 @@ _FINAL_VWAP = schema_of(
 
 
 class SlidingVwapView(LiveView):
-    """A moving VWAP: windows of ``length`` that start every ``step``. Late trades always count."""
+    """A moving VWAP, by default over an hour and every five minutes. Late trades always count."""
 
     def __init__(
         self,
@@ -102,7 +102,7 @@ class VwapDashboardView(LiveView):
 
 
 class ClosedVwapView(LiveView):
-    """5-minute VWAPs that are published once, ``grace`` after their end, and never revised.
+    """5-minute VWAPs that are published once, after a period of grace, and never revised.
 
     The stream must come in order of ``received_at``. Whether a trade makes its deadline depends on
     its own arrival time, not on how batches fall; those that miss it go to the ``late`` table. An
