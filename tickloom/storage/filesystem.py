@@ -52,3 +52,7 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._fs.rename(self._path(draft), destination):
             raise OSError(f"could not rename {draft} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder that this process has made itself."""
+        self._fs.delete(self._path(path), True)

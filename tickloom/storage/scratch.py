@@ -5,24 +5,34 @@ import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.storage.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@cache
+def _process_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tickloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = tempfile.mkdtemp(prefix="tickloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return _process_folder()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,7 +41,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Only a local session may leave that setting out. It then gets a temporary folder that lasts
     as long as the process.
     """
-    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_scope.get() or _shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of a block, all scratch folders that this thread took during it.
+
+    DataFrames that were built in the block must not be used after it.
+    """
+    folder = scratch_folder(spark, "job")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        FileSystem(spark, folder).remove(folder)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
