@@ -157,7 +157,8 @@ def fit_classifier_chain(
     """
     labels = F.array(*(F.col(name).cast("double") for name in categories))
     examples = examples.select("doc_id", text_or_empty().alias("text"), labels.alias("labels"))
-    examples = examples.withColumn("last", F.element_at("labels", -1))
+    examples = examples.where(F.array_max("labels").isNotNull())
+    examples = examples.withColumn("last", F.coalesce(F.element_at("labels", -1), F.lit(-1)))
     sample = training_sample(examples, "last", max_documents, max_bytes).select(
         "doc_id",
         "labels",
