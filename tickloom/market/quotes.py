@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MICROSECOND, bucket, day_of, micros_between
-from tickloom.functions.trades import IS_QUOTE, IS_QUOTED, IS_TRADE, SIDES, mid_price
+from tickloom.functions.trades import (
+    IS_PLACED,
+    IS_PRICED,
+    IS_QUOTE,
+    IS_QUOTED,
+    IS_TRADE,
+    SIDES,
+    mid_price,
+)
 from tickloom.operators.running import Running, along_time, running_totals
 
 # Of a product's quotes at one time, the greatest in this order counts.
@@ -47,30 +55,31 @@ def markouts(ticker: DataFrame, horizon_minutes: Sequence[int] = (1, 5)) -> Data
     A trade is marked with the last quote after it and within the horizon. Trades are moved
     forward by the horizon and merged into the quotes' timeline, so there is no range join.
     """
-    quotes = ticker.where(IS_QUOTE).select(
-        "product_id", F.col("time").alias("at"), F.struct("time", *_QUOTE_ORDER).alias("quote")
-    )
-    targets = ", ".join(f"{ahead}, time + INTERVAL {ahead} MINUTE" for ahead in horizon_minutes)
-    trades = (
-        ticker.where(IS_TRADE)
-        .where(F.col("side").isin(*SIDES))
+    # Horizon 0 stands for the tick as a quote, so that one scan gives both kinds of point.
+    as_trade = f"{IS_PRICED} AND side IN {SIDES}"
+    points = (
+        ticker.where(IS_PLACED)
+        .withColumn("horizon_minutes", F.explode(F.lit([0, *horizon_minutes])))
+        .where(f"if(horizon_minutes = 0, {IS_QUOTED}, {as_trade})")
         .selectExpr(
             "product_id",
-            f"stack({len(horizon_minutes)}, {targets}) AS (horizon_minutes, at)",
-            "side",
-            "price",
+            "horizon_minutes",
+            "time + horizon_minutes * INTERVAL 1 MINUTE AS at",
+            f"if(horizon_minutes = 0, struct(time, {', '.join(_QUOTE_ORDER)}), NULL) AS quote",
+            "if(horizon_minutes = 0, NULL, side) AS side",
             "last_size",
+            "if(horizon_minutes = 0, NULL, last_size / price) AS size_per_price",
         )
     )
     timeline = running_totals(
-        quotes.unionByName(trades, allowMissingColumns=True),
+        points,
         keys=["product_id"],
         axis=along_time("at"),
         totals={"mark": Running("max", "quote")},
         at_point=[
             F.expr("count(*) AS trades"),
             F.expr("sum(last_size) AS size"),
-            F.expr("sum(last_size / price) AS size_per_price"),
+            F.expr("sum(size_per_price) AS size_per_price"),
         ],
         split_by=["side", "horizon_minutes"],
     )

@@ -79,21 +79,26 @@ def _steps(rows: DataFrame) -> DataFrame:
 
 
 def _disorder(rows: DataFrame) -> DataFrame:
-    """A bulk load gives any number of rows one arrival time, so only the times are put in order."""
+    """A bulk load gives any number of rows one arrival time, so only the times are put in order.
+
+    The rows are read again only if some time was overtaken in part.
+    """
     instant = ["product_id", "received_at"]
+    own = {"lowest": F.min("sequence"), "greatest": F.max("sequence"), "num_rows": F.count("*")}
     instants = running_totals(
-        rows,
+        materialize(rows.groupBy(*instant).agg(*(own[name].alias(name) for name in own))),
         keys=["product_id"],
         axis=along_time("received_at"),
-        totals={"highest": Running("max", "sequence", "before")},
-        at_point=[F.min("sequence").alias("lowest")],
-    )
-    overtaken = instants.where("lowest < highest").select(*instant, "highest")
-    return (
-        join_summary(rows, overtaken, instant)
-        .groupBy("product_id")
-        .agg(F.expr("count_if(sequence < highest) AS num_out_of_order"))
+        totals={"highest": Running("max", "greatest", "before")},
+        at_point=[F.max(name).alias(name) for name in own],
     )
+    overtaken = materialize(instants.where("lowest < highest"))
+    late = overtaken.where("greatest < highest").select("product_id", "num_rows")
+    in_part = overtaken.where("greatest >= highest").select(*instant, "highest")
+    if not in_part.isEmpty():
+        singly = join_summary(rows, in_part, instant).where("sequence < highest")
+        late = late.union(singly.selectExpr("product_id", "1L"))
+    return late.groupBy("product_id").agg(F.sum("num_rows").alias("num_out_of_order"))
 
 
 def heartbeat_lag(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,11 @@ _SLOTS_PER_TASK = 16
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``summary`` with few rows per key: inner, left, semi or anti.
 
@@ -31,7 +35,7 @@ def join_summary(
     limit = int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     if size <= limit and (size <= _TINY_BYTES or stored.count() <= _BROADCAST_ROWS):
         return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    return salted_join(rows, stored, keys, how, counted_by)
 
 
 def absent_from(rows: DataFrame, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,18 +48,24 @@ def absent_from(rows: DataFrame, candidates: DataFrame, keys: Sequence[str]) ->
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_by: str | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of ``rows`` needs.
 
     Keys are hashed into a fixed number of slots, so that counting them shuffles next to nothing.
     A slot is hot if it has more than one shuffle partition's share. So there are fewer hot slots
     than partitions, which makes their list safe to broadcast, and only their summary rows are
-    copied.
+    copied. If a summary column already counts the rows of every frequent key, name it in
+    ``counted_by`` to save the pass that counts them.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK)).alias("_slot")
-    counts = materialize(rows.groupBy(slot).count())
+    counted, size = (summary, F.sum(counted_by)) if counted_by else (rows, F.count("*"))
+    counts = materialize(counted.groupBy(slot).agg(size.alias("count")))
     salts = F.ceil(F.col("count") * tasks / counts.agg(F.sum("count")).scalar())
     hot = F.broadcast(counts.select("_slot", salts.alias("_salts")).where("_salts > 1"))
 
@@ -63,7 +73,8 @@ def salted_join(
         return side.select("*", slot).join(hot, "_slot", "left").fillna({"_salts": 1})
 
     # The input partition separates identical rows, and is the same when a task is retried.
-    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_salts"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col("_salts"))
     left = with_salts(rows).withColumn("_salt", spread)
     right = with_salts(summary).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
     helpers = ("_slot", "_salts")

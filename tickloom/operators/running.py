@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, SECOND, bucket
-from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize
 
 # A block with more rows than this setting allows is crowded.
@@ -48,18 +47,18 @@ class Running:
 class Axis:
     """The non-null ``position`` that orders a series, and the ``block`` that it lies in.
 
-    The block must never decrease as the position grows. With a ``fine_block``, blocks are measured
-    first and the crowded ones are cut up by it; both must then be named by their start.
+    No block may decrease as the position grows. With ``finer`` blocks, each within the one before,
+    the blocks are measured first and are cut up by those if any is crowded.
     """
 
     position: str
     block: Column
-    fine_block: Column | None = None
+    finer: Sequence[Column] = ()
 
 
 def along_time(column: str) -> Axis:
-    """Blocks of a minute, or of a second where a minute is crowded."""
-    return Axis(column, bucket(column, MINUTE), bucket(column, SECOND))
+    """Blocks of a minute, or of a second if a minute is crowded."""
+    return Axis(column, bucket(column, MINUTE), [bucket(column, SECOND)])
 
 
 def along_ids(column: str) -> Axis:
@@ -80,21 +79,27 @@ def _frame(partition: Sequence[str], order: Sequence[str], scope: str) -> Window
     return window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_into_blocks(
-    rows: DataFrame, in_block: Sequence[str], axis: Axis, totals: Sequence[Column]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``_block``, and the ``totals`` of each block."""
-    rows = rows.withColumn("_block", axis.block)
-    if axis.fine_block is not None:
-        limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
-        blocks = materialize(rows.groupBy(*in_block).agg(*totals, F.count("*").alias("_rows")))
-        crowded = blocks.where(F.col("_rows") > limit).select(*in_block, "_rows")
-        if crowded.isEmpty():
-            # Every block fits a task, so one shuffle serves both the points and their window.
-            return rows.repartition(*in_block), blocks
-        block = F.when(F.col("_rows").isNull(), F.col("_block")).otherwise(axis.fine_block)
-        rows = join_summary(rows, crowded, in_block, "left").withColumn("_block", block)
-    return rows, rows.groupBy(*in_block).agg(*totals)
+def _carry_in(
+    inner: DataFrame, carried: DataFrame, path: Sequence[str], totals: Mapping[str, Running]
+) -> DataFrame:
+    """Add to the ``totals`` within each block, named by ``path``, those ``carried`` into it."""
+    outside = carried.select(*path, *(F.col(name).alias(f"_carried_{name}") for name in totals))
+    combined = {
+        name: F.expr(_COMBINE[total.kind].format(f"_carried_{name}", name))
+        for name, total in totals.items()
+    }
+    return inner.join(outside, list(path)).withColumns(combined).select(*inner.columns)
+
+
+def _from_siblings(
+    blocks: DataFrame, path: Sequence[str], totals: Mapping[str, Running]
+) -> DataFrame:
+    """For each block, the ``totals`` of those before or after it within the same parent."""
+    carried = {}
+    for name, total in totals.items():
+        siblings = _frame(path[:-1], path[-1:], "after" if total.scope == "after" else "before")
+        carried[name] = _AGGREGATE[total.kind](name).over(siblings)
+    return blocks.withColumns(carried)
 
 
 def running_totals(
@@ -108,7 +113,7 @@ def running_totals(
     """One row per ``keys``, position and ``split_by``, with the running ``totals``.
 
     Args:
-        rows: The series. It is read more than once, so materialize it first if it is costly.
+        rows: The series. It is read twice, so materialize it first if it is costly.
         keys: Columns that separate independent series; they must not be null.
         axis: What orders a series and how it is cut into blocks.
         totals: The running aggregates, by output name.
@@ -116,21 +121,32 @@ def running_totals(
         split_by: Columns that split a position into several points. ``through`` covers the
             whole position; ``before`` and ``after`` order its points by these columns.
     """
-    in_block, order = ["_block", *keys], [axis.position, *split_by]
+    path, order = [*keys, "_block"], [axis.position, *split_by]
     own = [_AGGREGATE[total.kind](total.value).alias(name) for name, total in totals.items()]
-    rows, blocks = _cut_into_blocks(rows, in_block, axis, own)
-
-    inside, outside = {}, []
-    for name, total in totals.items():
-        aggregate = _AGGREGATE[total.kind](name)
-        other_blocks = _frame(keys, ["_block"], "after" if total.scope == "after" else "before")
-        inside[name] = aggregate.over(_frame(in_block, order, total.scope))
-        outside.append(aggregate.over(other_blocks).alias(f"_carried_{name}"))
-
-    points = rows.groupBy(*in_block, *order).agg(*own, *at_point).withColumns(inside)
-    combined = [
-        _COMBINE[total.kind].format(f"_carried_{name}", name) + f" AS {name}"
-        for name, total in totals.items()
-    ]
-    passed = [name for name in points.columns if name not in (*totals, "_block")]
-    return points.join(blocks.select(*in_block, *outside), in_block).selectExpr(*passed, *combined)
+    merged = [_AGGREGATE[total.kind](name).alias(name) for name, total in totals.items()]
+    rows = rows.withColumn("_block", axis.block)
+    blocks, finer = rows.groupBy(*path).agg(*own, F.count("*").alias("_rows")), []
+    if axis.finer:
+        blocks = materialize(blocks)
+        limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+        if blocks.where(F.col("_rows") > limit).isEmpty():
+            # Every block fits a task, so one shuffle serves both the points and their window.
+            rows = rows.repartition(*path)
+        else:
+            finer = [f"_block_{depth}" for depth in range(len(axis.finer))]
+    for name, block in zip(finer, axis.finer):
+        rows = rows.withColumn(name, block)
+
+    points = rows.groupBy(*path, *finer, *order).agg(*at_point, *own)
+    points = materialize(points) if finer else points
+    running = points.withColumns(
+        {
+            name: _AGGREGATE[total.kind](name).over(_frame([*path, *finer], order, total.scope))
+            for name, total in totals.items()
+        }
+    )
+    carried = _from_siblings(blocks, path, totals)
+    for name in finer:
+        within = _from_siblings(points.groupBy(*path, name).agg(*merged), [*path, name], totals)
+        carried, path = _carry_in(within, carried, path, totals), [*path, name]
+    return _carry_in(running, carried, path, totals).drop("_block", *finer)

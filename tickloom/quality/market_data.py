@@ -58,7 +58,7 @@ def spikes(ticker: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFram
     medians = exact_quantiles(trades, keys, "price", {"median_price": Fraction(1, 2)})
     median = F.col("median_price")
     return (
-        join_summary(trades, medians.select(*keys, "median_price"), keys)
+        join_summary(trades, medians, keys, counted_by="num_rows")
         .where(~F.col("price").between(low * median, high * median))
         .select("product_id", "trade_id", "time", "price", "median_price")
     )
