@@ -191,3 +191,8 @@ def test_each_distinct_point_gets_a_regime_while_there_are_enough(spark, distinc
         for hour, ask in enumerate(asks)
     ]
     assert len(set(values(regimes.regimes(frame(spark, rows)), "cluster"))) == distinct_points
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, sample_capture):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        regimes.regimes(read_table(spark, sample_capture, "ticker"), max_iterations=1)

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import at, frame, tick, values
-from tickloom.market.bars import volume_bars
+from tickloom.market.volume_bars import cut_volume_bars
 from tickloom.monitoring import freshness, rate
 from tickloom.plans import build, marts
 from tickloom.plans.staging import stage_trades
@@ -116,7 +116,7 @@ def test_models_can_be_queried_in_sql(spark, morning):
 def test_volume_bars_round_sizes_half_up_and_deal_out_identical_trades(spark):
     sizes = {"A": 0.000000004, "B": 0.000000005, "C": 1.000000015, "D": 123456789.5}
     rows = [tick("09:00", size=size, product_id=product) for product, size in sizes.items()]
-    bars = volume_bars(frame(spark, rows + [tick("09:00", product_id="E")] * 7), bars=3)
+    bars = cut_volume_bars(frame(spark, rows + [tick("09:00", product_id="E")] * 7), bars=3)
     assert values(bars, "product_id", "bar", "volume") == [
         ("B", 0, 0.00000001),
         ("C", 0, 1.00000002),
@@ -125,3 +125,14 @@ def test_volume_bars_round_sizes_half_up_and_deal_out_identical_trades(spark):
         ("E", 1, 2.0),
         ("E", 2, 2.0),
     ]
+
+
+@pytest.mark.parametrize("giant", [1e12, 1e22, 1e300])
+def test_volume_bars_are_exact_beside_sizes_of_any_magnitude(spark, giant):
+    small = [tick("09:01", size=0.00000001)] * 6
+    rows = [tick("09:00", 1.0, giant), *small, tick("09:01:30", 1.0, giant)]
+    assert values(cut_volume_bars(frame(spark, rows)), "bar", "num_trades", "volume") == [
+        (0, 1, pytest.approx(giant)),
+        (24, 3, 0.00000003),
+        (25, 4, pytest.approx(giant)),
+    ]

@@ -13,7 +13,6 @@ FEATURES = ("log_trades", "log_spread", "buy_share")
 
 _KEYS = ("product_id", "hour")
 _SEED = 7
-_MAX_ITERATIONS = 1000
 _POINTS_PER_TASK = 200_000
 # Differences below this many decimal places come from the order of summation, not from the data.
 _DECIMALS = 9
@@ -38,11 +37,12 @@ def _standardized(name: str, mean: float, deviation: float) -> Column:
     return F.round((F.col(name) - mean) / deviation, _DECIMALS)
 
 
-def regimes(ticker: DataFrame, clusters: int = 4) -> DataFrame:
+def regimes(ticker: DataFrame, clusters: int = 4, max_iterations: int = 1000) -> DataFrame:
     """The :func:`hourly_features` with their k-means ``cluster``, on standardized features.
 
     The seeding of k-means depends on how rows are laid out, so they are partitioned and sorted by
-    key first: the same input then gives the same clusters on any cluster of machines.
+    key first: the same input then gives the same clusters on any cluster of machines. It is an
+    error if they have not settled after ``max_iterations``.
     """
     features = materialize(hourly_features(ticker))
     count, *moments = features.selectExpr(
@@ -55,5 +55,8 @@ def regimes(ticker: DataFrame, clusters: int = 4) -> DataFrame:
     points = features.withColumn("features", array_to_vector(point))
     tasks = count // _POINTS_PER_TASK + 1
     laid_out = points.repartition(tasks, *_KEYS).sortWithinPartitions(*_KEYS)
-    k_means = KMeans(k=clusters, seed=_SEED, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-    return k_means.fit(laid_out).transform(points).drop("features")
+    k_means = KMeans(k=clusters, seed=_SEED, maxIter=max_iterations, predictionCol="cluster")
+    model = k_means.fit(laid_out)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"k-means did not settle within {max_iterations} rounds")
+    return model.transform(points).drop("features")

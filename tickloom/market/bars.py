@@ -1,25 +1,12 @@
-"""Bars by time and by volume, and the volatility of their closing prices."""
+"""Candles, and the volatility of their closing prices."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FIVE_MINUTES, MINUTE, SECOND, bucket, day_of
+from tickloom.functions.clock import FIVE_MINUTES, MINUTE, bucket, day_of
 from tickloom.functions.trades import IS_TRADE, SIDES, TRADE_ORDER
-from tickloom.operators.joins import join_summary
-from tickloom.operators.running import Axis, Running, id_block, running_totals
-from tickloom.storage.scratch import materialize
-
-# Volume bars count sizes in whole units of 1e-8, so that their boundaries are exact.
-_UNITS_PER_SIZE = 10**8
-_SCALED = f"last_size * {_UNITS_PER_SIZE}"
-# Rounding by way of a decimal is slow, so it is kept for the sizes that doubles could misjudge.
-_UNITS = f"""if(
-    {_SCALED} < 1e14 AND abs({_SCALED} - rint({_SCALED})) < 0.4,
-    cast(bigint(rint({_SCALED})) AS decimal(30, 0)),
-    cast(cast(last_size AS decimal(30, 8)) * {_UNITS_PER_SIZE} AS decimal(30, 0))
-)"""
 
 
 def _opening_price() -> Column:
@@ -64,90 +51,3 @@ def realized_volatility(ticker: DataFrame, width: timedelta = FIVE_MINUTES) -> D
             F.expr("max(abs(move)) AS max_move"),
         )
     )
-
-
-def volume_bars(ticker: DataFrame, bars: int = 50) -> DataFrame:
-    """Each product's day cut into ``bars`` runs of whole trades with about equal volume.
-
-    A trade's bar follows from the volume traded before it that day. Most minutes lie within one
-    bar and are assigned from their sums. Only the trades of the minutes that hold a boundary,
-    fewer than ``bars`` a day, have to be put in order. A size of 1e22 or more is an error, as it
-    cannot be counted exactly.
-    """
-    trades = (
-        ticker.where(IS_TRADE)
-        .select("product_id", *TRADE_ORDER, "last_size", bucket("time", MINUTE).alias("minute"))
-        .where(F.col("last_size") >= 0.5 / _UNITS_PER_SIZE)
-    )
-    minutes = trades.selectExpr("*", f"{_UNITS} AS units").groupBy("product_id", "minute").agg(
-        F.expr("min(time) AS first_time"),
-        F.expr("max(time) AS last_time"),
-        F.expr("count(*) AS num_trades"),
-        F.expr("sum(units) AS units"),
-        F.expr("sum(double(units) * price) AS turnover"),
-    )
-    so_far = Window.partitionBy("product_id", day_of("minute")).orderBy("minute")
-    all_day = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    minutes = materialize(
-        minutes.withColumns(
-            {
-                "opening": F.sum("units").over(so_far) - F.col("units"),
-                "total": F.sum("units").over(all_day),
-            }
-        ).selectExpr("*", f"{bars} * opening div total AS bar")
-    )
-    in_one_bar = f"num_trades = 1 OR bar = {bars} * (opening + units - 1) div total"
-    cut = minutes.where(f"NOT ({in_one_bar})").select("product_id", "minute", "opening", "total")
-    pieces = _assign_trades(join_summary(trades, cut, ["product_id", "minute"]), bars)
-    return (
-        pieces.unionByName(minutes.where(in_one_bar).select(*pieces.columns))
-        .groupBy("product_id", day_of("minute").alias("day"), F.expr("int(bar) AS bar"))
-        .agg(
-            F.expr("min(first_time) AS first_time"),
-            F.expr("max(last_time) AS last_time"),
-            F.expr("sum(num_trades) AS num_trades"),
-            F.expr(f"double(sum(units)) / {_UNITS_PER_SIZE} AS volume"),
-            F.expr("sum(turnover) / double(sum(units)) AS vwap"),
-        )
-    )
-
-
-def _assign_trades(trades: DataFrame, bars: int) -> DataFrame:
-    """Put the trades of minutes with a known ``opening`` volume and daily ``total`` into bars.
-
-    Identical trades stay one row with a number of copies, which are dealt to bars by arithmetic.
-    """
-    # A crowded second is cut by time and then by sequence, as all of it may share one time.
-    second = F.struct(bucket("time", SECOND).alias("time"), F.expr("0L AS ids"))
-    instant = F.struct("time", id_block("sequence").alias("ids"))
-    ordered = running_totals(
-        trades.selectExpr("*", f"{_UNITS} AS units"),
-        keys=["product_id", "minute"],
-        axis=Axis("time", second, instant),
-        totals={"earlier": Running("sum", "units", "before")},
-        at_point=[F.count("*").alias("copies")],
-        split_by=["sequence", "price", "units", "opening", "total"],
-    ).selectExpr("*", "opening + coalesce(earlier, 0) AS start", f"{bars} * units AS stride")
-
-    def copies_below(bar: str) -> str:
-        room = f"least(greatest(({bar}) * total - {bars} * start, 0), copies * stride)"
-        return f"({room} + stride - 1) div stride"
-
-    last_bar = f"if(copies = 1, first_bar, ({bars} * start + (copies - 1) * stride) div total)"
-    in_bar = f"if(copies = 1, 1, {copies_below('bar + 1')} - {copies_below('bar')})"
-    return (
-        ordered.selectExpr("*", f"{bars} * start div total AS first_bar")
-        .selectExpr("*", f"explode(sequence(first_bar, {last_bar})) AS bar")
-        .selectExpr("*", f"{in_bar} AS num_trades")
-        .where("num_trades > 0")
-        .selectExpr(
-            "product_id",
-            "minute",
-            "bar",
-            "time AS first_time",
-            "time AS last_time",
-            "num_trades",
-            "num_trades * units AS units",
-            "double(num_trades * units) * price AS turnover",
-        )
-    )

@@ -6,6 +6,7 @@ A trade here is a tick with a product, a time, and a positive price and size.
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.market import activity, bars, books, currencies, distributions, quotes, vwap
+from tickloom.market.volume_bars import cut_volume_bars
 from tickloom.sources.capture import read_messages, read_table
 
 
@@ -70,7 +71,7 @@ def volume_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Unlike bars by time, they are short while the market is busy and long while it is quiet.
     """
-    return bars.volume_bars(read_table(spark, sf_dir, "ticker"))
+    return cut_volume_bars(read_table(spark, sf_dir, "ticker"))
 
 
 def realized_volatility(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,41 +1,33 @@
 """Iterated sigma clipping: drop a group's outlying values, round by round, until none is left."""
 
-import sys
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize
 
-# Executors get this module's task functions with the job and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A group with more distinct values than this is clipped by distributed rounds.
-TASK_LEVELS = 100_000
-
-_RESULT = "num_kept bigint, num_removed bigint, rounds int, clipped_mean double"
+# Moments are taken around the previous mean, so that the variance keeps its precision.
+_SHIFT = "sum(copies * (value - centre)) / sum(copies)"
+_SQUARES = f"sum(copies * pow(value - centre, 2)) - sum(copies) * pow({_SHIFT}, 2)"
+_DEVIATION = f"sqrt(greatest({_SQUARES}, 0) / greatest(sum(copies) - 1, 1))"
+# Rounding alone, in the sums or in writing a decimal as a double, must not make a value an outlier.
+_REACH = "reach * (1 + 1e-11) + abs(mean) * 1e-15"
+# If the mean has moved far, as when a wild value has gone, the group is measured again around it.
+_IS_PRECISE = f"low = high OR abs(mean - centre) <= 10 * ({_REACH})"
 
 
 def sigma_clip(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str,
-    sigmas: float = 3.0,
-    task_levels: int = TASK_LEVELS,
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str, sigmas: float = 3.0
 ) -> DataFrame:
     """Per group: ``num_kept``, ``num_removed``, ``rounds`` and the weighted ``clipped_mean``.
 
     A round removes the values more than ``sigmas`` sample standard deviations from the unweighted
-    mean of those that remain. Rows are first reduced to one level per distinct value. A group of
-    up to ``task_levels`` levels runs all its rounds inside a task; larger groups take one Spark
-    aggregation per round. Both ways give the same result. Keys must not be null.
+    mean of those that remain. Rows are first reduced to one level per distinct value. Each round is
+    an aggregation over the levels of the groups that are still unsettled, so no group has to fit a
+    task. Keys must not be null.
     """
     if sigmas < 1:
         raise ValueError("with sigmas below 1 a round could remove a whole group")
@@ -44,92 +36,53 @@ def sigma_clip(
             F.count("*").alias("copies"), F.sum(weight).alias("weight")
         )
     )
-    large = levels.groupBy(*keys).count().where(F.col("count") > task_levels).select(*keys)
-    if large.isEmpty():
-        return _clip_in_tasks(levels, keys, sigmas)
-    small = _clip_in_tasks(join_summary(levels, large, keys, "left_anti"), keys, sigmas)
-    large_levels = materialize(join_summary(levels, large, keys, "left_semi"))
-    return small.unionByName(_clip_by_rounds(large_levels, keys, sigmas))
-
-
-def _clip_groups(groups: pa.ListArray, sigmas: float) -> pa.StructArray:
-    """Clip many groups at once; each is a list of (value, copies, weight)."""
-    group = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
-    value, copies, weight = (field.to_numpy() for field in groups.flatten().flatten())
-
-    def per_group(terms: np.ndarray, members: np.ndarray) -> np.ndarray:
-        return np.bincount(group[members], terms, len(groups))
-
-    kept = np.ones(len(value), bool)
-    rounds = np.zeros(len(groups), np.int32)
-    active = np.arange(len(value))
-    while len(active):
-        count = per_group(copies[active], active)
-        mean = per_group(copies[active] * value[active], active) / np.maximum(count, 1)
-        distance = np.abs(value[active] - mean[group[active]])
-        variance = per_group(copies[active] * distance**2, active) / np.maximum(count - 1, 1)
-        outlying = distance > sigmas * np.sqrt(variance)[group[active]]
-        changed = per_group(outlying, active) > 0
-        rounds += changed
-        kept[active[outlying]] = False
-        active = active[~outlying & changed[group[active]]]
-
-    return pa.StructArray.from_arrays(
-        [
-            per_group(copies[kept], kept).astype(np.int64),
-            per_group(copies[~kept], ~kept).astype(np.int64),
-            rounds,
-            per_group((weight * value)[kept], kept) / per_group(weight[kept], kept),
-        ],
-        ["num_kept", "num_removed", "rounds", "clipped_mean"],
-    )
-
-
-def _clip_in_tasks(levels: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    clip = F.arrow_udf(lambda groups: _clip_groups(groups, sigmas), _RESULT)
-    groups = levels.groupBy(*keys).agg(F.expr("collect_list(struct(value, copies, weight)) levels"))
-    return groups.select(*keys, clip("levels").alias("result")).select(*keys, "result.*")
-
-
-def _clip_by_rounds(levels: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    """What remains of a group is always a range of values, so a round only narrows two bounds."""
     unsettled = levels.groupBy(*keys).agg(
+        F.expr("count(*) AS num_levels"),
         F.expr("sum(copies) AS num_rows"),
         F.expr("0 AS rounds"),
         F.expr("sum(copies * value) / sum(copies) AS centre"),
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
     )
-    # Moments are taken around the previous mean, so that the variance keeps its precision.
-    shift = "sum(copies * (value - centre)) / sum(copies)"
-    squares = f"sum(copies * pow(value - centre, 2)) - sum(copies) * pow({shift}, 2)"
-    deviation = f"sqrt(greatest({squares}, 0) / greatest(sum(copies) - 1, 1))"
-    has_outliers = "low < high AND reach > 0 AND (low < mean - reach OR high > mean + reach)"
-
+    goes_on = "NOT precise OR low < high AND (low < mean - reach OR high > mean + reach)"
     settled = []
-    while not unsettled.isEmpty():
-        remaining = join_summary(levels, unsettled, keys).where("value BETWEEN low AND high")
-        measured = materialize(
-            remaining.groupBy(*keys, "num_rows", "rounds", "centre").agg(
-                F.expr("sum(copies) AS num_kept"),
-                F.expr(f"centre + {shift} AS mean"),
-                (sigmas * F.expr(deviation)).alias("reach"),
-                F.expr("min(value) AS low"),
-                F.expr("max(value) AS high"),
-                F.expr("sum(weight * value) / sum(weight) AS clipped_mean"),
-            )
-        )
+    while not settled or not unsettled.isEmpty():
+        bounded = join_summary(levels, unsettled, keys, counted_by="num_levels")
+        remaining = materialize(bounded.where("value BETWEEN low AND high"))
+        levels = remaining.select(*levels.columns)
+        measured = _measure(remaining, keys, sigmas)
         settled.append(
-            measured.where(f"NOT ({has_outliers})").selectExpr(
+            measured.where(f"NOT ({goes_on})").selectExpr(
                 *keys, "num_kept", "num_rows - num_kept AS num_removed", "rounds", "clipped_mean"
             )
         )
-        unsettled = measured.where(has_outliers).selectExpr(
+        unsettled = measured.where(goes_on).selectExpr(
             *keys,
+            "num_levels",
             "num_rows",
-            "rounds + 1 AS rounds",
+            "rounds + int(precise) AS rounds",
             "mean AS centre",
-            "greatest(low, mean - reach) AS low",
-            "least(high, mean + reach) AS high",
+            "if(precise, mean - reach, low) AS low",
+            "if(precise, mean + reach, high) AS high",
         )
     return reduce(DataFrame.unionByName, settled)
+
+
+def _measure(levels: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    moments = levels.groupBy(*keys, "num_rows", "rounds", "centre").agg(
+        F.expr("count(*) AS num_levels"),
+        F.expr("sum(copies) AS num_kept"),
+        F.expr(f"centre + {_SHIFT} AS mean"),
+        (sigmas * F.expr(_DEVIATION)).alias("reach"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("sum(weight * value) / sum(weight) AS clipped_mean"),
+    )
+    # Where the moments overflow, nothing can be told to be an outlier.
+    overflows = "NOT (abs(mean) + reach < double('Infinity'))"
+    judged = {
+        "precise": F.expr(f"{overflows} OR {_IS_PRECISE}"),
+        "mean": F.expr(f"if({overflows}, 0, mean)"),
+        "reach": F.expr(f"if({overflows}, double('Infinity'), {_REACH})"),
+    }
+    return materialize(moments.withColumns(judged))
