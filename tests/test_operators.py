@@ -11,16 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, session_setting, values
-from tickloom.functions.clock import DAY, FIVE_MINUTES, MINUTE, SECOND, bucket, floor_time
+from tickloom.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE, SECOND, bucket, floor_time
+from tickloom.operators import moves
 from tickloom.operators.clipping import sigma_clip
 from tickloom.operators.correlation import correlation_matrix
-from tickloom.operators.joins import salted_join
+from tickloom.operators.joins import BROADCAST_SETTING, salted_join
 from tickloom.operators.moves import threshold_moves
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.running import BLOCK_ROWS_SETTING, Running, along_time, running_totals
 from tickloom.operators.runs import id_runs
 from tickloom.operators.smoothing import ewma
-from tickloom.operators.spine import spine
+from tickloom.operators.spine import extent, newest_first, spine
 from tickloom.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 
 POINT = schema_of(key=TEXT, time=TIME, value=DOUBLE, weight=LONG)
@@ -161,11 +162,12 @@ def test_exact_quantiles(spark, weight):
     ]
 
 
-@pytest.mark.parametrize("task_levels", [0, 100, 100_000])
-def test_sigma_clip(spark, task_levels):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "10000000"])
+def test_sigma_clip(spark, broadcast_bytes):
     scales = [1] * 30 + [9, 99]
     rows = random_rows(600, lambda rng: 1e6 + round(rng.gauss() * rng.choice(scales), 2))
     rows += [("flat", START, 0.1, 1)] * 30 + [("alone", START, 3.0, 1)]
+    rows += [("wild", START, value, 1) for value in (*[1.0, 1.001] * 20, 1.01, 1e15)]
 
     def clip(group):
         kept, passes = [(value, weight) for _, value, weight in group], 0
@@ -179,10 +181,34 @@ def test_sigma_clip(spark, task_levels):
         mean = pytest.approx(statistics.fmean(*zip(*kept)), rel=1e-12)
         return len(kept), len(group) - len(kept), passes, mean
 
-    found = sigma_clip(points(spark, rows), ["key"], "value", "weight", task_levels=task_levels)
+    with session_setting(spark, BROADCAST_SETTING, broadcast_bytes):
+        found = sigma_clip(points(spark, rows), ["key"], "value", "weight")
     assert values(found) == [(key, *clip(group)) for key, group in by_key(rows).items()]
 
 
+def test_sigma_clip_keeps_prices_at_exactly_three_deviations(spark):
+    cents = [1274, *random.Random(3).sample(range(100, 10**7), 60)]
+    rows = [(str(c), START, (c + step) / 100, 1) for c in cents for step in (*[0] * 17, -3, 3)]
+    found = sigma_clip(points(spark, rows), ["key"], "value", "weight")
+    assert values(found, "num_kept", "num_removed") == [(19, 0)] * len(cents)
+
+
+def test_one_stray_time_spreads_its_decades_over_tasks(spark):
+    sums = points(spark, [("a", at("1970-01-01"), 1.0), ("a", START, 1.0)]).select("time", "value")
+    plain = spine(extent(sums, "time"), F.col("earliest"), F.col("latest"), HOUR, "hour")
+    for series in (plain, newest_first(sums, "time", HOUR, None)):
+        assert largest_task_share(series) < 1.5 / spark.sparkContext.defaultParallelism
+
+
+def test_a_steady_rise_sends_only_records_that_could_fire_to_the_serial_step(spark, monkeypatch):
+    serial, find = [], moves._possible_entries
+    monkeypatch.setattr(moves, "_possible_entries", lambda *a: serial.append(find(*a)) or serial[0])
+    rising = spark.range(200_000).selectExpr("'a' AS key", "id", "100 + id / 199000D AS value")
+    found = threshold_moves(rising, "key", ["id"], "value", 1.01, 0.99, chunk_rows=10_000)
+    assert values(found, "id") == [(199_000,)]
+    assert serial[0].agg(F.sum(F.size("records"))).first()[0] == 1000
+
+
 @pytest.mark.parametrize("chunk_rows", [1, 37, 1_000_000])
 def test_threshold_moves(spark, chunk_rows):
     rng, rows = random.Random(4), []

@@ -1,7 +1,6 @@
 """The monitoring queries, run on the capture in ``sf_dir``. Its latest tick stands for now."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.monitoring import completeness, freshness, listeners, rate, redelivery
 from tickloom.sources.capture import read_messages, read_table
@@ -14,7 +13,7 @@ def ingest_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     It is the first chart to look at: a stopped listener shows as a run of zeros.
     """
     series = rate.rate_series(rate.minute_counts(read_table(spark, sf_dir, "ticker")))
-    return series.withColumnRenamed("num_trades", "num_rows").orderBy(F.desc("minute"))
+    return series.withColumnRenamed("num_trades", "num_rows")
 
 
 def ingest_rate_from_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,9 +41,12 @@ def staleness_alert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def staleness_now(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ingestion alert evaluated once, at the moment when the last row was received."""
-    ticker = read_table(spark, sf_dir, "ticker")
-    return freshness.check_staleness(ticker, ticker.agg(F.max("received_at")).first()[0])
+    """The ingestion alert evaluated once, at the time of the latest trade.
+
+    A finished capture has to be searched for that time. On a live table the ``alert`` command takes
+    the wall clock instead, and reads only the last minute.
+    """
+    return freshness.check_staleness(read_table(spark, sf_dir, "ticker"))
 
 
 def product_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:

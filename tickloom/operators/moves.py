@@ -5,7 +5,8 @@ anchor a chunk of the series is entered with, its first move is at a *record*: a
 below all earlier ones of the chunk. From there on the entry no longer matters. So:
 
 1. every chunk works out, for each of its records, the chain of moves that would follow it;
-2. one pass over the records alone finds the record at which each chunk really first fires;
+2. one step per chunk finds the record at which it really first fires, among those that lie far
+   enough from some earlier value;
 3. every chunk reads out the chain of that record.
 """
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -67,6 +68,8 @@ class _Alert:
             "_successor": pa.array(successors, pa.int64()),
             "_exit": exits,
             "_moves": moves,
+            "_low": np.full(len(rows), values.min()),
+            "_high": np.full(len(rows), values.max()),
         }
         return pa.table({**dict(zip(chunk.column_names, chunk.take(rows).columns)), **added})
 
@@ -81,8 +84,10 @@ class _Alert:
         """For every row that a record leads to, the row of the move after it."""
         pages = np.arange(0, len(values), _PAGE)
         highs, lows = np.maximum.reduceat(values, pages), np.minimum.reduceat(values, pages)
+        moves_again = np.maximum.accumulate(values[::-1])[::-1] >= values * self.up
+        moves_again |= np.minimum.accumulate(values[::-1])[::-1] <= values * self.down
 
-        def next_move(row: int) -> int | None:
+        def next_move(row: int) -> int:
             top, bottom = values[row] * self.up, values[row] * self.down
 
             def first_beyond(high: np.ndarray, low: np.ndarray, start: int, end: int) -> int | None:
@@ -94,29 +99,30 @@ class _Alert:
             if nearby is not None:
                 return nearby
             page = first_beyond(highs, lows, next_page, len(pages))
-            if page is None:
-                return None
             return first_beyond(values, values, page * _PAGE, (page + 1) * _PAGE)
 
         following = {}
         for row in records:
             while row is not None and row not in following:
-                following[row] = next_move(row)
+                following[row] = next_move(row) if moves_again[row] else None
                 row = following[row]
         return following
 
     def find_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Step 2: walk the sorted records, jumping from each chunk's first move to its exit."""
-        series = anchor = fired_chunk = None
+        """Step 2: walk the sorted chunks, jumping from each one's first move to its exit."""
+        series = anchor = None
         total = 0
         for batch in batches:
             entries = []
-            for key, value, chunk, position, exit_value, moves in zip(*batch.to_pydict().values()):
-                if key != series:
-                    series, anchor, total = key, value, 0
-                if chunk != fired_chunk and not anchor * self.down < value < anchor * self.up:
-                    entries.append(dict(_chunk=chunk, start=position, anchor=anchor, earlier=total))
-                    anchor, fired_chunk, total = exit_value, chunk, total + moves
+            for chunk, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
+                if chunk[self.key] != series:
+                    series, anchor, total = chunk[self.key], chunk["opening"], 0
+                starts, values, exits, moves = map(np.asarray, records.values.flatten())
+                fires = (values <= anchor * self.down) | (values >= anchor * self.up)
+                if fires[at := fires.argmax()]:
+                    entry = {"_chunk": chunk["_chunk"], "start": starts[at]}
+                    entries.append(entry | {"anchor": anchor, "earlier": total})
+                    anchor, total = exits[at], total + moves[at]
             if entries:
                 yield pa.RecordBatch.from_pylist(entries)
 
@@ -152,6 +158,29 @@ def _regroup(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(waiting)
 
 
+def _possible_entries(candidates: DataFrame, alert: _Alert) -> DataFrame:
+    """Per chunk that could fire: its sorted ``records`` that could, and its key's first value.
+
+    The anchor is one of the earlier chunks' values, so their range rules most records out.
+    """
+    in_order = Window.partitionBy(alert.key).orderBy("_chunk")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = candidates.where("_position = _chunk").select(
+        "_chunk",
+        F.first(alert.value).over(in_order).alias("opening"),
+        (alert.down * F.coalesce(F.max("_high").over(earlier), alert.value)).alias("bottom"),
+        (alert.up * F.coalesce(F.min("_low").over(earlier), alert.value)).alias("top"),
+    )
+    value, record = F.col(alert.value), F.struct("_position", alert.value, "_exit", "_moves")
+    return (
+        candidates.where("_is_record")
+        .join(chunks, "_chunk")
+        .where((value <= F.col("bottom")) | (value >= F.col("top")))
+        .groupBy("_chunk", alert.key, "opening")
+        .agg(F.sort_array(F.collect_list(record)).alias("records"))
+    )
+
+
 def threshold_moves(
     rows: DataFrame,
     key: str,
@@ -182,13 +211,14 @@ def threshold_moves(
         _successor=LONG,
         _exit=DOUBLE,
         _moves=LONG,
+        _low=DOUBLE,
+        _high=DOUBLE,
     )
     candidates = materialize(numbered.mapInArrow(alert.find_candidates, candidate))
     entries = (
-        candidates.where("_is_record")
-        .select(key, value, "_chunk", "_position", "_exit", "_moves")
+        _possible_entries(candidates, alert)
         .repartition(key)
-        .sortWithinPartitions("_position")
+        .sortWithinPartitions("_chunk")
         .mapInArrow(alert.find_entries, "_chunk long, start long, anchor double, earlier long")
     )
     return (

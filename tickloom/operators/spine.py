@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MICROSECOND, interval_sql, time_literal
+from tickloom.functions.clock import MICROSECOND, interval_sql, micros_between, time_literal
 
 # Long ranges are generated in pieces of this many buckets, so that no array grows with them.
 _PIECE = 1440
@@ -31,6 +31,11 @@ def extent(sums: DataFrame, time: str, as_of: datetime | None = None) -> DataFra
     return bounds.withColumn("latest", time_literal(as_of.replace(second=0, microsecond=0)))
 
 
+def _steps(first: str, stop: str, by: str) -> str:
+    last = f"{stop} - {interval_sql(MICROSECOND)}"
+    return f"explode(if({first} < {stop}, sequence({first}, {last}, {by}), NULL))"
+
+
 def spine(
     ranges: DataFrame,
     start: Column,
@@ -42,21 +47,15 @@ def spine(
     """For each row of ``ranges``, a row per ``width`` from ``start`` up to but excluding ``stop``.
 
     The result has the ``keep`` columns and the bucket's start as ``name``. A range that is empty
-    or has a null bound gives no rows. Series with ``keep`` columns are spread over tasks; a lone
-    series has half a million minutes a year at most and is generated where it is.
+    or has a null bound gives no rows. Its pieces are spread over tasks, as one stray time can
+    stretch a range over decades.
     """
     step, stride = interval_sql(width), interval_sql(width * _PIECE)
     bounds = ranges.select(*keep, start.alias("_first"), stop.alias("_stop"))
-
-    def steps(first: str, stop: str, by: str) -> str:
-        last = f"{stop} - {interval_sql(MICROSECOND)}"
-        return f"explode(if({first} < {stop}, sequence({first}, {last}, {by}), NULL))"
-
-    pieces = bounds.selectExpr("*", f"{steps('_first', '_stop', stride)} AS _piece")
-    if keep:
-        tasks = ranges.sparkSession.sparkContext.defaultParallelism
-        pieces = pieces.repartition(tasks, "_piece", *keep)
-    buckets = steps("_piece", f"least(_piece + {stride}, _stop)", step)
+    pieces = bounds.selectExpr("*", f"{_steps('_first', '_stop', stride)} AS _piece")
+    tasks = ranges.sparkSession.sparkContext.defaultParallelism
+    pieces = pieces.repartition(tasks, "_piece", *keep)
+    buckets = _steps("_piece", f"least(_piece + {stride}, _stop)", step)
     return pieces.selectExpr(*keep, f"{buckets} AS {name}")
 
 
@@ -69,3 +68,34 @@ def fill_gaps(buckets: DataFrame, sums: DataFrame) -> DataFrame:
     zeroed = [f"coalesce(sums.{name}, 0) AS {name}" for name in sums.columns if name not in keys]
     joined = buckets.alias("spine").join(sums.alias("sums"), F.expr(same_bucket), "left")
     return joined.selectExpr("spine.*", *zeroed)
+
+
+def newest_first(sums: DataFrame, time: str, width: timedelta, stop: Column | None) -> DataFrame:
+    """One series of ``sums`` with zeros in its gaps, in descending order of ``time``.
+
+    It ends before ``stop``, or else before its last bucket. Only the buckets that have sums pass
+    through one task, to learn where their gaps end. Each task then fills its own stretch of the
+    series, which takes no join and no sampling for the order.
+    """
+    tasks = sums.sparkSession.sparkContext.defaultParallelism
+    step, stride = interval_sql(width), interval_sql(width * _PIECE)
+    backwards = Window.orderBy(F.desc(time))
+    whole = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stop = F.max(time).over(whole) if stop is None else stop
+    gaps = sums.withColumns(
+        {
+            "_next": F.least(F.lag(time).over(backwards), stop),
+            "_stop": stop,
+            "_span": micros_between(F.min(time).over(whole), stop),
+        }
+    )
+    age = micros_between("_piece", "_stop") / F.col("_span")
+    stretch = F.least(F.floor(age * tasks), F.lit(tasks - 1))
+    measures = [f"if(_at = {time}, {name}, 0) AS {name}" for name in sums.columns if name != time]
+    return (
+        gaps.selectExpr("*", f"{_steps(time, '_next', stride)} AS _piece")
+        .repartitionById(tasks, stretch.cast("int"))
+        .selectExpr("*", f"{_steps('_piece', f'least(_piece + {stride}, _next)', step)} AS _at")
+        .selectExpr(f"_at AS {time}", *measures)
+        .sortWithinPartitions(F.desc(time))
+    )
