@@ -174,3 +174,18 @@ def test_exported_lines_decode_to_the_raw_table(spark, sample_capture):
     back = decode_ticks(tick_export(spark, sample_capture)).where(IS_TICK).select(*TICK.names)
     stored = run_sql(sample_capture, "SELECT * EXCLUDE (received_at) FROM ticker")
     assert_same_rows(back.toArrow(), stored)
+
+
+def test_bare_numbers_are_judged_and_kept_as_written(spark):
+    # The odd messages are made up for the test.
+    members = ['"trade_id":-0', '"product_id":1.50', '"price":1e2,"side":":1.0,"']
+    members += ['"x":' + "9" * 1100, '"price":01.5']
+    rows = messages(*(f'{{"type":"ticker",{member}}}' for member in members))
+    decoded = decode_ticks(frame(spark, rows, FEED_MESSAGES))
+    assert values(decoded, "message_id", "reason", "product_id", "price", "side") == [
+        (1, "bad_field", None, None, None),
+        (2, None, "1.50", None, None),
+        (3, None, None, 100.0, ":1.0,"),
+        (4, None, None, None, None),
+        (5, "not_object", None, None, None),
+    ]

@@ -14,6 +14,13 @@ _EMPTY_OBJECT = r"^\s*+\{\s*+\}"
 _FINAL_BRACE = r"\}[ \t\r\n]*+\z"
 _OTHER_THAN_STRING = r'^(?:[-\d\[{"]|true|false)'
 
+# The parser reprints bare numbers other than short integers, and refuses very long ones.
+_MAY_BE_REPRINTED = r"[:,\[]\s*+(?:-0|-?\d++[.eE][\deE+-]++|-?\d{19,}+)\s*+[,}\]]"
+_VERBATIM = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])'
+_NEXT_REPRINTED = (
+    rf"\G((?:{_VERBATIM})*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}}\]])"
+)
+
 _DIGITS = r"^\d+\z"
 _DECIMAL = r"^[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _TO_THE_MINUTE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d"
@@ -30,7 +37,8 @@ def json_fields(text: str, **fields: str) -> str:
     """The named top-level fields as a struct; null unless ``text`` is one JSON object.
 
     Give each field the type ``string``, which holds any value as text, or ``variant``, which
-    remembers the JSON type. If a key repeats, its last value counts.
+    remembers the JSON type. If a key repeats, its last value counts. Unless a variant is asked
+    for, a number is the text with which it was written.
 
     A mark is slipped in before the final brace, so the parser meets it only if the first object
     ends where the text does. The mark is a hash of the text, so the text cannot imitate it.
@@ -38,7 +46,10 @@ def json_fields(text: str, **fields: str) -> str:
     mark = f"string(xxhash64({text}))"
     comma = f"if({text} RLIKE r'{_EMPTY_OBJECT}', '', ',')"
     ending = f"""concat({comma}, '"_mark":"', {mark}, '"}}')"""
-    marked = f"regexp_replace({text}, r'{_FINAL_BRACE}', {ending})"
+    quoted = f"""regexp_replace({text}, r'{_NEXT_REPRINTED}', '$1"$2"')"""
+    exact = f"if({text} RLIKE r'{_MAY_BE_REPRINTED}', {quoted}, {text})"
+    source = text if "variant" in fields.values() else exact
+    marked = f"regexp_replace({source}, r'{_FINAL_BRACE}', {ending})"
     declared = {**fields, "_mark": "string", "_corrupt": "string"}
     schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
     return let(

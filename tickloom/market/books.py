@@ -36,7 +36,9 @@ def book_changes(messages: DataFrame) -> DataFrame:
     """One row per sound entry of a snapshot or update, with its ``place`` in the message."""
 
     def entries(field: str) -> str:
-        return f"coalesce(try_cast(body.{field} AS array<array<string>>), array())"
+        # Each entry is parsed by itself, so that a broken one cannot spoil the others.
+        listed = f"coalesce(from_json(body.{field}, 'array<string>'), array())"
+        return f"transform({listed}, entry -> from_json(entry, 'array<string>'))"
 
     snapshot = f"""concat(
         array(array('{_RESET}', '0', '0')),
@@ -44,7 +46,7 @@ def book_changes(messages: DataFrame) -> DataFrame:
         transform({entries("asks")}, level -> array_prepend(level, 'sell'))
     )"""
     update = f"filter({entries('changes')}, change -> get(change, 0) IN {SIDES})"
-    lists = dict.fromkeys(("bids", "asks", "changes"), "variant")
+    lists = dict.fromkeys(("bids", "asks", "changes"), "string")
     return (
         product_messages(messages, ["snapshot", "l2update"], **lists)
         .selectExpr(
