@@ -105,7 +105,8 @@ def run_with_crashes(job: Callable[[], object]) -> int:
     publish, crashed = FileSystem.publish, set()
 
     def unreliable(files: FileSystem, draft: str, target: str) -> None:
-        if "/inserts/" not in target and target not in crashed:
+        is_commit = target.split("/")[-2] not in ("inserts", "rewrites", "changes")
+        if is_commit and target not in crashed:
             crashed.add(target)
             raise Crash(target)
         publish(files, draft, target)
@@ -165,19 +166,20 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def _same_value(actual: object, expected: object) -> bool:
+def _same_value(actual: object, expected: object, rel_tol: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
+        return math.isclose(actual, expected, rel_tol=rel_tol, abs_tol=1e-11)
     return actual == expected
 
 
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, rel_tol: float = 1e-9) -> None:
     """Same column names, types and rows, in any row order; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same_value, got, wanted)), f"{got} instead of {wanted}"
+        same = all(_same_value(*pair, rel_tol) for pair in zip(got, wanted))
+        assert same, f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(rows: DataFrame, capture: str, query: str) -> None:

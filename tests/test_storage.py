@@ -1,6 +1,7 @@
 """Stored tables stay whole through retries, failures and concurrent jobs."""
 
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,11 +12,16 @@ from pyspark.sql import functions as F
 
 from tests import odd_data
 from tests.support import add_file, at, frame, run_with_crashes, session_setting, tick, values
+from tickloom.functions.clock import DAY
 from tickloom.ingest.tables import RAW_ORDER, raw_table
+from tickloom.repair.upkeep import keep_up
 from tickloom.schemas import TICK
+from tickloom.storage import table as table_module
+from tickloom.storage.cursor import Cursor
+from tickloom.storage.manifest import KEPT_VERSIONS, ConflictError
 from tickloom.storage.merging import rollup_table
-from tickloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from tickloom.storage.table import ConflictError, Load, Table
+from tickloom.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from tickloom.storage.table import Load, Table
 
 MARCH_1, MARCH_2 = date(2024, 3, 1), date(2024, 3, 2)
 THREE_DAYS = [tick("09:00", 1.0), tick("2024-03-02 00:00", 2.0), tick(None, 3.0)]
@@ -154,3 +160,70 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     spark.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(spark, "step")
+
+
+def test_scratch_files_are_released_at_the_end_of_their_scope(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope(spark):
+        folder = Path(scratch_folder(spark, "step"))
+        materialize(outside, str(folder))
+        assert folder.exists()
+    assert not folder.exists() and outside.count() == 1
+
+
+def test_concurrent_writers_lose_no_commit(spark, raw):
+    def write(name: str) -> None:
+        own = raw_table(spark, raw.path)
+        for number in range(100):
+            own.mark(Load(f"{name}{number}"))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, "abcd"))
+    assert len(raw.manifests.latest().loads) == raw.manifests.latest().version == 400
+
+
+def test_folders_and_manifests_stay_few_under_a_frequent_writer(spark, raw):
+    raw.compact_at, row = 4, materialize(frame(spark, [tick("09:00")]).coalesce(1))
+    for number in range(1000):
+        raw.mark(Load("idle", number)) if number % 20 else raw.add(row, Load("feed", number))
+    raw.release(timedelta(0))
+    assert raw.read().count() == 50
+    assert len(raw.folders()) == len(list(Path(raw.path).glob("*/*/stored_day=*"))) == 5
+    assert len(raw.manifests.versions()) == KEPT_VERSIONS
+
+
+def test_only_what_this_process_wrote_is_released_and_only_after_a_time(spark, raw, monkeypatch):
+    raw.append(frame(spark, THREE_DAYS))
+    of_an_earlier_run = raw.folders()
+    monkeypatch.delitem(table_module._written, raw.path)
+    opened = raw.append(frame(spark, THREE_DAYS))
+    raw.compact()
+    assert opened.count() == 3
+    raw.release(timedelta(0))
+    assert raw.superseded_folders() == of_an_earlier_run
+
+
+def test_a_follower_gets_each_committed_row_once_through_crashes_and_upkeep(spark, raw, tmp_path):
+    cursor, delivered = Cursor(raw.files, str(tmp_path)), {}
+
+    def follow() -> list[float]:
+        def take(rows, load):
+            assert delivered.setdefault(load, prices(rows)) == prices(rows)
+
+        run_with_crashes(lambda: cursor.advance(raw, take, take, batch_bytes=1))
+        return sorted(price for batch in delivered.values() for price in batch)
+
+    def upkeep() -> list[float]:
+        run_with_crashes(lambda: keep_up(raw, keep=DAY, retention=timedelta(0)))
+        return prices(raw.read())
+
+    raw.append(frame(spark, THREE_DAYS))
+    assert follow() == [1, 2, 3] and len(delivered) == 3
+    times = ["10:00", "2024-03-02 01:00", "2024-03-03"]
+    newer = frame(spark, [tick(time, float(price)) for price, time in enumerate(times, 4)])
+    run_with_crashes(lambda: raw.append(newer))
+    assert upkeep() == follow() == [1, 2, 3, 4, 5, 6]
+    assert upkeep() == [2, 3, 5, 6]
+    version = raw.manifests.latest().version
+    assert upkeep() == [2, 3, 5, 6] and raw.manifests.latest().version == version
+    assert follow() == [1, 2, 3, 4, 5, 6]

@@ -31,6 +31,6 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "feed_messages"))
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, **limits: int | None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, **limits: int) -> DataFrame:
     """One table of a capture as a stream; ``limits`` are those of :func:`stream_files`."""
     return stream_files(spark, table_path(folder, table), SCHEMAS[table], **limits)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.operators.layout import partition_by_range, scan_tasks
 from tickloom.storage.filesystem import FileSystem
+from tickloom.storage.scratch import materialize, scratch_folder
 
 # A backlog is cut into batches of this size, so that a failure repeats little work.
 BATCH_BYTES = 256 * 2**30
@@ -18,22 +20,37 @@ def stream_files(
     schema: StructType,
     file_format: str = "parquet",
     batch_files: int | None = None,
-    batch_bytes: int | None = BATCH_BYTES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The files at ``path``, present and future, oldest first.
 
-    A batch takes ``batch_files`` files if that is given, else ``batch_bytes`` bytes, and
-    everything available if both are ``None``. The rest waits for the following batches.
+    A batch takes ``batch_files`` files if that is given, else ``batch_bytes`` bytes. The rest
+    waits for the following batches.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     if file_format == "json":
         reader = reader.options(**JSON_OPTIONS)
     if batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    elif batch_bytes is not None:
+    else:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if FileSystem(spark, path).is_file(path):
         # Spark streams folders and patterns only, so a single file is named by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     return reader.load(path)
+
+
+def replay_in_order(rows: DataFrame, time: str, **limits: int) -> DataFrame:
+    """A backlog in no order as a stream whose batches follow ``time``, for a job with a watermark.
+
+    ``limits`` are those of :func:`stream_files`.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "ordered")
+    materialize(partition_by_range(rows, [time], scan_tasks(rows)), folder)
+    # File names follow the ranges, but a stream goes by the age of its files.
+    files = FileSystem(spark, folder)
+    for age, name in enumerate(files.names(folder), 1):
+        files.set_time(f"{folder}/{name}", age)
+    return stream_files(spark, folder, rows.schema, **limits)

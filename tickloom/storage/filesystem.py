@@ -1,5 +1,7 @@
 """The few file operations that tables need, on whichever file system a path names."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._print = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,7 +26,12 @@ class FileSystem:
         """The sorted names in ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+        paths = self._paths_of(self._fs.listStatus(self._path(folder)))
+        if not len(paths):
+            return []
+        # Printed in the JVM, as a call per entry would take far longer than the listing itself.
+        listed = self._print(paths).removesuffix("}").split(f",{paths[0].getParent()}")
+        return sorted(path.rpartition("/")[2] for path in listed)
 
     def size(self, path: str) -> int:
         """Bytes stored under ``path``."""
@@ -44,14 +53,27 @@ class FileSystem:
         finally:
             stream.close()
 
+    def set_time(self, path: str, milliseconds: int) -> None:
+        """Set the modification time of a file that this process has made itself."""
+        self._fs.setTimes(self._path(path), milliseconds, -1)
+
     def publish(self, draft: str, target: str) -> None:
-        """Give a finished file or folder its final name, which must be free."""
-        destination = self._path(target)
+        """Give a finished file or folder its final name, which must be free.
+
+        Of several jobs that publish a file under one name, exactly one succeeds.
+        """
+        source, destination = self._fs.resolvePath(self._path(draft)), self._path(target)
         self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination):
             raise FileExistsError(target)
-        if not self._fs.rename(self._path(draft), destination):
-            raise OSError(f"could not rename {draft} to {target}")
+        if source.toUri().getScheme() == "file" and self.is_file(draft):
+            # A local rename would overwrite a file that has just appeared; a link does not.
+            folder = self._fs.resolvePath(destination.getParent()).toUri().getPath()
+            os.link(source.toUri().getPath(), f"{folder}/{destination.getName()}")
+            self.remove(draft)
+        elif not self._fs.rename(self._path(draft), destination):
+            failure = FileExistsError if self.exists(target) else OSError
+            raise failure(f"could not rename {draft} to {target}")
 
     def remove(self, path: str) -> None:
         """Delete a file or folder that this process has made itself."""

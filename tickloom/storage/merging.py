@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import SUMS, TEXT, TIME, schema_of
-from tickloom.storage.table import Days, Load, Table
-
-# A day is fragmented once it has gathered this many folders.
-COMPACT_AT = 32
+from tickloom.storage.table import Days, Table
 
 
 class MergingTable(Table):
@@ -32,11 +29,9 @@ class MergingTable(Table):
         merge: Callable[[DataFrame], DataFrame],
         time_column: str | None = None,
         order_by: Sequence[str] = (),
-        compact_at: int = COMPACT_AT,
     ):
         super().__init__(spark, path, schema, time_column, order_by)
         self.merge = merge
-        self.compact_at = compact_at
 
     def increments(self, days: Days | None = None) -> DataFrame:
         """The stored rows, unmerged, for a reader that aggregates them anyway."""
@@ -46,18 +41,8 @@ class MergingTable(Table):
         """The merged rows: the same before, during and after a compaction."""
         return self.merge(self.increments(days))
 
-    def add(self, increments: DataFrame, load: Load) -> DataFrame:
-        """:meth:`append` for a frequent writer: it also compacts what has become fragmented."""
-        stored = self.append(increments, load)
-        if crowded := self.fragmented_days(self.compact_at):
-            self.compact(crowded)
-        elif not self.time_column and len(self.folders()) >= self.compact_at:
-            self.compact()
-        return stored
-
-    def compact(self, days: Days | None = None) -> None:
-        """Replace the increments of ``days``, or all of them, by their merged form."""
-        self.rewrite(lambda increments: self.clustered(self.merge(increments)), days)
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return self.clustered(self.merge(rows))
 
 
 def rollup_table(

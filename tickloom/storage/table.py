@@ -5,18 +5,22 @@ it is retried. Here every write goes to a new folder and then publishes a small
 lists the table's current folders and the loads that it has taken::
 
     inserts/<load>/stored_day=2024-03-01/*.parquet
-    rewrites/<id>/stored_day=2024-03-01/*.parquet
+    rewrites/<level>-<id>/stored_day=2024-03-01/*.parquet
     manifests/0000000007.json
 
-Nothing is deleted, so a reader keeps the version that it opened. Like Spark's own streaming
-checkpoints, this relies on the file system renaming atomically.
+A reader keeps the version that it opened, as superseded folders stay for a time of retention. A
+process only ever removes what it has written itself. Like Spark's own streaming checkpoints, this
+relies on the file system renaming atomically.
 """
 
 import hashlib
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import day_of
-from tickloom.operators.layout import partition_by_range
-from tickloom.sources.files import stream_files
+from tickloom.operators.layout import partition_by_range, scan_tasks
 from tickloom.storage.filesystem import FileSystem
-from tickloom.storage.manifest import Manifest, Manifests
+from tickloom.storage.manifest import ConflictError, Manifest, Manifests
 
 # UTC dates; None stands for the rows without a time.
 Days = Collection[date | None]
@@ -35,6 +38,20 @@ Days = Collection[date | None]
 DAY_COLUMN = "stored_day"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# So many folders of one day and level are merged into one of the next level.
+COMPACT_AT = 16
+# How long a superseded folder stays for the readers that have opened it.
+RETENTION = timedelta(hours=12)
+# The load source under which a follower's manifest holds the version that it has reached.
+FOLLOWED = "followed version"
+
+_RELEASE_EVERY = 15
+_DATA_AREAS = ("changes", "inserts", "rewrites")
+AREAS = (*_DATA_AREAS, "drafts", "followers", "manifests")
+
+# Per table, the folders that this process has written, and since when each has been unused.
+_written: defaultdict[str, dict[str, float | None]] = defaultdict(dict)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -46,11 +63,20 @@ class Load:
     @property
     def folder_name(self) -> str:
         """A name for what this load writes that is the same on every attempt."""
-        return f"{hashlib.sha256(self.source.encode()).hexdigest()[:16]}-{self.number:010d}"
+        return f"{_digest(self.source)}-{self.number:010d}"
+
 
+@dataclass(frozen=True)
+class Change:
+    """The outcome of a rewrite that the views which follow the table must learn of."""
+
+    kept: DataFrame
+    inserted: DataFrame
+    retracted: DataFrame
 
-class ConflictError(RuntimeError):
-    """A write was refused because it would have lost or doubled data."""
+
+def _digest(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()[:16]
 
 
 def _is_daily(folder: str) -> bool:
@@ -85,29 +111,33 @@ class Table:
         self.schema = schema
         self.time_column = time_column
         self.order_by = tuple(order_by)
-        self._files = FileSystem(spark, path)
-        self._manifests = Manifests(self._files, path)
+        self.compact_at = COMPACT_AT
+        self._drafted: set[str] = set()
+        self.files = FileSystem(spark, path)
+        self.manifests = Manifests(self.files, path)
 
     def exists(self) -> bool:
         """Whether anything has been committed to the table."""
-        return self._manifests.latest().version > 0
+        return self.manifests.latest().version > 0
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, or only those of ``days``."""
         folders = self.folders(days)
-        rows = self._scan(folders)
+        rows = self.scan(folders)
         return rows if days is None or all(map(_is_daily, folders)) else rows.where(self._on(days))
 
-    def read_stream(self, **limits: int | None) -> DataFrame:
-        """Every appended row, past and future, as a stream. Rewrites do not appear in it."""
-        pattern = f"inserts/*/{DAY_COLUMN}=*" if self.time_column else "inserts/*"
-        return stream_files(self.spark, f"{self.path}/{pattern}", self.schema, **limits)
+    def scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def folders(self, days: Days | None = None) -> list[str]:
         """The current data folders, or only those that may hold rows of ``days``."""
         return [
             folder
-            for folder in self._manifests.latest().folders
+            for folder in self.manifests.latest().folders
             if days is None or not _is_daily(folder) or _folder_day(folder) in days
         ]
 
@@ -116,14 +146,19 @@ class Table:
         stored = {_folder_day(folder) for folder in self.folders() if _is_daily(folder)}
         return {day for day in stored if day is not None and day >= since}
 
-    def fragmented_days(self, min_folders: int = 2) -> set[date | None]:
-        """The days whose rows are scattered over ``min_folders`` folders or more."""
+    def fragmented_days(self) -> set[date | None]:
+        """The days whose rows are scattered over several folders."""
         per_day = Counter(_folder_day(folder) for folder in self.folders() if _is_daily(folder))
-        return {day for day, count in per_day.items() if count >= min_folders}
+        return {day for day, count in per_day.items() if count > 1}
+
+    def latest_time(self) -> datetime | None:
+        """The greatest time, found from the newest day alone."""
+        newest = self.scan(self.folders(sorted(self.days())[-1:]))
+        return newest.agg(F.max(self.time_column)).first()[0]
 
     def latest_load(self, source: str) -> int | None:
         """The number of the last load taken from ``source``, if any."""
-        return self._manifests.latest().loads.get(source)
+        return self.manifests.latest().loads.get(source)
 
     def has(self, load: Load) -> bool:
         """Whether ``load`` has been applied. Only a source's latest load may be retried."""
@@ -138,26 +173,42 @@ class Table:
         A retry returns the rows of the first attempt, so the next stage of a chain gets the
         same input however often the chain is interrupted.
         """
-        target = f"{self.path}/inserts/{load.folder_name if load else uuid4().hex}"
-        if not self._files.exists(target):
-            draft = f"{self.path}/drafts/{uuid4().hex}"
-            self._write(rows, draft)
-            self._files.publish(draft, target)
-        written = self._data_folders(target)
-        self._commit(written, load=load)
-        return self._scan(written)
+        written = self._write(rows, f"inserts/{load.folder_name if load else uuid4().hex}")
+        self._commit(written, load=load, inserted=written)
+        return self.scan(written)
+
+    def add(self, rows: DataFrame, load: Load) -> DataFrame:
+        """:meth:`append` for a frequent writer, which also keeps the folders few.
+
+        Folders are merged in levels, so a row is rewritten only logarithmically often.
+        """
+        stored = self.append(rows, load)
+        while crowded := self._crowded_level():
+            level, folders = crowded
+            written = self._write(self._gathered(self.scan(folders)), self._new_rewrite(level + 1))
+            # Losing to another job's rewrite is harmless: that has gathered the same rows.
+            with suppress(ConflictError):
+                self._commit(written, folders)
+        return stored
 
     def adopt(self, path: str) -> None:
         """Take in existing Parquet data, once, without copying or ever changing it."""
-        self._commit([path], load=Load(f"adopted {path}"))
+        self._commit([path], load=Load(f"adopted {path}"), inserted=[path])
+
+    def mark(self, load: Load) -> None:
+        """Record ``load`` without any rows. This also creates the table."""
+        self._commit([], load=load)
 
     def replace(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Make ``rows``, :meth:`clustered`, the table's whole content, and return it read back."""
-        return self._scan(self._swap(self.folders(), self.clustered(rows, tasks)))
+        old = self.folders()
+        written = self._write(self.clustered(rows, tasks), self._new_rewrite())
+        self._commit(written, old, inserted=written, retracted=old)
+        return self.scan(written)
 
     def compact(self, days: Days | None = None) -> None:
         """Gather the many small files of ``days``, or of all days, into few ordered ones."""
-        self.rewrite(self.clustered, days)
+        self.rewrite(self._gathered, days)
 
     def clustered(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """``rows`` laid out so that each of the ``tasks`` writes its own range of the order."""
@@ -167,56 +218,116 @@ class Table:
 
     def rewrite(
         self,
-        change: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame | Change],
         days: Days | None = None,
         load: Load | None = None,
     ) -> None:
         """Swap the rows of ``days``, or all rows, for ``change`` of them, once per ``load``.
 
         Rows are written where they are, without a shuffle. Those that another job appends in the
-        meantime stay.
+        meantime stay. Followers see nothing of a rewrite unless it returns a :class:`Change`.
         """
         if load and self.has(load):
             return
-        if lost := set(self._manifests.latest().columns) - set(self.schema.names):
+        if lost := set(self.manifests.latest().columns) - set(self.schema.names):
             raise ConflictError(f"a rewrite of {self.path} would lose {', '.join(sorted(lost))}")
         replaced = self.folders(days)
-        stored = self._scan(replaced)
-        if days is None or all(map(_is_daily, replaced)):
-            rows = change(stored)
-        else:
-            rows = change(stored.where(self._on(days))).unionByName(stored.where(~self._on(days)))
-        self._swap(replaced, rows, load)
-
-    def superseded_folders(self, keep_versions: int) -> list[str]:
-        """The table's own data folders that none of its last ``keep_versions`` versions uses.
-
-        A retention job may remove them once no reader or stream is that far behind.
+        stored = self.scan(replaced)
+        exact = days is None or all(map(_is_daily, replaced))
+        outcome = change(stored if exact else stored.where(self._on(days)))
+        parts, told = [outcome], []
+        if isinstance(outcome, Change):
+            parts, told = [outcome.kept, outcome.inserted], [outcome.inserted, outcome.retracted]
+        if not exact:
+            parts.append(stored.where(~self._on(days)))
+        rows = reduce(DataFrame.union, (part.select(*self.schema.names) for part in parts))
+        changes = [self._write(part, f"changes/{uuid4().hex}") for part in told]
+        self._commit(self._write(rows, self._new_rewrite()), replaced, load, *changes)
+
+    def expire(self, days: Days) -> None:
+        """Drop whole ``days``, except those of which a follower has yet to take a row."""
+        due = {_folder_day(folder) for folder in self._undelivered()[1] if _is_daily(folder)}
+        if expired := [folder for folder in self.folders(set(days) - due) if _is_daily(folder)]:
+            self._commit([], expired)
+
+    def add_follower(self, path: str) -> None:
+        """Keep all that the follower whose manifests are at ``path`` has yet to take."""
+        pointer = f"{self.path}/followers/{_digest(path)}"
+        if not self.files.exists(pointer):
+            self.files.write_text(draft := f"{self.path}/drafts/{uuid4().hex}", path)
+            self.files.publish(draft, pointer)
+
+    def changes_since(self, version: int) -> list[Manifest]:
+        """The manifests after ``version``, in order."""
+        latest = self.manifests.latest().version
+        return [self.manifests.read(later) for later in range(version + 1, latest + 1)]
+
+    def release(self, retention: timedelta = RETENTION) -> None:
+        """Remove this process's old manifests, and its folders that have lain unused so long."""
+        written, now = _written[self.path], time.monotonic()
+        superseded = set(written).difference(self.folders())
+        reached, due = self._undelivered()
+        self.manifests.expire(reached)
+        for folder in superseded - due:
+            written[folder] = unused_since = written.get(folder) or now
+            if now - unused_since >= retention.total_seconds():
+                self._remove(folder)
+
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that no follower and none of the last ``keep_versions`` versions uses.
+
+        :meth:`release` cannot remove those of a process that has ended. A retention job may, once
+        it has found them here twice, longer apart than any read or write takes.
         """
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
-        versions = range(1, self._manifests.latest().version - keep_versions + 2)
-        dropped = [folder for old in map(self._manifests.read, versions) for folder in old.dropped]
-        return [folder for folder in dropped if folder.startswith(f"{self.path}/")]
+        areas = [f"{self.path}/{area}" for area in _DATA_AREAS]
+        writes = [f"{area}/{name}" for area in areas for name in self.files.names(area)]
+        stored = {folder for write in writes for folder in self._data_folders(write)}
+        kept = map(self.manifests.read, self.manifests.versions()[-keep_versions:])
+        return sorted(stored.difference(*(old.folders for old in kept), self._undelivered()[1]))
+
+    def _undelivered(self) -> tuple[int, set[str]]:
+        """The version that all followers have reached, and the folders that some still need."""
+        versions, due = self.manifests.versions(), set()
+        reached = max(versions, default=0)
+        for name in self.files.names(f"{self.path}/followers"):
+            path = self.files.read_text(f"{self.path}/followers/{name}")
+            state = Manifests(FileSystem(self.spark, path), path).latest()
+            due.update(state.inserted, state.retracted)
+            # A build in progress has not recorded its version yet.
+            building = min(versions, default=1) - 1 if state.inserted else reached
+            reached = min(reached, state.loads.get(FOLLOWED, building))
+        for change in (self.manifests.read(version) for version in versions if version > reached):
+            due.update(change.inserted, change.retracted)
+        return reached, due
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return self.clustered(rows, scan_tasks(rows))
+
+    def _crowded_level(self) -> tuple[int, list[str]] | None:
+        levels = defaultdict(list)
+        for folder in self.folders():
+            area, _, name = folder.removeprefix(f"{self.path}/").partition("/")
+            level = "0" if area == "inserts" else name.partition("-")[0]
+            if area in _DATA_AREAS and level.isdigit():
+                levels[int(level), _is_daily(folder) and _folder_day(folder)].append(folder)
+        crowded = (key for key in levels if len(levels[key]) >= self.compact_at)
+        return min(((level, levels[level, day]) for level, day in crowded), default=None)
+
+    @staticmethod
+    def _new_rewrite(level: int | str = "whole") -> str:
+        return f"rewrites/{level}-{uuid4().hex}"
 
     def _on(self, days: Days) -> Column:
         dated = day_of(self.time_column).isin([day.isoformat() for day in days if day])
         return F.when(F.col(self.time_column).isNull(), None in days).otherwise(dated)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _swap(self, old: Sequence[str], rows: DataFrame, load: Load | None = None) -> list[str]:
-        target = f"{self.path}/rewrites/{uuid4().hex}"
-        self._write(rows, target)
-        written = self._data_folders(target)
-        self._commit(written, old, load)
-        return written
-
-    def _write(self, rows: DataFrame, target: str) -> None:
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
+        """The data folders under ``name``. If an earlier attempt has written them, those count."""
+        target, draft = f"{self.path}/{name}", f"{self.path}/drafts/{uuid4().hex}"
+        if self.files.exists(target):
+            return self._data_folders(target)
         rows = rows.selectExpr(
             *(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
         )
@@ -225,18 +336,33 @@ class Table:
             rows = rows.withColumn(DAY_COLUMN, day_of(self.time_column))
         if self.order_by:
             rows = rows.sortWithinPartitions(*partitions, *self.order_by)
-        rows.write.partitionBy(partitions).parquet(target)
+        rows.write.partitionBy(partitions).parquet(draft)
+        self.files.publish(draft, target)
+        self._drafted.update(folders := self._data_folders(target))
+        if not folders:
+            self.files.remove(target)
+        return folders
+
+    def _remove(self, folder: str) -> None:
+        write = folder.rpartition("/")[0] if _is_daily(folder) else folder
+        self.files.remove(write if self._data_folders(write) == [folder] else folder)
+        _written[self.path].pop(folder, None)
 
     def _data_folders(self, target: str) -> list[str]:
         if not self.time_column:
             return [target]
-        return [f"{target}/{name}" for name in self._files.names(target) if _is_daily(name)]
+        return [f"{target}/{name}" for name in self.files.names(target) if _is_daily(name)]
 
     def _commit(
-        self, added: Sequence[str], dropped: Sequence[str] = (), load: Load | None = None
+        self,
+        added: Sequence[str],
+        dropped: Sequence[str] = (),
+        load: Load | None = None,
+        inserted: Sequence[str] = (),
+        retracted: Sequence[str] = (),
     ) -> None:
         while True:
-            current = self._manifests.latest()
+            current = self.manifests.latest()
             if load and self.has(load):
                 return
             if not set(dropped) <= set(current.folders):
@@ -245,8 +371,14 @@ class Table:
                 version=current.version + 1,
                 columns=sorted({*current.columns, *self.schema.names}),
                 folders=sorted(set(current.folders) - set(dropped) | set(added)),
-                dropped=list(dropped),
+                inserted=list(inserted),
+                retracted=list(retracted),
                 loads=current.loads | ({load.source: load.number} if load else {}),
             )
-            if self._manifests.publish(following):
-                return
+            if self.manifests.publish(following):
+                break
+        own = self._drafted.intersection([*added, *inserted, *retracted])
+        self._drafted -= own
+        _written[self.path].update(dict.fromkeys(own))
+        if following.version % _RELEASE_EVERY == 0:
+            self.release()
