@@ -26,7 +26,7 @@ from tickloom.ingest.listener import listen
 from tickloom.ingest.message_log import message_log
 from tickloom.ingest.queries import listen_to_files
 from tickloom.ingest.replay import read_archive, replay, write_archive
-from tickloom.ingest.sinks import Sink, read_json_lines, register_sink
+from tickloom.ingest.sinks import Sink, create_sink, read_json_lines, register_sink
 from tickloom.ingest.strict import ingest_until_error
 from tickloom.ingest.tables import quarantine_table, raw_table, read_ticks
 from tickloom.schemas import FEED_MESSAGES
@@ -238,3 +238,21 @@ def test_replay_adds_only_new_trades_and_only_once(spark, tmp_path):
     assert replay(archive, raw, quarantine).isEmpty()
     assert values(raw.read(), "trade_id", "price") == [(1, 10.0), (2, 2.0)]
     assert values(quarantine.read(), "payload") == [("junk",), ('{"message_id": 9, "payl',)]
+
+
+# The server and the account are made up for the tests.
+DATABASE = dict(type="database", host="db", port=5432, database="d", table="t", user="u")
+
+
+@pytest.mark.parametrize(
+    "wrong", [{"database": ""}, {"port": "5432"}, {"port": 0}, {"port": True}, {"schema": "s"}]
+)
+def test_bad_database_settings_are_refused_before_anything_is_read(spark, tmp_path, wrong):
+    source = {"type": "parquet", "path": f"{tmp_path}/absent"}
+    with pytest.raises(SettingsError, match=f"sink: '{next(iter(wrong))}'"):
+        listen(spark, {"source": source, "sink": DATABASE | wrong, "checkpoint": str(tmp_path)})
+
+
+def test_database_settings_become_jdbc_options():
+    sink = create_sink(DATABASE | {"settings": {"protocol": "mysql", "batchsize": 9}})
+    assert sink.options() == dict(url="jdbc:mysql://db:5432/d", dbtable="t", user="u", batchsize=9)

@@ -23,7 +23,7 @@ class MessageLogSink(Sink):
         self.log = message_log(spark, self.settings["path"])
 
     def write(self, messages: DataFrame, load: Load) -> None:
-        self.log.append(messages, load)
+        self.log.add(messages, load)
 
 
 def listener_traffic(messages: DataFrame) -> DataFrame:

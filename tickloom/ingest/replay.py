@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions import wire
 from tickloom.functions.trades import HAS_TRADE_KEY
 from tickloom.ingest.decode import IS_REJECTED, IS_TICK
 from tickloom.ingest.tables import decode_for_storage
@@ -20,11 +21,24 @@ def write_archive(messages: DataFrame, folder: str) -> None:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages of an archive. A damaged line becomes the payload of a message of its own."""
-    lines = spark.read.options(**JSON_OPTIONS).json(
-        folder, schema_of(FEED_MESSAGES, damaged=TEXT), columnNameOfCorruptRecord="damaged"
+    """The messages in all files below ``folder``, from :func:`write_archive` or the file sink.
+
+    A line without an envelope, be it bare or damaged, is the payload of a message of its own. That
+    has no ids, and counts as received when its file was written.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    declared = schema_of(FEED_MESSAGES, type=TEXT, damaged=TEXT)
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "damaged"}
+    parsed = lines.select(
+        "value",
+        F.expr(wire.in_utc("_metadata.file_modification_time")).alias("written_at"),
+        F.from_json("value", declared, options).alias("line"),
+    )
+    is_envelope = "line.message_id IS NOT NULL AND line.type IS NULL AND line.damaged IS NULL"
+    bare = {"received_at": "written_at", "payload": "value"}
+    return parsed.selectExpr(
+        *(f"if({is_envelope}, line.{n}, {bare.get(n, 'NULL')}) AS {n}" for n in FEED_MESSAGES.names)
     )
-    return lines.withColumn("payload", F.coalesce("damaged", "payload")).drop("damaged")
 
 
 def replay(messages: DataFrame, raw: Table, quarantine: Table) -> DataFrame:

@@ -18,7 +18,8 @@ from tickloom.ingest.tables import (
     store_ticks,
 )
 from tickloom.operators.layout import spread
-from tickloom.settings import Settings, check_settings, choose_type
+from tickloom.schemas import TICK
+from tickloom.settings import Settings, SettingsError, check_settings, choose_type
 from tickloom.storage.filesystem import FileSystem
 from tickloom.storage.scratch import cached
 from tickloom.storage.table import Load
@@ -72,6 +73,34 @@ def create_sink(settings: Settings) -> Sink:
     return sink
 
 
+def dry_run(messages: DataFrame, sinks: Mapping[str, Settings]) -> DataFrame:
+    """Check named sink settings without opening any sink, and count what each would be sent.
+
+    Returns:
+        ``sink``, ``accepted`` and the ``problem`` if not; for the accepted ones ``num_ticks`` and
+        ``num_rejected`` among ``messages``. If none is accepted, no message is read.
+    """
+
+    def problem(settings: Settings) -> str | None:
+        try:
+            create_sink(settings)
+        except SettingsError as error:
+            return str(error)
+        return None
+
+    problems = {name: problem(settings) for name, settings in sinks.items()}
+    traffic = (None, None)
+    if None in problems.values():
+        counts = (f"count_if({IS_TICK})", f"count_if({IS_REJECTED})")
+        traffic = decode_for_storage(messages).selectExpr(*counts).first()
+    rows = [
+        (name, False, why, None, None) if why else (name, True, None, *traffic)
+        for name, why in problems.items()
+    ]
+    schema = "sink string, accepted boolean, problem string, num_ticks long, num_rejected long"
+    return messages.sparkSession.createDataFrame(rows, schema)
+
+
 @register_sink("table")
 class TableSink(Sink):
     """Appends typed ticks to the raw table at ``path``, exactly once."""
@@ -80,6 +109,7 @@ class TableSink(Sink):
 
     def open(self, spark: SparkSession) -> None:
         self.raw = raw_table(spark, self.settings["path"], LISTENED_TICKS)
+        self.raw.mark(Load("created"))
         self.quarantine = quarantine_table(spark, self.settings["quarantine"])
 
     def write(self, messages: DataFrame, load: Load) -> None:
@@ -101,11 +131,44 @@ class ConnectorSink(Sink):
 
     def write(self, messages: DataFrame, load: Load) -> None:
         with cached(decode_for_storage(spread(messages))) as decoded:
-            self.quarantine.append(decoded.where(IS_REJECTED), load)
+            self.quarantine.add(decoded.where(IS_REJECTED), load)
             writer = decoded.where(IS_TICK).select(*LISTENED_TICKS.names).write.mode("append")
             writer.format(self.settings["format"]).options(**self.settings["options"]).save()
 
 
+@register_sink("database")
+class DatabaseSink(Sink):
+    """Inserts the sixteen ticker fields into a table of a database server, by JDBC, at least once.
+
+    ``settings`` are passed on as JDBC options, except for ``protocol``, which names the kind of
+    server. Its JDBC package must be on the class path. A message that cannot be typed stops the
+    listener; the ``connector`` sink has a quarantine instead.
+    """
+
+    required = {"host": str, "port": int, "database": str, "table": str, "user": str}
+    optional = {"password": str, "settings": Mapping}
+
+    def validate(self) -> None:
+        super().validate()
+        if not 0 < self.settings["port"] < 2**16:
+            raise SettingsError("sink: 'port' must be from 1 to 65535")
+
+    def options(self) -> dict[str, str]:
+        """The options of Spark's JDBC writer."""
+        given, extra = self.settings, dict(self.settings.get("settings", {}))
+        server = f"{extra.pop('protocol', 'postgresql')}://{given['host']}:{given['port']}"
+        account = {name: given[name] for name in ("user", "password") if name in given}
+        target = {"url": f"jdbc:{server}/{given['database']}", "dbtable": given["table"]}
+        return extra | account | target
+
+    def write(self, messages: DataFrame, load: Load) -> None:
+        with cached(decode_for_storage(spread(messages))) as decoded:
+            if bad := decoded.where(IS_REJECTED).select("message_id", "reason").first():
+                raise ValueError(f"message {bad.message_id} cannot be typed: {bad.reason}")
+            writer = decoded.where(IS_TICK).select(*TICK.names).write.mode("append")
+            writer.format("jdbc").options(**self.options()).save()
+
+
 @register_sink("file")
 class JsonLinesSink(Sink):
     """Archives every JSON message but the acknowledgements under ``path``, one per line."""
@@ -126,7 +189,7 @@ class JsonLinesSink(Sink):
         with cached(checked):
             self._archive(checked.where("reason IS NULL"), load)
             rejected = checked.where(IS_REJECTED).withColumn("bad_fields", F.lit(None))
-            self.quarantine.append(rejected, load)
+            self.quarantine.add(rejected, load)
 
     def _archive(self, messages: DataFrame, load: Load) -> None:
         folder = self.settings["path"]
