@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import add_file, at, frame, messages, tick, values
+from tests.support import add_file, at, frame, messages, run_with_crashes, tick, values
 from tickloom import cli
 from tickloom.catalog import LIVE_VIEWS, QUERIES
 from tickloom.ingest.replay import write_archive
-from tickloom.ingest.tables import raw_table, read_ticks
+from tickloom.ingest.tables import quarantine_table, raw_table, read_ticks
+from tickloom.monitoring.rate import minute_counts, rate_series
+from tickloom.plans.stored import StoredModels
 from tickloom.schemas import FEED_MESSAGES, TICK
 
 
@@ -63,6 +65,92 @@ def test_a_feed_is_stored_followed_compacted_tested_and_queried(spark, run, tmp_
     assert values(read_ticks(spark, str(raw)), "price") == [(1.0,), (2.0,), (3.0,), (9.0,)]
 
 
+@pytest.fixture
+def listen(run, tmp_path):
+    """Receives messages, and runs a listener whose sink writes to the folder of that name."""
+
+    def receive(rows: list[dict], sink: str = "table") -> Path:
+        add_file(tmp_path / f"{sink}-feed", rows, FEED_MESSAGES)
+        settings = {
+            "source": {"type": "parquet", "path": f"{tmp_path}/{sink}-feed"},
+            "sink": {"type": sink, "path": f"{tmp_path}/{sink}", "quarantine": f"{tmp_path}/bad"},
+            "checkpoint": f"{tmp_path}/{sink}-checkpoint",
+        }
+        (tmp_path / "listener.json").write_text(json.dumps(settings))
+        assert run("listen", tmp_path / "listener.json") == 0
+        return tmp_path / sink
+
+    return receive
+
+
+def test_live_views_equal_a_fresh_build_after_replay_and_backfill(spark, run, listen, tmp_path):
+    raw = tmp_path / "table"
+
+    def follow() -> None:
+        for view in ("vwap_chain", "ingest_rate"):
+            assert run("follow", view, raw, tmp_path / view) == 0
+
+    def replay() -> None:
+        follow()
+        run("replay", tmp_path / "archive", raw, tmp_path / "bad")
+
+    follow()
+    listen(sound_ticks("09:00", "09:07", "09:20", first_id=1))
+    archived = sound_ticks("09:20", "09:01", "09:02", first_id=3)
+    write_archive(frame(spark, archived, FEED_MESSAGES), f"{tmp_path}/archive")
+    assert run_with_crashes(replay) > 0
+    add_file(tmp_path / "fetched", [tick("09:12", 9.0, trade_id=2), tick("09:03", trade_id=9)])
+    assert run("backfill", tmp_path / "fetched", raw, tmp_path / "unidentified") == 0
+    follow()
+
+    run("build", raw, tmp_path / "fresh")
+    live, fresh = (StoredModels(spark, f"{tmp_path}/{name}") for name in ("vwap_chain", "fresh"))
+    assert values(live.staging.read(), "trade_id") == [(1,), (2,), (3,), (4,), (5,), (9,)]
+    assert values(live.staging.read()) == values(fresh.staging.read())
+    assert values(live.minute_totals()) == values(fresh.minute_totals())
+    assert values(live.vwap_series()) == values(fresh.vwap_series())
+    rate = LIVE_VIEWS["ingest_rate"](spark, f"{tmp_path}/ingest_rate").read()
+    assert values(rate) == values(rate_series(minute_counts(read_ticks(spark, str(raw)))))
+
+
+def test_builds_and_a_live_view_share_their_tables(spark, run, listen, tmp_path):
+    root = tmp_path / "models"
+    for number, command in enumerate([["build"], ["follow", "vwap_chain"]] * 2, 1):
+        assert run(*command, listen(sound_ticks(f"09:0{number}", first_id=number)), root) == 0
+    assert run("test", root) == 0
+    assert run("show", "vwap_chain", root, "--as-of", at("09:06"), f"--output={tmp_path}/out") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "num_trades") == [(0,), (4,)]
+
+    assert run("sql", root, "SELECT * FROM vwap_5_minute") == 0
+    read = {Path(file).parents[3].name for file in spark.table("vwap_5_minute").inputFiles()}
+    assert read == {"mart", "per_minute"}
+
+
+def test_a_build_from_plain_files_cannot_be_followed(run, tmp_path):
+    add_file(tmp_path / "plain", [tick("09:00")])
+    run("build", tmp_path / "plain", tmp_path / "models")
+    with pytest.raises(SystemExit, match="2"):
+        run("follow", "vwap_chain", tmp_path / "plain", tmp_path / "models")
+
+
+def test_the_file_sinks_archive_can_be_replayed(spark, run, listen, tmp_path):
+    # The broken message is made up for the test.
+    broken = '{"type": "ticker", "price": "dear"}'
+    archive = listen([*sound_ticks("09:00", "09:01", first_id=1), *messages(broken)], "file")
+    raw = listen(sound_ticks("09:00", first_id=1))
+    for _ in range(2):
+        assert run("replay", archive, raw, tmp_path / "bad") == 0
+        assert values(read_ticks(spark, str(raw)), "trade_id") == [(1,), (2,)]
+        assert values(quarantine_table(spark, f"{tmp_path}/bad").read(), "payload") == [(broken,)]
+
+
+def test_upkeep_expires_old_days_and_lists_their_folders(spark, run, listen, capsys):
+    raw = listen(sound_ticks("2024-02-28 23:59", "2024-02-29 00:00", "00:00", first_id=1))
+    assert run("upkeep", raw, 24) == 0
+    assert values(read_ticks(spark, str(raw)), "trade_id") == [(2,), (3,)]
+    assert capsys.readouterr().out.strip().endswith("stored_day=2024-02-28")
+
+
 def test_plain_files_are_not_mistaken_for_a_table_to_change(run, tmp_path):
     add_file(tmp_path / "plain", [tick("09:00")])
     with pytest.raises(SystemExit, match="2"):

@@ -6,12 +6,14 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import odd_data
 from tests.support import (
     Crash,
     add_file,
     assert_matches_sql,
+    assert_same_rows,
     at,
     forget_last_commit,
     frame,
@@ -22,11 +24,15 @@ from tests.support import (
 )
 from tickloom.catalog import LIVE_VIEWS
 from tickloom.functions.clock import SECOND
+from tickloom.ingest.tables import raw_table
+from tickloom.repair.trades import deduplicate, merge_backfill
 from tickloom.schemas import FEED_MESSAGES, TICKER
-from tickloom.sources.files import stream_files
+from tickloom.sources.capture import read_table
+from tickloom.sources.files import replay_in_order, stream_files
+from tickloom.storage.manifest import ConflictError
 from tickloom.storage.merging import MergingTable
-from tickloom.storage.table import ConflictError, Load
-from tickloom.streaming import watermarked
+from tickloom.storage.table import Load, Table
+from tickloom.streaming import lookback, watermarked
 from tickloom.streaming.runner import LiveView, run_to_end
 from tickloom.streaming.vwap import ClosedVwapView
 
@@ -55,6 +61,7 @@ def after_each(view: LiveView, *batches: list[dict]) -> list[list[tuple]]:
     schema, contents = FEED_MESSAGES if view.follows_feed else TICKER, []
     for number, rows in enumerate(batches):
         view.apply(view.select(frame(view.spark, rows, schema)), Load("test", number))
+        view.settle()
         contents.append(values(view.read()))
     return contents
 
@@ -64,7 +71,7 @@ def view(spark, tmp_path: Path):
     return lambda name: LIVE_VIEWS[name](spark, f"{tmp_path}/view")
 
 
-@pytest.mark.parametrize("name", LIVE_VIEWS)
+@pytest.mark.parametrize("name", FINAL_CONTENT)
 def test_view_survives_restarts_crashes_and_compaction(spark, tmp_path, view, odd_capture, name):
     tables = odd_data.tables()
     rows, schema = tables["ticker"], TICKER
@@ -83,7 +90,7 @@ def test_view_survives_restarts_crashes_and_compaction(spark, tmp_path, view, od
     restart()
     add_file(source, rows[third:-third], schema)
     assert run_with_crashes(restart) > 0
-    for table in vars(view(name)).values():
+    for table in vars(getattr(view(name), "models", view(name))).values():
         if isinstance(table, MergingTable):
             table.compact()
     forget_last_commit(tmp_path / "view" / "checkpoint")
@@ -227,3 +234,92 @@ def test_watermarked_vwap_keeps_its_state_across_a_restart(spark, tmp_path):
     run(tick("09:01"), tick("09:08"))
     run(tick("09:01"), tick("09:04", 20.0), tick("09:16"))
     assert values(spark.read.parquet(f"{tmp_path}/out")) == [(at("09:00"), 2.0, 30.0, 15.0, 2)]
+
+
+def test_a_watermark_drops_nothing_of_a_backlog_that_is_replayed_in_order(spark, tmp_path):
+    times = ["09:30", "1969-12-31 23:59:30", "09:00", "12:00", "07:00", "09:00:10"]
+    for time in times:
+        add_file(tmp_path / "source", [tick(time)])
+    streams = {
+        "ordered": replay_in_order(spark.read.parquet(f"{tmp_path}/source"), "time", batch_files=1),
+        "as it is": stream_files(spark, f"{tmp_path}/source", TICKER, batch_files=1),
+    }
+    drops = {}
+    for name, stream in streams.items():
+        final = watermarked.final_minutes(stream, "10 minutes")
+        query = watermarked.start_appending(final, f"{tmp_path}/{name}", f"{tmp_path}/state/{name}")
+        run_to_end(query)
+        drops[name] = watermarked.late_drops(query)
+    assert drops["ordered"] == 0 < drops["as it is"]
+    minutes = [(at("1969-12-31 23:59"), 1), (at("07:00"), 1), (at("09:00"), 2), (at("09:30"), 1)]
+    assert values(spark.read.parquet(f"{tmp_path}/ordered"), "minute", "num_trades") == minutes
+
+
+def test_closed_intervals_ignore_the_order_of_a_backlog(spark, tmp_path, view, odd_capture):
+    for part in range(3):
+        add_file(tmp_path / "source", odd_data.tables()["ticker"][part::3])
+    stream = stream_files(spark, f"{tmp_path}/source", TICKER, batch_files=1)
+    closed = view("closed_vwap").catch_up(stream).finish()
+    assert_matches_sql(closed.read(), odd_capture, "stream_closed_vwap")
+
+
+def test_only_the_declared_end_lifts_the_arrival_clock_and_it_is_final(spark, tmp_path, view):
+    def receive(row: dict) -> LiveView:
+        add_file(tmp_path / "source", [row])
+        return view("closed_vwap").catch_up(stream_files(spark, f"{tmp_path}/source", TICKER))
+
+    receive(tick("09:01"))
+    assert receive(tick("09:20", received_at=at("09:02"))).read().isEmpty()
+    assert values(receive(tick("09:03", 20.0)).finish().read(), "num_trades", "vwap") == [(2, 15.0)]
+    with pytest.raises(StreamingQueryException, match="declared to have ended"):
+        receive(tick("09:04"))
+
+
+@pytest.mark.parametrize(
+    "name", ["staging", "minute_rollup", "vwap_chain", "sliding_vwap", "vwap_dashboard"]
+)
+def test_a_view_follows_repairs_of_the_raw_table(spark, tmp_path, view, odd_capture, name):
+    raw, aside = raw_table(spark, f"{tmp_path}/raw"), Table(spark, f"{tmp_path}/aside", TICKER)
+    raw.append(read_table(spark, odd_capture, "ticker"))
+    view(name).catch_up(raw)
+    merge_backfill(raw, read_table(spark, odd_capture, "ticker_backfill"), aside, Load("backfill"))
+    deduplicate(raw, aside, Load("deduplication"))
+    run_with_crashes(lambda: view(name).catch_up(raw))
+    fresh = LIVE_VIEWS[name](spark, f"{tmp_path}/fresh").catch_up(raw)
+    # Taking a size of 1 back out of a sum leaves a size of 1e-9 with only seven sure digits.
+    assert_same_rows(view(name).read().toArrow(), fresh.read().toArrow(), rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("name", ["trading_bursts", "product_alerts"])
+def test_a_late_row_rewrites_only_its_own_day_and_the_newest(spark, view, name):
+    live = view(name)
+    after_each(live, [tick(f"2024-03-0{day} 09:00") for day in range(1, 6)])
+    tables = [table for table in vars(live).values() if getattr(table, "time_column", None)]
+    others = {at(f"2024-03-0{day}").date() for day in (1, 3, 4)}
+    before = [table.folders(others) for table in tables]
+    live.apply(live.select(frame(spark, [tick("2024-03-02 12:00")])), Load("late"))
+    assert [table.folders(others) for table in tables] == before
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_batch_of_any_size_finds_its_repeats_in_the_history(view, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookback, "_BROADCAST_ROWS", broadcast_rows)
+    first = [tick("09:00"), tick(None)]
+    assert len(after_each(view("distinct_ticks"), first, [*first, tick("09:00", 11.0)])[-1]) == 3
+
+
+def test_an_entry_with_a_repeated_key_does_not_spoil_its_snapshot(view):
+    # The broken entry is made up for the test.
+    start = '{"type":"snapshot","product_id":"A","bids":'
+    books = messages(start + '[["5","5"]]}', start + '[["1","2"],{"a":1,"a":2}]}')
+    assert after_each(view("order_books"), books) == [[(1, "A", "buy", 1.0, 2.0, 2)]]
+
+
+def test_the_charts_show_zeros_after_the_feed_has_stopped(spark, tmp_path, view):
+    add_file(tmp_path / "source", [tick("09:01", 10.0), tick("09:01", 20.0), tick("09:02", 0.0)])
+    stream = stream_files(spark, f"{tmp_path}/source", TICKER)
+    assert run_with_crashes(lambda: view("charts").catch_up(stream)) > 0
+    charts = view("charts").read(at("09:10:30")).select("period", "value")
+    rate, vwap = (values(charts.where(f"chart = '{name}'")) for name in ("rate", "vwap"))
+    assert [count for _, count in rate] == [2, 1, *[0] * 7]
+    assert len(vwap) == 288 and vwap[-2:] == [(at("09:00"), 15.0), (at("09:05"), 0.0)]

@@ -15,12 +15,20 @@ STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 # The queries that take another route once a summary or a block is too large for one task.
 SIZE_DEPENDENT = [
     "arrival_lateness",
+    "backfill_coverage",
+    "backfill_live_views",
     "backfill_merge",
+    "backfill_vwap_restatement",
     "dedupe_trades",
     "dq_unique",
+    "feed_table_reconcile",
     "listen_until_error",
+    "order_book_depth",
+    "price_spikes",
     "reported_24h_audit",
+    "rollup_backfill_corrections",
     "sequence_order_audit",
+    "stream_match_join",
     "stream_order_book",
     "subscription_filter",
     "time_weighted_quotes",
@@ -28,6 +36,7 @@ SIZE_DEPENDENT = [
     "trade_markouts",
     "turnover_home_currency",
     "volume_bars",
+    "vwap_outlier_clipped",
     "vwap_running_daily",
 ]
 

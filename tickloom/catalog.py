@@ -12,7 +12,7 @@ from tickloom.monitoring import queries as monitoring
 from tickloom.plans import queries as plans
 from tickloom.quality import queries as quality
 from tickloom.repair import queries as repair
-from tickloom.streaming import activity, books, gaps, matches, models, rate, ticks, vwap
+from tickloom.streaming import activity, books, dashboard, gaps, matches, models, rate, ticks, vwap
 from tickloom.streaming import queries as streaming
 from tickloom.streaming.runner import LiveView
 
@@ -31,6 +31,7 @@ LIVE_VIEWS: dict[str, type[LiveView]] = {
     "vwap_chain": models.VwapChainView,
     "feed_vwap": models.FeedVwapView,
     "ingest_rate": rate.IngestRateView,
+    "charts": dashboard.ChartsView,
     "distinct_ticks": ticks.DistinctTicksView,
     "latest_ticks": ticks.LatestTickView,
     "sliding_vwap": vwap.SlidingVwapView,

@@ -1,14 +1,15 @@
 """Run the jobs from a shell or a scheduler.
 
 The exit status is 0 on success, 1 if a data test failed or the alert is firing, and 2 if the
-arguments or settings are wrong.
+arguments or settings are wrong or a job was refused because it would lose or double rows.
 """
 
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from contextlib import nullcontext
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -17,22 +18,27 @@ from tickloom.ingest.listener import listen
 from tickloom.ingest.replay import read_archive, replay
 from tickloom.ingest.tables import (
     LISTENED_TICKS,
+    follow_ticks,
+    open_ticks,
     quarantine_table,
     raw_table,
     read_ticks,
-    stream_ticks,
 )
 from tickloom.monitoring.freshness import FIRING, check_staleness
-from tickloom.plans.build import build_models, run_data_tests
-from tickloom.plans.views import register_views
+from tickloom.plans.build import build_models, open_models, run_data_tests
+from tickloom.plans.stored import StoredModels
+from tickloom.plans.views import register_stored, register_views
 from tickloom.repair.trades import merge_backfill
+from tickloom.repair.upkeep import keep_up
 from tickloom.schemas import FEED_MESSAGES, TICKER
 from tickloom.session import build_session
 from tickloom.settings import SettingsError, load_settings
 from tickloom.sources.files import stream_files
-from tickloom.storage.scratch import cached
+from tickloom.storage.manifest import ConflictError
+from tickloom.storage.scratch import cached, scratch_scope
 from tickloom.storage.table import Load, Table
 from tickloom.streaming.runner import run_to_end
+from tickloom.streaming.vwap import ClosedVwapView
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -96,12 +102,28 @@ def _compact(args: Namespace) -> None:
         raw.compact(days)
 
 
+def _upkeep(args: Namespace) -> None:
+    """Expire old days, merge the others, and print the folders that a retention job may remove."""
+    raw = _listened_table(args.raw)
+    keep_up(raw, timedelta(hours=args.hours), args.as_of)
+    for folder in raw.superseded_folders():
+        print(folder)
+
+
 def _build(args: Namespace) -> int:
     """Rebuild the models and run their data tests."""
-    models = build_models(read_ticks(build_session(), args.raw), args.root, args.as_of)
+    models = build_models(open_ticks(build_session(), args.raw), args.root, args.as_of)
     return _judge(run_data_tests(models), "NOT passed", args)
 
 
+def _test(args: Namespace) -> int:
+    """Run the data tests on built or live models as they stand."""
+    spark = build_session()
+    if not StoredModels(spark, args.root).staging.exists():
+        raise SettingsError(f"{args.root} holds no models")
+    return _judge(run_data_tests(open_models(spark, args.root)), "NOT passed", args)
+
+
 def _alert(args: Namespace) -> int:
     """Check that the last minute brought a message."""
     check = check_staleness(read_ticks(build_session(), args.raw), args.as_of or _moment("now"))
@@ -109,9 +131,10 @@ def _alert(args: Namespace) -> int:
 
 
 def _sql(args: Namespace) -> None:
-    """Run a SQL statement on the raw table and its models."""
+    """Run a SQL statement on stored models, or on a raw table and the models computed from it."""
     spark = build_session()
-    register_views(read_ticks(spark, args.raw), args.as_of)
+    if not register_stored(spark, args.tables, args.as_of):
+        register_views(read_ticks(spark, args.tables), args.as_of)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -120,15 +143,25 @@ def _follow(args: Namespace) -> None:
     spark = build_session()
     view = LIVE_VIEWS[args.view](spark, args.root)
     if view.follows_feed:
-        stream = stream_files(spark, args.source, FEED_MESSAGES)
+        source = stream_files(spark, args.source, FEED_MESSAGES)
     else:
-        stream = stream_ticks(spark, args.source)
-    run_to_end(view.start(stream, args.every))
+        source = follow_ticks(spark, args.source)
+    view.catch_up(source)
+    if args.every:
+        run_to_end(view.start(source, args.every))
+
+
+def _finish(args: Namespace) -> None:
+    """Declare the stream of a closed_vwap view over, and publish what only waited for more rows."""
+    ClosedVwapView(build_session(), args.root).finish()
 
 
 def _show(args: Namespace) -> None:
     """Read a live view."""
-    _deliver(LIVE_VIEWS[args.view](build_session(), args.root).read(), args)
+    read = LIVE_VIEWS[args.view](build_session(), args.root).read
+    if args.as_of and "as_of" not in inspect.signature(read).parameters:
+        raise SettingsError(f"{args.view} is no chart and takes no --as-of")
+    _deliver(read(args.as_of) if args.as_of else read(), args)
 
 
 def _moment(text: str) -> datetime:
@@ -147,6 +180,8 @@ _ARGUMENTS = {
     "unidentified": {"help": "the table for rows without a product or trade id"},
     "source": {"help": "the raw trade table, or Parquet feed messages if the view follows those"},
     "root": {"help": "the folder that holds the job's tables"},
+    "tables": {"help": "the root of built or live models, or the raw trade table"},
+    "hours": {"type": float, "help": "keep the days that ended less than this many hours ago"},
     "statement": {"help": "Spark SQL"},
     "--as-of": {"type": _moment, "help": "`now` or an ISO time; UTC unless it names a zone"},
     "--every": {"help": "keep running, with a batch this often, such as '10 seconds'"},
@@ -162,11 +197,14 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], int | None], Sequence[str]]] =
     "replay": (_replay, ("archive", "raw", "quarantine", *_RESULT)),
     "backfill": (_backfill, ("fetched", "raw", "unidentified")),
     "compact": (_compact, ("raw",)),
+    "upkeep": (_upkeep, ("raw", "hours", "--as-of")),
     "build": (_build, ("raw", "root", "--as-of", *_RESULT)),
+    "test": (_test, ("root", *_RESULT)),
     "alert": (_alert, ("raw", "--as-of", *_RESULT)),
-    "sql": (_sql, ("raw", "statement", "--as-of", *_RESULT)),
+    "sql": (_sql, ("tables", "statement", "--as-of", *_RESULT)),
     "follow": (_follow, ("view", "source", "root", "--every")),
-    "show": (_show, ("view", "root", *_RESULT)),
+    "finish": (_finish, ("root",)),
+    "show": (_show, ("view", "root", "--as-of", *_RESULT)),
 }
 
 
@@ -183,6 +221,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        return args.action(args) or 0
-    except SettingsError as error:
+        with nullcontext() if args.action is _list else scratch_scope(build_session()):
+            return args.action(args) or 0
+    except (SettingsError, ConflictError) as error:
         parser.error(str(error))

@@ -34,6 +34,11 @@ def add_up(
     return increments.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
 
 
+def signed(sums: DataFrame, sign: int, measures: Sequence[str] = tuple(SUMS.names)) -> DataFrame:
+    """The increments that add ``sums`` to a rollup or, with a ``sign`` of -1, take them out."""
+    return sums if sign > 0 else sums.withColumns({name: -F.col(name) for name in measures})
+
+
 def coarsen(
     sums: DataFrame, width: timedelta, keys: Sequence[str] = (), time: str = "minute"
 ) -> DataFrame:

@@ -1,71 +1,84 @@
-"""A full refresh of the modelled tables, followed by their data tests."""
+"""A full refresh of the modelled tables, and their data tests."""
 
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.functions.trades import SIDES
-from tickloom.plans.marts import mart_table, minute_sums, vwap_mart
-from tickloom.plans.staging import RENAMED, rebuild_staging
+from tickloom.plans.staging import RENAMED
+from tickloom.plans.stored import StoredModels
 from tickloom.quality import checks
 from tickloom.quality.reconcile import reconcile
-from tickloom.storage.merging import rollup_table
+from tickloom.storage.scratch import materialize
+from tickloom.storage.table import Table
 
 
 @dataclass(frozen=True)
 class Models:
-    """The raw table and the models built from it, each read back from storage."""
+    """The models as read from storage, and the raw table if that is to be tested too."""
 
-    raw: DataFrame
+    raw: DataFrame | None
     staging: DataFrame
     per_minute: DataFrame
     mart: DataFrame
 
+    def disagreements(self) -> DataFrame:
+        """The mart's intervals that differ from totals recomputed from the staged trades."""
+        return reconcile(self.mart, self.staging)
 
-def build_models(raw: DataFrame, root: str, as_of: datetime | None = None) -> Models:
-    """Replace the tables ``staging``, ``per_minute`` and ``mart`` under ``root``, in that order."""
-    spark = raw.sparkSession
-    staging = rebuild_staging(raw, f"{root}/staging")
-    per_minute = rollup_table(spark, f"{root}/per_minute").replace(minute_sums(staging))
-    mart = mart_table(spark, f"{root}/mart").replace(vwap_mart(per_minute, as_of))
-    return Models(raw, staging, per_minute, mart)
 
+def build_models(raw: Table | DataFrame, root: str, as_of: datetime | None = None) -> Models:
+    """Replace the tables ``staging``, ``per_minute`` and ``mart`` under ``root``, in that order."""
+    stored = StoredModels(raw.spark if isinstance(raw, Table) else raw.sparkSession, root)
+    covered = stored.rebuild(raw)
+    mart = materialize(stored.vwap_series(as_of))
+    return Models(covered, stored.staging.read(), stored.minute_totals(), mart)
 
-def _trade_tests(trades: DataFrame, renamed: dict[str, str]) -> dict[str, DataFrame]:
-    required = [renamed.get(name, name) for name in checks.REQUIRED_COLUMNS]
-    unique = [renamed.get(name, name) for name in checks.UNIQUE_COLUMNS]
-    return {
-        "not_null": _null_failures(trades, required),
-        "unique": checks.failures_by_column(checks.repeated_values(trades, unique), unique),
-        "accepted_values": _row_failures(checks.unaccepted_values(trades, "side", SIDES), "side"),
-    }
 
+def open_models(spark: SparkSession, root: str) -> Models:
+    """The built or live models under ``root`` as they stand; nothing is changed.
 
-def _null_failures(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return checks.null_counts(rows, columns).selectExpr("column_name", "num_nulls AS failures")
+    The mart is read over staging's whole time range, so that one that lags behind shows up.
+    """
+    stored = StoredModels(spark, root)
+    staging = stored.staging.read()
+    bounds = staging.agg(
+        floor_time(F.min("trade_time"), MINUTE).alias("earliest"),
+        floor_time(F.max("trade_time"), MINUTE).alias("latest"),
+    )
+    mart = materialize(stored.vwap_series(bounds=bounds))
+    return Models(None, staging, stored.minute_totals(), mart)
 
 
-def _row_failures(violations: DataFrame, column: str) -> DataFrame:
-    return violations.selectExpr(f"'{column}' AS column_name", "count(*) AS failures")
+def _trade_tests(trades: DataFrame, renamed: dict[str, str]) -> list[DataFrame]:
+    required = [renamed.get(name, name) for name in checks.REQUIRED_COLUMNS]
+    unique = [renamed.get(name, name) for name in checks.UNIQUE_COLUMNS]
+    repeats = checks.failures_by_column(checks.repeated_values(trades, unique), unique)
+    return [
+        checks.column_failures(trades, required, {"side": SIDES}),
+        repeats.withColumn("test", F.lit("unique")),
+    ]
 
 
 def run_data_tests(models: Models) -> DataFrame:
     """One row per declared test with its number of failures; a failure does not stop the rest."""
+    reconciled = ("'reconcile' AS test", "'minute' AS column_name", "count(*) AS failures")
     tests = {
-        "raw": _trade_tests(models.raw, {}),
+        "raw": [] if models.raw is None else _trade_tests(models.raw, {}),
         "staging": _trade_tests(models.staging, RENAMED),
-        "per_minute": {"not_null": _null_failures(models.per_minute, models.per_minute.columns)},
-        "mart": {
-            "not_null": _null_failures(models.mart, models.mart.columns),
-            "reconcile": _row_failures(reconcile(models.mart, models.staging), "minute"),
-        },
+        "per_minute": [checks.column_failures(models.per_minute, models.per_minute.columns)],
+        "mart": [
+            checks.column_failures(models.mart, models.mart.columns),
+            models.disagreements().selectExpr(*reconciled),
+        ],
     }
     results = [
-        failures.select(F.lit(model).alias("model"), F.lit(test).alias("test"), "*")
+        failures.select(F.lit(model).alias("model"), "test", "column_name", "failures")
         for model, model_tests in tests.items()
-        for test, failures in model_tests.items()
+        for failures in model_tests
     ]
     return reduce(DataFrame.unionByName, results).selectExpr("*", "failures = 0 AS passed")

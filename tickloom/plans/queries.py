@@ -6,10 +6,30 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, floor_time
 from tickloom.plans import build, marts
 from tickloom.plans.staging import priced_trades, rebuild_staging, stage_trades
+from tickloom.plans.stored import StoredModels
+from tickloom.plans.views import register_stored
 from tickloom.quality.reconcile import reconcile
 from tickloom.sources.capture import read_table
 from tickloom.storage.merging import rollup_table
 from tickloom.storage.scratch import materialize, scratch_folder
+from tickloom.storage.table import Load
+
+DAILY_OVERVIEW = """
+    SELECT *
+    FROM (
+        SELECT date(minute) AS day, count(*) AS num_intervals,
+            count_if(num_trades = 0) AS empty_intervals, sum(num_trades) AS num_trades,
+            if(sum(total_volume) > 0, sum(total_volume_price) / sum(total_volume), 0) AS vwap
+        FROM vwap_5_minute
+        GROUP BY day
+    )
+    LEFT JOIN (
+        SELECT date(minute) AS day, min_by(minute, (-num_trades, minute)) AS peak_minute,
+            max(num_trades) AS peak_trades
+        FROM trades_per_minute
+        GROUP BY day
+    ) USING (day)
+"""
 
 
 def _staged(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,3 +120,16 @@ def model_build_and_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     raw = read_table(spark, sf_dir, "ticker")
     return build.run_data_tests(build.build_models(raw, scratch_folder(spark, "models")))
+
+
+def stored_models_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the rollup and the mart, and answer an analyst's daily overview from their names.
+
+    The statement runs in a session of its own and reads no trade.
+    """
+    root = scratch_folder(spark, "models")
+    StoredModels(spark, root).roll_up(_staged(spark, sf_dir), Load("capture"))
+    analyst = spark.newSession()
+    register_stored(analyst, root)
+    analyst.sql(DAILY_OVERVIEW).write.parquet(f"{root}/overview")
+    return spark.read.parquet(f"{root}/overview")

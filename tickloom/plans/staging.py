@@ -1,12 +1,14 @@
 """The staging model, and the trade-level views that analysts start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.clock import FIVE_MINUTES, MINUTE, bucket_or_null
+from tickloom.functions.clock import FIVE_MINUTES, MINUTE, bucket_or_null, day_of
 from tickloom.functions.trades import IS_PRICED
+from tickloom.operators.joins import join_summary
 from tickloom.operators.layout import scan_tasks
 from tickloom.schemas import TICK, schema_of
-from tickloom.storage.table import Table
+from tickloom.storage.table import Load, Table
 
 # Raw columns whose names are too vague to keep.
 RENAMED = {"sequence": "sequence_id", "time": "trade_time"}
@@ -33,6 +35,24 @@ def rebuild_staging(raw: DataFrame, path: str) -> DataFrame:
     return staging_table(raw.sparkSession, path).replace(stage_trades(raw), scan_tasks(raw))
 
 
+def unstage(staging: Table, retracted: DataFrame, load: Load) -> None:
+    """Take one stored copy of each ``retracted`` row out of ``staging``, once per ``load``.
+
+    Only their days are rewritten, and only the rows that hash like one of them are compared.
+    """
+    days = {day for (day,) in retracted.select(day_of("trade_time")).distinct().collect()}
+    digest = F.xxhash64(*STAGING.names).alias("digest")
+    suspects = retracted.select(digest, F.lit(True).alias("suspect")).distinct()
+
+    def without(stored: DataFrame) -> DataFrame:
+        marked = join_summary(stored.select("*", digest), suspects, ["digest"], "left")
+        compared = marked.where("suspect").select(*STAGING.names).exceptAll(retracted)
+        return marked.where("suspect IS NULL").select(*STAGING.names).union(compared)
+
+    if days:
+        staging.rewrite(without, days, load)
+
+
 def priced_trades(raw: DataFrame) -> DataFrame:
     """The ticks with a positive price and size, with their minute, 5-minute period and turnover."""
     return (

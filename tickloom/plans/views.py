@@ -2,11 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.spine import extent
 from tickloom.plans.marts import minute_series, minute_sums, vwap_mart
 from tickloom.plans.staging import stage_trades
+from tickloom.plans.stored import StoredModels
+
+
+def _register(views: dict[str, DataFrame]) -> list[str]:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return list(views)
+
+
+def register_stored(spark: SparkSession, root: str, as_of: datetime | None = None) -> list[str]:
+    """Name the built or live models under ``root`` in any session, and return the names.
+
+    A query on a rollup or the mart reads only stored sums, and sees one total per minute or
+    interval. The names show the tables as they are now; register them again to refresh.
+    """
+    models, views = StoredModels(spark, root), {}
+    if models.staging.exists():
+        views["staging_trades"] = models.staging.read()
+    if models.per_minute.exists():
+        views["trades_per_minute"] = models.minute_totals()
+        views["minutes"] = minute_series(extent(models.minute_totals(), "minute", as_of))
+    if models.mart.exists():
+        views["vwap_5_minute"] = models.vwap_series(as_of)
+    return _register(views)
 
 
 def register_views(raw: DataFrame, as_of: datetime | None = None) -> list[str]:
@@ -24,6 +48,4 @@ def register_views(raw: DataFrame, as_of: datetime | None = None) -> list[str]:
         "minutes": minute_series(extent(per_minute, "minute", as_of)),
         "vwap_5_minute": vwap_mart(per_minute, as_of),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+    return _register(views)

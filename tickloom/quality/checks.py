@@ -1,6 +1,6 @@
 """Generic data tests. Each tests any number of columns in the same scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,24 @@ def null_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     )
 
 
+def column_failures(
+    rows: DataFrame, required: Sequence[str], accepted: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """The not-null and accepted-values tests in one aggregate: ``test, column_name, failures``.
+
+    Failures are the null rows of a ``required`` column, or its distinct values beyond ``accepted``.
+    """
+    counts = {("not_null", name): F.count("*") - F.count(name) for name in required}
+    for name, values in (accepted or {}).items():
+        other = F.when(~F.col(name).isin(*values), F.col(name))
+        counts["accepted_values", name] = F.count_distinct(other)
+    tests = [
+        F.struct(F.lit(test).alias("test"), F.lit(name).alias("column_name"), n.alias("failures"))
+        for (test, name), n in counts.items()
+    ]
+    return rows.agg(F.array(*tests).alias("tests")).select(F.inline("tests"))
+
+
 def _id_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     return rows.unpivot(list(keep), list(columns), *_ID_KEY).where("id_value IS NOT NULL")
 

@@ -1,46 +1,58 @@
 """Live views of when products are active: trading bursts, and staleness alerts.
 
-Both keep spans of activity, filed by the day on which they end. A batch can only touch the spans
-that end after its earliest row, or just before it, so only those days are read and rewritten.
+Both keep spans of activity, filed by the day on which they end. A batch looks only at the days
+from its earliest row on, and rewrites only those that hold a span within its reach.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, bucket, day_of
+from tickloom.functions.clock import DAY, MINUTE, bucket, day_of
 from tickloom.functions.trades import IS_TRADE, trade_sums, vwap
 from tickloom.monitoring.freshness import FIRING, NORMAL, minute_checks
+from tickloom.operators.rollup import signed
 from tickloom.operators.spans import merge_spans
 from tickloom.schemas import SUMS, TEXT, TIME, schema_of
-from tickloom.storage.scratch import cached
+from tickloom.storage.scratch import materialize
 from tickloom.storage.table import Load, Table
-from tickloom.streaming.runner import LiveView
+from tickloom.streaming.runner import LiveView, SummingView
 
 _SPAN = schema_of(product_id=TEXT, first_time=TIME, last_time=TIME)
 
 
+def _days(times: DataFrame) -> set[date]:
+    """The dates of the times in all columns."""
+    days = times.select(F.explode(F.array(*map(day_of, times.columns)))).dropna().distinct()
+    return {day for (day,) in days.collect()}
+
+
 def _absorb(
     table: Table, spans: DataFrame, max_gap: timedelta, measures: Sequence[Column], load: Load
-) -> datetime | None:
-    """Merge a batch's ``spans`` into the stored ones; returns the time from which they changed."""
-    with cached(spans):
-        reach = spans.agg(F.min("first_time") - max_gap).first()[0]
-        if reach is not None:
-            table.rewrite(
-                lambda old: merge_spans(spans.unionByName(old), ["product_id"], max_gap, measures),
-                table.days(since=reach.date()),
-                load,
-            )
-    return reach
-
-
-class TradingBurstsView(LiveView):
+) -> set[date]:
+    """Merge a batch's ``spans`` into the stored ones; returns the days within their reach."""
+    low, high = F.col("first_time") - max_gap, F.col("last_time") + max_gap
+    reach = spans.groupBy("product_id", day_of("last_time").alias("day")).agg(
+        F.min(low).alias("low"), F.max(high).alias("high")
+    )
+    if near := _days(spans.select(low.alias("low"), "last_time", high.alias("high"))):
+        stored = table.read(table.days(since=min(near))).join(reach, "product_id")
+        touched = stored.where("first_time <= high AND last_time >= low").select("last_time")
+        table.rewrite(
+            lambda old: merge_spans(spans.unionByName(old), ["product_id"], max_gap, measures),
+            _days(touched.union(spans.select("last_time"))),
+            load,
+        )
+    return near
+
+
+class TradingBurstsView(SummingView):
     """Each product's trades in bursts, which by default end at a silence of over a minute.
 
-    A late trade always counts and may join two bursts into one.
+    A late trade always counts and may join two bursts into one. A replaced trade leaves the sums of
+    its burst, but does not split it.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_gap: timedelta = MINUTE):
@@ -51,31 +63,33 @@ class TradingBurstsView(LiveView):
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_TRADE).select("product_id", "time", "price", "last_size")
 
-    def apply(self, batch: DataFrame, load: Load) -> None:
+    def count(self, batch: DataFrame, load: Load, sign: int) -> None:
         # Trades within one bucket of the gap's length are always in the same burst.
         spans = batch.groupBy("product_id", bucket("time", self.max_gap)).agg(
             F.min("time").alias("first_time"), F.max("time").alias("last_time"), *trade_sums()
         )
         totals = [F.sum(name).alias(name) for name in SUMS.names]
-        _absorb(self.bursts, spans.select(*self.bursts.schema.names), self.max_gap, totals, load)
+        spans = materialize(signed(spans.select(*self.bursts.schema.names), sign))
+        _absorb(self.bursts, spans, self.max_gap, totals, load)
 
     def read(self) -> DataFrame:
-        return self.bursts.read().select(
-            *_SPAN.names, "num_trades", "total_volume", vwap().alias("vwap")
-        )
+        traded = self.bursts.read().where("num_trades > 0")
+        return traded.select(*_SPAN.names, "num_trades", "total_volume", vwap().alias("vwap"))
 
 
 class ProductAlertsView(LiveView):
     """The log of each product's one-minute staleness alert: when it fired and when it recovered.
 
-    ``healthy`` holds the unbroken runs of checks that a product passed. Any product's message
-    advances the clock, so a silent product fires without a message of its own, and a late message
-    corrects the log.
+    ``healthy`` holds the unbroken runs of checks that a product passed, and ``products`` each one's
+    first check and newest message. Any product's message advances the clock, so a silent product
+    fires without a message of its own, and a late message corrects the log.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.healthy = Table(spark, f"{root}/healthy", schema_of(_SPAN, newest=TIME), "last_time")
+        self.healthy = Table(spark, f"{root}/healthy", _SPAN, "last_time")
+        seen = schema_of(product_id=TEXT, first_check=TIME, newest=TIME)
+        self.products = Table(spark, f"{root}/products", seen)
         entry = schema_of(product_id=TEXT, checked_at=TIME, state=TEXT)
         self.log = Table(spark, f"{root}/log", entry, "checked_at")
 
@@ -83,27 +97,35 @@ class ProductAlertsView(LiveView):
         return stream.select("product_id", "time", "sequence").dropna()
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        passed = minute_checks(batch, ["product_id"]).selectExpr(
-            "product_id", "checked_at AS first_time", "checked_at AS last_time", "newest"
-        )
-        changed = _absorb(self.healthy, passed, MINUTE, [F.max("newest").alias("newest")], load)
-        if changed is not None:
-            # Alerts that the advancing clock makes due come after all that is logged.
-            since = min(changed.date(), max(self.log.days(), default=date.min))
-            self.log.rewrite(lambda _: self._entries(since), self.log.days(since), load)
-
-    def _entries(self, since: date) -> DataFrame:
-        runs = self.healthy.read()
-        first_check = F.min("first_time").over(Window.partitionBy("product_id"))
+        if self.products.has(load):
+            return
+        checks = materialize(minute_checks(batch, ["product_id"]))
+        passed = checks.select("product_id", "checked_at", "checked_at").toDF(*_SPAN.names)
+        days = _absorb(self.healthy, passed, MINUTE, [], load)
+
+        known = self.products.read()
+        seen = known.union(checks.select("product_id", "checked_at", "newest"))
+        ends = (F.min("first_check").alias("first_check"), F.max("newest").alias("newest"))
+        products = materialize(seen.groupBy("product_id").agg(*ends))
+        # A former first run now follows an alert, and alerts just ahead of the old clock are due.
+        preceded = known.join(products, ["product_id", "first_check"], "anti")
+        days |= _days(preceded.select("first_check"))
+        days |= _days(known.selectExpr("max(newest) clock", "max(newest) + INTERVAL 2 MINUTE due"))
+        self.log.rewrite(lambda _: self._entries(products, days), days, load)
+        self.products.rewrite(lambda _: products, load=load)
+
+    def _entries(self, products: DataFrame, days: set[date]) -> DataFrame:
+        runs = self.healthy.read(self.healthy.days(since=min(days, default=date.max) - DAY))
         changes = {
-            NORMAL: F.when(F.col("first_time") > first_check, F.col("first_time")),
+            NORMAL: F.when(F.col("first_time") > F.col("first_check"), F.col("first_time")),
             FIRING: F.col("last_time") + MINUTE,
         }
         return (
-            runs.withColumns(changes)
+            runs.join(products, "product_id")
+            .withColumns(changes)
             .unpivot("product_id", list(changes), "state", "checked_at")
-            .where(F.col("checked_at") <= runs.agg(F.max("newest")).scalar())
-            .where(day_of("checked_at") >= since.isoformat())
+            .where(F.col("checked_at") <= products.agg(F.max("newest")).scalar())
+            .where(day_of("checked_at").isin([day.isoformat() for day in days]))
         )
 
     def read(self) -> DataFrame:

@@ -1,6 +1,9 @@
 """The trade ids that are still missing, while live and refetched trades stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.trades import HAS_TRADE_KEY
@@ -14,6 +17,7 @@ from tickloom.storage.table import Load
 from tickloom.streaming.runner import LiveView
 
 _LEAST_ID, _GREATEST_ID = -(2**63), 2**63 - 1
+_FILTER_BANDS = 128
 
 _RANGE = schema_of(product_id=TEXT, first_missing=LONG, last_missing=LONG)
 
@@ -45,6 +49,18 @@ def _without(ranges: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _from_lowest_ids(reach: DataFrame) -> Column:
+    """A filter of bounded length by which the scan skips the ranges below a batch's ids."""
+    band = F.ntile(_FILTER_BANDS).over(Window.orderBy("product_id")).alias("band")
+    bands = reach.select("*", band).groupBy("band")
+    bounds = bands.agg(F.min("product_id"), F.max("product_id"), F.min("low")).collect()
+    near = (
+        F.col("product_id").between(first, last) & (F.col("last_missing") >= low)
+        for _, first, last, low in bounds
+    )
+    return reduce(or_, near, F.lit(False))
+
+
 class OpenGapsView(LiveView):
     """The ranges of unseen trade ids between each product's least and greatest seen id.
 
@@ -55,7 +71,8 @@ class OpenGapsView(LiveView):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.unseen = MergingTable(spark, f"{root}/unseen", schema_of(_RANGE, change=LONG), _net)
+        log = schema_of(_RANGE, change=LONG)
+        self.unseen = MergingTable(spark, f"{root}/unseen", log, _net, order_by=_RANGE.names)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(HAS_TRADE_KEY).select(*TRADE_KEY)
@@ -74,6 +91,7 @@ class OpenGapsView(LiveView):
         )
         logged = (
             self.unseen.increments()
+            .where(_from_lowest_ids(reach))
             .join(reach, "product_id")
             .where("first_missing <= high AND last_missing >= low")
             .drop("low", "high")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import wire
 from tickloom.functions.clock import MINUTE, bucket, micros_between
 from tickloom.ingest.decode import product_messages
+from tickloom.operators.joins import join_summary
 from tickloom.operators.layout import spread
 from tickloom.schemas import LONG, TEXT, TIME, schema_of
 from tickloom.storage.merging import MergingTable
@@ -66,14 +67,11 @@ def pair_matches(sightings: DataFrame, tolerance: timedelta) -> DataFrame:
         F.min(F.when(F.col("role") == "echo", tick)).over(lap.orderBy("at")),
     )
     found = line.withColumn("found", first_tick).where("role = 'opening'")
-    return (
-        sightings.where("message_type = 'match'")
-        .join(found.select(*instant, "found.*"), instant)
-        .select(
-            *_MESSAGE.names,
-            F.col("tick_id").alias("tick_message_id"),
-            micros_between("received_at", "tick_at").alias("lag_us"),
-        )
+    matches = sightings.where("message_type = 'match'")
+    return join_summary(matches, found.select(*instant, "found.*"), instant).select(
+        *_MESSAGE.names,
+        F.col("tick_id").alias("tick_message_id"),
+        micros_between("received_at", "tick_at").alias("lag_us"),
     )
 
 
@@ -95,7 +93,7 @@ class MatchPairsView(LiveView):
         self.pairs = MergingTable(spark, f"{root}/pairs", _PAIR, _best_pairs, "received_at")
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        arrived = self.sightings.append(trade_sightings(spread(batch)), load)
+        arrived = self.sightings.add(trade_sightings(spread(batch)), load)
         context = rows_near(self.sightings, arrived, _TRADE, self.tolerance)
         self.pairs.add(pair_matches(context, self.tolerance), load)
 

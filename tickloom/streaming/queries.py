@@ -4,10 +4,20 @@ Each one streams the capture into tables under the scratch folder until it has c
 returns what the view then holds.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.clock import FIVE_MINUTES, bucket
+from tickloom.ingest.tables import raw_table
+from tickloom.plans.marts import with_vwap
+from tickloom.repair.trades import merge_backfill
+from tickloom.schemas import TICKER
 from tickloom.sources.capture import read_table, stream_table
+from tickloom.sources.files import replay_in_order
 from tickloom.storage.scratch import scratch_folder
+from tickloom.storage.table import Load, Table
 from tickloom.streaming import watermarked
 from tickloom.streaming.activity import ProductAlertsView, TradingBurstsView
 from tickloom.streaming.books import OrderBookView
@@ -15,7 +25,7 @@ from tickloom.streaming.gaps import OpenGapsView
 from tickloom.streaming.matches import MatchPairsView
 from tickloom.streaming.models import FeedVwapView, MinuteRollupView, StagingView, VwapChainView
 from tickloom.streaming.rate import IngestRateView
-from tickloom.streaming.runner import LiveView, run_to_end
+from tickloom.streaming.runner import LiveView, run_to_end, start_batches
 from tickloom.streaming.ticks import DistinctTicksView, LatestTickView
 from tickloom.streaming.vwap import ClosedVwapView, SlidingVwapView, VwapDashboardView
 
@@ -27,15 +37,15 @@ def _caught_up(view: type[LiveView], stream: DataFrame) -> DataFrame:
     return view(spark, scratch_folder(spark, view.__name__)).catch_up(stream).read()
 
 
-def _ticker_in_one_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A capture's files are in no order, so jobs that close intervals take them all at once."""
-    return stream_table(spark, sf_dir, "ticker", batch_bytes=None)
-
-
-def _appended(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
+def _appended(spark: SparkSession, sf_dir: str, final: Callable[..., DataFrame]) -> DataFrame:
+    """A capture's files are in no order, and a watermark would drop most of them as late."""
+    trades = read_table(spark, sf_dir, "ticker").select("time", "price", "last_size")
+    stream = final(replay_in_order(trades, "time"), WATERMARK_DELAY)
     root = scratch_folder(spark, "watermarked")
-    run_to_end(watermarked.start_appending(stream, f"{root}/rows", f"{root}/checkpoint"))
+    query = watermarked.start_appending(stream, f"{root}/rows", f"{root}/checkpoint")
+    run_to_end(query)
+    if dropped := watermarked.late_drops(query):
+        raise RuntimeError(f"the replay came out of order, and {dropped} partial sums were dropped")
     return spark.read.schema(stream.schema).parquet(f"{root}/rows")
 
 
@@ -75,6 +85,31 @@ def ingest_rate_view_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return view.catch_up(stream_table(spark, sf_dir, "ticker")).read()
 
 
+def backfill_live_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Backfill the raw table under its live views; returns what they hold per 5-minute interval.
+
+    Staging, rollup, mart and ingestion rate take in the recovered trades and take out the replaced
+    ones, so an outage is mended without a rebuild.
+    """
+    root = scratch_folder(spark, "platform")
+    raw, ticks = raw_table(spark, f"{root}/raw"), stream_table(spark, sf_dir, "ticker")
+    run_to_end(start_batches(ticks, f"{root}/loader", raw.add))
+    chain = VwapChainView(spark, f"{root}/chain").catch_up(raw)
+    rate = IngestRateView(spark, f"{root}/rate").catch_up(raw)
+
+    fetched = read_table(spark, sf_dir, "ticker_backfill")
+    merge_backfill(raw, fetched, Table(spark, f"{root}/unidentified", TICKER), Load("backfill"))
+    models, counts = chain.catch_up(raw).models, rate.catch_up(raw).counts
+
+    staged = models.staging.read().groupBy(bucket("trade_time", FIVE_MINUTES).alias("minute"))
+    counted = counts.increments().groupBy(bucket("minute", FIVE_MINUTES).alias("minute"))
+    return (
+        staged.agg(F.count("*").alias("staged_rows"))
+        .join(with_vwap(models.interval_totals(), ["minute"]), "minute", "full")
+        .join(counted.agg(F.sum("num_trades").alias("rate_trades")), "minute", "left")
+    )
+
+
 def stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop redelivered ticks, so that reconnects do not inflate volumes.
 
@@ -89,7 +124,7 @@ def stream_closed_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
     This is for consumers that cannot take revisions. Trades that come later go to a side table.
     """
     view = ClosedVwapView(spark, scratch_folder(spark, "closed-vwap"))
-    return view.catch_up(_ticker_in_one_batch(spark, sf_dir)).finish().read()
+    return view.catch_up(stream_table(spark, sf_dir, "ticker")).finish().read()
 
 
 def stream_sliding_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -150,10 +185,9 @@ def stream_order_book(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def watermarked_minutes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each minute's sums once, when the watermark has passed it."""
-    ticker = _ticker_in_one_batch(spark, sf_dir)
-    return _appended(watermarked.final_minutes(ticker, WATERMARK_DELAY))
+    return _appended(spark, sf_dir, watermarked.final_minutes)
 
 
 def watermarked_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each 5-minute VWAP once, from minute windows chained in the same query."""
-    return _appended(watermarked.final_vwap(_ticker_in_one_batch(spark, sf_dir), WATERMARK_DELAY))
+    return _appended(spark, sf_dir, watermarked.final_vwap)

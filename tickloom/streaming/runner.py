@@ -3,13 +3,16 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.storage.table import Load
+from tickloom.storage.cursor import Cursor, Handler
+from tickloom.storage.filesystem import FileSystem
+from tickloom.storage.manifest import ConflictError
+from tickloom.storage.scratch import scratch_scope
+from tickloom.storage.table import Load, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +29,7 @@ def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> Data
 def start_batches(
     stream: DataFrame,
     checkpoint: str,
-    apply: Callable[[DataFrame, Load], object],
+    apply: Handler,
     every: str | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` on each micro-batch.
@@ -39,7 +42,8 @@ def start_batches(
     def apply_batch(batch: DataFrame, number: int) -> None:
         started = time.monotonic()
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
-        apply(batch, Load(query_id, number))
+        with scratch_scope(batch.sparkSession):
+            apply(batch, Load(query_id, number))
         log.info("batch %d of %s took %.1f s", number, checkpoint, time.monotonic() - started)
 
     return stream_writer(stream, checkpoint, every).foreachBatch(apply_batch).start()
@@ -54,9 +58,9 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 class LiveView(ABC):
-    """Tables under ``root`` that follow a stream.
+    """Tables under ``root`` that follow a stream, or the commits of a stored table.
 
-    All state is in those tables and the stream's checkpoint beside them. So there is no watermark
+    All state is in those tables and the record of progress beside them. So there is no watermark
     behind which rows are lost, any session can :meth:`read` the view at any time, and a new
     instance on the same ``root`` goes on where the last one stopped.
     """
@@ -76,15 +80,61 @@ class LiveView(ABC):
     def apply(self, batch: DataFrame, load: Load) -> None:
         """Take in one batch of selected rows; safe to repeat after a failure at any point."""
 
+    def retract(self, batch: DataFrame, load: Load) -> None:
+        """Take out selected rows that a repair has replaced. A view of what was seen keeps them."""
+
+    def settle(self) -> None:
+        """Called when the view has taken all that its source had."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The view's current content."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow ``stream``: a batch ``every`` so often, or just until it has caught up."""
-        return start_batches(self.select(stream), f"{self.root}/checkpoint", self.apply, every)
+    def start(self, source: DataFrame | Table, every: str) -> StreamingQuery:
+        """Follow ``source``, with a batch ``every`` so often."""
+        return self._start(source, every)
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Take in all that ``stream`` has now and wait for that to finish."""
-        run_to_end(self.start(stream))
+    def catch_up(self, source: DataFrame | Table) -> Self:
+        """Take in all that ``source`` has now and wait for that to finish."""
+        run_to_end(self._start(source, None))
+        self.settle()
         return self
+
+    def _start(self, source: DataFrame | Table, every: str | None) -> StreamingQuery:
+        files = FileSystem(self.spark, self.root)
+        cursor, checkpoint = Cursor(files, self.root), f"{self.root}/checkpoint"
+        is_table = isinstance(source, Table)
+        if cursor.exists() != is_table and (cursor.exists() or files.exists(checkpoint)):
+            raise ConflictError(f"{self.root} has rows from another source; they would count twice")
+
+        def take(batch: DataFrame, load: Load) -> None:
+            if is_table:
+                cursor.advance(source, self._selected(self.apply), self._selected(self.retract))
+            else:
+                self.apply(batch, load)
+            if every:
+                self.settle()
+
+        if not is_table:
+            return start_batches(self.select(source), checkpoint, take, every)
+        # Each new manifest wakes the view up, and the cursor says which rows are due.
+        commits = self.spark.readStream.option("ignoreMissingFiles", True)
+        commits = commits.text(f"{source.manifests.folder}/*.json")
+        return start_batches(commits, f"{self.root}/commits", take, every)
+
+    def _selected(self, handle: Handler) -> Handler:
+        return lambda rows, load: handle(self.select(rows), load)
+
+
+class SummingView(LiveView):
+    """A view of sums, from which replaced rows are taken out by adding their negatives."""
+
+    @abstractmethod
+    def count(self, batch: DataFrame, load: Load, sign: int) -> None:
+        """Add the sums of ``batch`` times ``sign``."""
+
+    def apply(self, batch: DataFrame, load: Load) -> None:
+        self.count(batch, load, 1)
+
+    def retract(self, batch: DataFrame, load: Load) -> None:
+        self.count(batch, load, -1)

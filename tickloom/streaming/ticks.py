@@ -32,7 +32,7 @@ class DistinctTicksView(LiveView):
             earlier = rows_near(self.ticks, batch, ["sequence", "trade_id", "time"])
             marked = marked.unionByName(earlier.withColumn("stored", F.lit(True)))
         ticks = marked.groupBy(*TICK.names).agg(F.bool_or("stored").alias("stored"))
-        self.ticks.append(ticks.where("NOT stored"), load)
+        self.ticks.add(ticks.where("NOT stored"), load)
 
     def read(self) -> DataFrame:
         return self.ticks.read()

@@ -17,12 +17,13 @@ from tickloom.functions.clock import (
     time_literal,
 )
 from tickloom.functions.trades import IS_TRADE, trade_sums, vwap
-from tickloom.operators.rollup import product_sums
+from tickloom.operators.rollup import product_sums, signed
 from tickloom.plans.marts import is_charted, vwap_chart
 from tickloom.schemas import DOUBLE, LONG, TEXT, TICKER, TIME, schema_of
+from tickloom.storage.manifest import ConflictError
 from tickloom.storage.merging import rollup_table
 from tickloom.storage.table import Load, Table
-from tickloom.streaming.runner import LiveView
+from tickloom.streaming.runner import LiveView, SummingView
 
 _TRADE_COLUMNS = ("product_id", "time", "price", "last_size")
 
@@ -36,7 +37,7 @@ _FINAL_VWAP = schema_of(
 )
 
 
-class SlidingVwapView(LiveView):
+class SlidingVwapView(SummingView):
     """A moving VWAP, by default over an hour and every five minutes. Late trades always count."""
 
     def __init__(
@@ -55,15 +56,16 @@ class SlidingVwapView(LiveView):
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_TRADE).select(*_TRADE_COLUMNS)
 
-    def apply(self, batch: DataFrame, load: Load) -> None:
+    def count(self, batch: DataFrame, load: Load, sign: int) -> None:
         # Trades are summed per step first, so it is the sums that are copied into each window.
         first_start = F.col("period") - (self.length - self.step)
         starts = F.explode(F.sequence(first_start, "period", F.lit(self.step)))
         shares = product_sums(batch, self.step).withColumn("window_start", starts)
-        self.windows.add(self.windows.merge(shares), load)
+        self.windows.add(signed(self.windows.merge(shares), sign), load)
 
     def read(self) -> DataFrame:
-        return self.windows.read().select(
+        traded = self.windows.read().where("num_trades > 0")
+        return traded.select(
             "product_id",
             "window_start",
             (F.col("window_start") + self.length).alias("window_end"),
@@ -73,7 +75,7 @@ class SlidingVwapView(LiveView):
         )
 
 
-class VwapDashboardView(LiveView):
+class VwapDashboardView(SummingView):
     """Each product's 5-minute VWAP chart, refreshed from stored sums instead of raw trades."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -85,9 +87,10 @@ class VwapDashboardView(LiveView):
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_TRADE).select(*_TRADE_COLUMNS)
 
-    def apply(self, batch: DataFrame, load: Load) -> None:
+    def count(self, batch: DataFrame, load: Load, sign: int) -> None:
         intervals = batch.groupBy(bucket("time", FIVE_MINUTES).alias("vwap_period"), "product_id")
-        self.sums.add(intervals.agg(*trade_sums(), F.max("time").alias("last_time")), load)
+        sums = intervals.agg(*trade_sums(), F.max("time").alias("last_time"))
+        self.sums.add(signed(sums, sign), load)
 
     def read(self, as_of: datetime | None = None, span: timedelta = DAY) -> DataFrame:
         """The ``span`` before ``as_of`` or the latest trade, for the products that traded in it."""
@@ -96,7 +99,8 @@ class VwapDashboardView(LiveView):
             as_of = self.sums.increments(newest_day).agg(F.max("last_time")).first()[0]
         now = time_literal(as_of)
         days = self.sums.days(since=naive_utc(as_of - span).date()) if as_of else ()
-        sums = self.sums.read(days).where(is_charted("vwap_period", now, span))
+        traded = self.sums.read(days).where("num_trades > 0")
+        sums = traded.where(is_charted("vwap_period", now, span))
         products = sums.select("product_id").distinct()
         return vwap_chart(products, sums.drop("last_time"), now, span)
 
@@ -104,42 +108,57 @@ class VwapDashboardView(LiveView):
 class ClosedVwapView(LiveView):
     """5-minute VWAPs that are published once, after a period of grace, and never revised.
 
-    The stream must come in order of ``received_at``. Whether a trade makes its deadline depends on
-    its own arrival time, not on how batches fall; those that miss it go to the ``late`` table. An
-    interval closes when an on-time trade's time reaches its deadline. It is held back until the
-    arrival clock is there too, as one trade stamped in the future must not shut others out.
+    Whether a trade makes its deadline depends on its own arrival time, not on how batches fall;
+    those that miss it go to the ``late`` table. An interval closes when both an on-time trade's
+    time and the arrival clock have reached its deadline, as one trade stamped in the future must
+    not shut others out. Closed intervals are published whenever the view has caught up, so a
+    backlog may come in any order, but what comes after it must have been received later.
     """
 
     # Each publication is numbered by the last interval that it closes.
     _PUBLICATION = "closed intervals"
+    # Marks that hold the last interval whose deadline the arrival clock has reached.
+    _ARRIVAL = "arrival clock"
+    _END = Load("end of stream")
 
     def __init__(self, spark: SparkSession, root: str, grace: timedelta = 10 * MINUTE):
         super().__init__(spark, root)
         self.wait = FIVE_MINUTES + grace
-        self.sums = rollup_table(
-            spark, f"{root}/sums", "period", ["product_id"], latest=["time", "received_at"]
-        )
+        self.sums = rollup_table(spark, f"{root}/sums", "period", ["product_id"], latest=["time"])
         self.late = Table(spark, f"{root}/late", _LATE_TRADE, "time")
         self.published = Table(spark, f"{root}/published", _FINAL_VWAP, "period")
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_TRADE).select(*_LATE_TRADE.names)
+        return stream.select(*_LATE_TRADE.names)
 
     def apply(self, batch: DataFrame, load: Load) -> None:
-        trades = batch.withColumn("period", bucket("time", FIVE_MINUTES))
-        period = F.col("period")
-        # In a stream that is out of order, a published interval is closed to any trade.
-        still_open = period > time_literal(_interval_start(self._last_closed()))
-        on_time = still_open & (F.col("received_at") < period + self.wait)
-        self.late.append(trades.where(~on_time), load)
-        clocks = [F.max(name).alias(name) for name in ("time", "received_at")]
-        intervals = trades.where(on_time).groupBy("period", "product_id")
-        self.sums.add(intervals.agg(*trade_sums(), *clocks), load)
-        self._publish("least(max(time), max(received_at))")
+        arrived = batch.agg(F.max("received_at")).first()[0]
+        if arrived and self.published.has(self._END):
+            raise ConflictError(f"the stream of {self.root} was declared to have ended")
+        trades = self._judged(batch)
+        self.late.add(trades.where("NOT on_time"), load)
+        self.sums.add(self._on_time_sums(trades), load)
+        if self._due_by(arrived) > (self.sums.latest_load(self._ARRIVAL) or 0):
+            self.sums.mark(Load(self._ARRIVAL, self._due_by(arrived)))
+
+    def retract(self, batch: DataFrame, load: Load) -> None:
+        self.sums.add(signed(self._on_time_sums(self._judged(batch)), -1), load)
+
+    def settle(self) -> None:
+        done, closing = self._last_closed(), self._due_by(self._latest_trade())
+        if not self.published.has(self._END):
+            closing = min(closing, self.sums.latest_load(self._ARRIVAL) or 0)
+        if closing > done:
+            first, last = (time_literal(_interval_start(n)) for n in (done + 1, closing))
+            days = self.sums.days(since=_interval_start(done).date())
+            due = self.sums.read(days).where(F.col("period").between(first, last))
+            traded = due.where("num_trades > 0").withColumn("vwap", vwap())
+            self.published.add(traded, Load(self._PUBLICATION, closing))
 
     def finish(self) -> Self:
-        """Publish the closed intervals that wait for the arrival clock, once the stream is over."""
-        self._publish("max(time)")
+        """Declare the stream over: stop waiting for the arrival clock, and refuse further input."""
+        self.published.mark(self._END)
+        self.settle()
         return self
 
     def read(self) -> DataFrame:
@@ -148,15 +167,24 @@ class ClosedVwapView(LiveView):
     def _last_closed(self) -> int:
         return self.published.latest_load(self._PUBLICATION) or 0
 
-    def _publish(self, clock: str) -> None:
-        done = self._last_closed()
-        days = self.sums.days(since=_interval_start(done).date())
-        now = self.sums.increments(days).selectExpr(clock).first()[0]
-        closing = (now - datetime.min - self.wait) // FIVE_MINUTES if now else done
-        if closing > done:
-            first, last = (time_literal(_interval_start(n)) for n in (done + 1, closing))
-            due = self.sums.read(days).where(F.col("period").between(first, last))
-            self.published.append(due.withColumn("vwap", vwap()), Load(self._PUBLICATION, closing))
+    def _due_by(self, clock: datetime | None) -> int:
+        return (clock - datetime.min - self.wait) // FIVE_MINUTES if clock else 0
+
+    def _latest_trade(self) -> datetime | None:
+        return self.sums.increments(sorted(self.sums.days())[-1:]).agg(F.max("time")).first()[0]
+
+    def _judged(self, batch: DataFrame) -> DataFrame:
+        trades = batch.where(IS_TRADE).withColumn("period", bucket("time", FIVE_MINUTES))
+        period = F.col("period")
+        # In a stream that is out of order, a published interval is closed to any trade.
+        still_open = period > time_literal(_interval_start(self._last_closed()))
+        on_time = still_open & (F.col("received_at") < period + self.wait)
+        return trades.withColumn("on_time", on_time)
+
+    @staticmethod
+    def _on_time_sums(trades: DataFrame) -> DataFrame:
+        intervals = trades.where("on_time").groupBy("period", "product_id")
+        return intervals.agg(*trade_sums(), F.max("time").alias("time"))
 
 
 def _interval_start(number: int) -> datetime:

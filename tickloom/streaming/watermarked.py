@@ -2,33 +2,37 @@
 
 The live views of this package count a trade however late it comes. These queries give that up for
 append-only output and bounded state: a bucket is emitted when the latest trade time is ``delay``
-past its end, and trades that come after that may be dropped.
+past its end. Trades that come after that are dropped, which :func:`late_drops` reports.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import EPOCH, MICROSECOND, micros_between, time_literal
+from tickloom.functions.clock import MICROSECOND, micros_between, time_literal
 from tickloom.functions.trades import trade_sums
 from tickloom.operators.rollup import add_up
 from tickloom.plans.marts import with_vwap
 from tickloom.schemas import SUMS, TICK
 from tickloom.streaming.runner import stream_writer
 
+# Spark's first watermark is 1970 and would drop all before it, so time is counted from year 1.
+_ORIGIN = datetime.min
+
 
 def _window_start() -> Column:
     micros = F.unix_micros("window.start")
-    return (time_literal(EPOCH) + micros * F.lit(MICROSECOND)).alias("minute")
+    return (time_literal(_ORIGIN) + micros * F.lit(MICROSECOND)).alias("minute")
 
 
 def _minute_windows(
     ticker: DataFrame, delay: str, keys: Sequence[str], drop_repeats: bool
 ) -> DataFrame:
-    # A watermark needs an instant; going by way of the epoch keeps the session's zone out of it.
-    instant = F.timestamp_micros(micros_between(time_literal(EPOCH), "time"))
+    # A watermark needs an instant; going by way of microseconds keeps the session's zone out of it.
+    instant = F.timestamp_micros(micros_between(time_literal(_ORIGIN), "time"))
     timed = ticker.where("time IS NOT NULL").withColumn("at", instant).withWatermark("at", delay)
     if drop_repeats:
         timed = timed.dropDuplicatesWithinWatermark(TICK.names)
@@ -57,3 +61,9 @@ def start_appending(
 ) -> StreamingQuery:
     """Append ``stream`` to Parquet files at ``path``, exactly once, by Spark's own file sink."""
     return stream_writer(stream, checkpoint, every).format("parquet").start(path)
+
+
+def late_drops(query: StreamingQuery) -> int:
+    """How many partial sums of late trades the watermark has dropped in the recent batches."""
+    states = (state for progress in query.recentProgress for state in progress["stateOperators"])
+    return sum(state["numRowsDroppedByWatermark"] for state in states)
