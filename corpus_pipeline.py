@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus's folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus's folder, and works on
+all that the stage before it kept. All but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
