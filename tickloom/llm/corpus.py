@@ -52,6 +52,12 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", prefer: str = "text") -> Da
     return join_summary(packed, shared, [key], "left_anti").union(winners).select("row.*")
 
 
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``documents``, whatever their other columns, less those whose ``doc_id`` is ``unwanted``."""
+    packed = documents.select("doc_id", F.struct("*").alias("row"))
+    return join_summary(packed, unwanted.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
+
+
 def identified_texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, :func:`one_per_id`, with null as the empty text."""
     return one_per_id(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
@@ -66,25 +72,25 @@ def lowest_draws(rows: DataFrame, draw: Column, key: str, limit: int) -> DataFra
 
 
 def training_sample(
-    documents: DataFrame, label: str, max_documents: int, max_bytes: int
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> DataFrame:
-    """A repeatable random choice of ``documents`` that serves all values of ``label`` alike.
+    """A repeatable random choice of ``doc_id, text, label`` that serves all strata alike.
 
-    It has at most ``max_documents`` rows, and all texts but the last fit in ``max_bytes``. Texts
-    that would crowd the others out are drawn last. Rows without a label or an id are never drawn.
+    ``labels`` has ``doc_id``, ``label`` and ``stratum``. They are drawn first, so the other texts
+    never move. The sample has at most ``max_documents`` rows, and all texts but the last fit in
+    ``max_bytes``; texts that would crowd the others out come last. A row with a null id, text or
+    stratum is never drawn, and of rows that share an id the greatest counts.
     """
-    sizes = documents.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(
-        "doc_id", F.col(label).alias("label"), F.octet_length(text_or_empty()).alias("bytes")
-    )
-    sizes = materialize(sizes)
-    sizes = join_summary(sizes, sizes.groupBy("label").count(), ["label"])
-    draw = uniform("doc_id") * F.col("count")
-    in_turn = Window.orderBy(F.col("bytes") > max_bytes / 32, draw, "doc_id")
-    chosen = (
-        lowest_draws(sizes, draw, "doc_id", max_documents)
-        .withColumn("taken", F.sum("bytes").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("taken") - F.col("bytes") < max_bytes)
-    )
-    drawn = documents.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    one_row = F.max(F.struct("*")).alias("row")
-    return drawn.where(F.col(label).isNotNull()).groupBy("doc_id").agg(one_row).select("row.*")
+    labels = labels.dropna(subset=["doc_id", "stratum"])
+    strata = labels.groupBy("stratum").count()
+    counted = join_summary(labels, strata, ["stratum"], counted_by="count")
+    counted = counted.withColumn("draw", uniform("doc_id") * F.col("count"))
+    drawn = materialize(lowest_draws(counted, F.col("draw"), "doc_id", max_documents))
+
+    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.max(F.struct("text", "label", "draw")).alias("row"))
+    texts = materialize(texts.select("doc_id", "row.*", F.octet_length("row.text").alias("bytes")))
+    in_turn = Window.orderBy(F.col("bytes") > max_bytes / 32, "draw", "doc_id")
+    before = (F.sum("bytes").over(in_turn) - F.col("bytes")).alias("before")
+    fitting = texts.select("doc_id", before).where(F.col("before") < max_bytes)
+    return texts.join(F.broadcast(fitting), "doc_id").select("doc_id", "text", "label")

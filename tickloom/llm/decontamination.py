@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import mix, offsets_of, owners_of, ranges, runs, slide
+from tickloom.llm.arrays import mix, offsets_of, ranges, runs, slide
 from tickloom.llm.batches import share, slices
-from tickloom.llm.characters import BLANK, DIGIT, LETTER, SYMBOL, Characters
-from tickloom.llm.corpus import identified_texts, one_per_id, text_or_empty
+from tickloom.llm.characters import BLANK, DIGIT, SYMBOL, Characters
+from tickloom.llm.corpus import identified_texts, one_per_id, text_or_empty, without_ids
 from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize
 
@@ -95,7 +95,8 @@ class _Canonicalizer:
         signs = np.flatnonzero(kinds == SYMBOL)
         in_number = characters.map(lambda char: char in ".,/", bool, signs)
         in_number &= (kinds[signs - 1] == DIGIT) & (kinds[signs + 1] == DIGIT)
-        kinds[signs] = characters.map(lambda char: SYMBOL if char in UNIT_SIGNS else BLANK, at=signs)
+        is_unit = characters.map(lambda char: char in UNIT_SIGNS, bool, signs)
+        kinds[signs] = np.where(is_unit, SYMBOL, BLANK)
         kinds[signs[in_number]] = DIGIT
         starts, stops = runs(kinds)
         values, opening = characters.hash(starts, stops), kinds[starts]
@@ -107,8 +108,8 @@ class _Canonicalizer:
         types[opening == SYMBOL] = _UNIT
         yield self._join_slots(characters, starts, stops, types, values)
 
-        names = np.flatnonzero(characters.map(str.isupper, bool, starts) & (opening == LETTER))
-        names = names[characters.map(str.islower, bool, starts[names] + 1) & (types[names] == _WORD)]
+        names = np.flatnonzero(characters.map(str.isupper, bool, starts) & (types == _WORD))
+        names = names[characters.map(str.islower, bool, starts[names] + 1)]
         types[names[~np.isin(values[names], self._common)]] = _NAME
         yield self._join_slots(characters, starts, stops, types, values)
 
@@ -209,7 +210,7 @@ def find_leaks(
     items = _window_rows(benchmark, "item_id", widths=widths)
     widths = [row[0] for row in items.select(F.size("slots")).distinct().collect()]
     found = _window_rows(documents, "doc_id", widths=widths, bitmap=share(_bitmap(items)))
-    found = found.selectExpr("id AS doc_id", "view", "template", "position AS at", "slots AS filled")
+    found = found.drop("tokens").toDF("doc_id", "view", "at", "template", "filled")
 
     pair = ("doc_id", "item_id")
     tokens = (
@@ -263,4 +264,4 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **thresholds:
     """The rows, :func:`~tickloom.llm.corpus.one_per_id`, in which :func:`find_leaks` finds none."""
     documents = one_per_id(documents)
     leaked = find_leaks(documents, benchmark, **thresholds).select("doc_id").distinct()
-    return join_summary(documents, leaked, ["doc_id"], "left_anti")
+    return without_ids(documents, leaked)

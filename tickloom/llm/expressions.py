@@ -12,7 +12,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running ``combine`` of an array, by doubling: appending to an array would be quadratic."""
+    """The running ``combine`` of an array, by doubling: appending to one would be quadratic."""
 
     def widen(partial: Column, power: Column) -> Column:
         reach = F.pow(2, power).cast("int")

@@ -116,7 +116,8 @@ class _Outline(HTMLParser):
         _, block, unseen = self._open[-1]
         unseen |= tag in UNSEEN or "hidden" in values or values.get("aria-hidden") == "true"
         unseen |= bool(_INVISIBLE.search(values.get("style", "")))
-        names = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        names = _DESCRIPTIVE.sub("", names)
         marked = not FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(names)))
         if tag in BLOCKS and not unseen:
             titles = self._depths["article"] and "header" in f"{tag} {names}"
@@ -192,16 +193,23 @@ def _measure(nodes: list[_Node]) -> None:
         node.densest = max([node, *below], key=lambda other: other.density_sum)
 
 
+def _subtree(root: _Node) -> list[_Node]:
+    nodes = [root]
+    for node in nodes:
+        nodes += node.children
+    return nodes
+
+
 def _article_parts(nodes: list[_Node]) -> set[_Node]:
     """The subtrees that make up the article."""
     best = nodes[0].densest
     # Where the page says which element is the article, the subtree snaps to that boundary.
-    inner = best
-    while inner.children and inner.tag not in ("article", "main"):
-        inner = max(inner.children, key=lambda child: (child.tag == "article", child.headline))
-    if declared := [node for node in inner.path() if node.tag == "article"]:
-        return {declared[-1]}
-    best = inner.densest if inner.tag == "main" else best
+    around = [node for node in best.path() if node.tag == "article"]
+    within = (node for node in _subtree(best) if node.headline or 2 * node.chars > best.chars)
+    declared = around[-1:] or [node for node in within if node.tag in ("article", "main")][-1:]
+    if declared and declared[0].tag == "article":
+        return set(declared)
+    best = declared[0].densest if declared else best
 
     path = set(best.path())
     threshold = min(node.density for node in path)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, owners_of, ranges, runs
 from tickloom.llm.batches import map_texts
@@ -79,8 +80,7 @@ class _Words:
         self.characters = Characters(texts)
         starts, stops = runs(self.characters.kinds == LETTER)
         # A run of marks alone, as after an emoji, is no word.
-        real = self.characters.map(str.isalpha, bool, starts)
-        real |= self.characters.map(str.isalpha, bool, stops - 1)
+        real = np.logical_or.reduceat(self.characters.map(str.isalpha, bool), starts)
         self.starts, self.stops = starts[real], stops[real]
         self.per_text = self.characters.per_text(self.starts)
         coded = pa.array(self.characters.hash(self.starts, self.stops)).dictionary_encode()
@@ -201,13 +201,12 @@ def fit_language_tagger(
     """Fit the field to ``text`` and ``lang``, on a sample that is drawn by ``doc_id``.
 
     The sample serves all languages alike and is bounded by ``max_documents`` and ``max_bytes``;
-    allow about 100 kB per language. Rows with a null in these columns, and other columns, are ignored.
+    allow about 100 kB per language. Other columns, and rows with a null in these, are ignored.
     """
-    labelled = documents.select("doc_id", "text", "lang").where("text IS NOT NULL")
-    sample = training_sample(labelled, "lang", max_documents, max_bytes)
-    sample = sample.selectExpr("doc_id", "make_valid_utf8(text) AS text", "lang").toArrow()
-    sample = sample.sort_by("doc_id")
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    named = documents.selectExpr("doc_id", "lang AS label", "lang AS stratum")
+    sample = training_sample(documents, named, max_documents, max_bytes)
+    sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("doc_id")
+    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     words = _Words(sample["text"])
     labels = np.repeat(labels, words.per_text)
     tagger = _untrained(languages.tolist(), words, labels)

@@ -56,16 +56,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts per slice. The empty word stands for the end of a document."""
     for batch in slices(batches, _SLICE_BYTES):
         words, rows = split_words(batch["text"])
-        coded = pa.concat_arrays([words, pa.array([""] * len(batch), words.type)]).dictionary_encode()
+        ends = pa.array([""] * len(batch), words.type)
+        coded = pa.concat_arrays([words, ends]).dictionary_encode()
         trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
-        codes, size = coded.indices.to_numpy(), len(coded.dictionary)
-        yield pa.record_batch(
-            {
-                "word": coded.dictionary,
-                "trained": np.bincount(codes[np.concatenate([trains[rows], trains])], minlength=size),
-                "seen": np.bincount(codes, minlength=size),
-            }
-        )
+        codes = coded.indices.to_numpy()
+        seen = np.bincount(codes)
+        trained = np.bincount(codes[np.concatenate([trains[rows], trains])], minlength=len(seen))
+        yield pa.record_batch({"word": coded.dictionary, "trained": trained, "seen": seen})
 
 
 def _among_most_frequent(counts: DataFrame, column: str, limit: int) -> Column:
@@ -94,7 +91,8 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     """Tokens and count sums per document. Its ``rare`` words count as unseen until the join."""
     vocabulary = shared()
-    counts, tokens = np.append(vocabulary.counts, 0), np.append(vocabulary.tokens, np.uint16(_OTHER))
+    counts = np.append(vocabulary.counts, 0)
+    tokens = np.append(vocabulary.tokens, np.uint16(_OTHER))
     log_counts = np.log10(counts + smoothing)
     for batch in slices(batches, _SLICE_BYTES):
         words, rows = split_words(batch["text"])
@@ -103,6 +101,7 @@ def _encode(
         per_row = partial(np.bincount, minlength=len(batch))
         n_words = per_row(rows)
         ended = np.insert(tokens[entry], np.cumsum(n_words), END)
+        rare_offsets = offsets_of(per_row(rows[rare]))
         end_log_count = log10(vocabulary.n_documents + smoothing)
         yield pa.record_batch(
             {
@@ -114,7 +113,7 @@ def _encode(
                 "n_known": per_row(rows[counts[entry] > 0]) + (vocabulary.n_documents > 0),
                 "log_counts": per_row(rows, log_counts[entry]) + end_log_count,
                 "other_log_counts": per_row(rows[other], log_counts[entry[other]]).astype(float),
-                "rare": pa.ListArray.from_arrays(offsets_of(per_row(rows[rare])), words.filter(rare)),
+                "rare": pa.ListArray.from_arrays(rare_offsets, words.filter(rare)),
             }
         )
 

@@ -137,7 +137,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = vectors.where(finite & F.exists("embedding", lambda value: value != 0))
-    return one_per_id(usable.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
+    usable = usable.select(F.col("vec_id").cast("long"), "embedding")
+    return one_per_id(usable, "vec_id", "embedding")
 
 
 def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
@@ -145,7 +146,7 @@ def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
 
 
 def _calibrate(tree: KMeansTree, index: DataFrame, trial: pa.Table, k: int, recall: float) -> int:
-    """How many leaves to visit, so that the ``trial`` queries reach ``recall`` with room to spare."""
+    """How many leaves to visit, so that the ``trial`` queries reach ``recall`` with a margin."""
     shared = share(trial)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,8 @@ def _calibrate(tree: KMeansTree, index: DataFrame, trial: pa.Table, k: int, reca
             for at in range(0, len(batch), BLOCK_ROWS):
                 yield from _closest(queries, batch.slice(at, BLOCK_ROWS), k, True).to_batches()
 
-    exact = _ranked(index.mapInArrow(scan, _FOUND), k).groupBy("query_id").agg(F.collect_list("leaf"))
+    exact = _ranked(index.mapInArrow(scan, _FOUND), k)
+    exact = exact.groupBy("query_id").agg(F.collect_list("leaf"))
     vectors = dict(zip(trial["vec_id"].to_pylist(), _matrix(trial["embedding"])))
     needed = []
     for query_id, leaves in sorted(exact.collect()):
@@ -251,7 +253,7 @@ def nearest_neighbours(
 
     # Of equal vectors, only the k + 1 with the smallest ids can be among anyone's k nearest.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    vectors = materialize(vectors.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    vectors = materialize(vectors.withColumn("n", copy).where(F.col("n") <= k + 1).drop("n"))
     count = vectors.count()
     sample = _matrix(_sample(vectors, count, max(256, sample_values // dimensions))["embedding"])
     tree = KMeansTree.fit(sample, branching, max(_MIN_LEAF_SAMPLE, leaf_rows * len(sample) / count))

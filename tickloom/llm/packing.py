@@ -88,7 +88,8 @@ class Bm25Index:
 
         rarity = np.log((self._size - self._counts + 0.5) / (self._counts + 0.5))
         damping = _K1 * (1 - _B + _B * lengths / max(lengths.mean(), 1e-9))
-        self._weights = rarity[terms] * frequency * (_K1 + 1) / (frequency + damping[self._passages])
+        saturated = frequency * (_K1 + 1) / (frequency + damping[self._passages])
+        self._weights = rarity[terms] * saturated
 
         useful = ((rarity > 0) & (self._counts > 1))[terms]
         by_passage = np.sort(self._passages[useful] << 32 | terms[useful])

@@ -153,7 +153,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "birth_date",
-        r"\b(?:[0-3]?[0-9][./][0-3]?[0-9][./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])\b",
+        r"\b(?:[0-3]?\d[./][0-3]?\d[./](?:19|20)\d\d|(?:19|20)\d\d-[01]\d-[0-3]\d)\b",
         0.2,
         support="born|birth|birthday|dob",
     ),
@@ -219,7 +219,9 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
 
 
 def pii_spans(
-    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    text: Column | str,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE,
 ) -> Column:
     """The personal data in a whole text, as an array of ``kind``, ``start``, ``end`` and ``score``.
 
@@ -233,7 +235,9 @@ def pii_spans(
 
 
 def redact(
-    text: Column | str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+    text: Column | str,
+    recognizers: Sequence[Recognizer] = RECOGNIZERS,
+    min_score: float = MIN_SCORE,
 ) -> Column:
     """The text with a placeholder such as ``[EMAIL]`` for each of its :func:`pii_spans`.
 

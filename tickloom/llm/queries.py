@@ -21,7 +21,6 @@ from tickloom.llm.toxicity import (
     category_probabilities,
     fit_classifier_chain,
 )
-from tickloom.operators.joins import join_summary
 
 # The kinds of personal data that are reported whatever their context.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -36,8 +35,8 @@ def toxicity_chain(spark: SparkSession, folder: str) -> ClassifierChain:
     """The chain that the corpus's labels teach: first ``low_quality``, then ``toxic``."""
     labels = read_corpus_table(spark, folder, "labels")
     labels = labels.selectExpr("doc_id", "1 - quality AS low_quality", "toxic")
-    texts = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return fit_classifier_chain(join_summary(texts, labels, ["doc_id"]), ["low_quality", "toxic"])
+    documents = read_corpus_table(spark, folder, "documents")
+    return fit_classifier_chain(documents, labels, ["low_quality", "toxic"])
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,9 +172,9 @@ def remove_repeats(
     """Cut every string of ``min_bytes`` UTF-8 bytes that also starts anywhere else.
 
     All occurrences go, also those in one document and those that overlap. Strings are judged on
-    the input and never cross documents. Neither ``batches`` nor ``task_matches`` changes the result.
-    A null text is empty, rows count :func:`~tickloom.llm.corpus.one_per_id`, and other columns are
-    ignored.
+    the input and never cross documents. Neither ``batches`` nor ``task_matches`` changes the
+    result. A null text is empty, rows count :func:`~tickloom.llm.corpus.one_per_id`, and other
+    columns are ignored.
 
     Returns:
         Per ``doc_id``: its ``n_bytes``; the removed ``spans`` in order, each with a ``start`` and

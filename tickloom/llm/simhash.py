@@ -10,7 +10,7 @@ Copies are reduced to one fingerprint before the join, and a crowded cell is cut
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import offsets_of, owners_of, ranges
 from tickloom.llm.batches import bytes_of, slices, split_words
 from tickloom.llm.components import connected_components
-from tickloom.llm.corpus import identified_texts, one_per_id, text_or_empty
+from tickloom.llm.corpus import identified_texts, one_per_id, text_or_empty, without_ids
 from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize
 
@@ -65,14 +65,11 @@ def _fingerprint(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 def _grid_point(segment_bits: int) -> Column:
     """The bit count of each segment of the fingerprint, in that segment's place."""
-    counts = (
-        F.shiftleft(
-            F.bit_count(F.shiftright("fingerprint", at).bitwiseAND(2**segment_bits - 1)).cast("long"),
-            at,
-        )
-        for at in range(0, 64, segment_bits)
-    )
-    return reduce(lambda point, count: point.bitwiseOR(count), counts)
+    point = F.lit(0).cast("long")
+    for at in range(0, 64, segment_bits):
+        segment = F.shiftright("fingerprint", at).bitwiseAND(2**segment_bits - 1)
+        point = point.bitwiseOR(F.shiftleft(F.bit_count(segment).cast("long"), at))
+    return point
 
 
 def _step(visits: DataFrame, segment_bits: int) -> DataFrame:
@@ -124,9 +121,9 @@ def _group(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
     grouped = (
         nodes.join(linked, "node", "left")
         .where("copies > 1 OR component_id IS NOT NULL")
-        .selectExpr("fingerprint", "coalesce(component_id, node) AS component_id")
+        .selectExpr("fingerprint", "copies", "coalesce(component_id, node) AS component_id")
     )
-    return join_summary(prints, grouped, ["fingerprint"], "left").selectExpr(
+    return join_summary(prints, grouped, ["fingerprint"], "left", counted_by="copies").selectExpr(
         "doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
     )
 
@@ -153,4 +150,4 @@ def drop_near_duplicates(
     documents = one_per_id(documents)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     copies = _group(texts, shingle_words, max_distance).where("doc_id != component_id")
-    return join_summary(documents, copies.select("doc_id"), ["doc_id"], "left_anti")
+    return without_ids(documents, copies)

@@ -112,7 +112,7 @@ def sample_suffixes(texts: DataFrame, length: int, depth: int = DEPTH) -> DataFr
 
     Of equal suffixes in one batch and slice, the first counts all ``copies`` and the others have
     0, so that only one of them is shuffled. A periodic stretch, such as one word over and over,
-    repeats its own windows: it is one entry with a null ``suffix``, beside one for its first period.
+    repeats its own windows: it is one entry with a null ``suffix``, and one for its first period.
     """
     kernel = partial(_sample, length=length, depth=min(depth, length))
     return texts.where(F.octet_length("text") >= length).mapInArrow(kernel, _ENTRY)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import offsets_of, owners_of, runs
 from tickloom.llm.batches import map_texts
 from tickloom.llm.characters import Characters
-from tickloom.llm.corpus import text_or_empty, training_sample
+from tickloom.llm.corpus import training_sample
 
 THRESHOLD = 0.5
 FOLDS = 3
@@ -26,9 +26,11 @@ MAX_BYTES = 24 * 2**20
 
 _FEATURE_BITS = 22
 _STEM_LENGTHS = (4, 6)
-# A link keeps so many features, of those that are at least this many times as common in its category.
+# A link keeps so many features, of those at least this many times as common in its category.
 _MAX_FEATURES, _MIN_LIFT = 4096, 3.0
-_SPARSITY, _ITERATIONS = 0.1, 300
+# The penalties on a text weight, and on the square of an earlier link's weight.
+_SPARSITY, _RIDGE = 0.1, 0.002
+_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ def _fit_link(features: _Features, earlier: np.ndarray, labels: np.ndarray) -> L
         logits = np.bincount(rows, values * sparse[places], len(labels)) + dense @ rest
         errors = known * (_sigmoid(logits) - truth)
         by_column = np.bincount(places, values * errors[rows], len(columns)) + _SPARSITY
-        gradient = np.concatenate([by_column, errors @ dense + _SPARSITY * np.append(rest[:-1], 0)])
+        gradient = np.concatenate([by_column, errors @ dense + _RIDGE * np.append(rest[:-1], 0)])
         momentum += max(0.1, 1 / step) * (gradient - momentum)
         variance += max(0.05, 1 / step) * (gradient**2 - variance)
         weights -= 0.3 * (1 - step / _ITERATIONS) * momentum / np.sqrt(variance + 1e-2)
@@ -142,33 +144,34 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
 
 
 def fit_classifier_chain(
-    examples: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
     categories: Sequence[str],
     folds: int = FOLDS,
     max_documents: int = MAX_DOCUMENTS,
     max_bytes: int = MAX_BYTES,
 ) -> ClassifierChain:
-    """Fit a chain to ``doc_id``, ``text`` and a column of 0, 1 or null for each category.
+    """Fit a chain to ``labels``: a ``doc_id`` and a column of 0, 1 or null for each category.
 
     It learns from a sample that is bounded by ``max_documents`` and ``max_bytes`` and holds both
     labels of the last category alike, as far as there are enough. A null label is left out of its
     own link, and a category without positive examples is never predicted. Copies of a text share a
-    fold, so that none vouches for another. Other columns are ignored.
+    fold, so that none vouches for another. Null texts and other columns are ignored.
     """
-    labels = F.array(*(F.col(name).cast("double") for name in categories))
-    examples = examples.select("doc_id", text_or_empty().alias("text"), labels.alias("labels"))
-    examples = examples.where(F.array_max("labels").isNotNull())
-    examples = examples.withColumn("last", F.coalesce(F.element_at("labels", -1), F.lit(-1)))
-    sample = training_sample(examples, "last", max_documents, max_bytes).select(
+    label = F.array(*(F.col(name).cast("double") for name in categories))
+    stratum = F.coalesce(F.element_at(label, -1), F.lit(-1))
+    labels = labels.select("doc_id", label.alias("label"), stratum.alias("stratum"))
+    labels = labels.where(F.array_max("label").isNotNull())
+    sample = training_sample(documents, labels, max_documents, max_bytes).select(
         "doc_id",
-        "labels",
+        "label",
         F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
         map_texts("text", _feature_lists, "array<struct<column:int,value:float>>").alias("cells"),
     )
     sample = sample.toArrow().sort_by("doc_id")
     columns, values = (field.to_numpy() for field in pc.list_flatten(sample["cells"]).flatten())
     features = _Features(pc.list_value_length(sample["cells"]).to_numpy(), columns, values)
-    truths = pc.list_flatten(sample["labels"]).to_numpy().reshape(-1, len(categories)).T
+    truths = pc.list_flatten(sample["label"]).to_numpy().reshape(-1, len(categories)).T
 
     links, earlier, fold = {}, np.empty((len(sample), 0)), sample["fold"].to_numpy()
     for name, truth in zip(categories, truths):
