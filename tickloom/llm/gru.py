@@ -1,17 +1,20 @@
 """A small gated recurrent network over token ids, with a class-factored softmax.
 
-A token's probability is that of its class times that of the token within the class, which costs
-128 logits instead of 4,096. All parameters are one flat vector, so that tasks can be averaged.
+A token's probability is that of its class times that of the token within the class, which costs at
+most 149 logits instead of 4,096. Tokens are numbered by falling frequency, and each of the first
+few is a class of its own. All parameters are one flat vector, so that tasks can be averaged.
 """
 
+from collections.abc import Iterator
 from math import prod
 
 import numpy as np
 
-from tickloom.llm.arrays import offsets_of
+from tickloom.llm.arrays import offsets_of, owners_of
 
-CLASSES = 64
-VOCABULARY = CLASSES * CLASSES
+_CLASS_SIZES = np.array([1] * 16 + [85] * 48)
+_CLASS_STARTS, _CLASS_OF = offsets_of(_CLASS_SIZES), owners_of(_CLASS_SIZES)
+VOCABULARY = len(_CLASS_OF)
 # The token that ends a document also precedes the next one, and clears the state.
 END = 0
 
@@ -21,8 +24,8 @@ _SHAPES = {
     "input": (3 * _HIDDEN, _EMBEDDING),
     "bias": (3 * _HIDDEN, 1),
     "recurrent": (3 * _HIDDEN, _HIDDEN),
-    # A softmax for each class, then one over the classes. The last column is the bias.
-    "output": (CLASSES + 1, CLASSES, _HIDDEN + 1),
+    # A row for each token, then one for each class. The last column is the bias.
+    "output": (VOCABULARY + len(_CLASS_SIZES), _HIDDEN + 1),
 }
 _GATES, _CANDIDATE = slice(0, 2 * _HIDDEN), slice(2 * _HIDDEN, None)
 _UPDATE, _RESET = slice(0, _HIDDEN), slice(_HIDDEN, 2 * _HIDDEN)
@@ -31,6 +34,8 @@ _UPDATE, _RESET = slice(0, _HIDDEN), slice(_HIDDEN, 2 * _HIDDEN)
 _TRUNCATION = 16
 _WINDOW_TOKENS = 2**13
 _MIN_UPDATES = 48
+# The logits of so many tokens stay in the processor's cache.
+_SOFTMAX_ROWS = 1024
 
 
 def _named(vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -45,11 +50,22 @@ def initial_parameters(frequencies: np.ndarray) -> np.ndarray:
     for name, scale in (("embedding", 0.1), ("input", 0.3), ("recurrent", 0.1)):
         weights[name][:] = random.normal(0, scale, _SHAPES[name])
     weights["bias"][_UPDATE] = -2
-    by_class = np.maximum(frequencies / frequencies.sum(), 1e-20).reshape(CLASSES, CLASSES)
-    weights["output"][:, :, -1] = np.log(np.vstack([by_class, by_class.sum(axis=1)]))
+    shares = np.maximum(frequencies / frequencies.sum(), 1e-20)
+    weights["output"][:, -1] = np.log(np.concatenate([shares, np.bincount(_CLASS_OF, shares)]))
     return vector
 
 
+def _softmax_layers(targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """For sorted ``targets``: a softmax's weights, the targets that need it, and their choices."""
+    classes, bounds = _CLASS_OF[targets], np.searchsorted(targets, _CLASS_STARTS)
+    for at in range(0, len(targets), _SOFTMAX_ROWS):
+        rows = slice(at, at + _SOFTMAX_ROWS)
+        yield slice(VOCABULARY, None), rows, classes[rows]
+    for number in np.flatnonzero((np.diff(bounds) > 0) & (_CLASS_SIZES > 1)):
+        layer, rows = (slice(*edges[number : number + 2]) for edges in (_CLASS_STARTS, bounds))
+        yield layer, rows, targets[rows] - layer.start
+
+
 class Gru:
     """The network with the given ``parameters``, which training changes in place."""
 
@@ -59,6 +75,10 @@ class Gru:
         self._momentum, self._variance = np.zeros((2, len(parameters)), parameters.dtype)
         self._updates = 0
 
+    def initial_state(self, lanes: int) -> np.ndarray:
+        """The state of so many sequences before their first token."""
+        return np.zeros((_HIDDEN, lanes), self.parameters.dtype)
+
     def log_likelihoods(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole document, each of which finishes with END.
 
@@ -67,7 +87,7 @@ class Gru:
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = offsets_of(lengths)[order], lengths[order]
         totals = np.zeros(len(order))
-        state, done = np.zeros((_HIDDEN, len(order)), self.parameters.dtype), 0
+        state, done = self.initial_state(len(order)), 0
         while lanes := np.count_nonzero(lengths > done):
             stop = min(done + max(1, _WINDOW_TOKENS // lanes), lengths[0])
             steps = np.arange(done, stop)[:, None]
@@ -84,7 +104,7 @@ class Gru:
         lanes = np.clip(len(tokens) // _MIN_UPDATES, _TRUNCATION, _WINDOW_TOKENS) // _TRUNCATION
         shape = (lanes, -(-len(tokens) // lanes))
         inputs, targets = np.resize(np.roll(tokens, 1), shape).T, np.resize(tokens, shape).T
-        state = np.zeros((_HIDDEN, lanes), self.parameters.dtype)
+        state = self.initial_state(lanes)
         for at in range(0, len(targets), _TRUNCATION):
             window = slice(at, at + _TRUNCATION)
             _, gradient, state = self.loss(inputs[window], targets[window], state)
@@ -151,22 +171,21 @@ class Gru:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each target's log probability; with a ``gradient`` to fill, also that of the outputs."""
         order = np.argsort(targets, kind="stable")
-        outputs, (classes, members) = outputs.take(order, axis=0), np.divmod(targets[order], CLASSES)
-        bounds = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
-        choices = [(at, slice(*bounds[at : at + 2]), members) for at in np.unique(classes).tolist()]
+        outputs, targets = outputs.take(order, axis=0), targets[order].astype(np.intp)
         scores, errors = np.zeros(len(order)), np.zeros_like(outputs)
-        for layer, rows, wanted in (*choices, (CLASSES, slice(None), classes)):
+        for layer, rows, wanted in _softmax_layers(targets):
             weights = self._weights["output"][layer]
             logits = weights @ outputs[rows].T
             logits -= logits.max(axis=0)
-            chosen = (wanted[rows], np.arange(logits.shape[1]))
-            odds = np.exp(logits)
+            chosen = wanted * len(wanted) + np.arange(len(wanted))
+            scores[rows] += logits.take(chosen)
+            odds = np.exp(logits, out=logits)
             total = odds.sum(axis=0)
-            scores[rows] += logits[chosen] - np.log(total)
+            scores[rows] -= np.log(total)
             if gradient is not None:
-                odds /= total
-                odds[chosen] -= 1
-                gradient[layer] = odds @ outputs[rows]
+                odds *= 1 / total
+                odds.ravel()[chosen] -= 1
+                gradient[layer] += odds @ outputs[rows]
                 errors[rows] += odds.T @ weights
         restore = np.empty_like(order)
         restore[order] = np.arange(len(order))
