@@ -15,6 +15,9 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>",
 }
 
+# A sample is laid out over a fixed number of tasks, so that its order is the same on any cluster.
+_SAMPLE_TASKS = 12
+
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the corpus in ``folder``, read with its declared schema."""
@@ -93,4 +96,5 @@ def training_sample(
     in_turn = Window.orderBy(F.col("bytes") > max_bytes / 32, "draw", "doc_id")
     before = (F.sum("bytes").over(in_turn) - F.col("bytes")).alias("before")
     fitting = texts.select("doc_id", before).where(F.col("before") < max_bytes)
-    return texts.join(F.broadcast(fitting), "doc_id").select("doc_id", "text", "label")
+    sample = texts.join(F.broadcast(fitting), "doc_id").select("doc_id", "text", "label")
+    return sample.repartition(_SAMPLE_TASKS, "doc_id").sortWithinPartitions("doc_id")

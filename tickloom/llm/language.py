@@ -205,7 +205,7 @@ def fit_language_tagger(
     """
     named = documents.selectExpr("doc_id", "lang AS label", "lang AS stratum")
     sample = training_sample(documents, named, max_documents, max_bytes)
-    sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("doc_id")
+    sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow()
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     words = _Words(sample["text"])
     labels = np.repeat(labels, words.per_text)

@@ -102,7 +102,8 @@ def _telling_columns(features: _Features, positive: np.ndarray, negative: np.nda
 def _fit_link(features: _Features, earlier: np.ndarray, labels: np.ndarray) -> Link:
     """Logistic regression on the labels that are not NaN, by projected steps of Adam.
 
-    Text weights are penalized and never negative, so harmless words cannot hide an insult.
+    Weights are penalized and never negative, so neither harmless words nor another category can
+    hide an insult.
     """
     known = ~np.isnan(labels)
     columns = _telling_columns(features, labels == 1, labels == 0)
@@ -119,7 +120,7 @@ def _fit_link(features: _Features, earlier: np.ndarray, labels: np.ndarray) -> L
         momentum += max(0.1, 1 / step) * (gradient - momentum)
         variance += max(0.05, 1 / step) * (gradient**2 - variance)
         weights -= 0.3 * (1 - step / _ITERATIONS) * momentum / np.sqrt(variance + 1e-2)
-        np.maximum(sparse, 0, out=sparse)
+        np.maximum(weights[:-1], 0, out=weights[:-1])
     return Link(columns[sparse > 0], sparse[sparse > 0], rest[:-1], rest[-1])
 
 
@@ -163,12 +164,10 @@ def fit_classifier_chain(
     labels = labels.select("doc_id", label.alias("label"), stratum.alias("stratum"))
     labels = labels.where(F.array_max("label").isNotNull())
     sample = training_sample(documents, labels, max_documents, max_bytes).select(
-        "doc_id",
         "label",
         F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
         map_texts("text", _feature_lists, "array<struct<column:int,value:float>>").alias("cells"),
-    )
-    sample = sample.toArrow().sort_by("doc_id")
+    ).toArrow()
     columns, values = (field.to_numpy() for field in pc.list_flatten(sample["cells"]).flatten())
     features = _Features(pc.list_value_length(sample["cells"]).to_numpy(), columns, values)
     truths = pc.list_flatten(sample["label"]).to_numpy().reshape(-1, len(categories)).T
