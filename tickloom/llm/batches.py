@@ -21,9 +21,16 @@ SLICE_BYTES = 2**20
 
 
 def share(value: T) -> Callable[[], T]:
-    """Broadcast a model of bounded size; a task calls the result to get a copy of its own."""
-    sent = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(sent.value)
+    """Broadcast a model of bounded size; a task calls the result to get its worker's copy."""
+    # A plain broadcast would need the model's class to be installed on the executors.
+    sent = SparkSession.active().sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> T:
+        if "model" not in sent.value:
+            sent.value["model"] = pickle.loads(sent.value.pop("pickled"))
+        return sent.value["model"]
+
+    return get
 
 
 def _row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:

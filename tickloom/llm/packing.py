@@ -120,12 +120,15 @@ def _fill_windows(index: Bm25Index, lengths: list[int], window: int) -> Iterator
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: Callable[[], Tokenizer], window: int, end_id: int
+    batches: Iterator[pa.RecordBatch],
+    shared: Callable[[], WordwiseEncoder],
+    window: int,
+    end_id: int,
 ) -> Iterator[pa.RecordBatch]:
     """Whole windows, which take even sequence ids, and passages with their ``topic``."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, numbered = WordwiseEncoder(tokenizer()), TaskContext.get().partitionId() << 32
+    encoder, numbered = shared(), TaskContext.get().partitionId() << 32
     for batch in slices(batches, _SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets).astype(int) + 1
@@ -211,7 +214,7 @@ def pack_documents(
     tokenizer = load_byte_level_tokenizer(tokenizer_path)
     dtype, spelling = id_type(tokenizer), share(_Spelling.of(tokenizer))
     texts = identified_texts(documents).withColumn("text", F.make_valid_utf8("text"))
-    cut = partial(_cut, tokenizer=share(tokenizer), window=window, end_id=end_id)
+    cut = partial(_cut, shared=share(WordwiseEncoder(tokenizer)), window=window, end_id=end_id)
     pieces = materialize(texts.mapInArrow(cut, f"{_PIECE}, topic int"))
 
     whole = pieces.where(F.col("length") == window).drop("topic")
