@@ -256,3 +256,8 @@ def test_bad_database_settings_are_refused_before_anything_is_read(spark, tmp_pa
 def test_database_settings_become_jdbc_options():
     sink = create_sink(DATABASE | {"settings": {"protocol": "mysql", "batchsize": 9}})
     assert sink.options() == dict(url="jdbc:mysql://db:5432/d", dbtable="t", user="u", batchsize=9)
+
+
+def test_a_jdbc_connector_must_name_its_table():
+    with pytest.raises(SettingsError, match="dbtable"):
+        create_sink(dict(type="connector", format="jdbc", options={"url": "u"}, quarantine="q"))

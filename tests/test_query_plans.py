@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support import session_setting
 from tickloom.catalog import QUERIES
+from tickloom.operators.joins import BROADCAST_SETTING
+from tickloom.operators.running import BLOCK_ROWS_SETTING
 from tickloom.plans.marts import minute_sums, vwap_mart
 from tickloom.plans.staging import stage_trades
 from tickloom.sources.capture import read_table
@@ -64,3 +67,49 @@ def test_lookups_in_time_need_no_nested_loop_and_no_python(final_plan, name):
 def test_rate_charts_come_newest_first(spark, sample_capture, name):
     minutes = [row.minute for row in QUERIES[name](spark, sample_capture).collect()]
     assert minutes == sorted(minutes, reverse=True) != []
+
+
+def ticker_scans(spark, job) -> int:
+    """How many scans of the captured raw table the statements of ``job`` execute."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList().takeRight(100)
+        return {recent.apply(at).executionId() for at in range(recent.size())}
+
+    earlier = executions()
+    job()
+    scans = 0
+    for number in executions() - earlier:
+        nodes = store.planGraph(number).allNodes()
+        scans += sum("/ticker.parquet" in nodes.apply(at).desc() for at in range(nodes.size()))
+    return scans
+
+
+@pytest.mark.parametrize(
+    ("name", "usual", "large"),
+    [
+        ("trade_markouts", 2, 2),
+        ("volume_bars", 2, 3),
+        ("sequence_order_audit", 2, 2),
+        ("turnover_home_currency", 3, 4),
+        ("dedupe_trades", 3, 3),
+        ("backfill_merge", 2, 3),
+        ("price_spikes", 3, 4),
+        ("reported_24h_audit", 3, 3),
+        ("model_build_and_test", 3, 3),
+    ],
+)
+def test_the_raw_table_is_scanned_sparingly(spark, sample_capture, name, usual, large):
+    def run() -> None:
+        QUERIES[name](spark, sample_capture).collect()
+
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        scans = [ticker_scans(spark, run)]
+        with (
+            session_setting(spark, BROADCAST_SETTING, "0"),
+            session_setting(spark, BLOCK_ROWS_SETTING, "3"),
+        ):
+            scans.append(ticker_scans(spark, run))
+    assert scans == [usual, large]

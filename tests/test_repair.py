@@ -82,3 +82,12 @@ def test_a_corrected_rollup_equals_one_rebuilt_after_the_backfill(spark, tmp_pat
     rebuilt = roll_up(raw.read(), MINUTE, ["product_id"])
     traded = "num_trades > 0 OR abs(total_volume) > 1e-6"
     assert_same_rows(rollup.read().where(traded).toArrow(), rebuilt.where(traded).toArrow())
+
+
+def test_a_backfill_leaves_the_loads_alone_that_a_listener_may_be_merging(spark, tmp_path):
+    raw, aside = raw_table(spark, f"{tmp_path}/raw"), Table(spark, f"{tmp_path}/aside", TICKER)
+    raw.append(frame(spark, [tick("09:00", trade_id=1)]))
+    recent = raw.append(frame(spark, [tick("10:00", trade_id=2)])).inputFiles()
+    trades.merge_backfill(raw, frame(spark, [tick("09:00", 7.0)]), aside, Load("backfill"))
+    assert values(raw.read(), "price") == [(7.0,), (10.0,)]
+    assert set(recent) < set(raw.read().inputFiles())

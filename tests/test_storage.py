@@ -227,3 +227,10 @@ def test_a_follower_gets_each_committed_row_once_through_crashes_and_upkeep(spar
     version = raw.manifests.latest().version
     assert upkeep() == [2, 3, 5, 6] and raw.manifests.latest().version == version
     assert follow() == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_cursor_refuses_another_table(spark, raw, tmp_path):
+    cursor = Cursor(raw.files, str(tmp_path))
+    cursor.advance(raw, Mock(), Mock())
+    with pytest.raises(ConflictError, match="another source"):
+        cursor.advance(raw_table(spark, f"{tmp_path}/other"), Mock(), Mock())

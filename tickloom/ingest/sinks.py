@@ -126,6 +126,12 @@ class ConnectorSink(Sink):
 
     required = {"format": str, "options": Mapping, "quarantine": str}
 
+    def validate(self) -> None:
+        super().validate()
+        given = {name.lower() for name in self.settings["options"]}
+        if self.settings["format"] == "jdbc" and not {"url", "dbtable"} <= given:
+            raise SettingsError("sink: 'options' of a jdbc connector need 'url' and 'dbtable'")
+
     def open(self, spark: SparkSession) -> None:
         self.quarantine = quarantine_table(spark, self.settings["quarantine"])
 

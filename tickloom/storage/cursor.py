@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tickloom.sources.files import BATCH_BYTES
 from tickloom.storage.filesystem import FileSystem
 from tickloom.storage.manifest import ConflictError, Manifest, Manifests
-from tickloom.storage.table import FOLLOWED, Load, Table
+from tickloom.storage.table import Load, Table
 
 Handler = Callable[[DataFrame, Load], object]
 
@@ -23,7 +23,7 @@ class Cursor:
     """
 
     def __init__(self, files: FileSystem, root: str):
-        self._path = f"{root}/cursor"
+        self._path = files.qualified(f"{root}/cursor")
         self._log = Manifests(files, self._path)
 
     def exists(self) -> bool:
@@ -37,18 +37,18 @@ class Cursor:
         table.add_follower(self._path)
         state = self._log.latest()
         if not state.version:
-            current = table.manifests.latest()
-            state = self._record(state, inserted=current.folders, loads={FOLLOWED: current.version})
-        if FOLLOWED not in state.loads:
-            raise ConflictError(f"the last build at {self._path} failed or was not from a table")
+            now = table.manifests.latest()
+            state = self._record(state, inserted=now.folders, loads={table.name: now.version})
+        if table.name not in state.loads:
+            raise ConflictError(f"{self._path} has rows from another source, or a failed build")
 
         state = self._deliver(state, table, insert, retract, batch_bytes)
-        if changes := table.changes_since(state.loads[FOLLOWED]):
+        if changes := table.changes_since(state.loads[table.name]):
             state = self._record(
                 state,
                 inserted=[folder for change in changes for folder in change.inserted],
                 retracted=[folder for change in changes for folder in change.retracted],
-                loads={FOLLOWED: changes[-1].version},
+                loads={table.name: changes[-1].version},
             )
             self._deliver(state, table, insert, retract, batch_bytes)
 
@@ -66,7 +66,7 @@ class Cursor:
         current = source.manifests.latest()
         state = self._record(self._log.latest(), inserted=current.folders, retracted=[], loads={})
         yield source.scan(current.folders)
-        self._record(state, inserted=[], loads={FOLLOWED: current.version})
+        self._record(state, inserted=[], loads={source.name: current.version})
 
     def _deliver(
         self, state: Manifest, table: Table, insert: Handler, retract: Handler, batch_bytes: int

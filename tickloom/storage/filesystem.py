@@ -14,6 +14,10 @@ class FileSystem:
         self._print = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """``path`` in a form that names the same place in every process."""
+        return str(self._fs.makeQualified(self._path(path)))
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))

@@ -20,7 +20,8 @@ from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,8 +43,6 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 COMPACT_AT = 16
 # How long a superseded folder stays for the readers that have opened it.
 RETENTION = timedelta(hours=12)
-# The load source under which a follower's manifest holds the version that it has reached.
-FOLLOWED = "followed version"
 
 _RELEASE_EVERY = 15
 _DATA_AREAS = ("changes", "inserts", "rewrites")
@@ -116,6 +115,11 @@ class Table:
         self.files = FileSystem(spark, path)
         self.manifests = Manifests(self.files, path)
 
+    @cached_property
+    def name(self) -> str:
+        """The load source under which a follower records the version that it has reached."""
+        return self.files.qualified(self.path)
+
     def exists(self) -> bool:
         """Whether anything has been committed to the table."""
         return self.manifests.latest().version > 0
@@ -141,6 +145,17 @@ class Table:
             if days is None or not _is_daily(folder) or _folder_day(folder) in days
         ]
 
+    def folders_with(
+        self, wanted: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+    ) -> list[str]:
+        """The current folders that may hold a row which ``wanted`` keeps, by its ``columns``."""
+        folders, found = self.folders(), set()
+        if daily := list(filter(_is_daily, folders)):
+            name = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+            rows = wanted(self.scan(daily).select(*columns, name.alias("folder")))
+            found = {unquote(name) for (name,) in rows.select("folder").distinct().collect()}
+        return [f for f in folders if not _is_daily(f) or "/".join(f.split("/")[-2:]) in found]
+
     def days(self, since: date = date.min) -> set[date]:
         """The dates from ``since`` on that have a folder."""
         stored = {_folder_day(folder) for folder in self.folders() if _is_daily(folder)}
@@ -185,7 +200,8 @@ class Table:
         stored = self.append(rows, load)
         while crowded := self._crowded_level():
             level, folders = crowded
-            written = self._write(self._gathered(self.scan(folders)), self._new_rewrite(level + 1))
+            merged = self._gathered(self._whole_rows(folders))
+            written = self._write(merged, self._new_rewrite(level + 1))
             # Losing to another job's rewrite is harmless: that has gathered the same rows.
             with suppress(ConflictError):
                 self._commit(written, folders)
@@ -221,18 +237,17 @@ class Table:
         change: Callable[[DataFrame], DataFrame | Change],
         days: Days | None = None,
         load: Load | None = None,
+        folders: Sequence[str] | None = None,
     ) -> None:
-        """Swap the rows of ``days``, or all rows, for ``change`` of them, once per ``load``.
+        """Swap all rows, or those of ``days`` or ``folders``, for their ``change``, once per load.
 
         Rows are written where they are, without a shuffle. Those that another job appends in the
         meantime stay. Followers see nothing of a rewrite unless it returns a :class:`Change`.
         """
         if load and self.has(load):
             return
-        if lost := set(self.manifests.latest().columns) - set(self.schema.names):
-            raise ConflictError(f"a rewrite of {self.path} would lose {', '.join(sorted(lost))}")
-        replaced = self.folders(days)
-        stored = self.scan(replaced)
+        replaced = self.folders(days) if folders is None else folders
+        stored = self._whole_rows(replaced)
         exact = days is None or all(map(_is_daily, replaced))
         outcome = change(stored if exact else stored.where(self._on(days)))
         parts, told = [outcome], []
@@ -297,11 +312,16 @@ class Table:
             due.update(state.inserted, state.retracted)
             # A build in progress has not recorded its version yet.
             building = min(versions, default=1) - 1 if state.inserted else reached
-            reached = min(reached, state.loads.get(FOLLOWED, building))
+            reached = min(reached, state.loads.get(self.name, building))
         for change in (self.manifests.read(version) for version in versions if version > reached):
             due.update(change.inserted, change.retracted)
         return reached, due
 
+    def _whole_rows(self, folders: Sequence[str]) -> DataFrame:
+        if lost := set(self.manifests.latest().columns) - set(self.schema.names):
+            raise ConflictError(f"a rewrite of {self.path} would lose {', '.join(sorted(lost))}")
+        return self.scan(folders)
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         return self.clustered(rows, scan_tasks(rows))
 
