@@ -29,8 +29,10 @@ REMARKS = "".join(f'<div><a href="/u">user</a><p>{prose(-n, 25)}</p></div>' for
         f"<section id='comments'><article><p>{prose(6, 900)}</p></article></section>",
         f"<article><h2>Teaser</h2><p>{prose(5, 9)}</p></article><article><h1>Title</h1>{BODY}",
         f"<article><h1>Title</h1><section>{BODY}</section><p hidden>no</p></article>",
+        f"<div><h1>Site</h1>motto</div><div><h1>Title</h1>{BODY}</div><div>{REMARKS * 20}</div>",
+        f"<div><h1>Title</h1><p>{PARAGRAPHS[0]}<ul><li>{'<li>'.join(PARAGRAPHS[1:])}</ul></div>",
     ],
-    ids=["semantic", "plain divs", "table", "in a form", "comments", "teaser", "sections"],
+    ids="semantic divs table form comments teaser sections long-thread list".split(),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert extract_main_text(page) == "\n".join(["Title", *PARAGRAPHS])
@@ -52,8 +54,10 @@ def test_an_article_in_several_parts_is_kept_whole():
         ("<title>t</title></b></div><p>1 < 2<![x]>", "1 < 2"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>a" * 20_000, "\n".join("a" * 20_000)),
+        ("x" + "<a " * 100_000, "x"),
+        ("x" + "<!--" * 100_000, "x"),
     ],
-    ids=["empty", "no content", "plain", "spacing", "broken", "deep", "long"],
+    ids=["empty", "no content", "plain", "spacing", "broken", "deep", "long", "tag", "comment"],
 )
 def test_odd_pages(page, text):
     assert extract_main_text(page) == text

@@ -3,8 +3,8 @@
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). A node's density
 is its characters per tag, raised where it has few links and lowered where it has many. Content
 is where dense nodes are siblings, so the subtree whose children's densities have the greatest sum
-is the article. The least density on the path from the body to it is the threshold that any further
-part of the article must reach.
+is the article. The least density on the path from the body to it is the threshold that further parts
+of the article must reach, and below which lists of links within it are dropped.
 
 Markup that declares itself a menu, advert or the like is left out before densities are taken.
 """
@@ -27,6 +27,10 @@ BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Blocks that only arrange others, and so say nothing of what those are.
+LAYOUT = frozenset("body center div main td".split())
+# Blocks that are a menu if most of their text is links.
+CONTAINERS = frozenset("div dl ol section table ul".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text.
@@ -54,10 +58,10 @@ IMPLIED_ENDS = {
 
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" describes the page, and not the element.
-_DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A further part of the article has at least this share of the greatest density sum.
-_PART_SHARE = 0.25
+# The subtree by the headline wins with this share, as comments can outweigh an article.
+_RIVAL_SHARE = 0.1
 
 
 @dataclass(eq=False, slots=True)
@@ -79,6 +83,20 @@ class _Node:
     densest: "_Node | None" = None
     children: list["_Node"] = field(default_factory=list)
 
+    @property
+    def prose(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
+
+    @property
+    def is_data_cell(self) -> bool:
+        """Whether this is a table cell with one piece of text: data, and not layout."""
+        return self.tag == "td" and len(self.children) == 1 and bool(self.children[0].text)
+
+    def resembles(self, other: "_Node") -> bool:
+        """Whether both have the same tag and class."""
+        return (self.tag, self.style) == (other.tag, other.style)
+
     def path(self) -> Iterator["_Node"]:
         """This node and its ancestors, up to the body."""
         node = self
@@ -97,8 +115,8 @@ class _Outline(HTMLParser):
         self._open = [("", self.nodes[0], False)]
         self._depths: Counter[str] = Counter()
         self._pieces, self._link_chars, self._links, self._in_link = [], 0, 0, False
-        self.feed(html.replace("<![", "<!"))
-        self.close()
+        # The break flushes the last text. Closing would rescan an unfinished tag over and over.
+        self.feed(html.replace("<![", "<!") + "<br>")
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -155,7 +173,7 @@ def _without_furniture(nodes: list[_Node]) -> list[_Node]:
     """A marked element stays if it wraps the page: it has the headline and most of the prose."""
     prose = Counter()
     for node in reversed(nodes[1:]):
-        prose[node] += node.chars - node.link_chars
+        prose[node] += node.prose
         prose[node.parent] += prose[node]
         node.headline |= node.tag in ("h1", "main")
         node.parent.headline |= node.headline
@@ -193,48 +211,55 @@ def _measure(nodes: list[_Node]) -> None:
         node.densest = max([node, *below], key=lambda other: other.density_sum)
 
 
-def _subtree(root: _Node) -> list[_Node]:
-    nodes = [root]
-    for node in nodes:
-        nodes += node.children
-    return nodes
-
-
-def _article_parts(nodes: list[_Node]) -> set[_Node]:
-    """The subtrees that make up the article."""
+def _core(nodes: list[_Node]) -> tuple[_Node, _Node | None]:
+    """The subtree with the greatest density sum, or a fair rival with its headline."""
+    homes, headlines = {nodes[0]: nodes[0]}, []
+    for node in nodes[1:]:
+        homes[node] = node.parent if node.parent.prose > node.prose else homes[node.parent]
+        headlines += [node] * (node.tag == "h1" and node.prose > 0)
     best = nodes[0].densest
-    # Where the page says which element is the article, the subtree snaps to that boundary.
-    around = [node for node in best.path() if node.tag == "article"]
-    within = (node for node in _subtree(best) if node.headline or 2 * node.chars > best.chars)
-    declared = around[-1:] or [node for node in within if node.tag in ("article", "main")][-1:]
-    if declared and declared[0].tag == "article":
-        return set(declared)
-    best = declared[0].densest if declared else best
-
-    path = set(best.path())
-    threshold = min(node.density for node in path)
-    parts, pending = {best}, [nodes[0]]
+    headline = max(headlines[::-1], key=lambda h1: homes[h1].densest.density_sum, default=None)
+    if headline and homes[headline].densest.density_sum >= _RIVAL_SHARE * best.density_sum:
+        return homes[headline].densest, headline
+    return best, None
+
+
+def _article_parts(body: _Node, core: _Node, threshold: float) -> set[_Node]:
+    """The subtrees that make up the article around its ``core``."""
+    if declared := [node for node in core.path() if node.tag == "article"]:
+        return {declared[-1]}
+    # A long list, quotation or section is but a piece of the element around it.
+    root = next(node for node in core.path() if node.tag in LAYOUT and not node.is_data_cell)
+    if root.headline or root is body:
+        return {root}
+
+    siblings = root.parent.children
+    titled = any(node.tag in ("h1", "h2") for node in siblings)
+    parts = {root, *(node for node in siblings if titled and node.tag not in LAYOUT)}
+    parts.update(node for node in siblings if node.resembles(root) and (titled or root.style))
+    pending = [body]
     while pending:
         node = pending.pop()
-        if node.density >= threshold and node is not best:
+        if node.density >= threshold and node not in parts:
             part = node.densest
-            alike = (part.tag, part.style) == (best.tag, best.style) and len(part.children) > 1
-            if alike and part.density_sum >= _PART_SHARE * best.density_sum:
+            if part.style and part.resembles(root):
                 parts.add(part)
             pending += node.children
-    before = nodes[: nodes.index(best)]
-    headlines = [node for node in before if node.tag == "h1" and node.link_chars < node.chars]
-    return parts if best.headline else parts.union(headlines[-1:])
+    return parts
 
 
 def extract_main_text(html: str) -> str:
     """The result of :func:`main_text` for one page."""
     nodes = _without_furniture(_Outline(html).nodes)
     _measure(nodes)
-    chosen = _article_parts(nodes)
+    core, headline = _core(nodes)
+    threshold = min(node.density for node in core.path())
+    chosen = {headline, *_article_parts(nodes[0], core, threshold)}
     for node in nodes:
-        is_link_list = node.links > 2 and node.link_chars > 0.8 * node.chars
-        if node.parent in chosen and not is_link_list:
+        is_menu = node.tag in CONTAINERS and node.link_chars > node.prose
+        if is_menu and node.density < threshold:
+            chosen.discard(node)
+        elif node.parent and node.parent in chosen:
             chosen.add(node)
     return "\n".join(node.text for node in nodes if node.text and node in chosen)
 
