@@ -3,12 +3,14 @@
 Alternating the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), turns each component into a star around its smallest node within a
 few rounds, even if it is a long chain. No round adds edges, and none gathers a node's neighbours:
-they are reduced to their minimum before the shuffle.
+they are reduced to their minimum before the shuffle, and a hub's edges are joined where they lie
+or salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize
 
 
@@ -18,7 +20,7 @@ def _lowest_parents(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its lowest parent."""
-    joined = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
+    joined = join_summary(edges, _lowest_parents(edges, "parent"), ["parent"], "left")
     return joined.select("child", F.coalesce("lowest", "parent").alias("parent"))
 
 
