@@ -1,4 +1,4 @@
-"""Main text extraction, on pages with and without telling markup."""
+"""Main text extraction, on made-up pages with and without telling markup."""
 
 import html
 import math
@@ -51,7 +51,7 @@ def test_an_article_in_several_parts_is_kept_whole():
         ("<nav>a</nav><script>var p = '<p>b</p>'</script><!-- c -->", ""),
         ("no markup", "no markup"),
         ("<p> a\n\t<b>b</b>c&nbsp;&amp; &#x41;&lt;p&gt; <p>d", "a bc & A<p>\nd"),
-        ("<title>t</title></b></div><p>1 < 2<![x]>", "1 < 2"),
+        ("<title>t</title></b></div><p>1 < 2<![x]>&#" + "9" * 5000, "1 < 2\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>a" * 20_000, "\n".join("a" * 20_000)),
         ("x" + "<a " * 100_000, "x"),

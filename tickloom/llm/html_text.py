@@ -3,10 +3,11 @@
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). A node's density
 is its characters per tag, raised where it has few links and lowered where it has many. Content
 is where dense nodes are siblings, so the subtree whose children's densities have the greatest sum
-is the article. The least density on the path from the body to it is the threshold that further parts
-of the article must reach, and below which lists of links within it are dropped.
+is the article. The least density on the path from the body to it is the threshold that further
+parts of the article must reach, and below which lists of links within it are dropped.
 
-Markup that declares itself a menu, advert or the like is left out before densities are taken.
+Markup that declares itself a menu, advert or the like is left out before densities are taken, and a
+headline decides between the article and a long thread of comments.
 """
 
 import math
@@ -59,9 +60,14 @@ IMPLIED_ENDS = {
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" describes the page, and not the element.
 _DESCRIPTIVE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_OF_ARTICLE = re.compile("article|entry|post")
+# What the parser would fail on: marked sections, and numbers too long for an integer.
+_MARKED_SECTION, _ENDLESS_REFERENCE = "<![", re.compile(r"&#\d{100,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The subtree by the headline wins with this share, as comments can outweigh an article.
 _RIVAL_SHARE = 0.1
+# So little text beside a headline is a byline or a motto, and not yet its article.
+_BYLINE_CHARS = 60
 
 
 @dataclass(eq=False, slots=True)
@@ -115,8 +121,9 @@ class _Outline(HTMLParser):
         self._open = [("", self.nodes[0], False)]
         self._depths: Counter[str] = Counter()
         self._pieces, self._link_chars, self._links, self._in_link = [], 0, 0, False
+        html = _ENDLESS_REFERENCE.sub("&#xFFFD", html.replace(_MARKED_SECTION, "<!"))
         # The break flushes the last text. Closing would rescan an unfinished tag over and over.
-        self.feed(html.replace("<![", "<!") + "<br>")
+        self.feed(html + "<br>")
         self._end_run()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -138,7 +145,8 @@ class _Outline(HTMLParser):
         names = _DESCRIPTIVE.sub("", names)
         marked = not FURNITURE_WORDS.isdisjoint(map(str.lower, _WORD.findall(names)))
         if tag in BLOCKS and not unseen:
-            titles = self._depths["article"] and "header" in f"{tag} {names}"
+            inside = self._depths["article"] or self._depths["main"] or _OF_ARTICLE.search(names)
+            titles = inside and "header" in f"{tag} {names}"
             furniture = (marked or tag in FURNITURE_TAGS) and not titles
             block = _Node(tag, block, values.get("class", ""), furniture)
             self.nodes.append(block)
@@ -196,7 +204,10 @@ def composite_density(
 
 
 def _measure(nodes: list[_Node]) -> None:
-    """Give each node its density, its density sum, and the node below it with the greatest sum."""
+    """Give each node its density, its density sum, and the node below it with the greatest sum.
+
+    Each run of text, link and empty element counts as a tag; wrappers and emphasis do not.
+    """
     for node in reversed(nodes[1:]):
         parent = node.parent
         parent.chars += node.chars
@@ -215,8 +226,11 @@ def _core(nodes: list[_Node]) -> tuple[_Node, _Node | None]:
     """The subtree with the greatest density sum, or a fair rival with its headline."""
     homes, headlines = {nodes[0]: nodes[0]}, []
     for node in nodes[1:]:
-        homes[node] = node.parent if node.parent.prose > node.prose else homes[node.parent]
-        headlines += [node] * (node.tag == "h1" and node.prose > 0)
+        is_home = node.parent.prose > node.prose + _BYLINE_CHARS or node.parent.tag == "article"
+        homes[node] = node.parent if is_home else homes[node.parent]
+        # A boxed heading that finds no text short of the whole page is the name of the site.
+        if node.tag == "h1" and node.prose and (homes[node].parent or not node.parent.parent):
+            headlines.append(node)
     best = nodes[0].densest
     headline = max(headlines[::-1], key=lambda h1: homes[h1].densest.density_sum, default=None)
     if headline and homes[headline].densest.density_sum >= _RIVAL_SHARE * best.density_sum:
@@ -272,7 +286,8 @@ def main_text(html: Column | str) -> Column:
     """The article of a whole page, without menus, adverts, forms, scripts, comments or markup.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line breaks in page order. A null page, or one without content, gives the empty text.
-    Of subtrees with equal sums the outermost and first wins. Each row is judged by itself.
+    joined by line breaks in page order. A null or empty page, or one without content, gives the
+    empty text; no page is too long or too deeply nested. Of subtrees with equal sums the outermost
+    and first wins. Each row is judged by itself, so repeated rows and other columns do not matter.
     """
     return map_texts(html, _extract, "string")
