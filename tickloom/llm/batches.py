@@ -41,7 +41,10 @@ def _row_ranges(texts: pa.Array, size: int) -> Iterator[slice]:
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into runs of whole rows with about ``size`` bytes of non-null ``text``."""
-    return (batch[rows] for batch in batches for rows in _row_ranges(batch["text"], size))
+    for batch in batches:
+        for rows in _row_ranges(batch["text"], size):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
