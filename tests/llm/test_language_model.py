@@ -66,6 +66,7 @@ def test_state_is_carried_through_each_document_but_not_into_the_next(network):
 def test_counts_are_exact_whether_broadcast_or_joined(spark, broadcast_words):
     texts = [None, "", " \x0b", "É é A a b", "w" * 500 + " a", "w" * 500, "only held out"]
     texts += [prose(0, 30_000), prose(1, 40), prose(0, 9000)]
+    texts += [("crowd" * 20 + " ") * 20_000] * (not broadcast_words)
     rows = documents(spark, texts, tasks=40)
     held_out = F.col("doc_id") % 3 == 0
     scored = score_documents(rows.union(rows), held_out, broadcast_words=broadcast_words)

@@ -16,6 +16,7 @@ from math import ceil, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from tickloom.llm.arrays import offsets_of
 from tickloom.llm.batches import binary_array, bytes_of, share, slices, split_words
 from tickloom.llm.corpus import one_per_id, text_or_empty, uniform
 from tickloom.llm.gru import END, VOCABULARY, Gru, initial_parameters
+from tickloom.operators.joins import salted_join
 from tickloom.storage.scratch import materialize
 
 SMOOTHING = 0.1
@@ -32,14 +34,16 @@ LEARNING_RATE = 0.02
 BROADCAST_WORDS = 2**18
 
 _OTHER = 1
-_MAX_WORD_BYTES = 64
+# Longer words are never broadcast. If one occurs more often than a crowd, the join is salted.
+_MAX_WORD_BYTES, _CROWD = 64, 10_000
 _SLICE_BYTES = 2**23
-_FAN_IN = 32
+# Parameters are averaged in this many blocks, from at most this many tasks at a time.
+_BLOCKS, _FAN_IN = 64, 1024
 _ENCODED = (
     "doc_id long, held_out boolean, tokens binary, n_tokens long, n_other long, n_known long, "
     "log_counts double, other_log_counts double, rare array<string>"
 )
-_AVERAGE = "weight long, parameters binary"
+_AVERAGE = "block long, task long, weight long, parameters binary"
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": coded.dictionary, "trained": trained, "seen": seen})
 
 
+def _is_long() -> Column:
+    return F.octet_length("word") > _MAX_WORD_BYTES
+
+
 def _among_most_frequent(counts: DataFrame, column: str, limit: int) -> Column:
     """A test that at most ``limit`` words pass, from a histogram of a few hundred levels."""
     level = F.ceil(8 * F.log2(F.col(column) + 1))
@@ -76,7 +84,7 @@ def _among_most_frequent(counts: DataFrame, column: str, limit: int) -> Column:
 
 
 def _vocabulary(counts: DataFrame, n_documents: int, broadcast_words: int) -> _Vocabulary:
-    short = counts.where(F.octet_length("word").between(1, _MAX_WORD_BYTES))
+    short = counts.where(~_is_long() & (F.col("word") != ""))
     learned = _among_most_frequent(short, "trained", VOCABULARY - 2) & (F.col("trained") > 0)
     chosen = learned | _among_most_frequent(short, "seen", broadcast_words)
     head = short.where(chosen).select("word", "trained", learned.alias("learned")).toArrow()
@@ -123,12 +131,6 @@ def _tokens(documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint16), np.diff(offsets) // 2
 
 
-def _weighted(weight: int, parameters: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if weight:
-        packed = parameters.astype(np.float32).tobytes()
-        yield pa.record_batch({"weight": [weight], "parameters": [packed]})
-
-
 def _learn(
     batches: Iterator[pa.RecordBatch], shared: Callable[[], np.ndarray], rate: float
 ) -> Iterator[pa.RecordBatch]:
@@ -137,16 +139,19 @@ def _learn(
         tokens, _ = _tokens(batch["tokens"])
         network.train(tokens, rate)
         seen += len(tokens)
-    return _weighted(seen, network.parameters)
+    if seen:
+        origin = {"task": TaskContext.get().partitionId(), "weight": seen}
+        blocks = enumerate(np.array_split(network.parameters, _BLOCKS))
+        rows = [{"block": at, **origin, "parameters": block.tobytes()} for at, block in blocks]
+        yield pa.RecordBatch.from_pylist(rows)
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, total = 0, np.zeros(1)
-    for batch in batches:
-        for weight, packed in zip(batch["weight"].to_pylist(), batch["parameters"]):
-            seen += weight
-            total = total + weight * np.frombuffer(packed.as_buffer(), np.float32).astype(float)
-    return _weighted(seen, total / max(seen, 1))
+def _average(rows: pa.Table) -> pa.Table:
+    blocks = bytes_of(rows["parameters"])[0].view(np.float32).reshape(len(rows), -1)
+    weights = rows["weight"].to_numpy()
+    mean = np.average(blocks, axis=0, weights=weights).astype(np.float32)
+    merged = {"weight": weights.sum(), "parameters": mean.tobytes()}
+    return pa.Table.from_pylist([rows.slice(0, 1).to_pylist()[0] | merged])
 
 
 def _train(documents: DataFrame, parameters: np.ndarray, rounds: int, rate: float) -> np.ndarray:
@@ -156,11 +161,12 @@ def _train(documents: DataFrame, parameters: np.ndarray, rounds: int, rate: floa
         chosen = documents.where(turn == number).select("tokens")
         learn = partial(_learn, shared=share(parameters), rate=rate * 0.7**number)
         results, tasks = chosen.mapInArrow(learn, _AVERAGE), chosen.rdd.getNumPartitions()
-        while tasks > _FAN_IN:
+        while tasks > 1:
             tasks = ceil(tasks / _FAN_IN)
-            results = results.repartition(tasks).mapInArrow(_average, _AVERAGE)
-        for mean in _average(results.toArrow().to_batches()):
-            parameters = np.frombuffer(mean["parameters"][0].as_py(), np.float32)
+            groups = results.withColumn("task", F.col("task") % tasks).groupBy("block", "task")
+            results = groups.applyInArrow(_average, _AVERAGE)
+        if blocks := sorted(results.collect()):
+            parameters = np.frombuffer(b"".join(row.parameters for row in blocks), np.float32)
     return parameters
 
 
@@ -174,9 +180,14 @@ def _network_score(parameters: np.ndarray) -> Column:
 
 
 def _rare_word_sums(encoded: DataFrame, counts: DataFrame, smoothing: float) -> DataFrame:
-    """Per document, what its rare words gain by their counts. No key of this join is frequent."""
+    """Per document, what the words that are too rare or long to broadcast gain by their counts."""
     rare = encoded.select("doc_id", F.explode("rare").alias("word"))
-    known = rare.join(counts.where("trained > 0").select("word", "trained"), "word")
+    counts = counts.withColumn("load", F.when(_is_long(), F.col("seen")).otherwise(1))
+    if counts.where(F.col("seen") > _CROWD).where(_is_long()).isEmpty():
+        joined = rare.join(counts, "word")
+    else:
+        joined = salted_join(rare, counts, ["word"], counted_by="load")
+    known = joined.where("trained > 0")
     gain = F.sum(F.log10(1 + F.col("trained") / smoothing))
     return known.groupBy("doc_id").agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))
 
@@ -194,7 +205,7 @@ def score_documents(
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end token. A
     null or blank text has only that. Rows count :func:`~tickloom.llm.corpus.one_per_id`, a null
     ``held_out`` is false, and other columns are ignored. Without training documents every token is
-    unknown, and the base score is 0.
+    unknown, and the base score is 0. An empty table gives no rows.
 
     Returns:
         Per ``doc_id``: ``held_out``; ``n_tokens``; ``n_known``, those that occur in training;
