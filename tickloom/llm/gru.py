@@ -6,7 +6,7 @@ few is a class of its own. All parameters are one flat vector, so that tasks can
 """
 
 from collections.abc import Iterator
-from math import prod
+from math import log, prod
 
 import numpy as np
 
@@ -22,13 +22,15 @@ _EMBEDDING, _HIDDEN = 16, 24
 _SHAPES = {
     "embedding": (VOCABULARY, _EMBEDDING),
     "input": (3 * _HIDDEN, _EMBEDDING),
-    "bias": (3 * _HIDDEN, 1),
-    "recurrent": (3 * _HIDDEN, _HIDDEN),
-    # A row for each token, then one for each class. The last column is the bias.
+    # A state ends with a constant 1, so the last column of these is the bias.
+    "recurrent": (3 * _HIDDEN, _HIDDEN + 1),
+    # A row for each token, then one for each class. Logits are to the base 2.
     "output": (VOCABULARY + len(_CLASS_SIZES), _HIDDEN + 1),
 }
 _GATES, _CANDIDATE = slice(0, 2 * _HIDDEN), slice(2 * _HIDDEN, None)
 _UPDATE, _RESET = slice(0, _HIDDEN), slice(_HIDDEN, 2 * _HIDDEN)
+# States lie within 1, so with output weights and biases in these bounds no logit's power overflows.
+_MAX_WEIGHT, _MAX_BIAS = 3, 45
 
 # Gradients flow back through this many tokens.
 _TRUNCATION = 16
@@ -36,6 +38,7 @@ _WINDOW_TOKENS = 2**13
 _MIN_UPDATES = 48
 # The logits of so many tokens stay in the processor's cache.
 _SOFTMAX_ROWS = 1024
+_LN_2 = log(2)
 
 
 def _named(vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -49,9 +52,9 @@ def initial_parameters(frequencies: np.ndarray) -> np.ndarray:
     weights, random = _named(vector), np.random.default_rng(0)
     for name, scale in (("embedding", 0.1), ("input", 0.3), ("recurrent", 0.1)):
         weights[name][:] = random.normal(0, scale, _SHAPES[name])
-    weights["bias"][_UPDATE] = -2
-    shares = np.maximum(frequencies / frequencies.sum(), 1e-20)
-    weights["output"][:, -1] = np.log(np.concatenate([shares, np.bincount(_CLASS_OF, shares)]))
+    weights["recurrent"][_UPDATE, -1] = -1
+    shares = np.maximum(frequencies / frequencies.sum(), 2.0**-_MAX_BIAS)
+    weights["output"][:, -1] = np.log2(np.concatenate([shares, np.bincount(_CLASS_OF, shares)]))
     return vector
 
 
@@ -74,6 +77,8 @@ class Gru:
         self._weights = _named(parameters)
         self._momentum, self._variance = np.zeros((2, len(parameters)), parameters.dtype)
         self._updates = 0
+        self._limits = np.full_like(self._weights["output"], _MAX_WEIGHT)
+        self._limits[:, -1] = _MAX_BIAS
 
     def initial_state(self, lanes: int) -> np.ndarray:
         """The state of so many sequences before their first token."""
@@ -89,13 +94,13 @@ class Gru:
         totals = np.zeros(len(order))
         state, done = self.initial_state(len(order)), 0
         while lanes := np.count_nonzero(lengths > done):
-            stop = min(done + max(1, _WINDOW_TOKENS // lanes), lengths[0])
+            stop = min(done + max(1, 2 * _WINDOW_TOKENS // lanes), lengths[0])
             steps = np.arange(done, stop)[:, None]
             real = steps < lengths[:lanes]
             at = np.where(real, starts[:lanes] + steps, 0)
-            outputs, state, _ = self._unroll(tokens[at - 1], state[:, :lanes])
-            scores, _ = self._predict(outputs[real], tokens[at[real]])
-            totals[order[:lanes]] += np.bincount(np.nonzero(real)[1], scores, lanes)
+            outputs, state = self._unroll(tokens[at - 1], state[:, :lanes])
+            scores, _ = self._predict(outputs, tokens[at].ravel())
+            totals[order[:lanes]] += (scores.reshape(at.shape) * real).sum(axis=0)
             done = stop
         return totals
 
@@ -112,6 +117,8 @@ class Gru:
             self._momentum += max(0.1, 1 / self._updates) * (gradient - self._momentum)
             self._variance += max(0.01, 1 / self._updates) * (gradient**2 + 1e-8 - self._variance)
             self.parameters -= rate * self._momentum / np.sqrt(self._variance)
+            output = self._weights["output"]
+            np.maximum(np.minimum(output, self._limits), -self._limits, out=output)
 
     def loss(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
@@ -119,74 +126,77 @@ class Gru:
         """The mean loss of a window of steps by lanes, its gradient, and the state after it."""
         vector = np.zeros_like(self.parameters)
         weights, gradient = self._weights, _named(vector)
-        outputs, state, trace = self._unroll(inputs, state)
-        scores, from_outputs = self._predict(
-            outputs.reshape(targets.size, -1), targets.ravel(), gradient["output"]
-        )
-        from_outputs = from_outputs.reshape(outputs.shape)[:, :, :_HIDDEN]
-
-        to_inputs = np.empty((len(inputs), 3 * _HIDDEN, state.shape[1]), vector.dtype)
-        carried = np.zeros_like(state)
+        outputs, state = self._unroll(inputs, state, trace := [])
+        scores, from_outputs = self._predict(outputs, targets.ravel(), gradient["output"])
+        from_outputs = from_outputs.reshape(*inputs.shape, _HIDDEN)
+
+        carried, error = np.zeros_like(state), np.empty_like(trace[0][2])
+        to_embedding = np.empty((*inputs.shape, _EMBEDDING), vector.dtype)
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate = trace[step]
+            embedded, before, recalled, candidate = trace[step]
+            gates, previous = recalled[_GATES], before[:_HIDDEN]
             carried += from_outputs[step].T
-            error = to_inputs[step]
-            error[_CANDIDATE] = carried * gates[_UPDATE] * (1 - candidate * candidate)
-            error[_UPDATE] = carried * (candidate - before)
-            error[_RESET] = error[_CANDIDATE] * recalled
-            error[_GATES] *= gates * (1 - gates)
-            to_state = error.copy()
-            to_state[_CANDIDATE] *= gates[_RESET]
-            gradient["recurrent"] += to_state @ before.T
-            carried += weights["recurrent"].T @ to_state - carried * gates[_UPDATE]
+            np.multiply(carried, candidate - previous, out=error[_UPDATE])
+            taken = carried * gates[_UPDATE]
+            carried -= taken
+            np.multiply(taken, 1 - candidate * candidate, out=error[_CANDIDATE])
+            np.multiply(error[_CANDIDATE], recalled[_CANDIDATE], out=error[_RESET])
+            error[_GATES] *= 2 * (gates - gates * gates)
+            gradient["input"] += error @ embedded
+            np.matmul(error.T, weights["input"], out=to_embedding[step])
+            error[_CANDIDATE] *= gates[_RESET]
+            gradient["recurrent"] += error @ before.T
+            carried += weights["recurrent"][:, :_HIDDEN].T @ error
             carried[:, inputs[step] == END] = 0
 
-        gradient["bias"][:, 0] = to_inputs.sum(axis=0).sum(axis=1)
-        gradient["input"][:] = (to_inputs @ weights["embedding"].take(inputs, axis=0)).sum(axis=0)
-        to_embedding = to_inputs.transpose(0, 2, 1) @ weights["input"]
         cells = inputs.astype(np.intp)[:, :, None] * _EMBEDDING + np.arange(_EMBEDDING)
         np.add.at(gradient["embedding"].ravel(), cells.ravel(), to_embedding.ravel())
         return -scores.mean(), vector / targets.size, state
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        """Every step's output with a 1 for the bias, the last state, and what gradients need."""
+    def _unroll(
+        self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's state as a row, and the last state. ``trace`` gets what gradients need."""
         weights = self._weights
-        embedded = weights["embedding"].take(inputs, axis=0).transpose(0, 2, 1)
-        driven = weights["input"] @ embedded
-        driven += weights["bias"]
-        continues = (inputs != END).astype(state.dtype)
-        outputs, trace = np.ones((*inputs.shape, _HIDDEN + 1), state.dtype), []
-        for step, drive in enumerate(driven):
-            before = state * continues[step]
-            recalled = weights["recurrent"] @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[_GATES] + recalled[_GATES]))
-            candidate = np.tanh(drive[_CANDIDATE] + gates[_RESET] * recalled[_CANDIDATE])
-            state = before + gates[_UPDATE] * (candidate - before)
-            outputs[step, :, :_HIDDEN] = state.T
-            trace.append((before, gates, recalled[_CANDIDATE], candidate))
-        return outputs, state, trace
+        outputs = np.empty((*inputs.shape, _HIDDEN + 1), state.dtype)
+        state = np.vstack([state, np.ones_like(state[:1])])
+        restarts = (inputs == END).any(axis=1).tolist()
+        for step, embedded in enumerate(weights["embedding"].take(inputs, axis=0)):
+            if restarts[step]:
+                state[:_HIDDEN, inputs[step] == END] = 0
+            driven, recalled = weights["input"] @ embedded.T, weights["recurrent"] @ state
+            gates, candidate = recalled[_GATES], driven[_CANDIDATE]
+            gates += driven[_GATES]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            candidate += gates[_RESET] * recalled[_CANDIDATE]
+            candidate = np.tanh(candidate)
+            if trace is not None:
+                trace.append((embedded, state.copy(), recalled, candidate))
+            state[:_HIDDEN] += gates[_UPDATE] * (candidate - state[:_HIDDEN])
+            outputs[step] = state.T
+        return outputs.reshape(inputs.size, -1), state[:_HIDDEN]
 
     def _predict(
         self, outputs: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each target's log probability; with a ``gradient`` to fill, also that of the outputs."""
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Each target's log probability; with a ``gradient`` to fill, also that of the states."""
         order = np.argsort(targets, kind="stable")
         outputs, targets = outputs.take(order, axis=0), targets[order].astype(np.intp)
-        scores, errors = np.zeros(len(order)), np.zeros_like(outputs)
+        scores = np.ones(len(order))
+        errors = None if gradient is None else np.zeros_like(outputs[:, :_HIDDEN])
         for layer, rows, wanted in _softmax_layers(targets):
-            weights = self._weights["output"][layer]
-            logits = weights @ outputs[rows].T
-            logits -= logits.max(axis=0)
-            chosen = wanted * len(wanted) + np.arange(len(wanted))
-            scores[rows] += logits.take(chosen)
-            odds = np.exp(logits, out=logits)
-            total = odds.sum(axis=0)
-            scores[rows] -= np.log(total)
+            weights, states = self._weights["output"][layer], outputs[rows]
+            odds = weights @ states.T
+            np.exp2(odds, out=odds)
+            chosen, total = wanted * len(wanted) + np.arange(len(wanted)), odds.sum(axis=0)
+            scores[rows] *= odds.take(chosen) / total.astype(float)
             if gradient is not None:
-                odds *= 1 / total
-                odds.ravel()[chosen] -= 1
-                gradient[layer] += odds @ outputs[rows]
-                errors[rows] += odds.T @ weights
+                odds *= _LN_2 / total
+                odds.ravel()[chosen] -= _LN_2
+                gradient[layer] += odds @ states
+                errors[rows] += odds.T @ weights[:, :_HIDDEN]
         restore = np.empty_like(order)
         restore[order] = np.arange(len(order))
-        return scores[restore], errors.take(restore, axis=0)
+        return np.log(scores[restore]), errors if errors is None else errors.take(restore, axis=0)
