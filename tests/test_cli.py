@@ -144,11 +144,14 @@ def test_the_file_sinks_archive_can_be_replayed(spark, run, listen, tmp_path):
         assert values(quarantine_table(spark, f"{tmp_path}/bad").read(), "payload") == [(broken,)]
 
 
-def test_upkeep_expires_old_days_and_lists_their_folders(spark, run, listen, capsys):
+def test_upkeep_expires_old_days_for_good(spark, run, listen, tmp_path, capsys):
     raw = listen(sound_ticks("2024-02-28 23:59", "2024-02-29 00:00", "00:00", first_id=1))
     assert run("upkeep", raw, 24) == 0
     assert values(read_ticks(spark, str(raw)), "trade_id") == [(2,), (3,)]
     assert capsys.readouterr().out.strip().endswith("stored_day=2024-02-28")
+    add_file(tmp_path / "fetched", [tick("2024-02-28 23:59")])
+    with pytest.raises(SystemExit, match="2"):
+        run("backfill", tmp_path / "fetched", raw, tmp_path / "unidentified")
 
 
 def test_plain_files_are_not_mistaken_for_a_table_to_change(run, tmp_path):

@@ -54,5 +54,6 @@ def replay(messages: DataFrame, raw: Table, quarantine: Table) -> DataFrame:
     candidates = decoded.where(f"{IS_TICK} AND {HAS_TRADE_KEY}").selectExpr(
         *TICKER.names, "message_id", "~message_id AS earliness"
     )
+    raw.refuse_expired(candidates)
     first_versions = greatest_rows(candidates, TRADE_KEY, ["earliness"])
     return raw.append(absent_from(raw.read(), first_versions, TRADE_KEY))

@@ -45,6 +45,7 @@ COMPACT_AT = 16
 RETENTION = timedelta(hours=12)
 
 _RELEASE_EVERY = 15
+_EXPIRED = "last expired day"
 _DATA_AREAS = ("changes", "inserts", "rewrites")
 AREAS = (*_DATA_AREAS, "drafts", "followers", "manifests")
 
@@ -259,11 +260,19 @@ class Table:
         changes = [self._write(part, f"changes/{uuid4().hex}") for part in told]
         self._commit(self._write(rows, self._new_rewrite()), replaced, load, *changes)
 
-    def expire(self, days: Days) -> None:
+    def expire(self, days: Collection[date]) -> None:
         """Drop whole ``days``, except those of which a follower has yet to take a row."""
         due = {_folder_day(folder) for folder in self._undelivered()[1] if _is_daily(folder)}
         if expired := [folder for folder in self.folders(set(days) - due) if _is_daily(folder)]:
-            self._commit([], expired)
+            last = Load(_EXPIRED, max(map(_folder_day, expired)).toordinal())
+            self._commit([], expired, last if last.number > self._last_expired() else None)
+
+    def refuse_expired(self, rows: DataFrame) -> None:
+        """Refuse to repair expired days, as nothing tells which of ``rows`` views have counted."""
+        if last := self._last_expired():
+            day = date.fromordinal(last).isoformat()
+            if not rows.where(day_of(self.time_column) <= day).isEmpty():
+                raise ConflictError(f"{self.path} has expired through {day}")
 
     def add_follower(self, path: str) -> None:
         """Keep all that the follower whose manifests are at ``path`` has yet to take."""
@@ -302,6 +311,9 @@ class Table:
         kept = map(self.manifests.read, self.manifests.versions()[-keep_versions:])
         return sorted(stored.difference(*(old.folders for old in kept), self._undelivered()[1]))
 
+    def _last_expired(self) -> int:
+        return self.latest_load(_EXPIRED) or 0
+
     def _undelivered(self) -> tuple[int, set[str]]:
         """The version that all followers have reached, and the folders that some still need."""
         versions, due = self.manifests.versions(), set()
