@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus's folder, and works on
-all that the stage before it kept. All but the last return the columns of the documents.
+all that the stage before it kept. All but the last return the columns of the documents. To run it::
+
+    spark-submit corpus_pipeline.py /data/corpus /data/sequences
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tickloom.llm.pii import redact
 from tickloom.llm.queries import default_tokenizer, toxicity_chain, with_checksums
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.llm.toxicity import drop_toxic
+from tickloom.session import build_session
 from tickloom.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
@@ -63,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = materialize(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    """Write the pipeline's result for the corpus that the command line names."""
+    parser = ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
