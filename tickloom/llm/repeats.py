@@ -6,7 +6,7 @@ merged into spans, which are cut out of the texts.
 """
 
 from contextlib import closing
-from functools import partial, reduce
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -40,7 +40,7 @@ def _find_matches(texts: DataFrame, length: int, batches: int) -> DataFrame:
     with scratch_scope(spark), closing(SuffixIndex(spark)) as index:
         entries = materialize(sample_suffixes(texts.withColumn("batch", batch), length))
         found = [index.add(entries.where(F.col("batch") == number)) for number in range(batches)]
-        matches = reduce(lambda both, more: both.union(more), found).distinct()
+        matches = reduce(DataFrame.union, found).distinct()
         periodic = entries.where("suffix IS NULL").select("doc_id", "first", "windows")
         return materialize(matches.unionByName(periodic, allowMissingColumns=True), folder)
 
@@ -70,7 +70,7 @@ def _sorted_prefixes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.argsort(order), differs.argmax(axis=1)
 
 
-def _compare(length: int, stretches: pa.Table) -> pa.Table:
+def _compare(stretches: pa.Table, length: int) -> pa.Table:
     """The runs of windows that occur twice among ``stretches``.
 
     Equal windows hold their chosen suffix at the same offset. So two windows are equal just if
@@ -137,9 +137,8 @@ def _verify(texts: DataFrame, found: DataFrame, length: int, task_matches: int)
         unique = _unique_windows(_stretches(texts, crowded, length), length)
         known = known.union(_weighted(crowded, 1)).union(_weighted(unique, -1))
     grouped = matches.withColumn("anchor", F.pmod("anchor", F.lit(groups)))
-    compare = partial(_compare, length)
     compared = _stretches(texts, grouped, length).groupBy("anchor")
-    return known.union(compared.applyInArrow(lambda rows: compare(rows), _RUN))
+    return known.union(compared.applyInArrow(lambda rows: _compare(rows, length), _RUN))
 
 
 def _covered_spans(weighted: DataFrame, length: int) -> DataFrame:
@@ -147,7 +146,8 @@ def _covered_spans(weighted: DataFrame, length: int) -> DataFrame:
     along = Window.partitionBy("doc_id").orderBy("start")
     edges = "stack(2, first, weight, first + windows, -weight) AS (start, change)"
     covered = (
-        weighted.selectExpr("doc_id", edges)
+        weighted.repartition("doc_id")
+        .selectExpr("doc_id", edges)
         .withColumn("level", F.sum("change").over(along))
         .withColumn("end", F.lead("start").over(along) + length - 1)
         .where("level > 0")
@@ -173,8 +173,8 @@ def remove_repeats(
 
     All occurrences go, also those in one document and those that overlap. Strings are judged on
     the input and never cross documents. Neither ``batches`` nor ``task_matches`` changes the
-    result. A null text is empty, rows count :func:`~tickloom.llm.corpus.one_per_id`, and other
-    columns are ignored.
+    result. A null text is empty, rows count :func:`~tickloom.llm.corpus.one_per_id`, other columns
+    are ignored, and an empty table gives no rows.
 
     Returns:
         Per ``doc_id``: its ``n_bytes``; the removed ``spans`` in order, each with a ``start`` and

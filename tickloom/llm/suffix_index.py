@@ -33,12 +33,12 @@ DEPTH = 48
 PLACE = ("doc_id", "first", "windows", "lead")
 _ENTRY = "doc_id long, first int, windows int, lead int, batch int, suffix binary, copies int"
 
-_SLICE_BYTES = 2**23
 _BLOCK = 2**16
 _MAX_BUCKETS = 100_000
 
 
 def _stir(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Combine two 32-bit hashes; the factors are odd and have well-spread bits."""
     return ((left ^ (left >> 15)) * np.uint32(0x85EBCA6B) + right) * np.uint32(0x9E3779B1)
 
 
@@ -70,49 +70,54 @@ def _echoes(data: np.ndarray, first: np.ndarray, windows: np.ndarray, length: in
     return alike
 
 
+def _entries(texts: pa.RecordBatch, length: int, depth: int) -> pa.RecordBatch:
+    """The entries of a slice of texts, with one in the place of each run of echoes."""
+    data, offsets = bytes_of(texts["text"])
+    changes, chosen = _least_suffixes(data, length, depth)
+    stops = offsets[1:] - length + 1
+    cuts = np.unique(np.concatenate([changes, offsets[:-1], stops]))
+    row = np.searchsorted(offsets, cuts[:-1], "right") - 1
+    inside = cuts[:-1] < stops[row]
+    row, first, windows = row[inside], cuts[:-1][inside], np.diff(cuts)[inside]
+    suffix = chosen[np.searchsorted(changes, first, "right") - 1]
+
+    echo = _echoes(data, first, windows, length)
+    starts, ends = runs(echo)
+    own = np.flatnonzero(~echo)
+    heads = sliding_window_view(data, depth)[suffix[own]]
+    heads = binary_array(heads, depth * np.arange(len(own) + 1))
+    kept = np.concatenate([own, starts - 1])
+    spanned = np.concatenate([windows[own], windows[starts] * (ends - starts + 1)])
+    return pa.record_batch(
+        {
+            "doc_id": texts["doc_id"].take(row[kept]),
+            "first": (first - offsets[row])[kept].astype(np.int32),
+            "windows": spanned.astype(np.int32),
+            "lead": (suffix - first)[kept].astype(np.int32),
+            "batch": texts["batch"].take(row[kept]),
+            "suffix": pa.concat_arrays([heads, pa.nulls(len(starts), pa.binary())]),
+        }
+    )
+
+
 def _sample(batches: Iterator[pa.RecordBatch], length: int, depth: int) -> Iterator[pa.RecordBatch]:
-    for texts in slices(batches, _SLICE_BYTES):
-        data, offsets = bytes_of(texts["text"])
-        changes, chosen = _least_suffixes(data, length, depth)
-        stops = offsets[1:] - length + 1
-        cuts = np.unique(np.concatenate([changes, offsets[:-1], stops]))
-        row = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < stops[row]
-        row, first, windows = row[inside], cuts[:-1][inside], np.diff(cuts)[inside]
-        suffix = chosen[np.searchsorted(changes, first, "right") - 1]
-
-        echo = _echoes(data, first, windows, length)
-        starts, ends = runs(echo)
-        own = np.flatnonzero(~echo)
-        heads = sliding_window_view(data, depth)[suffix[own]]
-        heads = binary_array(heads, depth * np.arange(len(own) + 1))
-        twins = heads.dictionary_encode().indices.to_numpy()
-        twins = twins + len(own) * texts["batch"].to_numpy().astype(int)[row[own]]
+    for texts in batches:
+        entries = pa.concat_batches([_entries(part, length, depth) for part in slices([texts])])
+        suffixes = entries["suffix"].dictionary_encode("encode").indices.to_numpy()
+        twins = entries["batch"].to_numpy().astype(int) << 32 | suffixes
         _, leaders, counts = np.unique(twins, return_index=True, return_counts=True)
-
-        kept = np.concatenate([own, starts - 1])
-        copies = np.zeros(len(kept), np.int32)
+        copies = np.zeros(len(entries), np.int32)
         copies[leaders] = counts
-        spanned = np.concatenate([windows[own], windows[starts] * (ends - starts + 1)])
-        yield pa.record_batch(
-            {
-                "doc_id": texts["doc_id"].take(row[kept]),
-                "first": (first - offsets[row])[kept].astype(np.int32),
-                "windows": spanned.astype(np.int32),
-                "lead": (suffix - first)[kept].astype(np.int32),
-                "batch": texts["batch"].take(row[kept]),
-                "suffix": pa.concat_arrays([heads, pa.nulls(len(starts), pa.binary())]),
-                "copies": copies,
-            }
-        )
+        yield entries.append_column("copies", pa.array(copies))
 
 
 def sample_suffixes(texts: DataFrame, length: int, depth: int = DEPTH) -> DataFrame:
     """The entries that cover every window of ``length`` bytes in ``doc_id, text, batch``.
 
-    Of equal suffixes in one batch and slice, the first counts all ``copies`` and the others have
-    0, so that only one of them is shuffled. A periodic stretch, such as one word over and over,
-    repeats its own windows: it is one entry with a null ``suffix``, and one for its first period.
+    Of the equal suffixes of a batch that a task sees together, the first counts all ``copies`` and
+    the others have 0, so that only one of them is shuffled. A periodic stretch, such as one word
+    over and over, repeats its own windows: it is one entry with a null ``suffix``, and one for its
+    first period.
     """
     kernel = partial(_sample, length=length, depth=min(depth, length))
     return texts.where(F.octet_length("text") >= length).mapInArrow(kernel, _ENTRY)
@@ -154,7 +159,7 @@ class SuffixIndex:
             found.append(new.join(level.hint("merge"), "suffix", "left_semi"))
             found.append(level.join(new.hint("merge"), "suffix", "left_semi"))
         places = (rows.select(*PLACE, F.xxhash64("suffix").alias("anchor")) for rows in found)
-        return materialize(reduce(lambda both, more: both.union(more), places))
+        return materialize(reduce(DataFrame.union, places))
 
     def close(self) -> None:
         """Drop all levels."""
