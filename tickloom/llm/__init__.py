@@ -1,5 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
+Every operator takes whole texts of any length, and gives an empty result for an empty table.
 Nothing else in the library depends on this package.
 """
 

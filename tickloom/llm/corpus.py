@@ -7,12 +7,13 @@ from tickloom.operators.joins import join_summary
 from tickloom.sources.capture import table_path
 from tickloom.storage.scratch import materialize
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
+# The type of each column. An embedding keeps the precision with which it is stored.
+COLUMNS = {
+    "documents": dict(doc_id="long", text="string", lang="string", source="string", n_chars="long"),
+    "pages": dict(page_id="long", url="string", html="string"),
+    "labels": dict(doc_id="long", quality="int", toxic="int"),
+    "benchmark": dict(item_id="long", text="string"),
+    "embeddings": dict(vec_id="long", embedding=None),
 }
 
 # A sample is laid out over a fixed number of tasks, so that its order is the same on any cluster.
@@ -20,13 +21,14 @@ _SAMPLE_TASKS = 12
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One table of the corpus in ``folder``, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    """One table of the corpus in ``folder``, with its declared types and any further columns."""
+    typed = {name: F.col(name).cast(kind) for name, kind in COLUMNS[table].items() if kind}
+    return spark.read.parquet(table_path(folder, table)).withColumns(typed)
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """The text, with null as the empty text."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def fold(key: str, folds: int) -> Column:

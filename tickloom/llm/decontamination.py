@@ -199,7 +199,8 @@ def find_leaks(
     Its consistency is 1 if slot values correspond one to one, and falls as they split or merge.
     A document contains an item if alignments of ``min_consistency`` or more cover
     ``min_matched_tokens`` of the item's tokens, or all of them. Null and empty texts match nothing,
-    items count :func:`~tickloom.llm.corpus.one_per_id`, and other columns are ignored.
+    items count :func:`~tickloom.llm.corpus.one_per_id`, and other columns are ignored. If either
+    table is empty, there are no leaks.
 
     Returns:
         ``doc_id``, ``item_id``, the ``coverage`` of the item from 0 to 1, and ``reparameterised``:

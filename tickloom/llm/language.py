@@ -221,6 +221,6 @@ def identify_language(text: Column | str, tagger: LanguageTagger) -> Column:
     ``lang`` has the greatest expected share of the words, with ties to the first by name, and
     ``score`` is that share. ``segments`` lists each run of words in one ``lang``, from ``start`` to
     ``end`` in code points. A text that is null or has no letter is ``und`` with score 0, as is
-    every text if the tagger has learned no language.
+    every text if the tagger has learned no language. Repeated rows get equal results.
     """
     return map_texts(text, tagger.tag, _RESULT)

@@ -238,6 +238,9 @@ def nearest_neighbours(
     Both have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own
     id. A vector takes no part if it is null or zero, holds a null or non-finite value, or has
     another length than most of the ``vectors``. Rows count :func:`~tickloom.llm.corpus.one_per_id`.
+    If either table is empty, so is the result. Only the tree is fitted on a sample, of at most
+    ``sample_values`` components; ``target_recall`` is checked on ``calibration_queries`` queries
+    against all rows.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: the exact Euclidean distance in

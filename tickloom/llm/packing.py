@@ -204,7 +204,8 @@ def pack_documents(
 
     A document is the ids of its whole text and then ``end_id``; a null or empty text is only that.
     Every id lies in exactly one piece. Equal scores go to the smaller ``doc_id``. Rows count
-    :func:`~tickloom.llm.corpus.one_per_id`, and other columns are ignored.
+    :func:`~tickloom.llm.corpus.one_per_id`, other columns are ignored, and an empty table gives no
+    pieces.
 
     Returns:
         Per piece: ``doc_id``; ``start``, the document's ids before it; ``length``; ``doc_tokens``;

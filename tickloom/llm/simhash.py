@@ -138,7 +138,8 @@ def near_duplicate_groups(
     shingle, and a null or blank one has fingerprint 0. Fingerprints link at ``max_distance``
     differing bits or fewer, and a group is named by the smallest id that its links reach.
 
-    Rows count :func:`~tickloom.llm.corpus.one_per_id`; other columns are ignored.
+    Rows count :func:`~tickloom.llm.corpus.one_per_id`, other columns are ignored, and an empty
+    table gives no rows.
     """
     return _group(identified_texts(documents), shingle_words, max_distance)
 

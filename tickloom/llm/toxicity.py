@@ -185,7 +185,11 @@ def fit_classifier_chain(
 
 
 def category_probabilities(text: Column | str, chain: ClassifierChain) -> Column:
-    """A struct with the probability of each category, from the whole text alone; null is empty."""
+    """A struct with the probability of each category, from the whole text alone.
+
+    Words count by their rate, so length by itself raises no probability. A null text is empty and
+    gets the chain's base rates. Repeated rows get equal results, and other columns play no part.
+    """
     fields = ",".join(f"`{name}`:double" for name in chain.links)
     return map_texts(text, chain.predict, f"struct<{fields}>")
 
@@ -193,5 +197,8 @@ def category_probabilities(text: Column | str, chain: ClassifierChain) -> Column
 def drop_toxic(
     documents: DataFrame, chain: ClassifierChain, category: str, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, unchanged, whose ``text`` has ``category`` with less than this probability."""
+    """The rows, unchanged, whose ``text`` has ``category`` with less than this probability.
+
+    A tie with the ``threshold`` is dropped. An empty table stays empty.
+    """
     return documents.where(category_probabilities("text", chain)[category] < threshold)
