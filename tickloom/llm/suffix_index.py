@@ -120,7 +120,8 @@ def sample_suffixes(texts: DataFrame, length: int, depth: int = DEPTH) -> DataFr
     first period.
     """
     kernel = partial(_sample, length=length, depth=min(depth, length))
-    return texts.where(F.octet_length("text") >= length).mapInArrow(kernel, _ENTRY)
+    long = texts.select("doc_id", "text", "batch").where(F.octet_length("text") >= length)
+    return long.mapInArrow(kernel, _ENTRY)
 
 
 @dataclass(frozen=True)
