@@ -97,7 +97,7 @@ def ticker_scans(spark, job) -> int:
         ("dedupe_trades", 3, 3),
         ("backfill_merge", 2, 3),
         ("price_spikes", 3, 4),
-        ("reported_24h_audit", 3, 3),
+        ("reported_24h_audit", 2, 2),
         ("model_build_and_test", 3, 3),
     ],
 )

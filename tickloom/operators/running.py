@@ -109,6 +109,7 @@ def running_totals(
     totals: Mapping[str, Running],
     at_point: Sequence[Column] = (),
     split_by: Sequence[str] = (),
+    origin: str | None = None,
 ) -> DataFrame:
     """One row per ``keys``, position and ``split_by``, with the running ``totals``.
 
@@ -120,12 +121,14 @@ def running_totals(
         at_point: Named aggregates over the rows of the point itself.
         split_by: Columns that split a position into several points. ``through`` covers the
             whole position; ``before`` and ``after`` order its points by these columns.
+        origin: If given, the name of a further column with the least position of all series.
     """
     path, order = [*keys, "_block"], [axis.position, *split_by]
     own = [_AGGREGATE[total.kind](total.value).alias(name) for name, total in totals.items()]
     merged = [_AGGREGATE[total.kind](name).alias(name) for name, total in totals.items()]
     rows = rows.withColumn("_block", axis.block)
-    blocks, finer = rows.groupBy(*path).agg(*own, F.count("*").alias("_rows")), []
+    extent = (F.count("*").alias("_rows"), F.min(axis.position).alias("_first"))
+    blocks, finer = rows.groupBy(*path).agg(*own, *extent), []
     if axis.finer:
         blocks = materialize(blocks)
         limit = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
@@ -145,6 +148,8 @@ def running_totals(
             for name, total in totals.items()
         }
     )
+    if origin:
+        running = running.withColumn(origin, blocks.agg(F.min("_first")).scalar())
     carried = _from_siblings(blocks, path, totals)
     for name in finer:
         within = _from_siblings(points.groupBy(*path, name).agg(*merged), [*path, name], totals)

@@ -74,7 +74,6 @@ def trailing_audit(ticker: DataFrame, span: timedelta = DAY) -> DataFrame:
     nothing is ever subtracted, so no precision is lost.
     """
     trades = ticker.where(IS_TRADE)
-    covered_from = trades.agg(F.min("time") + span).scalar()
     both = (
         trades.select("*", F.posexplode(F.array("time", F.col("time") + span)).alias("echo", "at"))
         .withColumn("lap", bucket("at", span))
@@ -89,9 +88,10 @@ def trailing_audit(ticker: DataFrame, span: timedelta = DAY) -> DataFrame:
         F.expr("bool_or(own) AS traded"),
         F.expr("max(volume_24h) FILTER (WHERE own) AS reported_volume"),
     ]
+    laps = ["product_id", "lap"]
     return (
-        running_totals(both, ["product_id", "lap"], along_time("at"), totals, at_point)
-        .where(F.when(F.col("traded"), F.col("at") >= covered_from))
+        running_totals(both, laps, along_time("at"), totals, at_point, origin="first")
+        .where(F.when(F.col("traded"), F.col("at") >= F.col("first") + span))
         .selectExpr(
             "product_id",
             "at AS time",
