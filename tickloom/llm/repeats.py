@@ -136,9 +136,11 @@ def _verify(texts: DataFrame, found: DataFrame, length: int, task_matches: int)
         crowded = marked.where("count IS NOT NULL").select("doc_id", "first", "windows")
         unique = _unique_windows(_stretches(texts, crowded, length), length)
         known = known.union(_weighted(crowded, 1)).union(_weighted(unique, -1))
-    grouped = matches.withColumn("anchor", F.pmod("anchor", F.lit(groups)))
-    compared = _stretches(texts, grouped, length).groupBy("anchor")
-    return known.union(compared.applyInArrow(lambda rows: _compare(rows, length), _RUN))
+    grouped = matches.withColumn("anchor", F.pmod("anchor", F.lit(groups)).cast("int"))
+    tasks = min(groups, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = _stretches(texts, grouped, length).repartitionById(tasks, F.col("anchor"))
+    compared = dealt.groupBy("anchor").applyInArrow(lambda rows: _compare(rows, length), _RUN)
+    return known.union(compared)
 
 
 def _covered_spans(weighted: DataFrame, length: int) -> DataFrame:
