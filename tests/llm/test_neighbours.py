@@ -1,13 +1,14 @@
 """The k-means tree search against brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.llm.support import read_rows, with_clashing_columns
-from tickloom.llm.neighbours import KMeansTree, nearest_neighbours
+from tickloom.llm.neighbours import nearest_neighbours
 from tickloom.llm.queries import nearest_embeddings
+from tickloom.llm.vector_index import KMeansTree, Shape, VectorIndex
 
 
 def vectors(spark, rows):
@@ -50,6 +51,25 @@ def test_recall_follows_the_target_beyond_the_calibration_sample(spark, target,
     assert low <= recall(result, points, range(0, 6000, 20)) <= high
 
 
+def test_leaves_stay_small_however_far_the_rows_outgrow_the_sample(spark):
+    points = np.random.default_rng(3).normal(size=(12_000, 4)).astype(np.float32)
+    rows = vectors(spark, list(enumerate(points.tolist()))).select("vec_id", "embedding")
+    index = VectorIndex(rows, Shape(branching=4, leaf_rows=20, block_rows=40, sample_rows=64))
+    filed = index.rows.select("vec_id", "cell", "leaf").collect()
+    assert len(index.tiers) >= 2
+    assert sorted(row.vec_id for row in filed) == list(range(12_000))
+    assert max(Counter(row[1:] for row in filed).values()) < 200
+
+
+@pytest.mark.parametrize(("target", "low", "high"), [(0.96, 0.93, 1), (0.5, 0.45, 0.9)])
+def test_recall_follows_the_target_through_lower_tiers(spark, target, low, high):
+    points = np.random.default_rng(4).normal(size=(6000, 12)).astype(np.float32)
+    rows = vectors(spark, list(enumerate(points.tolist())))
+    options = {"target_recall": target, "leaf_rows": 20, "block_rows": 100, "sample_values": 0}
+    result = nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), **options)
+    assert low <= recall(result, points, range(0, 6000, 10)) <= high
+
+
 def test_crowds_of_equal_and_almost_equal_vectors_are_tiled(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(900, 6))

@@ -1,19 +1,19 @@
 """Approximate nearest neighbours in a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and broadcast; every row is then filed in one of its leaves.
-A query walks the tree best bin first: it descends to the nearest leaf, and keeps the branches that
-it passed in a priority queue from which the next descents start. How many leaves it visits is
-calibrated against exact answers for a sample of the queries.
+Every row is filed in a leaf of a :class:`~tickloom.llm.vector_index.VectorIndex`. A query walks
+each part of that tree best bin first: it descends to the nearest leaf, and keeps the branches that
+it passed in a priority queue from which the next descents start.
 
-Rows and queries meet by *cell*, a run of neighbouring leaves. A cell with many of either is cut
-into tiles, so that no task gets more than a block of each.
+A leaf's *turn* is its place in that order, times the turn of the leaf above its part, so that
+nearer parts are searched more widely. A query visits all leaves up to some turn. That limit is
+widened until a sample of the queries finds enough of its exact answers.
 """
 
-import heapq
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
+from operator import indexOf
 
 import numpy as np
 import pyarrow as pa
@@ -21,97 +21,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import offsets_of
 from tickloom.llm.batches import share
 from tickloom.llm.corpus import lowest_draws, one_per_id, uniform
+from tickloom.llm.vector_index import Part, Shape, VectorIndex, matrix, meet_in_tiles
 from tickloom.storage.scratch import materialize
 
 TARGET_RECALL = 0.96
 BRANCHING = 8
 LEAF_ROWS = 128
-# The tree is fitted on at most this many vector components: 65,536 rows of 64.
+# A part of the tree is fitted on at most this many vector components: 65,536 rows of 64.
 SAMPLE_VALUES = 2**22
 CALIBRATION_QUERIES = 256
 BLOCK_ROWS = 2048
 
-_MIN_LEAF_SAMPLE = 16
-_LLOYD_ROUNDS = 10
-_FOUND = "query_id long, vec_id long, leaf int, score double"
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
-
-
-def _nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-
-
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = points[random.choice(len(points), min(count, len(points)), replace=False)]
-    for _ in range(_LLOYD_ROUNDS):
-        nearest = _nearest_centre(points, centres)
-        members = np.unique(nearest)[:, None] == nearest
-        centres = members @ points / members.sum(axis=1, keepdims=True)
-    return centres
-
-
-@dataclass(frozen=True)
-class KMeansTree:
-    """Each inner node's child numbers and their centres. Nodes are numbered depth first from 0."""
-
-    branches: dict[int, tuple[list[int], np.ndarray]]
-    n_nodes: int
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_points: float) -> "KMeansTree":
-        """Split ``sample`` until a node has ``leaf_points`` or fewer, or k-means finds no split."""
-        branches, random, node = {}, np.random.default_rng(0), 0
-        pending = [([], sample)]
-        while pending:
-            siblings, points = pending.pop()
-            siblings.append(node)
-            if len(points) > leaf_points:
-                centres = _k_means(points, branching, random)
-                nearest = _nearest_centre(points, centres)
-                if len(used := np.unique(nearest)) > 1:
-                    branches[node] = (children := [], centres[used])
-                    pending += [(children, points[nearest == child]) for child in used[::-1]]
-            node += 1
-        return cls(branches, node)
-
-    def leaves_of(self, points: np.ndarray) -> np.ndarray:
-        """The leaf that each point reaches by always taking the nearest branch."""
-        leaves, pending = np.empty(len(points), np.int32), [(0, np.arange(len(points)))]
-        while pending:
-            node, rows = pending.pop()
-            leaves[rows] = node
-            if node in self.branches:
-                children, centres = self.branches[node]
-                nearest = _nearest_centre(points[rows], centres)
-                pending += [(children[at], rows[nearest == at]) for at in np.unique(nearest)]
-        return leaves
-
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, best bin first."""
-        queue = [(0.0, 0)]
-        while queue:
-            _, node = heapq.heappop(queue)
-            while node in self.branches:
-                children, centres = self.branches[node]
-                distances = ((centres - query) ** 2).sum(axis=1).tolist()
-                (_, node), *passed = sorted(zip(distances, children))
-                for branch in passed:
-                    heapq.heappush(queue, branch)
-            yield node
-
-
-def _closest(queries: pa.Table, rows: pa.Table, k: int, allowed: np.ndarray | bool) -> pa.Table:
+_PROBE_QUERIES = 64
+_FOUND = "query_id long, vec_id long, score double"
+
+
+def _closest(
+    queries: pa.RecordBatch, rows: pa.RecordBatch, k: int, allowed: np.ndarray | bool
+) -> pa.RecordBatch:
     """Each query's ``k`` nearest among the ``rows`` that are ``allowed`` for it.
 
     A matrix product finds the candidates, with room for its rounding; they are measured exactly.
     """
-    left, right = _matrix(queries["embedding"]), _matrix(rows["embedding"])
+    left, right = matrix(queries["embedding"]), matrix(rows["embedding"])
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     norms = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1)
     squares = norms - 2 * left @ right.T
@@ -125,8 +59,7 @@ def _closest(queries: pa.Table, rows: pa.Table, k: int, allowed: np.ndarray | bo
         best = np.lexsort((row_ids[near], exact))[:k]
         found.append((np.full(len(best), query_ids[query]), near[best], exact[best]))
     query_id, row, score = map(np.concatenate, zip(*found))
-    leaf = rows["leaf"].take(row)
-    return pa.table({"query_id": query_id, "vec_id": row_ids[row], "leaf": leaf, "score": score})
+    return pa.record_batch({"query_id": query_id, "vec_id": row_ids[row], "score": score})
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -141,85 +74,71 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return one_per_id(usable, "vec_id", "embedding")
 
 
-def _sample(vectors: DataFrame, count: int, limit: int) -> pa.Table:
-    return lowest_draws(vectors, uniform("vec_id") * count, "vec_id", limit).toArrow()
-
-
-def _calibrate(tree: KMeansTree, index: DataFrame, trial: pa.Table, k: int, recall: float) -> int:
-    """How many leaves to visit, so that the ``trial`` queries reach ``recall`` with a margin."""
-    shared = share(trial)
+def _exact(vectors: DataFrame, trial: DataFrame, k: int) -> DataFrame:
+    """The true neighbours of a few ``trial`` queries, from a scan of all rows in blocks."""
+    shared = share(pa.concat_batches(trial.toArrow().to_batches()))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = shared()
         for batch in batches:
             for at in range(0, len(batch), BLOCK_ROWS):
-                yield from _closest(queries, batch.slice(at, BLOCK_ROWS), k, True).to_batches()
-
-    exact = _ranked(index.mapInArrow(scan, _FOUND), k)
-    exact = exact.groupBy("query_id").agg(F.collect_list("leaf"))
-    vectors = dict(zip(trial["vec_id"].to_pylist(), _matrix(trial["embedding"])))
-    needed = []
-    for query_id, leaves in sorted(exact.collect()):
-        turn = {leaf: number for number, leaf in enumerate(tree.best_bins(vectors[query_id]), 1)}
-        needed.append(np.array([turn[leaf] for leaf in leaves]))
-    visits = 1
+                yield _closest(shared(), batch.slice(at, BLOCK_ROWS), k, True)
+
+    return _ranked(vectors.mapInArrow(scan, _FOUND), k)
+
+
+def _trace(part: Part, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Follow each neighbour to its leaf, and note at which turn its ``query`` gets there."""
+    leaves = part.tree.leaves_of(matrix(pairs["embedding"]))
+    orders = map(part.tree.best_bins, matrix(pairs["query"]))
+    turns = pairs["turn"].to_numpy() * (1 + np.fromiter(map(indexOf, orders, leaves.tolist()), int))
+    kept = pairs.select(["query_id", "query", "embedding"])
+    yield part.send(kept.append_column("turn", pa.array(turns)), leaves)
+
+
+def _calibrate(index: VectorIndex, trial: DataFrame, k: int, recall: float) -> int:
+    """Up to which turn the ``trial`` queries must search to reach ``recall`` with a margin."""
+    pairs = _exact(index.rows, trial, k).join(trial.toDF("query_id", "query"), "query_id")
+    # There are at most k pairs for each trial query.
+    pairs = index.rows.join(F.broadcast(materialize(pairs)), "vec_id")
+    pairs = pairs.selectExpr("query_id", "query", "embedding", "1L AS turn")
+    traced = index.descend(pairs, _trace, pairs.schema.toDDL())
+    by_query = traced.groupBy("query_id").agg(F.collect_list("turn"))
+    needed, last_turn = [np.array(turns) for _, turns in sorted(by_query.collect())], 1
     while needed:
-        reached = np.array([np.mean(turns <= visits) for turns in needed])
+        reached = np.array([np.mean(turns <= last_turn) for turns in needed])
         if reached.mean() - 2 * reached.std() / np.sqrt(len(reached)) >= min(recall, 1):
             break
-        visits = ceil(1.1 * visits)
-    return visits
-
-
-def _probe(
-    batches: Iterator[pa.RecordBatch],
-    layout: Callable[[], tuple[KMeansTree, np.ndarray, np.ndarray]],
-    visits: int,
-    k: int,
-) -> Iterator[pa.RecordBatch]:
-    """One row per query and cell, with the leaves to search there."""
-    tree, sizes, cells = layout()
-    for batch in batches:
-        for at in range(0, len(batch), 64):
-            queries, probes = batch.slice(at, 64), {}
-            for row, query in enumerate(_matrix(queries["embedding"])):
-                seen = 0
-                for number, leaf in enumerate(tree.best_bins(query), 1):
-                    probes.setdefault((row, cells[leaf]), []).append(leaf)
-                    seen += sizes[leaf]
-                    if number >= visits and seen > k:
-                        break
-            rows, cell = np.array(list(probes)).T.copy()
-            leaves = pa.array(probes.values(), pa.list_(pa.int32()))
-            asked = queries.take(rows).append_column("cell", pa.array(cell))
-            yield asked.append_column("leaves", leaves)
-
-
-def _search_tile(probes: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    if not len(probes) or not len(rows):
-        return pa.table({})
+        last_turn = ceil(1.1 * last_turn)
+    return last_turn
+
+
+def _probe(part: Part, batch: pa.RecordBatch, last_turn: int, k: int) -> Iterator[pa.RecordBatch]:
+    """One row per query and cell, with the ``leaves`` to search there and the first one's turn."""
+    for at in range(0, len(batch), _PROBE_QUERIES):
+        queries, visits, turns = batch.slice(at, _PROBE_QUERIES), defaultdict(list), {}
+        for row, query in enumerate(matrix(queries["embedding"])):
+            above, seen = queries["turn"][row].as_py(), 0
+            for number, leaf in enumerate(part.tree.best_bins(query), 1):
+                if above * number > last_turn and seen > k:
+                    break
+                visits[row, part.cells[leaf]].append(leaf)
+                turns.setdefault((row, part.cells[leaf]), above * number)
+                seen += part.tree.sizes[leaf]
+        probes = (
+            queries.select(["vec_id", "embedding"])
+            .take([row for row, _ in visits])
+            .append_column("turn", pa.array(turns.values(), pa.int64()))
+            .append_column("leaves", pa.array(visits.values(), pa.list_(pa.int32())))
+        )
+        yield part.send(probes, np.array([leaves[0] for leaves in visits.values()]))
+
+
+def _search(probes: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     leaves, leaf_of_row = np.unique(rows["leaf"].to_numpy(), return_inverse=True)
     asked = pc.index_in(pc.list_flatten(probes["leaves"]), pa.array(leaves)).fill_null(-1)
     visited = np.zeros((len(probes), len(leaves) + 1), bool)
     visited[pc.list_parent_indices(probes["leaves"]).to_numpy(), asked.to_numpy()] = True
-    return _closest(probes, rows, k, visited[:, leaf_of_row])
-
-
-def _search(probes: DataFrame, rows: DataFrame, k: int, block_rows: int) -> DataFrame:
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its ``own`` axis, and against every block of the ``other``."""
-        # There are no more cells than leaves, which the sample bounds.
-        sized = side.join(F.broadcast(tiles.toDF("cell", "x", "y")), "cell")
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        return sized.withColumns({own: F.pmod(F.xxhash64("vec_id"), own), other: every})
-
-    tiles = blocks(probes, "x").join(blocks(rows, "y"), "cell")
-    left, right = tiled(probes, "x", "y"), tiled(rows, "y", "x")
-    paired = left.groupBy("cell", "x", "y").cogroup(right.groupBy("cell", "x", "y"))
-    return paired.applyInArrow(lambda asked, filed: _search_tile(asked, filed, k), _FOUND)
+    yield _closest(probes, rows, k, visited[:, leaf_of_row])
 
 
 def nearest_neighbours(
@@ -238,9 +157,9 @@ def nearest_neighbours(
     Both have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own
     id. A vector takes no part if it is null or zero, holds a null or non-finite value, or has
     another length than most of the ``vectors``. Rows count :func:`~tickloom.llm.corpus.one_per_id`.
-    If either table is empty, so is the result. Only the tree is fitted on a sample, of at most
-    ``sample_values`` components; ``target_recall`` is checked on ``calibration_queries`` queries
-    against all rows.
+    If either table is empty, so is the result. Only the tree is fitted on samples, of at most
+    ``sample_values`` components for each of its parts; ``target_recall`` is checked on
+    ``calibration_queries`` queries against all rows.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: the exact Euclidean distance in
@@ -248,7 +167,7 @@ def nearest_neighbours(
     """
     spark, vectors = vectors.sparkSession, _usable(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     fits = F.size("embedding") == dimensions
     vectors, queries = vectors.where(fits), materialize(_usable(queries).where(fits))
     if not (n_queries := queries.count()):
@@ -257,25 +176,13 @@ def nearest_neighbours(
     # Of equal vectors, only the k + 1 with the smallest ids can be among anyone's k nearest.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = materialize(vectors.withColumn("n", copy).where(F.col("n") <= k + 1).drop("n"))
-    count = vectors.count()
-    sample = _matrix(_sample(vectors, count, max(256, sample_values // dimensions))["embedding"])
-    tree = KMeansTree.fit(sample, branching, max(_MIN_LEAF_SAMPLE, leaf_rows * len(sample) / count))
-    shared = share(tree)
-
-    def file_in_leaf(embeddings: pa.Array) -> pa.Array:
-        return pa.array(shared().leaves_of(_matrix(embeddings)))
-
-    index = materialize(vectors.withColumn("leaf", F.arrow_udf(file_in_leaf, "int")("embedding")))
-    trial = _sample(queries, n_queries, max(16, calibration_queries))
-    visits = _calibrate(tree, index, trial, k, target_recall)
-
-    sizes = np.zeros(tree.n_nodes, int)
-    for leaf, size in index.groupBy("leaf").count().collect():
-        sizes[leaf] = size
-    cells = offsets_of(sizes)[:-1] // block_rows
-    probe = partial(_probe, layout=share((tree, sizes, cells)), visits=visits, k=k)
-    probes = queries.mapInArrow(probe, f"{queries.schema.toDDL()}, cell long, leaves array<int>")
-    cell_of_leaf = pa.table({"leaf": np.arange(len(cells), dtype=np.int32), "cell": cells})
-    filed = index.join(F.broadcast(spark.createDataFrame(cell_of_leaf)), "leaf")
-    found = _search(materialize(probes), filed, k, block_rows)
+    shape = Shape(branching, leaf_rows, block_rows, max(256, sample_values // dimensions))
+    index = VectorIndex(vectors, shape)
+    draw = uniform("vec_id") * n_queries
+    trial = lowest_draws(queries, draw, "vec_id", max(16, calibration_queries))
+    probe = partial(_probe, last_turn=_calibrate(index, trial, k, target_recall), k=k)
+
+    queries = queries.selectExpr("*", "1L AS turn")
+    probes = index.descend(queries, probe, f"{queries.schema.toDDL()}, leaves array<int>")
+    found = meet_in_tiles(probes, index.rows, block_rows, partial(_search, k=k), _FOUND)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
