@@ -59,6 +59,16 @@ def test_random_texts_of_few_pieces(spark, length, batches, task_matches):
     assert_exact(spark, texts, length, batches=batches, task_matches=task_matches)
 
 
+def test_a_crowded_passage_repeats_only_where_its_surroundings_agree(spark):
+    rng, passage = random.Random(0), prose(0, 100)[:380]
+    sides = [prose(number, 50) for number in range(1, 40)]
+    texts = [
+        prose(-n, 40) + rng.choice(sides)[-rng.randint(1, 60) :] + passage + rng.choice(sides)[:n]
+        for n in range(1, 60)
+    ]
+    assert_exact(spark, texts + texts[:3], 400, batches=1, task_matches=5)
+
+
 def test_levels_merge_like_a_binary_counter_and_still_match(spark):
     texts = documents(spark, [prose(number % 6, 200) for number in range(7)])
     entries = sample_suffixes(texts.withColumn("batch", F.col("doc_id").cast("int")), 400)

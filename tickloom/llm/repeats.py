@@ -7,7 +7,7 @@ merged into spans, which are cut out of the texts.
 
 from contextlib import closing
 from functools import reduce
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from tickloom.llm.arrays import runs
 from tickloom.llm.batches import bytes_of
 from tickloom.llm.corpus import identified_texts
 from tickloom.llm.expressions import let, splice
-from tickloom.llm.suffix_index import SuffixIndex, sample_suffixes
+from tickloom.llm.suffix_index import PLACE, SuffixIndex, sample_suffixes
 from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize, scratch_folder, scratch_scope
 
@@ -103,21 +103,52 @@ def _compare(stretches: pa.Table, length: int) -> pa.Table:
     )
 
 
+def _lone_blocks(stretches: DataFrame, blocks: str, width: int, length: int) -> DataFrame:
+    """Those of each stretch's ``blocks`` whose core occurs just once, by its SHA-256.
+
+    Block n has the windows that start n * ``width`` to (n + 1) * ``width`` - 1 bytes before their
+    chosen suffix, and its core is the text that all such windows cover. Equal windows have equal
+    cores, so no window of a lone block repeats. Counting needs no task to see all copies of a core,
+    and a lone block knows its own place.
+    """
+    core = f"substring(bytes, last + 1, {length - width + 1:d})"
+    each = (
+        stretches.selectExpr("*", f"explode({blocks}) AS block")
+        .selectExpr("*", f"lead - block * {width:d} AS last")
+        .selectExpr("*", f"greatest(last - {width - 1:d}, 0) AS skipped")
+    )
+    counted = each.groupBy(F.expr(f"substring(unhex(sha2({core}, 256)), 1, 16) AS digest")).agg(
+        F.expr("min(doc_id) AS doc_id"),
+        F.expr("min(first) AS origin"),
+        F.expr("min(block) AS block"),
+        F.expr("min(first + skipped) AS first"),
+        F.expr("min(least(last + 1, windows) - skipped) AS windows"),
+        F.expr("sum(copies) AS copies"),
+    )
+    return counted.where("copies = 1")
+
+
 def _unique_windows(stretches: DataFrame, length: int) -> DataFrame:
-    """The windows that occur just once among ``stretches``, by their SHA-256.
+    """The runs of windows that occur just once among ``stretches``.
 
-    Counting needs no task to see all copies of a window, and a lone window knows its own place.
+    Most of them are found a block at a time. Only the other blocks' windows are counted singly.
     """
     place = (F.min("doc_id").alias("doc_id"), F.min("first").alias("first"))
-    distinct = stretches.groupBy("bytes", "windows").agg(*place, F.count("*").alias("copies"))
-    each = distinct.selectExpr("*", "explode(sequence(0, windows - 1)) AS step").selectExpr(
-        f"substring(unhex(sha2(substring(bytes, step + 1, {length:d}), 256)), 1, 16) AS digest",
-        "doc_id",
-        "first + step AS first",
-        "copies",
-    )
-    counted = each.groupBy("digest").agg(*place, F.sum("copies").alias("copies"))
-    return counted.where("copies = 1").selectExpr("doc_id", "first", "1 AS windows")
+    alike = stretches.groupBy("bytes", "windows", "lead")
+    distinct = alike.agg(*place, F.count("*").alias("copies"))
+    width = isqrt(length)
+    blocks = f"sequence(int((lead - windows + 1) div {width}), int(lead div {width}))"
+    wide = _lone_blocks(distinct, blocks, width, length)
+
+    stretch = ("doc_id", F.col("origin").alias("first"), "copies")
+    settled = wide.groupBy(*stretch).agg(F.collect_list("block").alias("settled"))
+    unsettled = f"""filter(
+        sequence(lead - windows + 1, lead),
+        back -> array_contains(settled, int(back div {width})) IS NOT TRUE
+    )"""
+    joined = distinct.join(settled.hint("shuffle_hash"), ["doc_id", "first", "copies"], "left")
+    run = ("doc_id", "first", "windows")
+    return wide.select(*run).union(_lone_blocks(joined, unsettled, 1, length).select(*run))
 
 
 def _weighted(windows: DataFrame, weight: int) -> DataFrame:
@@ -133,7 +164,7 @@ def _verify(texts: DataFrame, found: DataFrame, length: int, task_matches: int)
     if not crowds.isEmpty():
         marked = join_summary(matches, crowds, ["anchor"], "left")
         matches = marked.where("count IS NULL").drop("count")
-        crowded = marked.where("count IS NOT NULL").select("doc_id", "first", "windows")
+        crowded = marked.where("count IS NOT NULL").select(*PLACE)
         unique = _unique_windows(_stretches(texts, crowded, length), length)
         known = known.union(_weighted(crowded, 1)).union(_weighted(unique, -1))
     grouped = matches.withColumn("anchor", F.pmod("anchor", F.lit(groups)).cast("int"))
