@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, prose, read_rows
-from tickloom.llm import tokenizing
+from tickloom.llm import bm25, packing, tokenizing
 from tickloom.llm.arrays import mix
 from tickloom.llm.packing import Bm25Index, pack_documents
 from tickloom.llm.queries import default_tokenizer, packed_pieces, with_checksums
@@ -82,6 +83,49 @@ def test_windows_are_filled_from_the_topic_of_their_seed(spark):
     assert sum(len(found) > 1 for found in met.values()) < 8 < len(met) / 8
 
 
+def test_a_seed_finds_its_neighbour_in_any_shard(spark, tokenizer):
+    spelled = (tokenizer.decode([number]) for number in range(1000, 20_000))
+    words = [word for word in spelled if word[0] == " " and word[1:].isalpha() and word.islower()]
+    # Two passages fill a window, and only the two of a pair have a word in common.
+    texts = ["".join([words[n // 2], *words[100 + 30 * n :][:30]]) for n in range(120)]
+    met = defaultdict(set)
+    packed = pack_documents(documents(spark, texts), default_tokenizer(), 64, shard_tokens=1024)
+    for piece in packed.collect():
+        met[piece.sequence_id].add(piece.doc_id)
+    assert sorted(map(sorted, met.values())) == [[n, n + 1] for n in range(0, 120, 2)]
+
+
+def test_every_choice_is_the_best_unused_passage_of_the_corpus(spark, monkeypatch):
+    rng, words = random.Random(3), prose("words", 150).split()
+    texts = [rng.choices(words, range(150), k=rng.randint(0, 25)) for _ in range(100)]
+    texts += texts[:1] * 20
+    having = Counter(word for text in texts for word in set(text))
+    mean = sum(map(len, texts)) / len(texts)
+
+    def score(seed: int, other: int) -> float:
+        damping, total = 1.2 * (0.25 + 0.75 * len(texts[other]) / mean), []
+        for word in set(texts[seed]):
+            rarity = max(0, math.log((len(texts) - having[word] + 0.5) / (having[word] + 0.5)))
+            count = texts[other].count(word)
+            total.append(rarity * count * 2.2 / (count + damping))
+        return math.fsum(total)
+
+    places, plan = [], packing._plan
+    monkeypatch.setattr(packing, "_plan", lambda *a: places.extend(plan(*a)) or iter(places))
+    # Rankings this short run out, so that seeds have to ask again.
+    monkeypatch.setattr(bm25, "_ANSWER_ROWS", 100)
+    rows = documents(spark, ["".join(f" {word}" for word in text) for text in texts])
+    pieces = pack_documents(rows, default_tokenizer(), window=128, shard_tokens=2048).collect()
+    left = {piece.doc_id: piece.doc_tokens for piece in pieces}
+    n_windows, seeds = math.ceil(sum(left.values()) / 128), {}
+    for doc_id, _, length, sequence_id, offset in places:
+        seed = seeds.setdefault(sequence_id, doc_id)
+        unused = [other for other in sorted(left) if left[other]]
+        assert offset == 0 or doc_id == max(unused, key=partial(score, seed))
+        left[doc_id] -= length
+    assert (len(left), any(left.values()), len(seeds)) == (len(texts), False, n_windows)
+
+
 def test_odd_documents_and_a_crowd_of_copies_are_spread_over_shards(spark, tokenizer):
     texts = [None, "", " a" * 63, " a" * 64, prose(0, 60_000), *["the same text " * 9] * 600]
     rows = documents(spark, texts)

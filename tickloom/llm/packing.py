@@ -1,40 +1,49 @@
 """Packing documents into training sequences, each next to the documents that it most resembles.
 
 Whole windows are cut from the front of a long document and are sequences at once; they are never
-shuffled. What is left of each document is a *passage*. Passages are dealt to shards of equal size
-by a min-hash of their tokens, so that similar ones meet. Each shard builds a BM25 inverted index.
-A seed passage opens a window and its best unused neighbours fill it. The one that no longer fits is
-cut, and its rest seeds the next window, so that only a shard's last window needs padding.
+shuffled. What is left of each document is a *passage*. A seed passage opens a window, and its best
+unused BM25 neighbours in the whole corpus fill it. The one that no longer fits is cut, and its rest
+seeds the next window or is unused again, so that only the very last window needs padding.
+
+The cluster ranks all unused passages for many seeds at once. The seeds then choose in turn, and one
+whose ranking runs out asks again. Planning holds each passage's id and length in memory, and the
+ranking work grows with the square of the number of passages.
 """
 
 import os
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickloom.llm.arrays import SpanHasher, offsets_of, owners_of, ranges
 from tickloom.llm.batches import binary_array, bytes_of, share, slices
-from tickloom.llm.corpus import identified_texts, uniform
+from tickloom.llm.bm25 import Bm25Index, CorpusIndex, Speller
+from tickloom.llm.corpus import identified_texts
 from tickloom.llm.tokenizing import WordwiseEncoder, id_type, load_byte_level_tokenizer
-from tickloom.storage.scratch import materialize
+from tickloom.operators.joins import join_summary
+from tickloom.storage.scratch import materialize, scratch_folder
 
 WINDOW = 2048
 END_ID = 1
 SHARD_TOKENS = 2**20
 
-# BM25's saturation of term frequency, and its correction for length.
-_K1, _B = 1.2, 0.75
 # A passage takes at least this much of a shard, which bounds the rows of a shard too.
 _MIN_LOAD = 32
 _SLICE_BYTES = 2**22
+# The seeds of one search: fewer, with longer rankings, while they compete for the same passages.
+_MIN_SEEDS, _MAX_SEEDS = 64, 4096
+_PLACES_PER_WRITE = 2**16
+_PLACE = ("doc_id", "skipped", "length", "sequence_id", "offset")
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "ids binary"
@@ -71,52 +80,99 @@ class _Spelling:
         return SpanHasher(codes)(starts, edges[kept + 1]), np.diff(np.searchsorted(starts, offsets))
 
 
-class Bm25Index:
-    """The inverted index of passages with the given word hashes and numbers of words.
-
-    A word in half of the passages or more has no positive weight, and so no postings.
-    """
-
-    def __init__(self, words: np.ndarray, lengths: np.ndarray):
-        self._size = len(lengths)
-        bits = self._size.bit_length()
-        pairs = words >> bits << bits | owners_of(lengths).astype(np.uint64)
-        pairs, frequency = np.unique(pairs, return_counts=True)
-        self._passages = (pairs & (2**bits - 1)).astype(np.intp)
-        _, self._counts = np.unique(pairs >> bits, return_counts=True)
-        self._starts, terms = offsets_of(self._counts), owners_of(self._counts)
-
-        rarity = np.log((self._size - self._counts + 0.5) / (self._counts + 0.5))
-        damping = _K1 * (1 - _B + _B * lengths / max(lengths.mean(), 1e-9))
-        saturated = frequency * (_K1 + 1) / (frequency + damping[self._passages])
-        self._weights = rarity[terms] * saturated
-
-        useful = ((rarity > 0) & (self._counts > 1))[terms]
-        by_passage = np.sort(self._passages[useful] << 32 | terms[useful])
-        self._terms = by_passage & (2**32 - 1)
-        self._term_offsets = np.searchsorted(by_passage >> 32, np.arange(self._size + 1))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every other passage, for all words of passage ``seed`` as the query."""
-        terms = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
-        postings = ranges(self._starts[terms], self._counts[terms])
-        return np.bincount(self._passages[postings], self._weights[postings], self._size)
-
-
-def _fill_windows(index: Bm25Index, lengths: list[int], window: int) -> Iterator[tuple[int, ...]]:
-    """Pieces as (passage, its ids before the piece, length, window number, offset there)."""
-    unused = np.ones(len(lengths), bool)
-    scores, placed = np.zeros(len(lengths)), 0
-    for _ in lengths:
-        passage = int(np.where(unused, scores, -1).argmax())
-        unused[passage], skipped = False, 0
-        while skipped < lengths[passage]:
-            number, offset = divmod(placed, window)
-            if offset == 0:
-                scores = index.scores(passage)
-            taken = min(lengths[passage] - skipped, window - offset)
-            yield passage, skipped, taken, number, offset
-            skipped, placed = skipped + taken, placed + taken
+@dataclass
+class _Chain:
+    """Windows of which each is seeded by the rest of the passage that ended the one before."""
+
+    number: int
+    seed: int
+    placed: int = 0
+
+
+class _Windows:
+    """The open windows in their turn, and how many ids of each passage are ``left`` to place."""
+
+    def __init__(self, doc_ids: np.ndarray, lengths: np.ndarray, window: int):
+        self._doc_ids, self._lengths, self._window = doc_ids, lengths, window
+        self._unopened, self._numbers = int(lengths.sum()) // window, count()
+        self.left, self.open, self.filled = lengths.copy(), deque(), 0
+
+    def seed(self, limit: int) -> Iterator[tuple[int, ...]]:
+        """Open windows until there are ``limit``, with seeds from all over the unused passages."""
+        if wanted := self._vacancies(limit):
+            unused = np.flatnonzero(self.left)
+            for passage in unused[:: max(1, len(unused) // wanted)][:wanted]:
+                yield self._open(_Chain(next(self._numbers), passage))
+
+    def fill(self, ranked: np.ndarray, limit: int) -> Iterator[tuple[int, ...]]:
+        """Fill the window whose turn it is. If ``ranked`` runs out first, it gets another turn."""
+        chain = self.open.popleft()
+        for passage in ranked[self.left[ranked] > 0]:
+            yield self._place(chain, passage)
+            if chain.placed % self._window == 0:
+                self.filled += 1
+                if self.left[passage] and self._vacancies(limit):
+                    yield self._open(_Chain(chain.number, passage, chain.placed))
+                return
+        self.open.append(chain)
+
+    def _vacancies(self, limit: int) -> int:
+        """At most a third of the remaining windows are open, which leaves their seeds a choice."""
+        allowed = max(1, min(limit, (self._unopened + len(self.open)) // 3))
+        return max(0, allowed - len(self.open))
+
+    def _open(self, chain: _Chain) -> tuple[int, ...]:
+        self._unopened -= 1
+        self.open.append(chain)
+        return self._place(chain, chain.seed)
+
+    def _place(self, chain: _Chain, passage: int) -> tuple[int, ...]:
+        """The next piece of a chain, whose windows take odd sequence ids."""
+        number, offset = divmod(chain.placed, self._window)
+        skipped = int(self._lengths[passage] - self.left[passage])
+        taken = min(int(self.left[passage]), self._window - offset)
+        self.left[passage] -= taken
+        chain.placed += taken
+        return self._doc_ids[passage], skipped, taken, 2 * (chain.number << 32 | number) + 1, offset
+
+
+def _plan(
+    passages: DataFrame, spell: Speller, window: int, shard_tokens: int
+) -> Iterator[tuple[int, ...]]:
+    """The places of the pieces of all passages, in the order in which they are chosen."""
+    sizes = passages.select("doc_id", F.col("length").cast("int")).toArrow().sort_by("doc_id")
+    doc_ids, lengths = (column.to_numpy() for column in sizes.columns)
+    windows, loads = _Windows(doc_ids, lengths, window), np.maximum(lengths, _MIN_LOAD)
+    n_shards = -(-int(loads.sum()) // shard_tokens)
+    corpus = CorpusIndex(passages, len(doc_ids), spell, n_shards) if n_shards > 1 else None
+
+    def in_play() -> np.ndarray:
+        playing = windows.left > 0
+        playing[[chain.seed for chain in windows.open]] = True
+        return np.flatnonzero(playing)
+
+    limit = _MAX_SEEDS
+    while windows.left.any() and loads[in_play()].sum() > shard_tokens:
+        yield from windows.seed(limit)
+        if not windows.left.any():
+            return
+        seeds, before = [chain.seed for chain in islice(windows.open, limit)], windows.filled
+        for ranked in corpus.neighbours(doc_ids[seeds], doc_ids[windows.left > 0]):
+            yield from windows.fill(np.searchsorted(doc_ids, ranked), limit)
+        limit = min(max(2 * (windows.filled - before), _MIN_SEEDS), _MAX_SEEDS)
+    if not windows.left.any():
+        return
+
+    # All that remains fits one shard, and is searched in memory.
+    rest = in_play()
+    if corpus:
+        index = corpus.part(doc_ids[rest])
+    else:
+        index = Bm25Index(*spell(passages.toArrow().sort_by("doc_id")["ids"]))
+    while windows.left[rest].any():
+        yield from windows.seed(1)
+        scores = index.scores(np.searchsorted(rest, windows.open[0].seed))
+        yield from windows.fill(rest[np.argsort(-scores, kind="stable")], 1)
 
 
 def _cut(
@@ -125,7 +181,7 @@ def _cut(
     window: int,
     end_id: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Whole windows, which take even sequence ids, and passages with their ``topic``."""
+    """Whole windows, which take even sequence ids, and passages."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, numbered = shared(), TaskContext.get().partitionId() << 32
@@ -135,7 +191,6 @@ def _cut(
         n_pieces = -(-doc_tokens // window)
         row, start = owners_of(n_pieces), window * ranges(0, n_pieces)
         length = np.minimum(window, doc_tokens[row] - start)
-        shuffled = (ids.astype(np.uint16) + np.uint16(1)) * np.uint16(40503)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
@@ -145,43 +200,26 @@ def _cut(
                 "sequence_id": 2 * (numbered + np.arange(len(row))),
                 "offset": np.zeros(len(row), int),
                 "ids": binary_array(ids, offsets_of(length)),
-                "topic": np.minimum.reduceat(shuffled, offsets_of(length)[:-1]).astype(np.int32),
             }
         )
         numbered += len(row)
 
 
-def _deal(passages: DataFrame, shard_tokens: int) -> DataFrame:
-    """Give each topic a stretch of shards as long as its load, and scatter its passages over it."""
-    load = F.greatest("length", F.lit(_MIN_LOAD))
-    # Topics are 16-bit numbers, which bounds this window and this broadcast.
-    topics = passages.groupBy("topic").agg(F.sum(load).alias("load"))
-    topics = topics.withColumn("base", F.sum("load").over(Window.orderBy("topic")) - F.col("load"))
-    shard = F.floor((F.col("base") + uniform("doc_id") * F.col("load")) / shard_tokens)
-    dealt = passages.join(F.broadcast(topics), "topic")
-    return dealt.select(shard.alias("shard"), "doc_id", "start", "doc_tokens", "ids")
-
-
-def _pack_shard(passages: pa.Table, spelling: _Spelling, dtype: np.dtype, window: int) -> pa.Table:
-    """The pieces of one shard, whose windows take odd sequence ids."""
-    passages = passages.sort_by("doc_id")
-    data, offsets = bytes_of(passages["ids"])
-    ids, offsets = data.view(dtype), offsets // dtype.itemsize
-    index = Bm25Index(*spelling.words(ids, offsets))
-    pieces = list(_fill_windows(index, np.diff(offsets).tolist(), window))
-    row, skipped, length, number, offset = np.array(pieces).T.copy()
-    ordered = ids.take(ranges(offsets[row] + skipped, length))
-    return pa.table(
-        {
-            "doc_id": passages["doc_id"].take(row),
-            "start": passages["start"].to_numpy()[row] + skipped,
-            "length": length,
-            "doc_tokens": passages["doc_tokens"].take(row),
-            "sequence_id": 2 * (passages["shard"][0].as_py() << 32 | number) + 1,
-            "offset": offset,
-            "ids": binary_array(ordered.astype("<u4"), offsets_of(length)),
-        }
-    )
+def _lay_out(passages: DataFrame, places: Iterator[tuple[int, ...]], dtype: np.dtype) -> DataFrame:
+    """Store the ``places`` as they come, and cut the passages' ids accordingly."""
+    spark = passages.sparkSession
+    folder, stored = scratch_folder(spark, "places"), None
+    while some := list(islice(places, _PLACES_PER_WRITE)):
+        stored = spark.createDataFrame(pa.table(list(np.array(some).T.copy()), _PLACE))
+        stored.write.parquet(folder, mode="append")
+    if stored is None:
+        return passages
+    whole = passages.select("doc_id", "start", "doc_tokens", "ids")
+    pieces = join_summary(whole, spark.read.schema(stored.schema).parquet(folder), ["doc_id"])
+    skipped, size = F.col("skipped"), dtype.itemsize
+    ids = F.substring("ids", (skipped * size + 1).cast("int"), (F.col("length") * size).cast("int"))
+    cut = pieces.withColumns({"start": F.col("start") + skipped, "ids": ids})
+    return cut.select(*passages.columns)
 
 
 def _widen(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[pa.RecordBatch]:
@@ -205,7 +243,7 @@ def pack_documents(
     A document is the ids of its whole text and then ``end_id``; a null or empty text is only that.
     Every id lies in exactly one piece. Equal scores go to the smaller ``doc_id``. Rows count
     :func:`~tickloom.llm.corpus.one_per_id`, other columns are ignored, and an empty table gives no
-    pieces.
+    pieces. ``shard_tokens`` is how much is indexed at a time; every seed searches all shards.
 
     Returns:
         Per piece: ``doc_id``; ``start``, the document's ids before it; ``length``; ``doc_tokens``;
@@ -216,9 +254,13 @@ def pack_documents(
     dtype, spelling = id_type(tokenizer), share(_Spelling.of(tokenizer))
     texts = identified_texts(documents).withColumn("text", F.make_valid_utf8("text"))
     cut = partial(_cut, shared=share(WordwiseEncoder(tokenizer)), window=window, end_id=end_id)
-    pieces = materialize(texts.mapInArrow(cut, f"{_PIECE}, topic int"))
+    pieces = materialize(texts.mapInArrow(cut, _PIECE))
+
+    def spell(ids: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = bytes_of(ids)
+        return spelling().words(data.view(dtype), offsets // dtype.itemsize)
 
-    whole = pieces.where(F.col("length") == window).drop("topic")
-    shards = _deal(pieces.where(F.col("length") < window), shard_tokens).groupBy("shard")
-    packed = shards.applyInArrow(lambda rows: _pack_shard(rows, spelling(), dtype, window), _PIECE)
-    return whole.mapInArrow(partial(_widen, dtype=dtype), _PIECE).union(packed)
+    passages = pieces.where(F.col("length") < window)
+    packed = _lay_out(passages, _plan(passages, spell, window, shard_tokens), dtype)
+    whole = pieces.where(F.col("length") == window)
+    return whole.union(packed).mapInArrow(partial(_widen, dtype=dtype), _PIECE)
