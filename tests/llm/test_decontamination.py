@@ -53,6 +53,22 @@ def test_what_counts_as_a_leak(spark):
     assert (found[0].coverage, found[7].coverage, found[8].coverage) == (1, 13 / 60, 0)
 
 
+def test_an_alignment_extends_over_windows_full_of_slots(spark):
+    weights = "{} has {} kg, {} has {} kg, {} has {} kg. Who has most?"
+    items = [(1, weights.format("Tom", 3, "Ann", 5, "Bob", 7))]
+    items += [(2, prose("list", 13) + " 1, 1, 1, 1, 1, 2, 3, 4, 5, 6")]
+    cases = {
+        weights.format("Eva", 4, "Max", 6, "Ida", 9): ([1], True),
+        weights.format("Eva", 4, "Eva", 4, "Eva", 4): ([], False),
+        "Eva has 4 kg, Max has 6 kg, Ida has 9 kg. That is all.": ([], False),
+        prose("list", 13) + " 1," * 10: ([2], False),
+    }
+    rows = documents(spark, [f"{prose(0, 40)}. {text} {prose(1, 40)}" for text in cases])
+    found = by_id(contamination(rows, benchmark(spark, items)))
+    assert {t: (found[n].item_ids, found[n].reparameterised) for n, t in enumerate(cases)} == cases
+    assert found[0].coverage == 1
+
+
 def test_odd_documents_and_a_benchmark_too_large_to_broadcast(spark):
     words = ITEMS[2][1].split()
     texts = [None, "", " ".join(words[:10]), " ".join(words[10:20])]

@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, offsets_of, ranges, runs, slide
@@ -47,10 +47,12 @@ COMMON_WORDS = """a after all an and are as at before but by calculate each ever
     when where which while who why with you"""
 
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
-# A window with fewer plain words says nothing as a template, and must match value by value.
+# A window with fewer plain words says nothing as a template. It must match value by value, unless
+# it extends the alignment of a window that has enough, an *anchor*.
 _MIN_PLAIN_WORDS = 3
+_ANCHOR, _LITERAL, _EXTENSION = range(3)
 _BITMAP_BITS = 26
-_WINDOW = "id long, view int, tokens int, position int, template long, slots array<long>"
+_WINDOW = "id long, view int, tokens int, position int, template long, slots array<long>, role int"
 
 
 @dataclass(frozen=True)
@@ -61,18 +63,29 @@ class _Template:
     values: np.ndarray
     lengths: np.ndarray
 
-    def window_hashes(self, width: int) -> np.ndarray:
-        """A hash for each token that ``width`` - 1 more follow, in whichever text."""
+    def windows(self, width: int, bitmap: np.ndarray | None) -> Iterator[tuple]:
+        """Per role, the starts and hashes of the windows that pass ``bitmap``, in whichever text."""
 
-        def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return mix(mix(left) + right)
+        def hashed(values: np.ndarray) -> np.ndarray:
+            return slide(values, width, lambda left, right: mix(mix(left) + right))
+
+        def passing(hashes: np.ndarray) -> np.ndarray:
+            if bitmap is None:
+                return np.arange(len(hashes))
+            bit = (hashes >> (64 - _BITMAP_BITS)).view(np.int64)
+            return np.flatnonzero(bitmap.take(bit >> 6) >> (bit & 63) & 1)
 
         plain = self.types == _WORD
-        hashes = slide(np.where(plain, self.values, self.types), width, chain)
-        before = offsets_of(plain)
-        vague = np.flatnonzero(before[width:] - before[:-width] < _MIN_PLAIN_WORDS)
-        hashes[vague] = slide(self.values[vague + np.arange(width)[:, None]], width, chain)[0]
-        return hashes
+        hashes, before = hashed(np.where(plain, self.values, self.types)), offsets_of(plain)
+        vague, at = before[width:] - before[:-width] < _MIN_PLAIN_WORDS, passing(hashes)
+        anchors, run = at[~vague[at]], at - np.arange(len(at))
+        yield _ANCHOR, anchors, hashes[anchors]
+        extensions = at[vague[at] & np.isin(run, run[~vague[at]])]
+        yield _EXTENSION, extensions, hashes[extensions]
+        at = np.flatnonzero(vague)
+        hashes = hashed(self.values[at + np.arange(width)[:, None]])[0]
+        kept = passing(hashes)
+        yield _LITERAL, at[kept], hashes[kept]
 
 
 class _Canonicalizer:
@@ -142,12 +155,8 @@ def _windows(
     for batch in slices(batches):
         for view, template in enumerate(canonicalizer.views(batch["text"])):
             offsets = offsets_of(template.lengths)
-            for width in widths:
-                hashes = template.window_hashes(width)
-                at = np.arange(len(hashes))
-                if bitmap:
-                    bit = (hashes >> (64 - _BITMAP_BITS)).view(np.int64)
-                    at = np.flatnonzero(passes.take(bit >> 6) >> (bit & 63) & 1)
+            found = ((width, *some) for width in widths for some in template.windows(width, passes))
+            for width, role, at, hashes in found:
                 row = np.searchsorted(offsets, at, "right") - 1
                 fits = at + width <= offsets[row + 1]
                 if not bitmap:
@@ -163,8 +172,9 @@ def _windows(
                         "view": np.full(len(at), view, np.int32),
                         "tokens": template.lengths[row].astype(np.int32),
                         "position": (at - offsets[row]).astype(np.int32),
-                        "template": hashes[at].view(np.int64),
+                        "template": hashes[fits].view(np.int64),
                         "slots": pa.ListArray.from_arrays(width * np.arange(len(at) + 1), slots),
+                        "role": np.full(len(at), role, np.int32),
                     }
                 )
 
@@ -186,6 +196,33 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _matches(found: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of equal windows. An extension is only looked up where an anchor says it should be."""
+    found = found.drop("tokens").toDF("doc_id", "view", "at", "template", "filled", "role")
+    items = items.withColumnRenamed("id", "item_id")
+    same, extends = ["view", "template", "role"], F.col("role") == _EXTENSION
+    direct = join_summary(found.where(~extends), items.where(~extends), same)
+    direct = direct.withColumn("shift", F.col("at") - F.col("position"))
+    anchored = direct.where(F.col("role") == _ANCHOR).select("doc_id", "item_id", "view", "shift")
+    expected = join_summary(anchored.distinct(), items.where(extends), ["item_id", "view"])
+    expected = expected.withColumn("at", F.col("position") + F.col("shift"))
+    return direct.unionByName(expected.join(found.where(extends), ["doc_id", "at", *same]))
+
+
+def _alignment(name: str, among: str) -> Column:
+    """The aggregate of those aligned tokens for which the condition ``among`` holds."""
+
+    def distinct(value: str) -> Column:
+        return F.collect_set(F.when(F.expr(among), F.expr(value)))
+
+    return F.struct(
+        distinct("position + step").alias("covered"),
+        F.least(F.size(distinct("original")), F.size(distinct("value"))).alias("variables"),
+        F.size(distinct("nvl2(value, array(original, value), NULL)")).alias("bindings"),
+        F.expr(f"coalesce(bool_or({among} AND value != original), false) AS changed"),
+    ).alias(name)
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -202,6 +239,10 @@ def find_leaks(
     items count :func:`~tickloom.llm.corpus.one_per_id`, and other columns are ignored. If either
     table is empty, there are no leaks.
 
+    A window with fewer than three plain words matches by its values. It also matches as a template
+    where it extends the alignment of a window with three or more, if that stays consistent. So an
+    item without any such window is found only with its own values.
+
     Returns:
         ``doc_id``, ``item_id``, the ``coverage`` of the item from 0 to 1, and ``reparameterised``:
         whether a slot has another value than in the item.
@@ -211,23 +252,24 @@ def find_leaks(
     items = _window_rows(benchmark, "item_id", widths=widths)
     widths = [row[0] for row in items.select(F.size("slots")).distinct().collect()]
     found = _window_rows(documents, "doc_id", widths=widths, bitmap=share(_bitmap(items)))
-    found = found.drop("tokens").toDF("doc_id", "view", "at", "template", "filled")
 
     pair = ("doc_id", "item_id")
     tokens = (
-        join_summary(found, items.withColumnRenamed("id", "item_id"), ["view", "template"])
+        _matches(found, items)
         .repartition(*pair)
-        .selectExpr("*", "at - position AS shift", "posexplode(slots) AS (step, original)")
+        .selectExpr("*", "posexplode(slots) AS (step, original)")
         .withColumn("value", F.col("filled")[F.col("step")])
     )
     alignments = tokens.groupBy(*pair, "view", "tokens", "shift").agg(
-        F.expr("collect_set(position + step) AS covered"),
-        F.expr("least(size(collect_set(original)), size(collect_set(value))) AS variables"),
-        F.expr("size(collect_set(nvl2(value, array(original, value), NULL))) AS bindings"),
-        F.expr("coalesce(bool_or(value != original), false) AS changed"),
+        _alignment("extended", "true"), _alignment("direct", f"role != {_EXTENSION}")
     )
+    consistent = [
+        F.when(alignment["variables"] >= min_consistency * alignment["bindings"], alignment)
+        for alignment in map(F.col, ("extended", "direct"))
+    ]
     matched = (
-        alignments.where(F.col("variables") >= min_consistency * F.col("bindings"))
+        alignments.withColumn("alignment", F.coalesce(*consistent))
+        .select(*pair, "view", "tokens", "alignment.*")
         .select(*pair, "view", "tokens", "changed", F.explode("covered").alias("token"))
         .groupBy(*pair, "view", "tokens")
         .agg(F.count_distinct("token").alias("matched"), F.bool_or("changed").alias("changed"))
