@@ -69,6 +69,27 @@ def test_an_alignment_extends_over_windows_full_of_slots(spark):
     assert found[0].coverage == 1
 
 
+def test_items_of_few_tokens_but_many_characters_are_found(spark):
+    numbers, chinese = "17 4 92 33 8 61 25 70 12 49 86 3", "世界上最长的河流是哪一条，它流经哪些国家"
+    thai = "แม่น้ำสายใดยาวที่สุดในโลก"
+    texts = [f"Sort these: {numbers}", chinese, thai, "Define electroencephalography", "你好", "a b"]
+    cases = {
+        f"Sort these: {numbers}": [0],
+        f"sort these {numbers.replace(' ', ', ')}": [0],
+        f"Sort these: {numbers} 3 4 8": [0],
+        "Sort these: 5 1 3": [],
+        f"请问{chinese}呢": [1],
+        "世界上最长的桥在哪里": [],
+        f"ถามว่า{thai}ครับ": [2],
+        "DEFINE: electroencephalography.": [3],
+        "Define photosynthesis": [],
+        "你好 a b": [],
+    }
+    rows = documents(spark, [f"{prose(0, 40)}. {text} {prose(1, 40)}" for text in cases])
+    found = by_id(contamination(rows, benchmark(spark, list(enumerate(texts)))))
+    assert {text: found[n].item_ids for n, text in enumerate(cases)} == cases
+
+
 def test_odd_documents_and_a_benchmark_too_large_to_broadcast(spark):
     words = ITEMS[2][1].split()
     texts = [None, "", " ".join(words[:10]), " ".join(words[10:20])]

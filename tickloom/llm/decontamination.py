@@ -8,6 +8,7 @@ question, but not for a text that merely shares its phrasing.
 A bitmap of fixed size stops nearly all of the documents' windows before the join.
 """
 
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import mix, offsets_of, ranges, runs, slide
 from tickloom.llm.batches import share, slices
-from tickloom.llm.characters import BLANK, DIGIT, SYMBOL, Characters
+from tickloom.llm.characters import BLANK, DIGIT, LETTER, SYMBOL, Characters
 from tickloom.llm.corpus import identified_texts, one_per_id, text_or_empty, without_ids
 from tickloom.operators.joins import join_summary
 from tickloom.storage.scratch import materialize
@@ -27,8 +28,9 @@ from tickloom.storage.scratch import materialize
 WINDOW_TOKENS = 8
 MIN_MATCHED_TOKENS = 13
 MIN_CONSISTENCY = 0.75
-# Shorter items are everyday phrases, and are not looked for.
+# Items that fall short of both of these are everyday phrases, and are not looked for.
 MIN_ITEM_TOKENS = 5
+MIN_ITEM_CHARACTERS = 20
 
 # Words that are numbers wherever they stand.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -46,6 +48,13 @@ COMMON_WORDS = """a after all an and are as at before but by calculate each ever
     her his how if in is it of on or she so that the their then there these they this to we what
     when where which while who why with you"""
 
+# How the Unicode names of letters begin in the scripts that put no spaces between words.
+_UNSPACED = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA"),
+    *("THAI", "LAO", "KHMER", "MYANMAR"),
+)
+
+_VIEWS = range(3)
 _WORD, _NUMBER, _UNIT, _NAME = range(4)
 # A window with fewer plain words says nothing as a template. It must match value by value, unless
 # it extends the alignment of a window that has enough, an *anchor*.
@@ -57,17 +66,21 @@ _WINDOW = "id long, view int, tokens int, position int, template long, slots arr
 
 @dataclass(frozen=True)
 class _Template:
-    """The tokens of some texts end to end: the type and a hash of each, and how many per text."""
+    """The tokens of some texts end to end: the type and a hash of each, and how many per text.
+
+    ``sought`` says of each text whether, as an item, it is looked for in this form.
+    """
 
     types: np.ndarray
     values: np.ndarray
     lengths: np.ndarray
+    sought: np.ndarray
 
     def windows(self, width: int, bitmap: np.ndarray | None) -> Iterator[tuple]:
-        """Per role, the starts and hashes of the windows that pass ``bitmap``, in whichever text."""
+        """Per role, the starts and hashes of the windows that pass ``bitmap``, in any text."""
 
         def hashed(values: np.ndarray) -> np.ndarray:
-            return slide(values, width, lambda left, right: mix(mix(left) + right))
+            return slide(values, width, lambda left, right: mix(mix(left) + right)) ^ width
 
         def passing(hashes: np.ndarray) -> np.ndarray:
             if bitmap is None:
@@ -77,7 +90,7 @@ class _Template:
 
         plain = self.types == _WORD
         hashes, before = hashed(np.where(plain, self.values, self.types)), offsets_of(plain)
-        vague, at = before[width:] - before[:-width] < _MIN_PLAIN_WORDS, passing(hashes)
+        vague, at = before[width:] - before[:-width] < min(_MIN_PLAIN_WORDS, width), passing(hashes)
         anchors, run = at[~vague[at]], at - np.arange(len(at))
         yield _ANCHOR, anchors, hashes[anchors]
         extensions = at[vague[at] & np.isin(run, run[~vague[at]])]
@@ -88,6 +101,18 @@ class _Template:
         yield _LITERAL, at[kept], hashes[kept]
 
 
+def _is_unspaced(char: str) -> bool:
+    return unicodedata.name(char, "").startswith(_UNSPACED)
+
+
+def _tokens(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of one kind of character; in scripts without spaces, single letters with their marks."""
+    labels = characters.kinds.copy()
+    unspaced = np.flatnonzero(characters.map(_is_unspaced, bool) & (labels == LETTER))
+    labels[unspaced] = SYMBOL + 1 + np.cumsum(characters.map(str.isalpha, bool, unspaced)) % 2
+    return runs(labels)
+
+
 class _Canonicalizer:
     """Turns texts into templates."""
 
@@ -101,8 +126,10 @@ class _Canonicalizer:
         characters = Characters(pa.array([words]))
         return characters.hash(*runs(characters.kinds))
 
-    def views(self, texts: pa.Array) -> Iterator[_Template]:
-        """Two templates: one that leaves names alone and so ignores case, and one that does not."""
+    def views(self, texts: pa.Array, min_tokens: int) -> Iterator[_Template]:
+        """Three templates: one that leaves names alone and so ignores case, one that does not, and
+        one without slots for the items that have fewer than ``min_tokens`` in the first.
+        """
         characters = Characters(texts)
         kinds = characters.kinds
         signs = np.flatnonzero(kinds == SYMBOL)
@@ -111,7 +138,7 @@ class _Canonicalizer:
         is_unit = characters.map(lambda char: char in UNIT_SIGNS, bool, signs)
         kinds[signs] = np.where(is_unit, SYMBOL, BLANK)
         kinds[signs[in_number]] = DIGIT
-        starts, stops = runs(kinds)
+        starts, stops = _tokens(characters)
         values, opening = characters.hash(starts, stops), kinds[starts]
 
         types = np.zeros(len(starts), np.uint8)
@@ -119,12 +146,18 @@ class _Canonicalizer:
         counted = np.flatnonzero(types[:-1] == _NUMBER) + 1
         types[counted[np.isin(values[counted], self._units)]] = _UNIT
         types[opening == SYMBOL] = _UNIT
-        yield self._join_slots(characters, starts, stops, types, values)
+        caseless = self._join_slots(characters, starts, stops, types, values, min_tokens)
+        yield caseless
 
         names = np.flatnonzero(characters.map(str.isupper, bool, starts) & (types == _WORD))
         names = names[characters.map(str.islower, bool, starts[names] + 1)]
         types[names[~np.isin(values[names], self._common)]] = _NAME
-        yield self._join_slots(characters, starts, stops, types, values)
+        yield self._join_slots(characters, starts, stops, types, values, min_tokens)
+
+        lengths = characters.per_text(starts)
+        sizes = np.diff(offsets_of(stops - starts)[offsets_of(lengths)])
+        telling = (lengths >= min_tokens) | (sizes >= MIN_ITEM_CHARACTERS)
+        yield _Template(np.full_like(types, _WORD), values, lengths, telling & ~caseless.sought)
 
     @staticmethod
     def _join_slots(
@@ -133,6 +166,7 @@ class _Canonicalizer:
         stops: np.ndarray,
         types: np.ndarray,
         values: np.ndarray,
+        min_tokens: int,
     ) -> _Template:
         """Make one slot of "twenty-five" and of "Mary Ann"."""
         later = np.flatnonzero((types[1:] != _WORD) & (types[1:] == types[:-1])) + 1
@@ -142,18 +176,21 @@ class _Canonicalizer:
         first, last = runs(joined)
         values = values.copy()
         values[first - 1] = characters.hash(starts[first - 1], stops[last - 1])
-        return _Template(types[~joined], values[~joined], characters.per_text(starts[~joined]))
+        lengths = characters.per_text(starts[~joined])
+        return _Template(types[~joined], values[~joined], lengths, lengths >= min_tokens)
 
 
 def _windows(
     batches: Iterator[pa.RecordBatch],
-    widths: Sequence[int],
+    view_widths: Sequence[Sequence[int]],
+    min_tokens: int = MIN_ITEM_TOKENS,
     bitmap: Callable[[], np.ndarray] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """With a ``bitmap``, the windows that pass it. Without, each text's widest windows."""
     canonicalizer, passes = _Canonicalizer(), bitmap and bitmap()
     for batch in slices(batches):
-        for view, template in enumerate(canonicalizer.views(batch["text"])):
+        templates = canonicalizer.views(batch["text"], min_tokens)
+        for view, widths, template in zip(_VIEWS, view_widths, templates):
             offsets = offsets_of(template.lengths)
             found = ((width, *some) for width in widths for some in template.windows(width, passes))
             for width, role, at, hashes in found:
@@ -161,6 +198,7 @@ def _windows(
                 fits = at + width <= offsets[row + 1]
                 if not bitmap:
                     fits &= np.minimum(template.lengths[row], max(widths)) == width
+                    fits &= template.sought[row]
                 at, row = at[fits], row[fits]
                 inside = ranges(at, np.full(len(at), width))
                 slots = pa.array(
@@ -243,15 +281,20 @@ def find_leaks(
     where it extends the alignment of a window with three or more, if that stays consistent. So an
     item without any such window is found only with its own values.
 
+    A token is a word, a slot, or one letter of a script without spaces. An item of fewer than
+    ``MIN_ITEM_TOKENS`` is looked for verbatim, with each of its numbers as a token. It is left out
+    only if it still has fewer, and these hold fewer than ``MIN_ITEM_CHARACTERS`` characters.
+
     Returns:
         ``doc_id``, ``item_id``, the ``coverage`` of the item from 0 to 1, and ``reparameterised``:
         whether a slot has another value than in the item.
     """
-    widths = range(min(MIN_ITEM_TOKENS, window_tokens), window_tokens + 1)
+    widths, least = [range(1, window_tokens + 1)] * len(_VIEWS), min(MIN_ITEM_TOKENS, window_tokens)
     benchmark = one_per_id(benchmark.select("item_id", "text"), "item_id")
-    items = _window_rows(benchmark, "item_id", widths=widths)
-    widths = [row[0] for row in items.select(F.size("slots")).distinct().collect()]
-    found = _window_rows(documents, "doc_id", widths=widths, bitmap=share(_bitmap(items)))
+    items = _window_rows(benchmark, "item_id", view_widths=widths, min_tokens=least)
+    used = items.select("view", F.size("slots")).distinct().collect()
+    widths = [[width for own, width in used if own == view] for view in _VIEWS]
+    found = _window_rows(documents, "doc_id", view_widths=widths, bitmap=share(_bitmap(items)))
 
     pair = ("doc_id", "item_id")
     tokens = (
