@@ -209,6 +209,21 @@ def test_a_steady_rise_sends_only_records_that_could_fire_to_the_serial_step(spa
     assert serial[0].agg(F.sum(F.size("records"))).first()[0] == 1000
 
 
+def test_the_records_of_a_steep_rise_are_not_gathered_by_key(spark, monkeypatch):
+    steps, store = [], moves.materialize
+    monkeypatch.setattr(moves, "materialize", lambda rows: steps.append(rows) or store(rows))
+    rising = spark.range(40_000).selectExpr("'a' AS key", "id", "100 + id / 1000D AS value")
+    found = threshold_moves(rising, "key", ["id"], "value", 1.01, 0.99, chunk_rows=5000)
+    expected = [0]
+    for row in range(40_000):
+        if 100 + row / 1000 >= (100 + expected[-1] / 1000) * 1.01:
+            expected.append(row)
+    assert values(found, "move_no", "id") == list(enumerate(expected))[1:]
+    for step in (*steps, found):
+        plan = step._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression [key#" not in plan or step is steps[0]
+
+
 @pytest.mark.parametrize("chunk_rows", [1, 37, 1_000_000])
 def test_threshold_moves(spark, chunk_rows):
     rng, rows = random.Random(4), []

@@ -5,8 +5,8 @@ anchor a chunk of the series is entered with, its first move is at a *record*: a
 below all earlier ones of the chunk. From there on the entry no longer matters. So:
 
 1. every chunk works out, for each of its records, the chain of moves that would follow it;
-2. one step per chunk finds the record at which it really first fires, among those that lie far
-   enough from some earlier value;
+2. every anchor with which a chunk can be left is linked to the record at which it fires next, and
+   joins that double the reach of these links find the records at which chunks really first fire;
 3. every chunk reads out the chain of that record.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from tickloom.operators.joins import join_summary
 from tickloom.operators.layout import partition_by_range, scan_tasks
 from tickloom.schemas import DOUBLE, LONG, schema_of
 from tickloom.storage.scratch import materialize
@@ -36,7 +37,7 @@ _PAGE = 1024
 
 @dataclass(frozen=True)
 class _Alert:
-    """The three task functions, for the series ``key``, its ``value`` and the two factors."""
+    """The task functions, for the series ``key``, its ``value`` and the two factors."""
 
     key: str
     value: str
@@ -108,23 +109,43 @@ class _Alert:
                 row = following[row]
         return following
 
-    def find_entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Step 2: walk the sorted chunks, jumping from each one's first move to its exit."""
-        series = anchor = None
-        total = 0
+    def _first_firing(self, lows: np.ndarray, highs: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """For each anchor, the first of some ranges that holds a move, or else their number."""
+        falls = np.searchsorted(-np.minimum.accumulate(lows), -anchors * self.down)
+        return np.minimum(falls, np.searchsorted(np.maximum.accumulate(highs), anchors * self.up))
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step 2: part the anchors ``after`` a chunk by the chunk in which they fire next."""
+        for batch in batches:
+            for after, anchors, spans in zip(batch["after"], batch["anchors"], batch["spans"]):
+                chunks, lows, highs = map(np.asarray, spans.values.flatten())
+                later, anchors = chunks > after.as_py(), np.asarray(anchors.values)
+                at = self._first_firing(lows[later], highs[later], anchors)
+                fires = at < later.sum()
+                targets, counts = np.unique(at[fires], return_counts=True)
+                parts = pa.ListArray.from_arrays([0, *counts.cumsum()], anchors[np.argsort(at)])
+                origin = pa.repeat(after, len(targets))
+                yield pa.record_batch(
+                    {"after": origin, "_chunk": chunks[later][targets], "anchors": parts}
+                )
+
+    def link(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step 2: find the record of that chunk at which each of these anchors fires."""
         for batch in batches:
-            entries = []
-            for chunk, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
-                if chunk[self.key] != series:
-                    series, anchor, total = chunk[self.key], chunk["opening"], 0
+            columns = batch.select(["after", "anchors", "_chunk", "records"]).columns
+            for after, anchors, chunk, records in zip(*columns):
                 starts, values, exits, moves = map(np.asarray, records.values.flatten())
-                fires = (values <= anchor * self.down) | (values >= anchor * self.up)
-                if fires[at := fires.argmax()]:
-                    entry = {"_chunk": chunk["_chunk"], "start": starts[at]}
-                    entries.append(entry | {"anchor": anchor, "earlier": total})
-                    anchor, total = exits[at], total + moves[at]
-            if entries:
-                yield pa.RecordBatch.from_pylist(entries)
+                at = self._first_firing(values, values, np.asarray(anchors.values))
+                yield pa.record_batch(
+                    {
+                        "after": pa.repeat(after, len(at)),
+                        "anchor": anchors.values,
+                        "_chunk": pa.repeat(chunk, len(at)),
+                        "exit": exits[at],
+                        "moves": moves[at],
+                        "start": starts[at],
+                    }
+                )
 
     def read_chain(self, candidates: pa.Table, entries: pa.Table) -> pa.Table:
         """Step 3: follow one chunk's chain from its entry, if it has one."""
@@ -181,6 +202,40 @@ def _possible_entries(candidates: DataFrame, alert: _Alert) -> DataFrame:
     )
 
 
+def _entries(chunks: DataFrame, alert: _Alert) -> DataFrame:
+    """Per chunk that fires: its first move's ``start`` and ``anchor``, and the ``earlier`` moves.
+
+    Only three numbers per chunk meet by key. Records meet by chunk, and links by their ends.
+    """
+    values = F.col("records")[alert.value]
+    span = F.struct("_chunk", F.array_min(values).alias("low"), F.array_max(values).alias("high"))
+    series = chunks.groupBy(alert.key, "opening").agg(F.sort_array(F.collect_list(span)))
+    series = materialize(series.toDF("series", "anchor", "spans"))
+    # A series starts after a chunk of its own that precedes all real ones.
+    starts = series.selectExpr("series", "-1 - spans[0]._chunk after", "double(anchor) anchor")
+    exits = chunks.select(alert.key, "_chunk", F.array_distinct("records._exit"))
+    anchors = starts.select("series", "after", F.array("anchor").alias("anchors")).union(exits)
+    routed = join_summary(anchors, series.drop("anchor"), ["series"]).mapInArrow(
+        alert.route, "after long, _chunk long, anchors array<double>"
+    )
+    links = join_summary(routed, chunks.select("_chunk", "records"), ["_chunk"]).mapInArrow(
+        alert.link, "after long, anchor double, _chunk long, exit double, moves long, start long"
+    )
+    links, state = materialize(links), ["after", "anchor"]
+
+    reached, jumps = starts.selectExpr(*state, "0L AS earlier"), links.drop("start")
+    longest = series.agg(F.max(F.size("spans"))).first()[0] or 1
+    for doubling in range((longest - 1).bit_length()):
+        if doubling:
+            onward = jumps.toDF("_chunk", "exit", "last_chunk", "last_exit", "more")
+            twice = join_summary(jumps, onward, ["_chunk", "exit"])
+            twice = twice.selectExpr(*state, "last_chunk", "last_exit", "moves + more")
+            jumps = materialize(twice.toDF(*jumps.columns))
+        further = jumps.join(reached, state).selectExpr("_chunk", "exit", "earlier + moves")
+        reached = materialize(reached.union(further))
+    return links.join(reached, state).select("_chunk", "start", "anchor", "earlier")
+
+
 def threshold_moves(
     rows: DataFrame,
     key: str,
@@ -215,12 +270,7 @@ def threshold_moves(
         _high=DOUBLE,
     )
     candidates = materialize(numbered.mapInArrow(alert.find_candidates, candidate))
-    entries = (
-        _possible_entries(candidates, alert)
-        .repartition(key)
-        .sortWithinPartitions("_chunk")
-        .mapInArrow(alert.find_entries, "_chunk long, start long, anchor double, earlier long")
-    )
+    entries = _entries(materialize(_possible_entries(candidates, alert)), alert)
     return (
         candidates.groupBy("_chunk")
         .cogroup(entries.groupBy("_chunk"))
