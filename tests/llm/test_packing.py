@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,55 @@ def test_scores_follow_the_bm25_formula():
     np.testing.assert_allclose(index.scores(0)[1:], expected)
 
 
+def hashed(texts: list) -> tuple[np.ndarray, np.ndarray]:
+    return mix(np.concatenate(texts).astype(np.uint64)), np.array([len(text) for text in texts])
+
+
+def test_bounds_leave_few_passages_to_score_exactly():
+    rng = np.random.default_rng(4)
+    words = hashed([rng.zipf(1.2, rng.integers(20, 200)) % 50_000 for _ in range(2000)])
+    postings, index = bm25._Postings.of(*words), Bm25Index(*words)
+    rarity = bm25._rarity(postings.counts.astype(int), 2000)
+    scorer = bm25._Scorer(postings, np.ones(2000, bool), rarity, words[1].mean())
+    terms = np.arange(len(rarity))
+    own = np.repeat(terms, postings.counts)[postings.passages == 7]
+    (query,) = scorer.queries(terms, own, np.array([0, len(own)]))
+    found, scores = scorer.contenders(*query, 0.0, 10)
+    assert set(np.argsort(-index.scores(7))[:10]) <= set(found) and len(found) < 20
+    assert (scores * bm25._WEIGHT_STEP).tolist() == index.scores(7)[found].tolist()
+
+
+@pytest.mark.parametrize("dense_cells", [0, 2000, 2**23])
+def test_bounds_lose_no_candidate_of_any_shard(monkeypatch, dense_cells):
+    monkeypatch.setattr(bm25, "_DENSE_CELLS", dense_cells)
+    monkeypatch.setattr(bm25, "_BATCH_BYTES", 3 * bm25._PART_BYTES)
+    rng = np.random.default_rng(5)
+    texts = [rng.zipf(1.2, rng.integers(0, 90)) % 5000 for _ in range(600)]
+    texts += [texts[0]] * 150 + [np.append(texts[1], n) for n in range(140)]
+    texts += [np.full(300, 9), *[np.empty(0, int)] * 9]
+    index, whole = Bm25Index(*hashed(texts)), bm25._Postings.of(*hashed(texts))
+
+    def shard(numbers: np.ndarray) -> list[pa.RecordBatch]:
+        rows = pa.record_batch({"doc_id": numbers, "ids": numbers})
+        known = SimpleNamespace(value=np.arange(900))
+        return list(bm25._index_shard([rows], spell, known))
+
+    def spell(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        return hashed([texts[number] for number in ids.to_pylist()])
+
+    shards = sum(map(shard, [np.arange(891, 900), *rng.permutation(891).reshape(3, -1)]), [])
+    words = [np.searchsorted(whole.terms, np.unique(hashed([t])[0].view(int))) for t in texts]
+    unused, depths = rng.random(900) < 0.7, rng.choice([1, 4, 30, 1000], 900).tolist()
+    asked = np.concatenate(words), np.cumsum([0, *map(len, words)]), depths
+    rarity = bm25._rarity(whole.counts.astype(int), 900)
+    request = (whole.terms, rarity, *asked, np.packbits(unused, bitorder="little"))
+    (found,) = bm25._search(shards, SimpleNamespace(value=request), whole.lengths.mean())
+    queries, numbers = found["query"].to_numpy(), found["number"].to_numpy()
+    for seed, depth in enumerate(depths):
+        ranked = np.argsort(-index.scores(seed), kind="stable")
+        assert numbers[queries == seed].tolist() == ranked[unused[ranked]][:depth].tolist()
+
+
 def test_windows_are_filled_from_the_topic_of_their_seed(spark):
     rng, topics = random.Random(2), [prose(topic, 40).split() for topic in range(8)]
     rows = documents(spark, [" ".join(rng.choices(topics[n % 8], k=20)) for n in range(400)])
@@ -126,6 +176,23 @@ def test_every_choice_is_the_best_unused_passage_of_the_corpus(spark, monkeypatc
     assert (len(left), any(left.values()), len(seeds)) == (len(texts), False, n_windows)
 
 
+def test_planning_spells_no_more_than_one_shard_outside_the_cluster(spark, monkeypatch, tokenizer):
+    spelled, plan = [], packing._plan
+
+    def counting(passages, spell, *settings):
+        def counted(ids):
+            spelled.extend(len(own) // 2 for own in ids.to_pylist())
+            return spell(ids)
+
+        return plan(passages, counted, *settings)
+
+    monkeypatch.setattr(packing, "_plan", counting)
+    texts = [prose(n, 12) for n in range(100)]
+    packed = pack_documents(documents(spark, texts), default_tokenizer(), 64, shard_tokens=2048)
+    sequence_lengths(with_checksums(packed).collect(), dict(enumerate(texts)), tokenizer)
+    assert 0 < sum(spelled) <= 2048
+
+
 def test_odd_documents_and_a_crowd_of_copies_are_spread_over_shards(spark, tokenizer):
     texts = [None, "", " a" * 63, " a" * 64, prose(0, 60_000), *["the same text " * 9] * 600]
     rows = documents(spark, texts)
