@@ -93,6 +93,27 @@ def test_bounds_leave_few_passages_to_score_exactly():
     assert (scores * bm25._WEIGHT_STEP).tolist() == index.scores(7)[found].tolist()
 
 
+@pytest.mark.parametrize("longest", [200, 20_000])
+def test_many_queries_are_scored_in_one_step_and_exactly(longest):
+    rng = np.random.default_rng(6)
+    texts = [rng.zipf(1.1, longest // rng.integers(1, 40)) % 50_000 for _ in range(400)]
+    words = hashed(texts)
+    postings, index = bm25._Postings.of(*words), Bm25Index(*words)
+    rarity = bm25._rarity(postings.counts.astype(int), 400)
+    scorer = bm25._Scorer(postings, np.ones(400, bool), rarity, words[1].mean())
+    own = [np.searchsorted(postings.terms, np.unique(hashed([t])[0].view(int))) for t in texts]
+    asked = np.arange(len(rarity)), np.concatenate(own), np.cumsum([0, *map(len, own)])
+    steps, expected = list(scorer.queries(*asked)), np.array([index.scores(n) for n in range(400)])
+    assert len(steps) <= 40
+    for step in steps:
+        scores, expected = np.split(expected, [len(step[0])])
+        cells, found = scorer.contenders(*step, 0.0, 5)
+        best = np.argsort(-scores, kind="stable")[:, :5] + 400 * np.arange(len(scores))[:, None]
+        assert set(best.ravel()) <= set(cells)
+        assert (found * bm25._WEIGHT_STEP).tolist() == scores.take(cells).tolist()
+    assert not len(expected)
+
+
 @pytest.mark.parametrize("dense_cells", [0, 2000, 2**23])
 def test_bounds_lose_no_candidate_of_any_shard(monkeypatch, dense_cells):
     monkeypatch.setattr(bm25, "_DENSE_CELLS", dense_cells)
