@@ -197,6 +197,31 @@ def test_every_choice_is_the_best_unused_passage_of_the_corpus(spark, monkeypatc
     assert (len(left), any(left.values()), len(seeds)) == (len(texts), False, n_windows)
 
 
+def test_searches_stop_reading_used_passages_and_rank_as_in_the_whole_corpus(
+    spark, monkeypatch, tokenizer
+):
+    rng, words = random.Random(7), prose("words", 300).split()
+    texts = [" ".join(rng.choices(words, range(300), k=rng.randint(0, 12))) for _ in range(150)]
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    offsets = np.cumsum([0, *map(len, ids)])
+    whole = Bm25Index(*packing._Spelling.of(tokenizer).words(np.concatenate(ids), offsets))
+    stored, neighbours = [], bm25.CorpusIndex.neighbours
+
+    def compared(corpus, seeds, depths, candidates):
+        shards = bm25._read_shards(corpus._shards.toArrow().to_batches())
+        stored.append(sum(len(numbers) for numbers, _ in shards))
+        heads = neighbours(corpus, seeds, depths, candidates)
+        for seed, depth, head in zip(seeds, depths, heads):
+            ranked = np.argsort(-whole.scores(seed), kind="stable")
+            assert head.tolist() == ranked[candidates[ranked]][: max(depth, len(head))].tolist()
+        return heads
+
+    monkeypatch.setattr(bm25.CorpusIndex, "neighbours", compared)
+    packed = pack_documents(documents(spark, texts), default_tokenizer(), 128, shard_tokens=1024)
+    sequence_lengths(with_checksums(packed).collect(), dict(enumerate(texts)), tokenizer)
+    assert stored[0] == 150 and stored[-1] <= 75
+
+
 def test_planning_spells_no_more_than_one_shard_outside_the_cluster(spark, monkeypatch, tokenizer):
     spelled, plan = [], packing._plan
 
