@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,26 @@ def test_wordwise_ids_are_those_of_whole_texts(tokenizer, monkeypatch, memo_byte
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_only_words_with_rules_of_their_own_are_split_by_the_tokenizer(tokenizer):
+    watched = Mock(wraps=tokenizer, model=tokenizer.model)
+    rng, rare = random.Random(8), [*range(0x28, 0xD800), *range(0xE000, 0x20000)]
+    parts = [*"   \n\t\r\x0b\x85\xa0\u2028\u200b.,-7²", "the", " of"]
+    texts = ["".join(rng.choices([*parts, chr(point)], k=12)) for point in rng.sample(rare, 3000)]
+    texts.append("so it's over")
+    ids, offsets = tokenizing.WordwiseEncoder(watched).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+    assert [call.args[0] for call in watched.encode_batch_fast.call_args_list] == [[" it's"]]
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 3)
+    encoder = tokenizing.WordwiseEncoder(tokenizer)
+    for text in (prose(0, 50), prose(1, 50), prose(0, 80)):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with_word_ends = default_tokenizer().replace("byte_bpe_50k", "word_bpe_49k")
     with pytest.raises(ValueError, match="byte-level"):
@@ -114,6 +135,20 @@ def test_many_queries_are_scored_in_one_step_and_exactly(longest):
     assert not len(expected)
 
 
+@pytest.mark.parametrize(("longest", "width"), [(100, 2), (30_000, 2), (70_000, 4)])
+def test_bounds_are_narrow_and_never_below_the_score(longest, width):
+    rng = np.random.default_rng(9)
+    texts = [np.arange(longest), *(rng.zipf(1.1, 300) % longest for _ in range(100))]
+    words = hashed(texts)
+    postings, index = bm25._Postings.of(*words), Bm25Index(*words)
+    rarity = bm25._rarity(postings.counts.astype(int), 101)
+    scorer = bm25._Scorer(postings, np.ones(101, bool), rarity, words[1].mean())
+    # The first passage has every word, so as a query it gives each passage its greatest sum.
+    ((bounds, *_),) = scorer.queries(np.arange(longest), np.arange(longest), np.array([0, longest]))
+    assert bounds.itemsize == width
+    assert (bounds[0] * scorer._unit * bm25._WEIGHT_STEP >= index.scores(0)).all()
+
+
 @pytest.mark.parametrize("dense_cells", [0, 2000, 2**23])
 def test_bounds_lose_no_candidate_of_any_shard(monkeypatch, dense_cells):
     monkeypatch.setattr(bm25, "_DENSE_CELLS", dense_cells)
